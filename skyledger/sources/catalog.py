@@ -1,0 +1,43 @@
+"""Showing stored tables to SQL users."""
+
+from collections import defaultdict
+
+from pyspark.sql.types import StructType
+
+from skyledger.sources.publishing import VERSION
+from skyledger.sources.table import Table, conform_sql, is_among_sql
+
+
+def register(table: Table, name: str) -> None:
+    """Make ``SELECT * FROM <name>`` return the table's present rows. Repeat this after writing to it.
+
+    The catalog entry is a view on the table's folders. Dropping it cannot remove data, and SQL users move
+    from one complete state to the next, never seeing a load halfway.
+    """
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(_selects(table))}")
+
+
+def _selects(table: Table) -> list[str]:
+    manifest = table.manifest
+    dates_by_version = defaultdict(list)
+    for day, version in manifest["replaced"].items():
+        dates_by_version[version].append(day)
+
+    def select(stored: StructType, source: str, conditions: list[str]) -> str:
+        values = ", ".join(conform_sql(stored, table.schema))
+        return f"SELECT {values} FROM {source} WHERE {' AND '.join(conditions)}"
+
+    def not_replaced(version: int | str) -> list[str]:
+        return [
+            f"({version} < {newer} AND {is_among_sql(table.date_column, dates)}) IS NOT TRUE"
+            for newer, dates in dates_by_version.items()
+        ]
+
+    selects = []
+    if adopted := manifest["adopted"]:
+        stored = StructType.fromJson(adopted["schema"])
+        selects.append(select(stored, f"parquet.`{adopted['location']}`", ["true", *not_replaced(adopted["version"])]))
+    if versions := ", ".join(str(batch["version"]) for batch in manifest["batches"] if batch["rows"]):
+        conditions = [f"{VERSION} IN ({versions})", *not_replaced(VERSION)]
+        selects.append(select(table.schema, f"parquet.`{table.root}`", conditions))
+    return selects or [select(StructType(), "range(0)", ["false"])]
