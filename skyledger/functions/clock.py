@@ -37,6 +37,11 @@ def minute_of_day(time: str) -> Column:
     return F.hour(time) * 60 + F.minute(time)
 
 
+def distinct_hours_of_day(time: Column | str) -> Column:
+    """An aggregate: how many of the 24 hours of the day occur. One bit each spares the shuffle of a distinct count."""
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour(time))))
+
+
 def seconds_between(start: str, end: str) -> Column:
     """``end`` minus ``start`` in seconds, with fractions."""
     return (F.col(end) - F.col(start)).cast("decimal(20,6)").cast("double")

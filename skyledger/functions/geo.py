@@ -47,4 +47,4 @@ def vector_length(component: str) -> Column:
 
 def bounding_box() -> list[Column]:
     """Aggregates ``low_<axis>`` and ``high_<axis>`` that enclose a group of points."""
-    return [F.expr(f"{pick}({axis}) AS {side}_{axis}") for axis in AXES for side, pick in (("low", "min"), ("high", "max"))]
+    return [F.min(axis).alias(f"low_{axis}") for axis in AXES] + [F.max(axis).alias(f"high_{axis}") for axis in AXES]

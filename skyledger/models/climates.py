@@ -44,14 +44,14 @@ def group_by_climate(silver: DataFrame, groups: int = 5, seed: int = 0) -> DataF
     def centre(measure: str) -> Column:
         return F.array(*(F.lit(group[measure]) for group in members)).cast("array<double>")[F.col("group_id")]
 
-    return points.withColumn("group_id", _nearest(centres)["group_id"]).select(
-        *means.columns, "group_id", centre("avg_temp").alias("centre_temp"), centre("avg_humidity").alias("centre_humidity")
-    )
+    grouped = points.select(*means.columns, _nearest(centres)["group_id"].alias("group_id"))
+    return grouped.withColumns({"centre_temp": centre("avg_temp"), "centre_humidity": centre("avg_humidity")})
 
 
 def _standardized(means: DataFrame) -> DataFrame:
     """Add the measures in standard deviations from their mean, as ``x`` and ``y``. A constant one is 0."""
-    moments = means.select(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in _MEASURES.values())).first()
+    aggregates = [F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in _MEASURES.values()]
+    moments = means.select(aggregates).first()
 
     def scaled(name: str) -> Column:
         mean, deviation = moments[name]

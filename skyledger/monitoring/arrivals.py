@@ -32,4 +32,5 @@ def stale_locations(silver: DataFrame, max_days_behind: int = 1) -> DataFrame:
     )
     # Asking for both columns makes the subquery's aggregate equal to the outer one, so silver is read once.
     newest = latest.select(F.max(F.struct("last_date", "last_updated"))["last_date"]).scalar()
-    return latest.withColumn("days_behind", F.datediff(newest, "last_date")).where(F.col("days_behind") > max_days_behind)
+    behind = latest.withColumn("days_behind", F.datediff(newest, "last_date"))
+    return behind.where(F.col("days_behind") > max_days_behind)

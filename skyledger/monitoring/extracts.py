@@ -8,6 +8,7 @@ from skyledger.operators.date_ranges import DateRange
 from skyledger.operators.merge import unmatched_rows
 from skyledger.operators.percentiles import exact_percentiles
 from skyledger.operators.responses import is_success
+from skyledger.sources.scratch import materialize
 
 
 def missing_extracts(
@@ -40,7 +41,7 @@ def missing_extracts(
 
 def api_availability(responses: DataFrame) -> DataFrame:
     """Per target date, how often calls succeeded, needed retries or timed out, and how slow they were."""
-    attempts = responses.select("response_id", "request_id", "target_date", "attempt", "http_status", "elapsed_ms").distinct()
+    attempts = materialize(responses.drop("body").distinct(), "attempts")
     outcomes = (
         attempts.groupBy("target_date", "request_id")
         .agg(

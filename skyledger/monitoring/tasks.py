@@ -82,13 +82,13 @@ def outages(runs: DataFrame) -> DataFrame:
     return (
         pieces.join(later_successes, day)
         .groupBy(*_TASK, F.coalesce("next_success", "later_success").alias("recovery"))
-        .agg(F.min("first").alias("first"), F.max("last").alias("last_failed"), F.sum("failed_runs").alias("failed_runs"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("failed_runs").alias("failed_runs"))
         .selectExpr(
             *_TASK,
             "first.run_id AS first_run_id",
             "first.error_message AS first_error",
             "first.scheduled_time AS first_failed",
-            "last_failed",
+            "last AS last_failed",
             "failed_runs",
             "recovery.scheduled_time AS recovered_at",
         )

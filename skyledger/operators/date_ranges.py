@@ -59,10 +59,5 @@ def join_ranges(daily: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def dates_of(rows: DataFrame, column: str = "date") -> list[date]:
-    """The distinct dates among rows, to prune a table by. The calendar bounds their number."""
-    return rows.agg(F.collect_set(column)).first()[0]
-
-
 def _month_number(column: str) -> Column:
     return F.year(column) * 12 + F.month(column)

@@ -72,22 +72,30 @@ def flatten(
     shape give no rows. ``keep`` names input columns to carry along. ``with_unreadable`` adds a struct of
     the raw texts that could not be read, which is null for a clean row.
 
-    Each document is decoded once, into a struct that holds just the wanted leaves as text. The rest is
-    two explodes, so there is no shuffle and the function serves streams as well.
+    Each document is decoded once, into a struct that holds just the wanted leaves as text, and a day's
+    values are read once for all its hours. There is no shuffle, so the function serves streams as well.
     """
     fields = {name: FIELDS[name] for name in names}
-    elements = (
+    daily = [field.value.alias(name) for name, field in fields.items() if field.level != _HOUR]
+    hourly = [field.value.alias(name) for name, field in fields.items() if field.level == _HOUR]
+    unreadable = [_unreadable_texts(fields).alias(UNREADABLE)] if with_unreadable else []
+    return (
         documents.select(*keep, evaluated_once(payload_as(documents, _document_shape(fields))).alias("_document"))
         .select(
             *keep,
             F.col("_document.location").alias(_LOCATION),
             F.explode("_document.forecast.forecastday").alias(_DAY),
         )
+        .select("*", evaluated_once(F.struct(*daily)).alias("_daily"))
         .select("*", F.explode(f"{_DAY}.hour").alias(_HOUR))
+        .select("*", "_daily.*", *hourly)
+        .select(*names, *keep, *unreadable)
     )
-    typed = elements.withColumns({name: field.value for name, field in fields.items()})
-    unreadable = [_unreadable_texts(fields).alias(UNREADABLE)] if with_unreadable else []
-    return typed.select(*names, *keep, *unreadable)
+
+
+def fields_among(names: Sequence[str]) -> list[str]:
+    """Those of a table's columns that :func:`flatten` can fill."""
+    return [name for name in names if name in FIELDS]
 
 
 def unreadable_values(flattened: DataFrame) -> DataFrame:

@@ -1,21 +1,42 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""A join whose strategy follows from a measured size, and that stays balanced under hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+from skyledger.schemas import TEXT
+from skyledger.sources.scratch import materialize_and_measure
+
+# The session setting for the most bytes that a broadcast table may take in an executor's memory.
+BROADCAST_BYTES = "spark.skyledger.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:
-    """Join ``rows`` to a ``table`` that was aggregated to one row per key.
+    """Join ``rows`` to a ``table`` that was aggregated to one row per key. The table is computed at once.
 
-    Adaptive execution broadcasts the table if it turns out small, and otherwise splits hot partitions of
-    ``rows``. It can only split a join whose sides both come straight from a shuffle, which an aggregate
-    on the join keys does not. Joining on a hash of the keys as well gives the table that shuffle, and
-    gives the sort a cheap first column.
+    Spark guesses sizes from files, which for hourly rows are some forty times smaller than the data, and
+    adaptive execution learns the truth only after shuffling both sides. So the table is stored and measured
+    first. Within the broadcast limit, ``rows`` is not shuffled at all. Beyond it, both sides go straight
+    into a sort-merge join, which is the shape in which adaptive execution can split a hot key's rows.
     """
+    stored, found = materialize_and_measure(table, "lookup", bytes=F.expr(f"sum({_row_bytes_sql(table.schema)})"))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    strategy = "broadcast" if (found["bytes"] or 0) <= limit else "merge"
+
     theirs = {key: f"_their_{key}" for key in keys}
-    equal = "<=>" if nulls_match else "="
-    same_hash = f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})"
-    condition = " AND ".join([same_hash, *(f"{key} {equal} {other}" for key, other in theirs.items())])
-    return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
+    condition = " AND ".join(f"{key} {'<=>' if nulls_match else '='} {other}" for key, other in theirs.items())
+    return rows.join(stored.withColumnsRenamed(theirs).hint(strategy), F.expr(condition), how).drop(*theirs.values())
+
+
+def _row_bytes_sql(schema: StructType, prefix: str = "") -> str:
+    """The size of a row of numbers, times, texts and structs of those, as Spark holds it in memory."""
+
+    def field_bytes(name: str, data_type: DataType) -> str:
+        if isinstance(data_type, StructType):
+            return _row_bytes_sql(data_type, f"{name}.")
+        return f"16 + coalesce(octet_length({name}), 0)" if data_type == TEXT else "8"
+
+    return " + ".join(["32L", *(field_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema)])

@@ -13,17 +13,22 @@ from skyledger.functions.predicates import present
 from skyledger.operators.joins import lookup
 
 
+def matched_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``."""
+    return lookup(rows, _distinct_keys(others, keys), keys, "left_semi")
+
+
 def unmatched_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``: what an insert-only merge adds.
 
     Rows that share a new key all stay, even identical ones.
     """
-    return lookup(rows, others.where(present(*keys)).select(*keys).distinct(), keys, "left_anti")
+    return lookup(rows, _distinct_keys(others, keys), keys, "left_anti")
 
 
 def replace_matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` with all rows of each key in ``source`` exchanged for those of ``source``."""
-    return unmatched_rows(target, source, keys).unionByName(source)
+    return unmatched_rows(target, source, keys).unionByName(source, allowMissingColumns=True)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -50,18 +55,5 @@ def rows_of_last_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, last, [*keys, "load_ts"], "left_semi")
 
 
-def first_writes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row with the earliest ``updated_at``, and in ``copies`` how many rows shared the key.
-
-    Ties go to the least row, nulls last. Rows with a null in the key all stay, as one copy each.
-    """
-    values = [name for name in rows.columns if name not in keys and name != "updated_at"]
-    nulls_last = [part for name in values for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
-    merged = (
-        rows.where(present(*keys))
-        .groupBy(*keys)
-        .agg(F.min(F.struct("updated_at", *nulls_last)).alias("first"), F.count("*").alias("copies"))
-        .select(*keys, "first.*", "copies")
-        .select(*rows.columns, "copies")
-    )
-    return merged.unionByName(rows.where(~present(*keys)).withColumn("copies", F.lit(1).cast("long")))
+def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.where(present(*keys)).select(*keys).distinct()

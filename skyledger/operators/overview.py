@@ -14,30 +14,37 @@ from pyspark.sql import functions as F
 MEANS = {"avg_temp": "avg_daily_temp", "avg_humidity": "avg_daily_humidity", "avg_uv": "daily_uv"}
 FIGURES = (*MEANS, "top_condition")
 
+# The dates that the figures cover, and when their latest row was written.
+SPAN = ("first_date", "last_date", "last_updated")
+
 _TOTALS = ("row_count", *(f"{mean}_{part}" for mean in MEANS for part in ("sum", "count")))
 
 
-def condition_totals(silver: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """Row counts and sums per key and condition, with ``more`` aggregates beside them."""
-    sums = [F.sum(source).alias(f"{mean}_sum") for mean, source in MEANS.items()]
-    counts = [F.count(source).alias(f"{mean}_count") for mean, source in MEANS.items()]
-    return silver.groupBy(*keys, "condition").agg(F.count("*").alias("row_count"), *sums, *counts, *more)
+def condition_totals(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Row counts, sums and the span per key and condition."""
+    return silver.groupBy(*keys, "condition").agg(
+        F.count("*").alias("row_count"),
+        *(F.sum(source).alias(f"{mean}_sum") for mean, source in MEANS.items()),
+        *(F.count(source).alias(f"{mean}_count") for mean, source in MEANS.items()),
+        *_span("date", "date", "updated_at"),
+    )
 
 
 def combine_totals(totals: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """Add totals up to other ``keys``, keeping their shape."""
-    return totals.groupBy(*keys, "condition").agg(*(F.sum(name).alias(name) for name in _TOTALS), *more)
+    """Add totals up to other ``keys``, keeping their shape, with ``more`` aggregates beside them."""
+    sums = (F.sum(name).alias(name) for name in _TOTALS)
+    return totals.groupBy(*keys, "condition").agg(*sums, *_span(*SPAN), *more)
 
 
 def overview_figures(totals: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """``row_count`` and the four figures per key, from totals with one row per key and condition.
+    """``row_count``, the span and the four figures per key, from totals with one row per key and condition.
 
     Means run over hourly rows, so a day with more rows weighs more. Nulls are skipped.
     """
-    means = [F.try_divide(F.sum(f"{mean}_sum"), F.sum(f"{mean}_count")).alias(mean) for mean in MEANS]
     return totals.groupBy(*keys).agg(
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-        *means,
+        *_span(*SPAN),
+        *(F.try_divide(F.sum(f"{mean}_sum"), F.sum(f"{mean}_count")).alias(mean) for mean in MEANS),
         most_frequent("condition", "row_count").alias("top_condition"),
         *more,
     )
@@ -47,3 +54,8 @@ def most_frequent(value: str, count: str) -> Column:
     """Over rows of distinct values and their counts: the commonest non-null value, ties to the smallest."""
     ranked = F.struct((-F.col(count)).alias("rarity"), F.col(value).alias("value"))
     return F.min(F.when(F.col(value).isNotNull(), ranked))["value"]
+
+
+def _span(first_date: str, last_date: str, last_updated: str) -> list[Column]:
+    bounds = (F.min(first_date), F.max(last_date), F.max(last_updated))
+    return [bound.alias(name) for bound, name in zip(bounds, SPAN)]

@@ -1,56 +1,37 @@
-"""Exact percentiles that never gather a group's values in one task."""
+"""Exact percentiles that never gather a group's values in one task, as Spark's ``percentile`` does."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup
+from skyledger.operators.ranks import rows_at_ranks
 
-# Buckets widen with the size of the value, by about 6 percent each. All doubles fit into 23,000 of them.
-_BUCKET = "floor(signum(value) * log1p(abs(value)) * 16)"
+# Buckets widen with the size of the value, by about 13 percent each. All doubles fit into 12,000 of them.
+_BUCKET = "floor(signum(value) * log1p(abs(double(value))) * 8)"
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: Column | str, percents: Mapping[str, int], interpolate: bool = True
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], interpolate: bool = True
 ) -> DataFrame:
     """Per key, ``value_count`` and one column for each of ``percents``. Null values are skipped.
 
     With ``interpolate`` a percentile lies on the line between the two values around position
     p * (n - 1). Without, it is the smallest value that at least p percent of all values do not exceed.
-
-    Spark's ``percentile`` holds all distinct values of a group in memory. Here values are counted into
-    ordered buckets, the bucket totals show which buckets hold the wanted ranks, and only those are sorted.
     """
-    counts = (
-        rows.select(*keys, (F.col(value) if isinstance(value, str) else value).alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(*keys, "value")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("bucket", F.expr(_BUCKET))
-    )
+    values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("value"))
     ranks = {name: _ranks(percent, interpolate) for name, percent in percents.items()}
-    wanted = " OR ".join(_holds(rank, "size") for lower, upper, _ in ranks.values() for rank in (lower, upper))
-    buckets = (
-        counts.groupBy(*keys, "bucket")
-        .agg(F.sum("copies").alias("size"))
-        .withColumns(
-            {
-                "below": _total_before("size", keys, "bucket"),
-                "value_count": F.sum("size").over(Window.partitionBy(*keys)),
-            }
-        )
-        .where(wanted)
-    )
-    ranked = lookup(counts, buckets, [*keys, "bucket"], "inner", nulls_match=True).withColumn(
-        "below", F.col("below") + _total_before("copies", [*keys, "bucket"], "value")
-    )
+    is_wanted = " OR ".join(_holds(rank) for lower, upper, _ in ranks.values() for rank in (lower, upper))
 
     def percentile(lower: str, upper: str, weight: str) -> Column:
-        low, high = (F.expr(f"max(if({_holds(rank, 'copies')}, value, null))") for rank in (lower, upper))
+        low, high = (F.expr(f"max(if({_holds(rank)}, value, null))") for rank in (lower, upper))
         return low + (high - low) * F.expr(weight) if interpolate else low
 
-    return ranked.groupBy(*keys, "value_count").agg(*(percentile(*ranks[name]).alias(name) for name in percents))
+    return (
+        rows_at_ranks(values, keys, "value", F.expr(_BUCKET), F.expr(is_wanted))
+        .groupBy(*keys, F.col("total").alias("value_count"))
+        .agg(*(percentile(*ranks[name]).alias(name) for name in percents))
+    )
 
 
 def _ranks(percent: int, interpolate: bool) -> tuple[str, str, str]:
@@ -59,16 +40,11 @@ def _ranks(percent: int, interpolate: bool) -> tuple[str, str, str]:
     Whole percents keep this in integers, where a position cannot be rounded across a rank.
     """
     if not interpolate:
-        rank = f"greatest((value_count * {percent} + 99) div 100 - 1, 0)"
+        rank = f"greatest((total * {percent} + 99) div 100 - 1, 0)"
         return rank, rank, "0"
-    position = f"(value_count - 1) * {percent}"
+    position = f"(total - 1) * {percent}"
     return f"{position} div 100", f"({position} + 99) div 100", f"{position} % 100 / 100"
 
 
-def _holds(rank: str, size: str) -> str:
-    return f"({rank} >= below AND {rank} < below + {size})"
-
-
-def _total_before(weight: str, keys: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(weight).over(so_far) - F.col(weight)
+def _holds(rank: str) -> str:
+    return f"({rank} >= below AND {rank} < below + copies)"

@@ -2,39 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup
+from skyledger.operators.ranks import rows_at_ranks
+
+# With 2^4 buckets and more per drawn row, at most a sixteenth of the distinct rows is shuffled.
+_SPARE_BUCKET_BITS = 4
 
 
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows per group without replacement, or all if it has fewer. Each row has the same chance.
 
-    Every row waits for a random, exponentially distributed time, and the earliest are drawn. The
-    randomness comes from a hash of the row's content, so the sample depends on neither file layout nor row
-    order. Copies of a row are separate candidates: of n copies the first comes after an exponential time
-    over n, the next after a further one over n - 1, and so on, so at most ``size`` need to be listed.
-
-    Both rankings are top-k filters, which Spark applies in each task before it shuffles.
+    A group is shuffled by a hash of each row's content, and ranks are drawn at equal steps from a random
+    start. The sample thus depends on neither file layout nor row order, and a row that makes up a third of
+    its group makes up a third of the sample.
     """
     content = (part for name in rows.columns for part in (F.col(name), F.isnull(name)))
-    marked = rows.withColumn("fingerprint", F.xxhash64(F.lit(seed), *content))
-    same_row = [*keys, "fingerprint"]
-
-    uniform = "(shiftrightunsigned(xxhash64(fingerprint, copy), 11) + 0.5D) / pow(2, 53)"
-    so_far = Window.partitionBy(*same_row).orderBy("copy").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    arrivals = (
-        marked.groupBy(*same_row)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
-        .withColumn("arrival", F.sum(F.expr(f"-ln({uniform}) / (copies - copy)")).over(so_far))
+    shuffled = rows.withColumn("fingerprint", F.xxhash64(F.lit(seed), *content))
+    bucket = F.shiftright("fingerprint", 64 - size.bit_length() - _SPARE_BUCKET_BITS)
+
+    def draws_before(rank: Column) -> Column:
+        start = F.pmod(F.xxhash64(F.lit(seed), *keys), "total")
+        return F.call_function("div", rank * F.least("total", F.lit(size)) + start, F.col("total"))
+
+    draws = draws_before(F.col("below") + F.col("copies")) - draws_before(F.col("below"))
+    return (
+        rows_at_ranks(shuffled, keys, "fingerprint", bucket, draws > 0)
+        .withColumn("draw", F.explode(F.array_repeat(F.lit(0), draws.cast("int"))))
+        .select(rows.columns)
     )
-    drawn = _first(arrivals, keys, ["arrival", "fingerprint"], size).groupBy(*same_row).agg(F.count("*").alias("drawn"))
-    chosen = _first(lookup(marked, drawn, same_row, "inner", nulls_match=True), same_row, rows.columns, size)
-    return chosen.where("place <= drawn").select(rows.columns)
-
-
-def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= size)

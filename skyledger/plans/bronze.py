@@ -14,15 +14,12 @@ from skyledger.operators.documents import (
     only_skipped,
     unpack_files,
 )
-from skyledger.schemas import BRONZE, INT, TEXT, TIME, VARIANT, columns
+from skyledger.schemas import INT, TEXT, TIME, VARIANT, columns
 from skyledger.session import cached, concurrently
 from skyledger.sources.landing import Landing
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
-# Loads also store each document's place in its file, and when that file was last written.
-BRONZE_WITH_ORIGIN = columns(BRONZE, doc_index=INT, modified_at=TIME)
-
 ACCEPTED_DOCUMENTS = columns(file_path=TEXT, doc_index=INT, payload=VARIANT)
 REJECTED_DOCUMENTS = columns(file_path=TEXT, doc_index=INT, reason=TEXT, raw_text=TEXT)
 
@@ -44,12 +41,13 @@ def load_new_files(
 
     Each file ends up in exactly one table: bronze, or the file quarantine if it holds no document. Those
     two tables are the memory of what was loaded, so a stop between the writes leaves nothing to repair.
+    Bronze also gets each document's place in its file, ``doc_index``, and the file's ``modified_at``.
 
     ``reload_changed`` also takes files that were written again since their last load, and bronze keeps
     both versions. ``line_delimited`` reads a document per line. ``strict`` refuses the whole load if a file
     is malformed.
     """
-    bronze = warehouse.bronze.with_schema(BRONZE_WITH_ORIGIN).pinned()
+    bronze = warehouse.bronze.pinned().widened(doc_index=INT, modified_at=TIME)
     quarantine = warehouse.quarantined_files.pinned()
     files = landing.with_bodies(_unseen(landing.files(), bronze, quarantine, reload_changed))
     if line_delimited:
@@ -67,7 +65,7 @@ def load_new_files(
 
         def store(table: Table, rows: DataFrame, file_count: int) -> None:
             if file_count:
-                table.append(rows, notes={"run_time": run_time.isoformat(), "rows_in": file_count})
+                table.append(rows, run_time=run_time, rows_in=file_count)
 
         documents = only_documents(unpacked).withColumnRenamed("file_path", "source_file")
         concurrently(
@@ -123,7 +121,7 @@ def screen_files(files: DataFrame, accepted: Table, rejected: Table) -> None:
 
 def _unseen(files: DataFrame, bronze: Table, quarantine: Table, reload_changed: bool) -> DataFrame:
     """The files that neither table knows; with ``reload_changed`` also those written since it saw them."""
-    if not bronze.has_rows() and not quarantine.has_rows():
+    if not bronze.has_files() and not quarantine.has_files():
         return files
 
     def sightings(table: Table, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import wall_time
 from skyledger.functions.json_text import city_of
 from skyledger.functions.paths import folder_date
-from skyledger.operators.date_ranges import ALL_DATES, DateRange, dates_of
+from skyledger.operators.date_ranges import ALL_DATES, DateRange
 from skyledger.operators.documents import only_documents, only_skipped, unpack_files
 from skyledger.operators.nesting import nest_days
 from skyledger.schemas import DATE, INT, QUARANTINED_FILES, TEXT, VARIANT, columns
@@ -42,8 +42,8 @@ def bundle_files(files: DataFrame, warehouse: Warehouse, run_time: datetime) ->
     Each line keeps its document's file and position. The new bundles take the place of earlier ones.
     """
     with cached(unpack_files(files)) as unpacked:
-        lines = only_documents(unpacked).withColumns({"date": folder_date("file_path"), "source_file": F.col("file_path")})
-        bundles_table(warehouse).replace(lines)
+        lines = only_documents(unpacked).withColumnRenamed("file_path", "source_file")
+        bundles_table(warehouse).replace(lines.withColumn("date", folder_date("source_file")))
         unbundled_files_table(warehouse).replace(only_skipped(unpacked).withColumn("load_ts", wall_time(run_time)))
 
 
@@ -68,5 +68,5 @@ def export_documents(warehouse: Warehouse, dates: DateRange = ALL_DATES) -> Data
     The exported dates are replaced and other dates stay. A line-delimited load reads the files back.
     """
     documents = materialize(nest_days(warehouse.silver.read().where(dates.contains())), "documents")
-    documents_table(warehouse).replace_dates(documents, dates_of(documents))
+    documents_table(warehouse).replace_dates(documents)
     return documents

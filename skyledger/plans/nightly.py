@@ -13,7 +13,7 @@ from skyledger.plans.silver import merge_pending
 from skyledger.reports.dashboard import daily_overview
 from skyledger.schemas import BRONZE_TASK, HOUR_KEY, SILVER_TASK, SKIPPED, SUCCEEDED
 from skyledger.sources.landing import Landing, LandingFolder
-from skyledger.sources.table import Table
+from skyledger.sources.manifest import Batch
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -38,13 +38,13 @@ def run_nightly_load(
         load_new_files(
             landing, warehouse, run_time, reload_changed=reload_changed, line_delimited=line_delimited, strict=strict
         )
-        loaded = _batches_of_run(warehouse.bronze, run_time)
-        set_aside = _batches_of_run(warehouse.quarantined_files, run_time)
+        loaded = warehouse.bronze.manifest.batches_of_run(run_time)
+        set_aside = warehouse.quarantined_files.manifest.batches_of_run(run_time)
         return Outcome(SUCCEEDED, _rows_in(loaded + set_aside), _rows_out(loaded))
 
     def merge() -> Outcome:
         merge_pending(warehouse, run_time, keys, strict=strict)
-        merged = _batches_of_run(warehouse.silver, run_time)
+        merged = warehouse.silver.manifest.batches_of_run(run_time)
         return Outcome(SUCCEEDED if merged else SKIPPED, _rows_in(merged), _rows_out(merged))
 
     log = RunLog(warehouse, run_time)
@@ -68,13 +68,9 @@ def run_all_stages(
     return daily_overview(warehouse.silver.read())
 
 
-def _batches_of_run(table: Table, run_time: datetime) -> list[dict]:
-    return [batch for batch in table.manifest["batches"] if batch["notes"].get("run_time") == run_time.isoformat()]
+def _rows_in(batches: list[Batch]) -> int:
+    return sum(batch.rows_in for batch in batches)
 
 
-def _rows_in(batches: list[dict]) -> int:
-    return sum(batch["notes"]["rows_in"] for batch in batches)
-
-
-def _rows_out(batches: list[dict]) -> int:
-    return sum(batch["rows"] for batch in batches)
+def _rows_out(batches: list[Batch]) -> int:
+    return sum(batch.rows for batch in batches)

@@ -163,12 +163,16 @@ def reprocess_date_range(
 
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first write of each reading, and return the cleaned table."""
-    return repairs.deduplicate(Snapshot(spark, data_dir).working_warehouse(silver=True).silver).read()
+    warehouse = Snapshot(spark, data_dir).working_warehouse(silver=True)
+    repairs.deduplicate(warehouse)
+    return warehouse.silver.widened().read()
 
 
 def silver_add_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen silver by wind and precipitation from bronze, and return the widened table."""
-    return repairs.add_fields(Snapshot(spark, data_dir).working_warehouse(bronze=True, silver=True)).read()
+    warehouse = Snapshot(spark, data_dir).working_warehouse(bronze=True, silver=True)
+    repairs.add_fields(warehouse)
+    return warehouse.silver.widened().read()
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

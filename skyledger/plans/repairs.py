@@ -1,86 +1,96 @@
 """Jobs that change rows silver already has, which the insert-only merge never does.
 
 Each computes the new content beside the old and publishes it in one step, so a stop loses no row.
+Columns that earlier jobs added to silver are carried along.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_time
 from skyledger.functions.predicates import present
-from skyledger.operators.date_ranges import DateRange, dates_of
-from skyledger.operators.flatten import flatten
+from skyledger.operators.date_ranges import DateRange
+from skyledger.operators.flatten import fields_among, flatten
 from skyledger.operators.joins import lookup
-from skyledger.operators.merge import first_writes, greatest_per_key, replace_matching, rows_of_last_load
-from skyledger.schemas import LINEAGE, LOCATION, LOCATION_DAY, READING_COLUMNS, READING_KEY, SILVER
-from skyledger.session import cached
+from skyledger.operators.merge import greatest_per_key, matched_rows, replace_matching, rows_of_last_load
+from skyledger.operators.repeats import first_writes
+from skyledger.schemas import LINEAGE, LOCATION, LOCATION_DAY, LONG, READING_KEY
+from skyledger.session import concurrently
 from skyledger.sources.publishing import VERSION
-from skyledger.sources.table import Marks, Table
+from skyledger.sources.scratch import materialize, materialize_and_measure, scratch_scope
+from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
 # The mark that holds the last bronze version whose corrections a table has taken in.
 _UPSERTED_VERSION = "upserted_bronze_version"
 
 
+@scratch_scope()
 def upsert_pending(warehouse: Warehouse, run_time: datetime) -> None:
     """Upsert the readings that bronze gained since the last upsert, so that the newest load wins.
 
     The winner replaces every silver row of its location, date and hour. Rows with a null in that key
     could never be corrected later, and go to a quarantine instead.
     """
-    bronze, silver, quarantine = warehouse.bronze.pinned(), warehouse.silver.pinned(), warehouse.keyless_rows.pinned()
+    bronze, silver = warehouse.bronze.pinned(), warehouse.silver.pinned().widened()
     upserted, marks = silver.mark(_UPSERTED_VERSION), {_UPSERTED_VERSION: bronze.version}
-    if not bronze.has_rows(after=upserted):
+    if not bronze.has_files(after=upserted):
         return
-    flattened = flatten(bronze.read(after=upserted, with_version=True), keep=[*LINEAGE, VERSION])
-    with cached(flattened.withColumn("updated_at", wall_time(run_time))) as batch:
-        unreported = batch[VERSION] > quarantine.mark(_UPSERTED_VERSION)
-        quarantine.append(batch.where(~present(*READING_KEY) & unreported), marks)
-
-        values = [name for name in SILVER.names if name not in READING_KEY]
-        winners = greatest_per_key(batch.where(present(*READING_KEY)), READING_KEY, ["load_ts", *values])
-        _exchange_rows(silver, winners.drop("load_ts"), READING_KEY, marks)
-
-
+    names = fields_among(silver.schema.names)
+    batch = materialize(flatten(bronze.read(upserted, with_version=True), names, keep=[*LINEAGE, VERSION]), "batch")
+
+    quarantine = warehouse.keyless_rows.pinned()
+    keyless = batch.where(~present(*READING_KEY) & (F.col(VERSION) > quarantine.mark(_UPSERTED_VERSION)))
+    values = [name for name in names if name not in READING_KEY]
+    winners = greatest_per_key(batch.where(present(*READING_KEY)), READING_KEY, ["load_ts", *values])
+    _, corrected = concurrently(
+        warehouse.spark,
+        lambda: quarantine.append(keyless.withColumn("updated_at", wall_time(run_time)), marks),
+        lambda: _exchanged(silver, winners, READING_KEY, run_time),
+    )
+    silver.replace_dates(corrected, marks=marks)
+
+
+@scratch_scope()
 def reprocess_dates(warehouse: Warehouse, dates: DateRange, run_time: datetime) -> None:
     """Replace whole location-days within ``dates`` by their newest version in bronze.
 
     Hours that the newest version lacks disappear. Location-days that bronze does not know stay as they are.
     """
-    flattened = flatten(warehouse.bronze.read(), keep=["load_ts"])
-    with cached(flattened.where(dates.contains() & present(*LOCATION))) as rows:
-        newest = rows_of_last_load(rows, LOCATION_DAY).select(*READING_COLUMNS).distinct()
-        _exchange_rows(warehouse.silver.pinned(), newest.withColumn("updated_at", wall_time(run_time)), LOCATION_DAY)
+    silver = warehouse.silver.pinned().widened()
+    flattened = flatten(warehouse.bronze.read(), fields_among(silver.schema.names), keep=["load_ts"])
+    rows = materialize(flattened.where(dates.contains() & present(*LOCATION)), "batch")
+    newest = rows_of_last_load(rows, LOCATION_DAY).distinct()
+    silver.replace_dates(_exchanged(silver, newest, LOCATION_DAY, run_time))
 
 
-def deduplicate(silver: Table) -> Table:
-    """Rewrite silver with the first write of each reading only; return it with its new ``copies`` column."""
-    silver = silver.pinned()
-    return _replace_widened(silver, first_writes(silver.read(), READING_KEY))
+@scratch_scope()
+def deduplicate(warehouse: Warehouse) -> None:
+    """Rewrite silver with the first write of each reading only, and in a column ``copies`` how many there were."""
+    silver = warehouse.silver.pinned().widened(copies=LONG)
+    silver.replace(first_writes(silver.read().drop("copies")))
 
 
-def add_fields(warehouse: Warehouse, names: Sequence[str] = ("wind_kph", "precip_mm")) -> Table:
-    """Widen silver by fields that only bronze kept, and return the widened table.
+@scratch_scope()
+def add_fields(warehouse: Warehouse, names: Sequence[str] = ("wind_kph", "precip_mm")) -> None:
+    """Widen silver by fields that only bronze kept. Later merges fill them as well.
 
     A row takes all its new values from one bronze reading of its key: that of the latest load, and then
     the greatest. Readers that declare the old columns only are not affected.
     """
+    silver = warehouse.silver.pinned().widened()
+    rows = silver.read().drop(*names)
     readings = flatten(warehouse.bronze.read(), [*READING_KEY, *names], keep=["load_ts"])
-    newest = greatest_per_key(readings.where(present(*READING_KEY)), READING_KEY, ["load_ts", *names]).drop("load_ts")
-    silver = warehouse.silver.pinned()
-    return _replace_widened(silver, lookup(silver.read(), newest, READING_KEY, "left"))
-
-
-def _exchange_rows(silver: Table, source: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
-    """Exchange silver's rows of the source's keys for the source's, rewriting just the dates concerned."""
-    with cached(source):
-        dates = dates_of(source)
-        silver.replace_dates(replace_matching(silver.read(dates=dates), source, keys), dates, marks)
+    newest = greatest_per_key(matched_rows(readings, rows, LOCATION_DAY), READING_KEY, ["load_ts", *names])
+    widened = lookup(rows, newest.drop("load_ts"), READING_KEY, "left")
+    silver.with_schema(widened.schema).replace(widened)
 
 
-def _replace_widened(table: Table, rows: DataFrame) -> Table:
-    widened = table.with_schema(rows.schema)
-    widened.replace(rows)
-    return widened
+def _exchanged(silver: Table, source: DataFrame, keys: Sequence[str], run_time: datetime) -> DataFrame:
+    """The new content of the source's dates, with silver's rows of the source's keys exchanged for the source's."""
+    source, found = materialize_and_measure(source, "corrections", dates=F.collect_set("date"))
+    stamped = source.withColumn("updated_at", wall_time(run_time))
+    return replace_matching(silver.read(dates=found["dates"]), stamped, keys)

@@ -40,7 +40,7 @@ class RunLog:
     def __init__(self, warehouse: Warehouse, run_time: datetime):
         self._warehouse = warehouse
         self._run_time = run_time
-        self._logged = self._read_logged() if warehouse.run_log.has_rows() else {}
+        self._logged = self._read_logged() if warehouse.run_log.manifest.batches_of_run(run_time) else {}
 
     def run(self, task_name: str, step: Callable[[], Outcome]) -> Outcome:
         """Run a step and log its outcome, unless the log says so already. Failures are logged and raised."""
@@ -78,4 +78,4 @@ class RunLog:
             (wall_time(value) if isinstance(value, datetime) else F.lit(value)).alias(name)
             for name, value in entry.items()
         ]
-        table.append(spark.range(1, numPartitions=1).select(*values))
+        table.append(spark.range(1, numPartitions=1).select(*values), run_time=self._run_time)

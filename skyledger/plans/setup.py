@@ -25,14 +25,15 @@ def empty_warehouse(warehouse: Warehouse) -> None:
     Bronze goes first: should the job stop halfway, no old document is left to reach the emptied silver.
     """
     warehouse.bronze.truncate()
-    others = (warehouse.silver, warehouse.quarantined_files, warehouse.unreadable_values)
+    others = (warehouse.silver, warehouse.quarantined_files, warehouse.unreadable_values, warehouse.keyless_rows)
     concurrently(warehouse.spark, *(table.truncate for table in others))
 
 
 def update_catalog(warehouse: Warehouse) -> None:
     """Let SQL users see the present state of bronze and silver under their catalog names."""
     for layer, table in {"bronze": warehouse.bronze, "silver": warehouse.silver}.items():
-        warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION :folder", {"folder": warehouse.folder(layer)})
+        statement = f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION :folder"
+        warehouse.spark.sql(statement, {"folder": warehouse.folder(layer)})
         register(table, CATALOG_NAMES[layer])
 
 
@@ -42,8 +43,8 @@ def describe_catalog(warehouse: Warehouse) -> DataFrame:
     def describe(layer: str) -> DataFrame:
         table = warehouse.spark.table(CATALOG_NAMES[layer])
         fields = [
-            F.struct(F.lit(position).alias("position"), F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"))
-            for position, (name, kind) in enumerate(table.dtypes, start=1)
+            F.struct(F.lit(place).alias("position"), F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"))
+            for place, (name, kind) in enumerate(table.dtypes, start=1)
         ]
         counted = table.agg(F.count("*").alias("row_count"))
         return counted.select(F.lit(layer).alias("layer"), F.inline(F.array(*fields)), "row_count")

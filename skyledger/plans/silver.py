@@ -1,28 +1,25 @@
 """From bronze to silver."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_time
-from skyledger.operators.flatten import UNREADABLE, flatten, unreadable_values
+from skyledger.operators.flatten import UNREADABLE, fields_among, flatten, unreadable_values
 from skyledger.operators.joins import lookup
-from skyledger.operators.merge import rows_of_first_load, unmatched_rows
-from skyledger.schemas import HOUR_KEY, LINEAGE, SILVER, TIME, columns
-from skyledger.session import cached, concurrently
+from skyledger.operators.merge import matched_rows, rows_of_first_load, unmatched_rows
+from skyledger.schemas import HOUR_KEY, LINEAGE, LOCATION_DAY, TIME
+from skyledger.session import concurrently
 from skyledger.sources.publishing import VERSION
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
 # The mark that holds the last bronze version whose rows a table has taken in.
 BRONZE_VERSION = "bronze_version"
 
-# Merges also store which load each row came from.
-SILVER_WITH_LOAD = columns(SILVER, load_ts=TIME)
-
 
 class UnreadableValues(ValueError):
     """A strict merge met values that do not fit their column."""
@@ -37,12 +34,13 @@ def merge_pending(
     """
     bronze = warehouse.bronze.pinned()
     merged_version = warehouse.silver.mark(BRONZE_VERSION)
-    if not bronze.has_rows(after=merged_version):
+    if not bronze.has_files(after=merged_version):
         return 0
     pending = bronze.read(after=merged_version, with_version=True)
     return merge_documents(pending, bronze.version, warehouse, run_time, keys, strict=strict)
 
 
+@scratch_scope()
 def merge_documents(
     documents: DataFrame,
     bronze_version: int,
@@ -58,45 +56,44 @@ def merge_documents(
     Existing rows never change. Under the default key, date and hour, one location's hours block
     another's; warehouses with several locations want ``READING_KEY``. Rows with a null in the key are
     always inserted, so the key alone could not make a rerun harmless. That is done by the bronze version,
-    which is stored in the same write as the rows.
+    which is stored in the same write as the rows. Each row also keeps the ``load_ts`` it came from.
 
     Unreadable values become null and are reported; ``strict`` refuses the whole batch instead. With
     ``load_by_load`` an earlier load of the batch also blocks the later ones.
     """
-    silver = warehouse.silver.with_schema(SILVER_WITH_LOAD).pinned()
-    pending = documents.where(F.col(VERSION) > silver.mark(BRONZE_VERSION))
-    with cached(flatten(pending, keep=[*LINEAGE, VERSION], with_unreadable=True)) as batch:
-        found = batch.selectExpr(
-            "count(*) AS hour_rows",
-            "collect_set(date) AS dates",
-            f"min(source_file) FILTER (WHERE {UNREADABLE} IS NOT NULL) AS bad_file",
-        ).first()
-        if found.bad_file is not None:
-            if strict:
-                raise UnreadableValues(f"nothing was merged: {found.bad_file} holds a value that cannot be read")
+    silver = warehouse.silver.pinned().widened(load_ts=TIME)
+    merged_version = silver.mark(BRONZE_VERSION)
+    if bronze_version <= merged_version:
+        return 0
+    flattened = _flatten_for(silver, documents.where(F.col(VERSION) > merged_version), VERSION)
+    batch, found = materialize_and_measure(
+        flattened, "batch", dates=F.collect_set("date"), bad_rows=F.count(UNREADABLE)
+    )
+    if strict and found["bad_rows"]:
+        example = unreadable_values(batch).first()
+        raise UnreadableValues(
+            f"nothing was merged: {example.source_file} has {example.raw_value!r} as {example.column_name}"
+        )
+
+    def report() -> None:
+        if found["bad_rows"]:
             _report_once(batch, bronze_version, warehouse.unreadable_values.pinned())
 
-        inserts = unmatched_rows(batch, silver.read(dates=found.dates if "date" in keys else None), keys)
-        if load_by_load:
-            inserts = rows_of_first_load(inserts, keys)
-        return silver.append(
-            inserts.withColumn("updated_at", wall_time(run_time)),
-            marks={BRONZE_VERSION: bronze_version},
-            notes={"run_time": run_time.isoformat(), "rows_in": found.hour_rows},
-        )
+    _, inserts = concurrently(warehouse.spark, report, lambda: _new_rows(batch, found["dates"], silver, keys))
+    if load_by_load:
+        inserts = rows_of_first_load(inserts, keys)
+    return silver.append(_stamped(inserts, run_time), {BRONZE_VERSION: bronze_version}, run_time, found["rows"])
 
 
+@scratch_scope()
 def rebuild_silver(warehouse: Warehouse, run_time: datetime) -> int:
-    """Replace silver, and the report of unreadable values, by what all of bronze gives; return the rows.
-
-    The report reads bronze a second time, which is cheaper than keeping all of silver in a cache.
-    """
-    bronze = warehouse.bronze.pinned()
-    rows = flatten(bronze.read(), keep=LINEAGE, with_unreadable=True)
+    """Replace silver, and the report of unreadable values, by what all of bronze gives; return the rows."""
+    bronze, silver = warehouse.bronze.pinned(), warehouse.silver.pinned().widened(load_ts=TIME)
+    rows = materialize(_flatten_for(silver, bronze.read()), "rebuilt")
     marks = {BRONZE_VERSION: bronze.version}
     written, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.silver.replace(rows.withColumn("updated_at", wall_time(run_time)), marks),
+        lambda: silver.replace(_stamped(rows, run_time), marks),
         lambda: warehouse.unreadable_values.replace(unreadable_values(rows), marks),
     )
     return written
@@ -108,32 +105,58 @@ def gate_loads(bronze: DataFrame, typed: Table, report: Table, run_time: datetim
     The rows of accepted loads become the content of ``typed`` and the unreadable values that of ``report``.
     Returns one verdict per load.
     """
-    is_bad = F.col(UNREADABLE).isNotNull()
-    with cached(flatten(bronze, keep=LINEAGE, with_unreadable=True)) as rows:
-        findings = rows.groupBy("load_ts").agg(
-            F.count("*").alias("hour_rows"),
-            F.count_if(is_bad).alias("bad_rows"),
-            F.min(F.when(is_bad, F.col("source_file"))).alias("first_bad_file"),
-        )
-        verdicts = materialize(
-            bronze.groupBy("load_ts")
-            .agg(F.count("*").alias("documents"))
-            .join(findings, "load_ts", "left")
-            .fillna(0, ["hour_rows", "bad_rows"])
-            .withColumn("accepted", F.col("bad_rows") == 0),
-            "verdicts",
-        )
-        accepted = lookup(rows, verdicts.where("accepted").select("load_ts"), ["load_ts"], "left_semi")
-        concurrently(
-            bronze.sparkSession,
-            lambda: typed.replace(accepted.withColumn("updated_at", wall_time(run_time))),
-            lambda: report.replace(unreadable_values(rows)),
-        )
+    rows = materialize(_flatten_for(typed, bronze), "loads")
+    verdicts, _ = concurrently(
+        bronze.sparkSession,
+        lambda: materialize(_verdicts(bronze, rows), "verdicts"),
+        lambda: report.replace(unreadable_values(rows)),
+    )
+    accepted = lookup(rows, verdicts.where("accepted").select("load_ts"), ["load_ts"], "left_semi")
+    typed.replace(_stamped(accepted, run_time))
     return verdicts
 
 
+def _flatten_for(target: Table, documents: DataFrame, *keep: str) -> DataFrame:
+    """The hourly rows with every field that ``target`` stores, their lineage and their unreadable values."""
+    return flatten(documents, fields_among(target.schema.names), keep=[*LINEAGE, *keep], with_unreadable=True)
+
+
+def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
+    return rows.withColumn("updated_at", wall_time(run_time))
+
+
+def _new_rows(batch: DataFrame, batch_dates: Collection[date], silver: Table, keys: Sequence[str]) -> DataFrame:
+    """The batch's rows whose key silver lacks.
+
+    As far as the key allows, only silver's folders of the batch's dates are read, and of those only the
+    location-days that the batch brings again. The cost then follows the batch and not the history.
+    """
+    dates = batch_dates if "date" in keys else None
+    if not silver.has_files(dates=dates):
+        return batch
+    known = silver.read(dates=dates)
+    if set(LOCATION_DAY) < set(keys):
+        known = matched_rows(known, batch, LOCATION_DAY)
+    return unmatched_rows(batch, known, keys)
+
+
 def _report_once(batch: DataFrame, bronze_version: int, report: Table) -> None:
     """Report the batch's unreadable values, except those that an interrupted merge reported already."""
     reported = report.mark(BRONZE_VERSION)
     if reported < bronze_version:
         report.append(unreadable_values(batch.where(F.col(VERSION) > reported)), {BRONZE_VERSION: bronze_version})
+
+
+def _verdicts(bronze: DataFrame, rows: DataFrame) -> DataFrame:
+    documents = bronze.groupBy(*LINEAGE).agg(F.count("*").alias("documents"))
+    findings = rows.groupBy(*LINEAGE).agg(F.count("*").alias("hour_rows"), F.count(UNREADABLE).alias("bad_rows"))
+    return (
+        documents.unionByName(findings, allowMissingColumns=True)
+        .fillna(0)
+        .groupBy("load_ts")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("documents", "hour_rows", "bad_rows")),
+            F.min(F.when(F.col("bad_rows") > 0, F.col("source_file"))).alias("first_bad_file"),
+        )
+        .withColumn("accepted", F.col("bad_rows") == 0)
+    )

@@ -1,7 +1,5 @@
 """A stored summary per city and date that follows silver."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +38,15 @@ def refresh_daily_summary(warehouse: Warehouse) -> None:
     summarized, marks = summary.mark(_SILVER_VERSION), {_SILVER_VERSION: silver.version}
     if summarized == silver.version:
         return
-    if summarized == 0 or summarized < silver.manifest["since"]:
+    if summarized == 0 or summarized < silver.manifest.since:
         summary.replace(_summarize(silver.read(), new_rows=F.lit(0)), marks)
         return
 
-    rewritten = {date.fromisoformat(day) for day, version in silver.manifest["replaced"].items() if version > summarized}
-    extended = silver.dates_written(after=summarized) - rewritten
+    rewritten = silver.manifest.dates_replaced(after=summarized)
+    extended = silver.manifest.dates_written(after=summarized) - rewritten
     stored = summary.read(dates=extended).withColumn("new_rows", F.lit(0))
     added = _summarize(silver.read(after=summarized), new_rows=F.count("*"))
-    summary.replace_dates(_add_up(stored.unionByName(added)), extended | rewritten, marks)
+    summary.replace_dates(_add_up(stored.unionByName(added)), rewritten, marks)
 
 
 def read_daily_summary(warehouse: Warehouse) -> DataFrame:

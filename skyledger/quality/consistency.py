@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hour_number, hour_start
+from skyledger.functions.clock import distinct_hours_of_day, hour_number, hour_start
 from skyledger.functions.predicates import exceeds, present
 from skyledger.functions.text import folded_name
 from skyledger.operators.runs import consecutive_runs
@@ -34,7 +34,7 @@ def daily_hourly_mismatch(silver: DataFrame, limit: float = 1) -> DataFrame:
             F.count("*").alias("row_count"),
             F.avg("avg_daily_temp").alias("reported_temp"),
             F.avg("hourly_temp").alias("measured_temp"),
-            F.expr("bit_count(bit_or(shiftleft(1, hour(hour))))").alias("hours_covered"),
+            distinct_hours_of_day("hour").alias("hours_covered"),
         )
         .where((F.col("hours_covered") == 24) & exceeds(F.abs(F.col("reported_temp") - F.col("measured_temp")), limit))
         .drop("hours_covered")

@@ -1,17 +1,15 @@
 """What happens to readings on their way through the layers."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.predicates import present
-from skyledger.operators.date_ranges import dates_of
 from skyledger.operators.documents import documents_of
 from skyledger.operators.flatten import flatten
 from skyledger.operators.joins import lookup
-from skyledger.schemas import HOUR_KEY, LOCATION, READING_KEY
-from skyledger.sources.scratch import materialize
+from skyledger.operators.merge import matched_rows
+from skyledger.schemas import HOUR_KEY, LOCATION, LOCATION_DAY, READING_KEY
+from skyledger.sources.scratch import materialize, materialize_and_measure
 
 _MEASURED = ("hourly_temp", "hourly_humidity", "condition")
 
@@ -21,14 +19,13 @@ def merge_outcomes(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
     A dropped row is blocked by an ``other_location``, a ``repeat`` of a silver row, or a ``correction``.
     """
-    # Storing the batch parses it once, and gives its dates, to which the scans of silver are narrowed.
-    rows = materialize(flatten(bronze, [*READING_KEY, *_MEASURED], keep=["source_file"]), "batch")
-    stored = silver.where(F.col("date").isin(dates_of(rows)) & present("hour"))
-    located = stored.where(present(*LOCATION))
+    compared = [*READING_KEY, *_MEASURED]
+    rows, same_dates = _stored_with_its_dates(flatten(bronze, compared, keep=["source_file"]), silver)
+    same_days = materialize(matched_rows(same_dates, rows, LOCATION_DAY).select(*compared), "same-days")
     matches = {
-        "same_hour": stored.select(*HOUR_KEY),
-        "same_place": located.select(*READING_KEY),
-        "same_values": located.select(*READING_KEY, *_MEASURED),
+        "same_hour": same_dates.select(*HOUR_KEY),
+        "same_place": same_days.select(*READING_KEY),
+        "same_values": same_days,
     }
     for flag, known in matches.items():
         rows = lookup(rows, known.distinct().withColumn(flag, F.lit(True)), known.columns, "left", nulls_match=True)
@@ -66,24 +63,36 @@ def revision_history(bronze: DataFrame) -> DataFrame:
 def reconcile_layers(files: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per date, the rows of each layer and the readings that have not reached the next one.
 
-    The layers are stacked and grouped by reading, which takes one shuffle and no join.
+    Only the two raw layers are grouped by reading. Silver, by far the largest, is counted per date, and
+    searched for just the location-days that the raw layers hold.
     """
-    layers = {
-        "stage_rows": flatten(documents_of(files.select("body")), READING_KEY),
-        "bronze_rows": flatten(bronze, READING_KEY),
-        "silver_rows": silver,
-    }
-    stacked = reduce(
-        DataFrame.union,
-        (rows.select(*READING_KEY, F.lit(number).alias("layer")) for number, rows in enumerate(layers.values())),
-    )
-    per_reading = (
-        stacked.where(present("date"))
+    staged = flatten(documents_of(files.select("body")), READING_KEY).withColumn("is_loaded", F.lit(False))
+    loaded = flatten(bronze, READING_KEY).withColumn("is_loaded", F.lit(True))
+    raw, same_dates = _stored_with_its_dates(
+        staged.union(loaded)
+        .where(present("date"))
         .groupBy(*READING_KEY)
-        .agg(*(F.count_if(F.col("layer") == number).alias(name) for number, name in enumerate(layers)))
+        .agg(F.count_if(~F.col("is_loaded")).alias("stage_rows"), F.count_if("is_loaded").alias("bronze_rows")),
+        silver,
+    )
+    merged = matched_rows(same_dates, raw, LOCATION_DAY).select(*READING_KEY, F.lit(True).alias("is_merged"))
+    is_reading, in_bronze = present(*READING_KEY), F.col("bronze_rows") > 0
+    raw_counts = lookup(raw, merged.distinct(), READING_KEY, "left").withColumns(
+        {
+            "stage_not_in_bronze": (is_reading & ~in_bronze).cast("long"),
+            "bronze_not_in_silver": (is_reading & in_bronze & F.isnull("is_merged")).cast("long"),
+        }
     )
-    stuck = [
-        F.count_if(present(*READING_KEY) & F.expr(f"{here}_rows > 0 AND {there}_rows = 0")).alias(f"{here}_not_in_{there}")
-        for here, there in (("stage", "bronze"), ("bronze", "silver"))
-    ]
-    return per_reading.groupBy("date").agg(*(F.sum(name).alias(name) for name in layers), *stuck)
+    silver_counts = silver.where(present("date")).groupBy("date").agg(F.count("*").alias("silver_rows"))
+    counts = ("stage_rows", "bronze_rows", "silver_rows", "stage_not_in_bronze", "bronze_not_in_silver")
+    return (
+        raw_counts.unionByName(silver_counts, allowMissingColumns=True)
+        .groupBy("date")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    )
+
+
+def _stored_with_its_dates(raw: DataFrame, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw rows, stored so that they are parsed once, and silver's rows with an hour on their dates."""
+    stored, found = materialize_and_measure(raw, "raw-readings", dates=F.collect_set("date"))
+    return stored, silver.where(F.col("date").isin(found["dates"]) & present("hour"))

@@ -24,9 +24,9 @@ def profile_columns(table: DataFrame) -> DataFrame:
         if (names := [field.name for field in table.schema if _kind_of(field.dataType) == kind])
     ]
     # A blank row per column keeps it in the result when the table is empty.
-    blanks = table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr(
-        "int(id) AS position", "0L AS copies", *(f"cast(null AS {type_name}) AS {kind}" for kind, type_name in _KINDS.items())
-    )
+    no_values = (f"cast(null AS {type_name}) AS {kind}" for kind, type_name in _KINDS.items())
+    positions = table.sparkSession.range(len(table.columns), numPartitions=1)
+    blanks = positions.selectExpr("int(id) AS position", "0L AS copies", *no_values)
     has_value = F.expr(" OR ".join(f"{kind} IS NOT NULL" for kind in _KINDS))
     return (
         reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), counted, blanks)

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType
 from skyledger.functions.clock import hour_number, hour_start
 from skyledger.functions.predicates import present
 from skyledger.operators.joins import lookup
+from skyledger.operators.repeats import repeated_readings
 from skyledger.schemas import HOUR_KEY, HUMIDITY_RANGE, LOCATION, READING_KEY, SILVER, TEMP_RANGE, TEXT, columns
 from skyledger.sources.table import Table
 
@@ -15,12 +16,9 @@ RULE_VIOLATIONS = columns(SILVER, rules=ArrayType(TEXT))
 
 def violating_rows(silver: DataFrame) -> DataFrame:
     """The rows that break at least one rule, with the names of those in ``rules``."""
-    repeated_keys = (
-        silver.where(present(*READING_KEY)).groupBy(*READING_KEY).agg(F.count("*").alias("copies")).where("copies > 1")
-    )
     broken = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in _rules().items()))
     return (
-        lookup(silver, repeated_keys, READING_KEY, "left")
+        lookup(silver, repeated_readings(silver), READING_KEY, "left")
         .where(broken != "")
         .select(*silver.columns, F.split(broken, ",").alias("rules"))
     )

@@ -1,7 +1,7 @@
 """Reports per city, where a city is an exactly equal pair of country and name.
 
 One city can hold a large share of all rows. Every report therefore starts with an aggregate that each
-task can reduce on its own, and windows only ever see a city's dates, hours or labels.
+task can reduce on its own, and windows only ever see a city's dates or labels.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +14,7 @@ from skyledger.operators.joins import lookup
 from skyledger.operators.overview import (
     FIGURES,
     MEANS,
+    SPAN,
     combine_totals,
     condition_totals,
     most_frequent,
@@ -44,18 +45,13 @@ def daily_trend(silver: DataFrame) -> DataFrame:
 
 def city_overview(silver: DataFrame) -> DataFrame:
     """The dashboard's overview figures for every city, with its locations, date span and freshness."""
-    dated = silver.where(present("date")).selectExpr(
-        "*", "date AS first_date", "date AS last_date", "updated_at AS last_updated"
-    )
-    span = [F.min("first_date").alias("first_date"), *(F.max(name).alias(name) for name in ("last_date", "last_updated"))]
     first_of_location = F.row_number().over(Window.partitionBy(*CITY, *LOCATION).orderBy("condition")) == 1
-    per_location = condition_totals(dated, [*CITY, *LOCATION], *span).withColumn(
+    per_location = condition_totals(silver.where(present("date")), [*CITY, *LOCATION]).withColumn(
         "locations", (first_of_location & present(*LOCATION)).cast("long")
     )
     locations = F.sum("locations").alias("locations")
-    return overview_figures(combine_totals(per_location, CITY, locations, *span), CITY, locations, *span).select(
-        *CITY, "row_count", "locations", "first_date", "last_date", "last_updated", *FIGURES
-    )
+    figures = overview_figures(combine_totals(per_location, CITY, locations), CITY, locations)
+    return figures.select(*CITY, "row_count", "locations", *SPAN, *FIGURES)
 
 
 def intraday_profile(silver: DataFrame) -> DataFrame:
@@ -86,27 +82,24 @@ def condition_mix(silver: DataFrame) -> DataFrame:
 
 def chart_buckets(silver: DataFrame, width: int = 300) -> DataFrame:
     """Cut each city's time span into ``width`` equal buckets and keep each one's extremes, so peaks survive."""
-    extremes = [
-        pick(f"{side}_{measure}").alias(f"{side}_{measure}")
-        for measure in ("temp", "humidity")
-        for side, pick in (("min", F.min), ("max", F.max))
-    ]
-    hourly = (
-        silver.where(present("hour"))
-        .withColumns({f"{side}_{name}": F.col(f"hourly_{name}") for name in ("temp", "humidity") for side in ("min", "max")})
-        .groupBy(*CITY, hour_number("hour").alias("clock_hour"))
-        .agg(*extremes)
+    timed = silver.where(present("hour"))
+    spans = (
+        timed.groupBy(*CITY)
+        .agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+        .withColumns({"first": hour_number("first"), "last": hour_number("last")})
     )
-    city = Window.partitionBy(*CITY)
-    first, last = F.min("clock_hour").over(city), F.max("clock_hour").over(city)
+    first, last = F.col("first"), F.col("last")
     bucket = F.call_function("div", (F.col("clock_hour") - first) * width, last - first + 1)
     return (
-        hourly.withColumn("bucket", bucket.cast("int"))
-        .groupBy(*CITY, "bucket")
+        lookup(timed.withColumn("clock_hour", hour_number("hour")), spans, CITY, "inner", nulls_match=True)
+        .groupBy(*CITY, bucket.cast("int").alias("bucket"))
         .agg(
             hour_start(F.min("clock_hour")).alias("first_hour"),
             hour_start(F.max("clock_hour")).alias("last_hour"),
-            *extremes,
+            F.min("hourly_temp").alias("min_temp"),
+            F.max("hourly_temp").alias("max_temp"),
+            F.min("hourly_humidity").alias("min_humidity"),
+            F.max("hourly_humidity").alias("max_humidity"),
         )
     )
 
@@ -148,6 +141,7 @@ def temperature_anomalies(silver: DataFrame, max_z_score: float = 3, min_peers:
         )
         .where((F.col("peers") >= min_peers) & (F.col("lowest") < F.col("highest")))
         .where(exceeds(F.try_divide(widest, "deviation"), max_z_score))
+        .select(*peers, "usual_temp", "deviation")
     )
     z_score = F.try_divide(F.col("hourly_temp") - F.col("usual_temp"), "deviation")
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import number_label
 from skyledger.operators.date_ranges import ALL_DATES, DateRange, join_ranges
-from skyledger.operators.overview import FIGURES, combine_totals, condition_totals, overview_figures
+from skyledger.operators.overview import FIGURES, SPAN, combine_totals, condition_totals, overview_figures
 from skyledger.schemas import CITY, LOCATION, SILVER
 
 # How many decimals the dashboard shows of each mean.
@@ -39,13 +39,12 @@ def map_points(silver: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
 
 def range_overview(silver: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
     """One row with the range, its overview figures and when its latest row was written."""
-    span = (F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.max("updated_at").alias("updated_at"))
-    return overview_figures(
-        condition_totals(silver.where(dates.contains()), [], *span),
-        [],
-        F.coalesce(F.lit(dates.start), F.min("start_date")).alias("start_date"),
-        F.coalesce(F.lit(dates.end), F.max("end_date")).alias("end_date"),
-        F.max("updated_at").alias("last_updated"),
+    return overview_figures(condition_totals(silver.where(dates.contains()), []), []).select(
+        F.coalesce(F.lit(dates.start), "first_date").alias("start_date"),
+        F.coalesce(F.lit(dates.end), "last_date").alias("end_date"),
+        "row_count",
+        *FIGURES,
+        "last_updated",
     )
 
 
@@ -69,7 +68,7 @@ def headline(overview: DataFrame, sun_rows: DataFrame, points: DataFrame) -> Dat
 
 def daily_overview(silver: DataFrame) -> DataFrame:
     """The overview figures of each date; rows without a date form a group of their own."""
-    return overview_figures(condition_totals(silver, ["date"]), ["date"])
+    return overview_figures(condition_totals(silver, ["date"]), ["date"]).drop(*SPAN)
 
 
 def overview_by_range(silver: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def overview_by_range(silver: DataFrame, ranges: DataFrame) -> DataFrame:
     Silver is reduced to totals per date first, so it is read once however many ranges overlap.
     """
     totals = combine_totals(join_ranges(condition_totals(silver, ["date"]), ranges), ["filter_id"])
-    figures = overview_figures(totals, ["filter_id"])
+    figures = overview_figures(totals, ["filter_id"]).drop(*SPAN)
     return ranges.select("filter_id").join(figures, "filter_id", "left").fillna(0, ["row_count"])
 
 

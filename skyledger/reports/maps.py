@@ -20,7 +20,11 @@ def map_grid(silver: DataFrame) -> DataFrame:
         .groupBy(*LOCATION, month_start("date").alias("month"))
         .agg(F.count("*").alias("row_count"), F.avg("hourly_temp").alias("avg_temp"))
         .groupBy(*(F.floor(name).cast("int").alias(f"cell_{name}") for name in LOCATION), "month")
-        .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("locations"), F.avg("avg_temp").alias("avg_temp"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("locations"),
+            F.avg("avg_temp").alias("avg_temp"),
+        )
     )
 
 

@@ -1,7 +1,7 @@
 """Reports along each location's timeline.
 
-Rows are reduced to one per date or clock hour before any window, so the calendar bounds a window's size
-however many rows a location has.
+Rows are reduced to one per date before any window, so the calendar bounds a window's size however
+many rows a location has.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -35,27 +35,27 @@ def rolling_temperature(silver: DataFrame, periods: tuple[int, ...] = (7, 30)) -
         period = by_day.rangeBetween(1 - days, Window.currentRow)
         trailing[f"avg_{days}d"] = F.avg("day_temp").over(period)
         trailing[f"days_{days}d"] = F.count("*").over(period)
-    return day_temperatures(silver).withColumn("day_number", F.unix_date("date")).withColumns(trailing).drop("day_number")
+    numbered = day_temperatures(silver).withColumn("day_number", F.unix_date("date"))
+    return numbered.withColumns(trailing).drop("day_number")
 
 
 def fill_short_gaps(silver: DataFrame, max_missing_hours: int = 6) -> DataFrame:
     """One temperature per location and clock hour, with short gaps bridged along a straight line."""
-    by_hour = Window.partitionBy(*LOCATION).orderBy("clock_hour")
-    step, offset = F.col("step"), F.col("offset")
+    this, following, offset = F.col("this"), F.col("following"), F.col("offset")
+    step = following["clock_hour"] - this["clock_hour"]
     bridged_hours = F.when(step - 1 <= max_missing_hours, step - 1).otherwise(0)
-    on_the_line = F.col("temp") + (F.col("next_temp") - F.col("temp")) * offset / step
+    on_the_line = this["temp"] + (following["temp"] - this["temp"]) * offset / step
+    by_day = Window.partitionBy(*LOCATION).orderBy("midnight")
     return (
-        silver.where(present(*LOCATION, "hour", "hourly_temp"))
-        .groupBy(*LOCATION, hour_number("hour").alias("clock_hour"))
-        .agg(F.avg("hourly_temp").alias("temp"))
-        .withColumns(
-            {"step": F.lead("clock_hour").over(by_hour) - F.col("clock_hour"), "next_temp": F.lead("temp").over(by_hour)}
-        )
+        _observed_by_day(silver)
+        .withColumn("next_morning", F.lead(F.get("observed", 0)).over(by_day))
+        .select("*", F.posexplode("observed").alias("place", "this"))
+        .withColumn("following", F.coalesce(F.get("observed", F.col("place") + 1), "next_morning"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), bridged_hours)))
         .select(
             *LOCATION,
-            hour_start(F.col("clock_hour") + offset).alias("hour"),
-            F.when(offset == 0, F.col("temp")).otherwise(on_the_line).alias("temp"),
+            hour_start(this["clock_hour"] + offset).alias("hour"),
+            F.when(offset == 0, this["temp"]).otherwise(on_the_line).alias("temp"),
             (offset > 0).alias("filled"),
         )
     )
@@ -98,3 +98,21 @@ def year_over_year(silver: DataFrame) -> DataFrame:
             F.avg("temp_year_before").alias("avg_temp_year_before"),
         )
     )
+
+
+def _observed_by_day(silver: DataFrame) -> DataFrame:
+    """Per location and day, the list of its ``observed`` clock hours with their mean temperature.
+
+    A day crosses the shuffles as one row of 24 means, not as 24 rows.
+    """
+    hours = (
+        f"struct(midnight + {hour} AS clock_hour, avg(hourly_temp) FILTER (WHERE hour_of_day = {hour}) AS temp)"
+        for hour in range(24)
+    )
+    return (
+        silver.where(present(*LOCATION, "hour", "hourly_temp"))
+        .withColumns({"hour_of_day": F.hour("hour"), "midnight": hour_number("hour") - F.hour("hour")})
+        .groupBy(*LOCATION, "midnight")
+        .agg(F.expr(f"array({', '.join(hours)})").alias("observed"))
+        .withColumn("observed", F.filter("observed", lambda hour: hour["temp"].isNotNull()))
+    )

@@ -3,16 +3,23 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# No result depends on these; every job also runs on a session that was built elsewhere.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An hourly row compresses to a few bytes, so even a small file is worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Loads and micro-batches repeat their plans. One class loader and a larger cache let them reuse the code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,6 +31,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A second session on the same cluster, for work that needs its own settings for as long as it runs."""
+    other = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if other.conf.get(key, None) != str(value):
+            other.conf.set(key, str(value))
+    return other
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply performance settings inside the block and put the session's own back afterwards."""
+    current = {key: spark.conf.get(key, None) for key in settings}
+    # Leaving equal values alone means that overlapping blocks never mistake a tuned value for the original.
+    changed = {key: value for key, value in current.items() if value != str(settings[key])}
+    for key in changed:
+        spark.conf.set(key, str(settings[key]))
+    try:
+        yield
+    finally:
+        for key, value in changed.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -54,26 +88,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply performance settings inside the block and put the session's own back afterwards."""
-    current = {key: spark.conf.get(key, None) for key in settings}
-    # Leaving equal values alone means that overlapping blocks never mistake a tuned value for the original.
-    changed = {key: value for key, value in current.items() if value != str(settings[key])}
-    for key in changed:
-        spark.conf.set(key, str(settings[key]))
-    try:
-        yield
-    finally:
-        for key, value in changed.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; return their results or raise the first failure."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

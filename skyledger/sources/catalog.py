@@ -4,8 +4,9 @@ from collections import defaultdict
 
 from pyspark.sql.types import StructType
 
+from skyledger.sources.conform import conform_sql, is_among_sql
 from skyledger.sources.publishing import VERSION
-from skyledger.sources.table import Table, conform_sql, is_among_sql
+from skyledger.sources.table import Table
 
 
 def register(table: Table, name: str) -> None:
@@ -20,7 +21,7 @@ def register(table: Table, name: str) -> None:
 def _selects(table: Table) -> list[str]:
     manifest = table.manifest
     dates_by_version = defaultdict(list)
-    for day, version in manifest["replaced"].items():
+    for day, version in manifest.replaced.items():
         dates_by_version[version].append(day)
 
     def select(stored: StructType, source: str, conditions: list[str]) -> str:
@@ -34,10 +35,10 @@ def _selects(table: Table) -> list[str]:
         ]
 
     selects = []
-    if adopted := manifest["adopted"]:
-        stored = StructType.fromJson(adopted["schema"])
-        selects.append(select(stored, f"parquet.`{adopted['location']}`", ["true", *not_replaced(adopted["version"])]))
-    if versions := ", ".join(str(batch["version"]) for batch in manifest["batches"] if batch["rows"]):
+    if adopted := manifest.adopted:
+        stored = StructType.fromJson(adopted.schema)
+        selects.append(select(stored, f"parquet.`{adopted.location}`", ["true", *not_replaced(adopted.version)]))
+    if versions := ", ".join(str(batch.version) for batch in manifest.batches_after(0)):
         conditions = [f"{VERSION} IN ({versions})", *not_replaced(VERSION)]
         selects.append(select(table.schema, f"parquet.`{table.root}`", conditions))
     return selects or [select(StructType(), "range(0)", ["false"])]

@@ -1,0 +1,29 @@
+"""SQL text that fits stored rows to a table's schema, shared by DataFrame reads and catalog views."""
+
+from collections.abc import Collection, Mapping
+from datetime import date
+
+from pyspark.sql.types import StructType
+
+from skyledger.functions.json_text import parse_strict_sql
+from skyledger.schemas import TEXT, VARIANT
+
+
+def conform_sql(given: StructType, wanted: StructType, defaults: Mapping[str, str] | None = None) -> list[str]:
+    """A select list that turns one schema into another by name, parsing or printing JSON where needed."""
+
+    def value(name: str) -> str:
+        if name not in given.names:
+            return (defaults or {}).get(name, "null")
+        change = (given[name].dataType, wanted[name].dataType)
+        if change == (TEXT, VARIANT):
+            return parse_strict_sql(name)
+        return f"to_json(`{name}`)" if change == (VARIANT, TEXT) else f"`{name}`"
+
+    return [f"cast({value(field.name)} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in wanted]
+
+
+def is_among_sql(column: str, dates: Collection[date | str]) -> str:
+    """A condition that holds where ``column`` is one of ``dates``."""
+    literals = ", ".join(f"DATE '{date.fromisoformat(str(day))}'" for day in sorted(dates))
+    return f"`{column}` IN ({literals})" if literals else "false"

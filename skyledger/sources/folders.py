@@ -1,8 +1,8 @@
 """Reading and writing trees of files with Spark's own file sources."""
 
-from contextlib import AbstractContextManager
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.session import task_slots, tuned
@@ -10,30 +10,37 @@ from skyledger.session import task_slots, tuned
 # By default a file stream ignores files a week older than the newest it has seen. Late files must count.
 NEVER_TOO_OLD = "36500d"
 
-# Documents are read whole, and piecing a shredded variant together again takes twice as long.
-_PLAIN_WRITE = {"spark.sql.variant.writeShredding.enabled": "false"}
+_WRITE_OPTIONS = {
+    # Documents are read whole, and piecing a shredded variant together again takes twice as long.
+    "spark.sql.variant.inferShreddingSchema": "false",
+    # On mounted storage, do without the hidden checksum twin that Hadoop writes beside every file.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 # A partitioned write spends its time opening files, so even a small one should use every core.
 _PARTITIONED_WRITE = {
-    **_PLAIN_WRITE,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager:
-    """List folders with one task per core inside the block, instead of one task per folder."""
-    return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(spark)})
+def batched_listing(spark: SparkSession) -> dict[str, int]:
+    """The setting that lists folders with one task per core, instead of one task per path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(spark)}
 
 
-def write_folder(rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: str | None = None) -> int:
-    """Write rows into a new folder and return their number.
+def write_folder(
+    rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: str | None = None, **measures: Column
+) -> dict[str, Any]:
+    """Write rows into a new folder. Returns their number as ``rows``, and the aggregates in ``measures``.
 
     The rebalance gathers each partition into few large files, and splits one that is too big for a task.
     """
-    written = Observation()
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
-    with tuned(rows.sparkSession, _PARTITIONED_WRITE if partition_by else _PLAIN_WRITE):
-        rows.observe(written, F.count("*").alias("rows")).write.save(folder, file_format, partitionBy=partition_by)
-    return written.get["rows"]
+    written = Observation()
+    rows = rows.observe(written, F.count("*").alias("rows"), *(value.alias(name) for name, value in measures.items()))
+    with tuned(rows.sparkSession, _PARTITIONED_WRITE if partition_by else {}):
+        rows.write.save(folder, file_format, partitionBy=partition_by, **_WRITE_OPTIONS)
+    return written.get

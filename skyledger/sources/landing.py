@@ -15,13 +15,16 @@ from pyspark.sql.types import BinaryType
 
 from skyledger.functions.paths import from_stored_path, to_stored_path
 from skyledger.schemas import columns
-from skyledger.session import task_slots
+from skyledger.session import session_with, task_slots
 from skyledger.sources import landing_io, storage
 from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing
 from skyledger.sources.scratch import materialize
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default Spark reckons 4 MB for opening a file, and so gives a task only 32 documents.
+_TINY_FILES = {"spark.sql.files.openCostInBytes": "32k"}
+
 
 class Landing(Protocol):
     """Landed files, as the loads see them."""
@@ -92,12 +95,7 @@ class LandingFolder:
         Paths must be distinct. A task that runs twice writes the same bytes to the same names, so
         retries are harmless. Returns the written rows without their bodies.
         """
-        contents = (
-            _with_stored_path(files)
-            .withColumn("content", F.col("body").cast("binary"))
-            .drop("body")
-            .repartition(task_slots(self.spark), "stored_path")
-        )
+        contents = _with_stored_path(files).withColumn("content", F.col("body").cast("binary")).drop("body")
         receipts = contents.mapInArrow(partial(landing_io.write_contents, self.root), contents.drop("content").schema)
         return materialize(receipts.drop("stored_path"), "landed")
 
@@ -105,15 +103,14 @@ class LandingFolder:
         """Files as they appear, each path once. Spark's file source leaves out empty files."""
         system, base = storage.resolve(self.root)
         system.create_dir(base)
-        with batched_listing(self.spark):
-            found = self.spark.readStream.load(
-                self.root,
-                "binaryFile",
-                _BINARY_FILE,
-                recursiveFileLookup=True,
-                maxFileAge=NEVER_TOO_OLD,
-                **({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}),
-            )
+        found = session_with(self.spark, batched_listing(self.spark) | _TINY_FILES).readStream.load(
+            self.root,
+            "binaryFile",
+            _BINARY_FILE,
+            recursiveFileLookup=True,
+            maxFileAge=NEVER_TOO_OLD,
+            **({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}),
+        )
         below_root = F.substr(F.col("path"), F.instr("path", f"{base}/") + len(base) + 1)
         return found.select(
             from_stored_path(below_root).alias("file_path"),

@@ -1,0 +1,74 @@
+"""What a stored table consists of at one version."""
+
+from dataclasses import dataclass, field
+from datetime import date, datetime
+
+# The name that Spark gives the folder of rows without a date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One write, with the dates it has folders for. A load also notes its run time and how much it read."""
+
+    version: int
+    rows: int
+    dates: list[str]
+    run_time: str | None = None
+    rows_in: int = 0
+
+
+@dataclass(frozen=True)
+class Adopted:
+    """Parquet files outside the table, with their schema as JSON, that hold its first rows."""
+
+    version: int
+    location: str
+    schema: dict
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The writes that count, beginning with version ``since``, which last replaced the table as a whole.
+
+    ``replaced`` maps a date to the version from which on its rows count. ``added_fields`` holds, as JSON,
+    the columns stored beyond the declared ones. ``marks`` says how far each writing job has read its input.
+    """
+
+    since: int = 0
+    adopted: Adopted | None = None
+    batches: tuple[Batch, ...] = ()
+    replaced: dict[str, int] = field(default_factory=dict)
+    added_fields: dict[str, dict] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def from_dict(cls, stored: dict) -> "Manifest":
+        """The inverse of ``dataclasses.asdict``. An empty dict stands for a table that was never written."""
+        adopted = Adopted(**stored["adopted"]) if stored.get("adopted") else None
+        batches = tuple(Batch(**batch) for batch in stored.get("batches", ()))
+        return cls(**{**stored, "adopted": adopted, "batches": batches})
+
+    def adopted_after(self, version: int) -> Adopted | None:
+        """The adopted files, unless the table had them at ``version`` already."""
+        return self.adopted if self.adopted and self.adopted.version > version else None
+
+    def batches_after(self, version: int) -> list[Batch]:
+        """The later writes that brought rows."""
+        return [batch for batch in self.batches if batch.version > version and batch.rows]
+
+    def batches_of_run(self, run_time: datetime) -> list[Batch]:
+        """The writes of all attempts at one scheduled run."""
+        return [batch for batch in self.batches if batch.run_time == run_time.isoformat()]
+
+    def live_dates(self, batch: Batch) -> list[str]:
+        """The batch's date folders that no later write has replaced."""
+        return [day for day in batch.dates if batch.version >= self.replaced.get(day, 0)]
+
+    def dates_written(self, after: int) -> set[date]:
+        """The dates that gained rows after a version."""
+        return {date.fromisoformat(day) for batch in self.batches_after(after) for day in batch.dates if day != NO_DATE}
+
+    def dates_replaced(self, after: int) -> set[date]:
+        """The dates that lost their earlier rows after a version."""
+        return {date.fromisoformat(day) for day, version in self.replaced.items() if version > after}

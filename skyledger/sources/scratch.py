@@ -2,11 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from skyledger.sources import storage
+from skyledger.sources.folders import write_folder
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new location below ``spark.checkpoint.dir``, which every executor can reach.
@@ -22,8 +31,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into shared storage and read them back. The copy outlives lost executors."""
+    return materialize_and_measure(rows, purpose)[0]
+
+
+def materialize_and_measure(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and in the same pass count the ``rows`` and take the aggregates in ``measures``."""
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    found = write_folder(rows, folder, **measures)
+    _written_in_scope.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), found
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the copies that were materialized inside it, and nothing else.
+
+    It also serves as a decorator, for jobs that return no DataFrame.
+    """
+    written: list[str] = []
+    outer_scope = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer_scope)
+        for system, path in map(storage.resolve, written):
+            system.delete_dir(path)

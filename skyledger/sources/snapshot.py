@@ -75,7 +75,7 @@ class Snapshot:
         """A new landing folder: empty, or with the snapshot's files restored."""
         landing = LandingFolder(self.spark, scratch_folder(self.spark, "landing"))
         if restore:
-            landing.write(self._read("stage_files", schemas.STAGE_FILES).select("file_path", "body"))
+            landing.write(self.stage_files.select("file_path", "body"))
         return landing
 
     def _location(self, name: str) -> str:

@@ -7,26 +7,25 @@ each job has read its input (its *marks*). Rows and marks become visible togethe
 """
 
 import copy
+import dataclasses
 from collections.abc import Collection, Mapping
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from skyledger.functions.json_text import parse_strict_sql
-from skyledger.schemas import LONG, TEXT, VARIANT, columns
-from skyledger.session import spread
+from skyledger.schemas import LONG, VARIANT, columns
+from skyledger.session import session_with, spread, tuned
 from skyledger.sources import storage
+from skyledger.sources.conform import conform_sql, is_among_sql
 from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing, write_folder
-from skyledger.sources.publishing import VERSION, Publication, version_folder
+from skyledger.sources.manifest import NO_DATE, Adopted, Batch, Manifest
+from skyledger.sources.publishing import VERSION, Publication, stored_versions, version_folder
 
 Marks = Mapping[str, int]
 
-_NO_ROWS = {"adopted": None, "batches": [], "replaced": {}}
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class Table:
     """A stored table, optionally partitioned by a date column.
@@ -47,10 +46,10 @@ class Table:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._stored_types = {field.name: field.dataType for field in schema}
         self.date_column = date_column
         self.defaults = defaults or {}
         self.file_format = file_format
+        self._declared = {field.name: field.dataType for field in schema}
         self._pin: Publication | None = None
 
     def pinned(self) -> "Table":
@@ -60,7 +59,7 @@ class Table:
         return handle
 
     def with_schema(self, schema: StructType) -> "Table":
-        """A handle on the same rows with other columns. Those that older batches lack read as null.
+        """A handle on the same rows with other columns. Those that a batch lacks read as null.
 
         A variant column may be asked for as JSON text, which also shows adopted text that does not parse.
         """
@@ -68,34 +67,29 @@ class Table:
         handle.schema = schema
         return handle
 
+    def widened(self, **more: DataType) -> "Table":
+        """A handle that also has the columns which earlier writes added to the declared ones, and ``more``."""
+        fields = [*self.schema, *map(StructField.fromJson, self.manifest.added_fields.values())]
+        return self.with_schema(columns(**{field.name: field.dataType for field in fields} | more))
+
     @property
     def version(self) -> int:
         """A number that grows with every write."""
         return self._publication().version
 
     @property
-    def manifest(self) -> dict:
-        """What the table consists of.
-
-        ``since`` is the version that last replaced it as a whole, ``adopted`` the outside files it
-        started from, ``batches`` the writes since, and ``replaced`` maps a date to the version from
-        which on its rows count.
-        """
-        return self._publication().manifest or {"since": 0, "marks": {}, **_NO_ROWS}
+    def manifest(self) -> Manifest:
+        """What the table consists of. Reading it takes no Spark job."""
+        return Manifest.from_dict(self._publication().manifest)
 
     def mark(self, name: str) -> int:
         """The position that a job stored with its last write, 0 if it never wrote."""
-        return self.manifest["marks"].get(name, 0)
+        return self.manifest.marks.get(name, 0)
 
-    def has_rows(self, after: int = 0) -> bool:
-        """Whether anything was added after a version. This reads the manifest only."""
+    def has_files(self, after: int = 0, dates: Collection[date] | None = None) -> bool:
+        """Whether :meth:`read` would have anything to scan."""
         manifest = self.manifest
-        return bool(_adopted_after(manifest, after) or self._folders(manifest, after, None))
-
-    def dates_written(self, after: int) -> set[date]:
-        """The dates of the rows written after a version. This reads the manifest only."""
-        batches = (batch for batch in self.manifest["batches"] if batch["version"] > after)
-        return {date.fromisoformat(day) for batch in batches for day in batch["dates"] if day != _NULL_PARTITION}
+        return bool(manifest.adopted_after(after) or self._folders(manifest, after, dates))
 
     def read(self, after: int = 0, dates: Collection[date] | None = None, with_version: bool = False) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame.
@@ -105,151 +99,144 @@ class Table:
         """
         manifest = self.manifest
         versioned = columns(self.schema, **{VERSION: LONG})
-        parts = []
-        if adopted := _adopted_after(manifest, after):
-            parts.append(self._read_adopted(adopted, manifest["replaced"], dates))
+        parts = [self._read_adopted(manifest, dates)] if manifest.adopted_after(after) else []
         if folders := self._folders(manifest, after, dates):
-            with batched_listing(self.spark):
+            with tuned(self.spark, batched_listing(self.spark)):
                 stored = self.spark.read.load(folders, self.file_format, self._as_stored(versioned), basePath=self.root)
             parts.append(stored.selectExpr(*conform_sql(stored.schema, versioned)))
-        rows = reduce(DataFrame.unionByName, parts or [_no_rows(self.spark, versioned)])
-        return rows.select((versioned if with_version else self.schema).names)
+        rows = reduce(DataFrame.union, parts or [self._no_rows(versioned)])
+        return rows if with_version else rows.drop(VERSION)
 
     def stream(self) -> DataFrame:
         """The batches written to the table as a stream, with the ``version`` of each row.
 
         A batch appears by one rename, so it is never split between two micro-batches.
         """
-        if not storage.can_rename(storage.resolve(self.root)[0]):
+        system, path = storage.resolve(self.root)
+        if not storage.can_rename(system):
             raise ValueError(f"{self.root} cannot be streamed: its file system shows unfinished batches")
         manifest = self.manifest
-        if manifest["adopted"] or manifest["replaced"]:
+        if manifest.adopted or manifest.replaced:
             raise ValueError(f"{self.root} holds adopted or replaced rows: compact it before streaming it")
+        system.create_dir(path)
         partitions = [self.schema[self.date_column]] if self.date_column else []
         stored = StructType([field for field in self.schema if field not in partitions]).add(VERSION, LONG)
-        rows = self.spark.readStream.load(
+        rows = session_with(self.spark, batched_listing(self.spark)).readStream.load(
             self.root, self.file_format, StructType([*stored, *partitions]), maxFileAge=NEVER_TOO_OLD
         )
-        return rows.where(F.col(VERSION) >= manifest["since"]).select(*self.schema.names, VERSION)
+        return rows.where(F.col(VERSION) >= manifest.since).select(*self.schema.names, VERSION)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None, notes: Mapping | None = None) -> int:
-        """Add rows and return their number. ``notes`` are kept with the batch in the manifest."""
-        return self._write(rows, marks, notes)
+    def append(
+        self, rows: DataFrame, marks: Marks | None = None, run_time: datetime | None = None, rows_in: int = 0
+    ) -> int:
+        """Add rows and return their number. A load's ``run_time`` and ``rows_in`` are noted in the manifest."""
+        return self._write(rows, marks, run_time=run_time and run_time.isoformat(), rows_in=rows_in)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         return self._write(rows, marks, replace_all=True)
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date], marks: Marks | None = None) -> int:
-        """Make ``rows`` the whole content of ``dates``, leaving the files of other dates as they are."""
+    def replace_dates(self, rows: DataFrame, dates: Collection[date] = (), marks: Marks | None = None) -> int:
+        """Make ``rows`` the whole content of their own dates and of ``dates``. The files of other dates stay."""
         return self._write(rows, marks, replace_dates=dates)
 
-    def truncate(self, marks: Marks | None = None) -> None:
+    def truncate(self) -> None:
         """Create the table or empty it, keeping its schema."""
-        self.replace(_no_rows(self.spark, self.schema), marks)
+        table = self.widened()
+        table.replace(self._no_rows(table.schema))
 
     def compact(self) -> int:
         """Rewrite the table as one batch. Jobs that follow it as a feed will see all its rows as new."""
-        table = self.pinned()
+        table = self.pinned().widened()
         return table.replace(table.read())
 
     def adopt(self, location: str, stored_schema: StructType | None = None) -> None:
         """Start the table from existing Parquet files, which are neither copied nor ever changed."""
         table = self if self._pin else self.pinned()
         version = table._pin.next_version
-        adopted = {"version": version, "location": location, "schema": (stored_schema or self.schema).jsonValue()}
-        manifest = {**table.manifest, **_NO_ROWS, "since": version, "adopted": adopted}
-        table._pin = table._pin.publish_next(lambda _: manifest)
+        adopted = Adopted(version, location, (stored_schema or self.schema).jsonValue())
+        manifest = Manifest(since=version, adopted=adopted, marks=table.manifest.marks)
+        table._pin = table._pin.publish_next(lambda _: dataclasses.asdict(manifest))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows were replaced. Nothing here deletes them; a storage lifecycle rule may."""
+        manifest = self.manifest
+        versions = [version for version in stored_versions(self.root) if version < manifest.since]
+        return [version_folder(self.root, version) for version in versions] + [
+            self._date_folder(batch, day)
+            for batch in manifest.batches
+            for day in sorted(set(batch.dates).difference(manifest.live_dates(batch)))
+        ]
 
     def _publication(self) -> Publication:
         return self._pin or Publication.latest(self.root)
 
     def _as_stored(self, schema: StructType) -> StructType:
-        return columns(**{field.name: self._stored_types.get(field.name, field.dataType) for field in schema})
+        return columns(**{field.name: self._declared.get(field.name, field.dataType) for field in schema})
 
-    def _folders(self, manifest: dict, after: int, dates: Collection[date] | None) -> list[str]:
-        batches = [batch for batch in manifest["batches"] if batch["version"] > after and batch["rows"]]
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.range(0).selectExpr(*conform_sql(StructType(), schema)).limit(0)
+
+    def _date_folder(self, batch: Batch, day: str) -> str:
+        return f"{version_folder(self.root, batch.version)}/{self.date_column}={day}"
+
+    def _folders(self, manifest: Manifest, after: int, dates: Collection[date] | None) -> list[str]:
+        batches = manifest.batches_after(after)
         if not self.date_column:
-            return [version_folder(self.root, batch["version"]) for batch in batches]
+            return [version_folder(self.root, batch.version) for batch in batches]
         wanted = None if dates is None else {day.isoformat() for day in dates}
         return [
-            f"{version_folder(self.root, batch['version'])}/{self.date_column}={day}"
+            self._date_folder(batch, day)
             for batch in batches
-            for day in batch["dates"]
-            if (wanted is None or day in wanted) and batch["version"] >= manifest["replaced"].get(day, 0)
+            for day in manifest.live_dates(batch)
+            if wanted is None or day in wanted
         ]
 
-    def _read_adopted(self, adopted: dict, replaced: Collection[str], dates: Collection[date] | None) -> DataFrame:
-        stored = StructType.fromJson(adopted["schema"])
-        rows = self.spark.read.schema(stored).parquet(adopted["location"])
+    def _read_adopted(self, manifest: Manifest, dates: Collection[date] | None) -> DataFrame:
+        stored = StructType.fromJson(manifest.adopted.schema)
+        rows = self.spark.read.schema(stored).parquet(manifest.adopted.location)
         if dates is not None:
             rows = rows.where(is_among_sql(self.date_column, dates))
-        if replaced:
-            rows = rows.where(f"({is_among_sql(self.date_column, replaced)}) IS NOT TRUE")
-        if any(field.dataType == VARIANT for field in self.schema):
+        if manifest.replaced:
+            rows = rows.where(f"({is_among_sql(self.date_column, manifest.replaced)}) IS NOT TRUE")
+        if any(field.dataType == VARIANT for field in self._as_stored(self.schema)):
             rows = spread(rows)
-        return rows.selectExpr(*conform_sql(stored, self.schema), f"{adopted['version']}L AS {VERSION}")
+        return rows.selectExpr(*conform_sql(stored, self.schema), f"{manifest.adopted.version}L AS {VERSION}")
 
     def _write(
         self,
         rows: DataFrame,
         marks: Marks | None,
-        notes: Mapping | None = None,
         replace_all: bool = False,
-        replace_dates: Collection[date] = (),
+        replace_dates: Collection[date] | None = None,
+        **notes: object,
     ) -> int:
-        table = self if self._pin else self.pinned()
-        version, before = table._pin.next_version, table.manifest
-        if replace_all:
-            before = {**before, **_NO_ROWS, "since": version}
-        if missing := set(self.schema.names) - set(rows.columns) - set(self.defaults):
+        if missing := set(self._declared) - set(rows.columns) - set(self.defaults):
             raise ValueError(f"rows for {self.root} lack the columns {sorted(missing)}")
         rows = rows.selectExpr(*conform_sql(rows.schema, self._as_stored(self.schema), self.defaults))
+        added_fields = {field.name: field.jsonValue() for field in self.schema if field.name not in self._declared}
+        table = self if self._pin else self.pinned()
+        version = table._pin.next_version
+        before = Manifest(since=version, marks=table.manifest.marks) if replace_all else table.manifest
 
         def write(folder: str) -> dict:
-            count = write_folder(rows, folder, self.file_format, self.date_column)
-            batch = {"version": version, "rows": count, "dates": self._dates_in(folder), "notes": dict(notes or {})}
-            return {
-                **before,
-                "batches": [*before["batches"], batch],
-                "replaced": {**before["replaced"], **{day.isoformat(): version for day in replace_dates}},
-                "marks": {**before["marks"], **(marks or {})},
-            }
+            count = write_folder(rows, folder, self.file_format, self.date_column)["rows"]
+            batch = Batch(version, count, self._dates_in(folder), **notes)
+            replaced = set() if replace_dates is None else {*batch.dates, *map(str, replace_dates)} - {NO_DATE}
+            after = dataclasses.replace(
+                before,
+                batches=(*before.batches, batch),
+                replaced=before.replaced | dict.fromkeys(sorted(replaced), version),
+                added_fields=before.added_fields | added_fields,
+                marks={**before.marks, **(marks or {})},
+            )
+            return dataclasses.asdict(after)
 
         table._pin = table._pin.publish_next(write)
-        return table.manifest["batches"][-1]["rows"]
+        return table.manifest.batches[-1].rows
 
     def _dates_in(self, folder: str) -> list[str]:
         if not self.date_column:
             return []
         names = (entry.base_name.partition("=") for entry in storage.list_folder(*storage.resolve(folder)))
         return sorted(day for key, _, day in names if key == self.date_column)
-
-
-def conform_sql(given: StructType, wanted: StructType, defaults: Mapping[str, str] | None = None) -> list[str]:
-    """A select list that turns one schema into another by name, parsing or printing JSON where needed."""
-
-    def value(name: str) -> str:
-        if name not in given.names:
-            return (defaults or {}).get(name, "null")
-        change = (given[name].dataType, wanted[name].dataType)
-        if change == (TEXT, VARIANT):
-            return parse_strict_sql(name)
-        return f"to_json(`{name}`)" if change == (VARIANT, TEXT) else f"`{name}`"
-
-    return [f"cast({value(field.name)} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in wanted]
-
-
-def is_among_sql(column: str, dates: Collection[date | str]) -> str:
-    """A SQL condition that holds where ``column`` is one of ``dates``."""
-    literals = ", ".join(f"DATE '{date.fromisoformat(str(day))}'" for day in dates)
-    return f"`{column}` IN ({literals})" if literals else "false"
-
-
-def _adopted_after(manifest: dict, version: int) -> dict | None:
-    adopted = manifest["adopted"]
-    return adopted if adopted and adopted["version"] > version else None
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).selectExpr(*conform_sql(StructType(), schema)).limit(0)

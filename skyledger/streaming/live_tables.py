@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.predicates import present
-from skyledger.operators.date_ranges import dates_of
 from skyledger.operators.flatten import flatten
-from skyledger.operators.joins import lookup
-from skyledger.operators.merge import greatest_per_key, replace_matching
+from skyledger.operators.merge import greatest_per_key, matched_rows, replace_matching
 from skyledger.operators.overview import condition_totals, overview_figures
 from skyledger.operators.responses import is_success
 from skyledger.schemas import DATE, DOUBLE, INT, LOCATION, LONG, TEXT, TIME, columns
-from skyledger.session import cached
+from skyledger.sources.scratch import materialize, materialize_and_measure
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamSettings
@@ -68,15 +66,13 @@ def error_rates_table(warehouse: Warehouse) -> Table:
 
 def stream_country_overview(silver: DataFrame, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
     """Keep the overview figures per country current. The state is one row of totals per country and condition."""
-    dated = silver.where(present("date")).selectExpr(
-        "*", "date AS min_date", "date AS max_date", "updated_at AS last_updated"
-    )
-    span = [F.min("min_date").alias("min_date"), *(F.max(name).alias(name) for name in ("max_date", "last_updated"))]
 
     def publish(totals: DataFrame) -> None:
-        country_overview_table(warehouse).replace(overview_figures(totals, ["country"], *span))
+        figures = overview_figures(totals, ["country"])
+        bounds = {"first_date": "min_date", "last_date": "max_date"}
+        country_overview_table(warehouse).replace(figures.withColumnsRenamed(bounds))
 
-    return settings.start(condition_totals(dated, ["country"], *span), publish, "complete")
+    return settings.start(condition_totals(silver.where(present("date")), ["country"]), publish, "complete")
 
 
 def stream_latest_readings(bronze: DataFrame, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
@@ -104,10 +100,10 @@ def stream_day_temperatures(bronze: DataFrame, warehouse: Warehouse, settings: S
         version_before = readings.version
         if not readings.append(batch):
             return
-        days = readings.dates_written(after=version_before)
-        touched = readings.read(after=version_before).select(*location_day).distinct()
-        with cached(_summarize_days(lookup(readings.read(dates=days), touched, location_day, "left_semi"))) as fresh:
-            summary.replace_dates(replace_matching(summary.read(dates=days), fresh, location_day), days)
+        days = readings.manifest.dates_written(after=version_before)
+        touched = matched_rows(readings.read(dates=days), readings.read(after=version_before), location_day)
+        fresh = materialize(_summarize_days(touched), "day-temperatures")
+        summary.replace_dates(replace_matching(summary.read(dates=days), fresh, location_day))
 
     hourly = flatten(bronze, [*LOCATION, "hour", "hourly_temp"], keep=["load_ts"])
     return settings.start(hourly.where(present(*hourly.columns)).withColumn("day", F.col("hour").cast("date")), update)
@@ -162,6 +158,6 @@ def _summarize_days(readings: DataFrame) -> DataFrame:
 
 def _upsert(table: Table, updates: DataFrame, keys: Sequence[str]) -> None:
     table = table.pinned()
-    with cached(updates):
-        if updates.count():
-            table.replace(replace_matching(table.read(), updates, keys))
+    updates, found = materialize_and_measure(updates, "updates")
+    if found["rows"]:
+        table.replace(replace_matching(table.read(), updates, keys) if table.has_files() else updates)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans.bronze import load_new_files
-from skyledger.plans.silver import BRONZE_VERSION, merge_documents
+from skyledger.plans.silver import merge_documents
 from skyledger.schemas import HOUR_KEY
-from skyledger.session import cached, local_now
+from skyledger.session import local_now
 from skyledger.sources.landing import LandedRows, LandingFolder
 from skyledger.sources.publishing import VERSION
 from skyledger.sources.warehouse import Warehouse
@@ -45,9 +45,7 @@ def stream_bronze_to_silver(
     """
 
     def merge(documents: DataFrame) -> None:
-        with cached(documents):
-            newest = documents.agg(F.max(VERSION)).first()[0] or 0
-            if newest > warehouse.silver.mark(BRONZE_VERSION):
-                merge_documents(documents, newest, warehouse, local_now(warehouse.spark), keys, load_by_load=True)
+        newest = documents.agg(F.max(VERSION)).first()[0] or 0
+        merge_documents(documents, newest, warehouse, local_now(warehouse.spark), keys, load_by_load=True)
 
     return settings.start(warehouse.bronze.stream(), merge)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.documents import for_display
 from skyledger.operators.overview import MEANS
-from skyledger.plans.bronze import BRONZE_WITH_ORIGIN
-from skyledger.plans.silver import SILVER_WITH_LOAD
+from skyledger.schemas import INT, TIME
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.snapshot import Snapshot
 from skyledger.streaming import live_tables, loads
@@ -25,7 +24,7 @@ def stream_stage_to_bronze(spark: SparkSession, data_dir: str, waves: int = 2) -
         waves,
     )
     loads.quarantine_empty_files(landing, warehouse)
-    stored = for_display(warehouse.bronze.with_schema(BRONZE_WITH_ORIGIN).read())
+    stored = for_display(warehouse.bronze.widened(doc_index=INT).read())
     return stored.select("source_file", "doc_index", "payload", "city", "first_date", "load_ts")
 
 
@@ -41,7 +40,7 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str, waves: int = 2)
         lambda: loads.stream_bronze_to_silver(warehouse, settings),
         waves,
     )
-    return warehouse.silver.with_schema(SILVER_WITH_LOAD).read(after=version_before)
+    return warehouse.silver.widened(load_ts=TIME).read(after=version_before)
 
 
 def stream_dashboard_kpis(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:

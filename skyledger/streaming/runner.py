@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.session import task_slots, tuned
-from skyledger.sources.folders import batched_listing
+from skyledger.sources.scratch import scratch_scope
+
+# State that grows with the data belongs on disk, and each batch should upload its changes only.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -23,20 +31,20 @@ class StreamSettings:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def start(self, rows: DataFrame, sink: Callable[[DataFrame], object], output_mode: str = "append") -> StreamingQuery:
-        """Hand each micro-batch of ``rows`` to ``sink``.
+    def start(self, rows: DataFrame, sink: Callable[[DataFrame], object], mode: str = "append") -> StreamingQuery:
+        """Hand each micro-batch of ``rows``, in the output ``mode``, to ``sink``.
 
         The stream advances only once the sink has returned, and repeats the batch if it stopped in between.
         Every sink in this package is written so that a repeated batch changes nothing.
         """
+
+        def run_batch(batch: DataFrame, _: int) -> None:
+            with scratch_scope():
+                sink(batch)
+
         spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        partitions = {"spark.sql.shuffle.partitions": self.state_partitions or task_slots(spark)}
-        with batched_listing(spark), tuned(spark, {} if output_mode == "append" else partitions):
-            return (
-                rows.writeStream.outputMode(output_mode)
-                .option("checkpointLocation", self.checkpoint)
-                .trigger(**trigger)
-                .foreachBatch(lambda batch, _: sink(batch))
-                .start()
-            )
+        stateful = {**_STATE_STORE, "spark.sql.shuffle.partitions": self.state_partitions or task_slots(spark)}
+        with tuned(spark, {} if mode == "append" else stateful):
+            writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
+            return writer.trigger(**trigger).foreachBatch(run_batch).start()
