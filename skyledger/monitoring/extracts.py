@@ -1,13 +1,12 @@
 """How well the daily extracts deliver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.paths import landing_path
 from skyledger.operators.date_ranges import DateRange
-from skyledger.operators.merge import unmatched_rows
 from skyledger.operators.percentiles import exact_percentiles
 from skyledger.operators.responses import is_success
+from skyledger.operators.schedule import due_extracts, without_file
 from skyledger.sources.scratch import materialize
 
 
@@ -18,24 +17,34 @@ def missing_extracts(
 
     An extract was delivered if its file is landed or loaded, or if the API answered it with success.
     """
-    if dates.end is None:
-        raise ValueError("the range needs an end: extracts that still run would be due forever")
     call = ["config_id", "target_date"]
-    first, last = F.greatest("start_date", F.lit(dates.start)), F.least("end_date", F.lit(dates.end))
-    due = (
-        configs.where(first <= last)
-        .withColumn("target_date", F.explode(F.sequence(first, last)))
-        .select(*call, "location", landing_path("prefix", "target_date").alias("file_path"))
-    )
-    known_paths = files.select("file_path").union(bronze.select("source_file"))
+    missing = without_file(due_extracts(configs, dates), files, bronze)
     attempts = responses.groupBy(*call).agg(
         F.count_distinct("response_id").alias("attempts"), F.bool_or(is_success()).alias("answered")
     )
     return (
-        unmatched_rows(due, known_paths, ["file_path"])
-        .join(attempts, call, "left")
+        missing.join(attempts, call, "left")
         .where("answered IS NOT TRUE")
-        .select(*due.columns, F.coalesce("attempts", F.lit(0)).alias("failed_attempts"))
+        .select(*missing.columns, F.coalesce("attempts", F.lit(0)).alias("failed_attempts"))
+    )
+
+
+def shared_prefixes(configs: DataFrame) -> DataFrame:
+    """The prefixes that several configurations use on the same dates, so that they overwrite each other's files.
+
+    Each schedule adds one at its start and takes one off after its end, which needs no pairs of configurations.
+    """
+    so_far = Window.partitionBy("prefix").orderBy("day")
+    return (
+        configs.where("start_date <= coalesce(end_date, start_date)")
+        .selectExpr("prefix", "stack(2, start_date, 1, date_add(end_date, 1), -1) AS (day, change)")
+        .where(F.col("day").isNotNull())
+        .groupBy("prefix", "day")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("running", F.sum("change").over(so_far))
+        .where(F.col("running") > 1)
+        .groupBy("prefix")
+        .agg(F.min("day").alias("first_shared_date"), F.max("running").alias("most_configs"))
     )
 
 

@@ -19,6 +19,11 @@ def backfill_plan(spark: SparkSession, data_dir: str, dates: DateRange = _BACKFI
     )
 
 
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing prefixes in which several extracts overwrite each other's files."""
+    return extracts.shared_prefixes(Snapshot(spark, data_dir).extract_configs)
+
+
 def api_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successes, retries, timeouts and latency of the extract calls per date."""
     return extracts.api_availability(Snapshot(spark, data_dir).api_responses)

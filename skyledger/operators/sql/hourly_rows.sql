@@ -29,6 +29,16 @@ SELECT date, hour, l ->> '$.name' AS city, l ->> '$.country' AS country, numbers
        h ->> '$.condition.text' AS condition, numbers[6] AS hourly_temp,
        try_cast(round(numbers[7]) AS INTEGER) AS hourly_humidity, TIMESTAMP '2026-01-01 01:00:00' AS updated_at,
        source_file, load_ts, numbers[8] AS wind_kph, numbers[9] AS precip_mm,
-       list_count(numbers[1:7]) < list_count(numerals[1:7])
-           OR (date IS NULL AND date_text IS NOT NULL) OR (hour IS NULL AND time_text IS NOT NULL) AS is_bad
+       [value FOR value IN [
+           {name: 'date', raw: date_text, lost: date IS NULL},
+           {name: 'hour', raw: time_text, lost: hour IS NULL},
+           {name: 'lat', raw: numerals[1], lost: numbers[1] IS NULL},
+           {name: 'lon', raw: numerals[2], lost: numbers[2] IS NULL},
+           {name: 'avg_daily_temp', raw: numerals[3], lost: numbers[3] IS NULL},
+           {name: 'avg_daily_humidity', raw: numerals[4], lost: numbers[4] IS NULL},
+           {name: 'daily_uv', raw: numerals[5], lost: numbers[5] IS NULL},
+           {name: 'hourly_temp', raw: numerals[6], lost: numbers[6] IS NULL},
+           {name: 'hourly_humidity', raw: numerals[7], lost: numbers[7] IS NULL}
+       ] IF value.raw IS NOT NULL AND value.lost] AS unreadable,
+       len(unreadable) > 0 AS is_bad
 FROM typed

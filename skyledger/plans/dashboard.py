@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from skyledger.operators.date_ranges import ALL_DATES, DateRange
 from skyledger.reports import dashboard
 from skyledger.session import concurrently
+from skyledger.sources.folders import write_folder
 from skyledger.sources.publishing import Publication
 
 
@@ -18,35 +19,39 @@ def refresh_dashboard(silver: DataFrame, root: str, dates: DateRange = ALL_DATES
     are published together, so a reader never mixes two refreshes. Sorted datasets are in order when their
     files are taken by name.
     """
-    spark = silver.sparkSession
+    datasets = {
+        "extract": dashboard.extract(silver, dates),
+        "sun_cycle": dashboard.sun_cycle(silver, dates),
+        "map_points": dashboard.map_points(silver, dates),
+        "overview": dashboard.with_labels(dashboard.range_overview(silver, dates)),
+    }
 
-    def write(folder: str) -> dict:
-        def deliver(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
-            rows.write.parquet(f"{folder}/{name}")
-            return name, spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    def deliver(folder: str, name: str) -> tuple[str, dict]:
+        written = write_folder(datasets[name], f"{folder}/{name}")
+        return name, {"rows": written["rows"], "schema": datasets[name].schema.jsonValue()}
 
-        details = {
-            "extract": dashboard.extract(silver, dates),
-            "hourly_series": dashboard.hourly_series(silver, dates),
-            "sun_cycle": dashboard.sun_cycle(silver, dates),
-            "map_points": dashboard.map_points(silver, dates),
-            "overview": dashboard.with_labels(dashboard.range_overview(silver, dates)),
-        }
-        done = dict(concurrently(spark, *(partial(deliver, name, rows) for name, rows in details.items())))
-        headline = dashboard.headline(done["overview"], done["sun_cycle"], done["map_points"])
-        done.update([deliver("headline", headline)])
-        return {name: rows.schema.jsonValue() for name, rows in done.items()}
+    def write(folder: str) -> dict:
+        return dict(concurrently(silver.sparkSession, *(partial(deliver, folder, name) for name in datasets)))
 
-    return _datasets(spark, Publication.latest(root).publish_next(write))
+    return _datasets(silver.sparkSession, Publication.latest(root).publish_next(write))
 
 
 def read_dashboard(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The datasets of the last refresh, by name."""
-    return _datasets(spark, Publication.latest(root))
+    refresh = Publication.latest(root)
+    if not refresh.version:
+        raise FileNotFoundError(f"no dashboard was published below {root}")
+    return _datasets(spark, refresh)
 
 
 def _datasets(spark: SparkSession, refresh: Publication) -> dict[str, DataFrame]:
-    return {
-        name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{refresh.folder}/{name}")
-        for name, schema in refresh.manifest.items()
+    """The stored datasets, and the two that follow from them without another pass over silver."""
+    stored = {
+        name: spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{refresh.folder}/{name}")
+        for name, entry in refresh.manifest.items()
+    }
+    sizes = (refresh.manifest[name]["rows"] for name in ("sun_cycle", "map_points"))
+    return stored | {
+        "hourly_series": stored["extract"].select(*dashboard.SERIES_COLUMNS),
+        "headline": dashboard.headline(stored["overview"], *sizes),
     }

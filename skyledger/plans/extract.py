@@ -6,12 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.date_ranges import DateRange
 from skyledger.operators.responses import OK, files_to_land, with_verdict
+from skyledger.operators.schedule import due_extracts, without_file
 from skyledger.session import spread
 from skyledger.sources.api import HistoryApi
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table
+from skyledger.sources.warehouse import Warehouse
 
 
 def land_responses(
@@ -35,14 +38,36 @@ def land_and_report(responses: DataFrame, configs: DataFrame, landing: LandingFo
     return before.join(landed, "file_path", "full").select("file_path", action.alias("action"), "response_id")
 
 
-def fetch_and_land(
-    api: HistoryApi, calls: DataFrame, configs: DataFrame, response_log: Table, landing: LandingFolder
+def fetch_due(
+    api: HistoryApi,
+    configs: DataFrame,
+    landing: LandingFolder,
+    warehouse: Warehouse,
+    dates: DateRange,
+    *,
+    refetch: bool = False,
 ) -> DataFrame:
-    """Make the API calls, record every attempt in ``response_log`` and land the usable answers."""
-    response_log = response_log.pinned()
-    recorded_before = response_log.version
-    response_log.append(api.fetch(calls))
-    return land_responses(response_log.read(after=recorded_before), configs, landing)
+    """Call the API for every extract that is due within ``dates`` and has no file yet, and land the answers.
+
+    One date makes this the daily extract, and a longer range a backfill. A rerun asks only for what is
+    still missing; ``refetch`` asks for everything. Each attempt goes to the warehouse's response log.
+    Returns one row per call, with its ``attempts``, its ``last_status`` and whether its file ``landed``.
+    """
+    calls = due_extracts(configs, dates)
+    if not refetch:
+        calls = without_file(calls, landing.files(), warehouse.bronze.read())
+    log = warehouse.response_log.pinned()
+    logged_before = log.version
+    log.append(api.fetch(calls))
+    responses = log.read(after=logged_before)
+
+    landed = land_responses(responses, configs, landing).select("file_path", F.lit(True).alias("landed"))
+    call = ["config_id", "target_date"]
+    attempts = responses.groupBy(*call).agg(
+        F.count("*").alias("attempts"), F.max_by("http_status", "attempt").alias("last_status")
+    )
+    report = calls.join(attempts, call).join(landed, "file_path", "left").fillna(False)
+    return report.select(*calls.columns, "attempts", "last_status", "landed")
 
 
 def validate_responses(responses: DataFrame, quarantine: Table) -> DataFrame:

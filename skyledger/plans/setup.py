@@ -32,8 +32,9 @@ def empty_warehouse(warehouse: Warehouse) -> None:
 def update_catalog(warehouse: Warehouse) -> None:
     """Let SQL users see the present state of bronze and silver under their catalog names."""
     for layer, table in {"bronze": warehouse.bronze, "silver": warehouse.silver}.items():
+        # Dropping a namespace removes its folder, so that folder must not be the one with the data.
         statement = f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION :folder"
-        warehouse.spark.sql(statement, {"folder": warehouse.folder(layer)})
+        warehouse.spark.sql(statement, {"folder": warehouse.folder(f"catalog.{layer}")})
         register(table, CATALOG_NAMES[layer])
 
 

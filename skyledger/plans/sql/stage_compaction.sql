@@ -1,3 +1,2 @@
-SELECT coalesce([name[6:] FOR name IN string_split(file_path, '/')[:-2] IF starts_with(name, 'date=')][-1], 'unknown') AS folder_date,
-       file_path AS source_file, doc_index, payload, payload ->> '$.location.name' AS city
+SELECT folder_date, file_path AS source_file, doc_index, payload, payload ->> '$.location.name' AS city
 FROM ${stage_documents}

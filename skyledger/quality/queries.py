@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.quality import consistency, drift, loads, profile, rules
+from skyledger.quality import consistency, drift, inputs, loads, profile, rules
 from skyledger.sources.snapshot import Snapshot
 
 
@@ -28,6 +28,16 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.path_inventory(Snapshot(spark, data_dir).bronze)
 
 
+def unreadable_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts in bronze that become null in silver, by column."""
+    return inputs.unreadable_value_summary(Snapshot(spark, data_dir).bronze)
+
+
+def misfiled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed documents that lie in the folder of another date."""
+    return inputs.misfiled_documents(Snapshot(spark, data_dir).stage_files)
+
+
 def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and longest text of each silver column."""
     return profile.profile_columns(Snapshot(spark, data_dir).silver)

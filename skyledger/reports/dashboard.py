@@ -8,6 +8,8 @@ from skyledger.operators.date_ranges import ALL_DATES, DateRange, join_ranges
 from skyledger.operators.overview import FIGURES, SPAN, combine_totals, condition_totals, overview_figures
 from skyledger.schemas import CITY, LOCATION, SILVER
 
+SERIES_COLUMNS = ("hour", "hourly_temp", "hourly_humidity")
+
 # How many decimals the dashboard shows of each mean.
 _LABEL_DECIMALS = {"avg_temp": 1, "avg_humidity": 0, "avg_uv": 1}
 
@@ -24,7 +26,7 @@ def extract(silver: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
 
 def hourly_series(silver: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
     """The points of the temperature and humidity charts in time order, neither averaged nor filled."""
-    return _in_hour_order(silver.where(dates.contains()).select("hour", "hourly_temp", "hourly_humidity"))
+    return _in_hour_order(silver.where(dates.contains()).select(*SERIES_COLUMNS))
 
 
 def sun_cycle(silver: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
@@ -53,17 +55,10 @@ def with_labels(overview: DataFrame) -> DataFrame:
     return overview.withColumns({f"{mean}_label": number_label(mean, n) for mean, n in _LABEL_DECIMALS.items()})
 
 
-def headline(overview: DataFrame, sun_rows: DataFrame, points: DataFrame) -> DataFrame:
+def headline(overview: DataFrame, sun_rows: int, points: int) -> DataFrame:
     """The single row of :func:`range_overview`, with the sizes of the sun table and the map."""
-    parts = overview.unionByName(sun_rows.select(F.lit(1).alias("sun_rows")), allowMissingColumns=True).unionByName(
-        points.select(F.lit(1).alias("map_points")), allowMissingColumns=True
-    )
-    return parts.agg(
-        *(F.max(name).alias(name) for name in ("start_date", "end_date", "row_count", *FIGURES)),
-        F.count("sun_rows").alias("sun_rows"),
-        F.count("map_points").alias("map_points"),
-        F.max("last_updated").alias("last_updated"),
-    )
+    sizes = (F.lit(sun_rows).cast("long").alias("sun_rows"), F.lit(points).cast("long").alias("map_points"))
+    return overview.select("start_date", "end_date", "row_count", *FIGURES, *sizes, "last_updated")
 
 
 def daily_overview(silver: DataFrame) -> DataFrame:

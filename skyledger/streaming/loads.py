@@ -8,13 +8,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans.bronze import load_new_files
 from skyledger.plans.silver import merge_documents
-from skyledger.schemas import HOUR_KEY
+from skyledger.schemas import BRONZE_TASK, HOUR_KEY, SILVER_TASK
 from skyledger.session import local_now
 from skyledger.sources.landing import LandedRows, LandingFolder
 from skyledger.sources.publishing import VERSION
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamSettings
 
+_POLL_SECONDS = 1
+
+
+def run_load_streams(
+    landing: LandingFolder, warehouse: Warehouse, keys: Sequence[str] = HOUR_KEY, interval: str | None = None
+) -> None:
+    """Run both streams until they are idle or, with an ``interval``, for good.
+
+    Their checkpoints lie in the warehouse. Emptying bronze starts new ones, so that every file is seen again.
+    """
+    checkpoints = warehouse.folder(f"checkpoints.since_{warehouse.bronze.manifest.since}")
+    to_bronze, to_silver = (StreamSettings(f"{checkpoints}/{task}", interval) for task in (BRONZE_TASK, SILVER_TASK))
+    quarantine_empty_files(landing, warehouse)
+    loading = stream_files_to_bronze(landing, warehouse, to_bronze)
+    if not interval:
+        loading.awaitTermination()
+    merging = stream_bronze_to_silver(warehouse, to_silver, keys)
+    try:
+        # Waiting for each in turn raises the failure of either.
+        while not merging.awaitTermination(_POLL_SECONDS):
+            loading.awaitTermination(_POLL_SECONDS)
+    finally:
+        loading.stop()
+        merging.stop()
+
 
 def stream_files_to_bronze(
     landing: LandingFolder, warehouse: Warehouse, settings: StreamSettings, max_files_per_trigger: int | None = None
