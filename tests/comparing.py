@@ -1,62 +1,73 @@
 """Comparing results as multisets of rows."""
 
 import json
-import math
+import tempfile
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 # Columns that hold JSON text, whose spelling and key order are free.
-JSON_COLUMNS = {"payload", "location_json", "forecast_json"}
+_JSON_COLUMNS = {"payload", "location_json", "forecast_json"}
 
 
-def run_sql(sql: str, folder: Path) -> tuple[dict[str, str], list[tuple]]:
-    """Run SQL in DuckDB over the folder's tables; return the column types by name, and the rows."""
-    with duckdb.connect() as database:
+def run_sql(sql: str, folder: Path) -> pa.Table:
+    """Run SQL in DuckDB over the folder's tables."""
+    with duckdb.connect() as database, tempfile.NamedTemporaryFile(suffix=".parquet") as result:
         for table in folder.glob("*.parquet"):
             database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
-        result = database.execute(sql)
-        return {column[0]: str(column[1]) for column in result.description}, result.fetchall()
+        database.execute(f"COPY ({sql}) TO '{result.name}' (FORMAT parquet)")
+        return pq.read_table(result.name)
 
 
 def rows_of(frame: DataFrame, *names: str) -> list[tuple]:
-    """The rows, or some of their columns, in a fixed order."""
-    return in_order(map(tuple, (frame.select(*names) if names else frame).collect()))
+    """The rows, or some of their columns, in ascending order with nulls first."""
+    rows = map(tuple, (frame.select(*names) if names else frame).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def values_of(frame: DataFrame, name: str) -> list:
     return [value for (value,) in rows_of(frame, name)]
 
 
-def in_order(rows) -> list[tuple]:
-    def rank(value):
-        if value is None:
-            return (0, 0)
-        # An odd offset keeps computed means away from the points where rounding would tip.
-        return (1, round(value + 3.7e-8, 6) if isinstance(value, float) else value)
-
-    return sorted(rows, key=lambda row: [rank(value) for value in row])
-
-
-def with_plain_json(rows, names) -> list[tuple]:
-    def plain(text):
-        try:
-            return json.dumps(json.loads(text, parse_int=float, parse_float=lambda n: float(n) + 0.0), sort_keys=True)
-        except (TypeError, ValueError):
-            return text
-
-    return [tuple(plain(value) if name in JSON_COLUMNS else value for name, value in zip(names, row)) for row in rows]
-
-
-def assert_same_rows(actual, expected) -> None:
-    actual, expected = in_order(actual), in_order(expected)
-    for found, wanted in zip(actual, expected):
-        assert found == wanted or all(map(_same, found, wanted)), f"found {found}, expected {wanted}"
-    assert len(actual) == len(expected)
-
-
-def _same(found, wanted) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return found == wanted
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns, types and rows in any order; doubles may differ by rounding."""
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert actual.num_rows == expected.num_rows
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in expected.column_names:
+        for place in np.flatnonzero(~_equal(actual[name], expected[name]))[:1]:
+            found, wanted = (table.slice(place, 1).to_pylist()[0] for table in (actual, expected))
+            raise AssertionError(f"{name} differs: found {found}, expected {wanted}")
+
+
+def _in_order(table: pa.Table) -> pa.Table:
+    columns = {
+        name: pa.chunked_array([map(_plain_json, column.to_pylist())], pa.string()) if name in _JSON_COLUMNS else column
+        for name, column in zip(table.column_names, table.columns)
+    }
+    # An odd offset keeps computed means away from the points where rounding would tip.
+    ranks = {
+        name: pc.round(pc.add(column, 3.7e-8), 6) if pa.types.is_floating(column.type) else column
+        for name, column in columns.items()
+    }
+    return pa.table(columns).take(pc.sort_indices(pa.table(ranks), [(name, "ascending") for name in ranks]))
+
+
+def _plain_json(text: str | None) -> str | None:
+    try:
+        return json.dumps(json.loads(text, parse_int=float, parse_float=lambda n: float(n) + 0.0), sort_keys=True)
+    except (TypeError, ValueError):
+        return text
+
+
+def _equal(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    both_null = pc.and_(found.is_null(), wanted.is_null()).to_numpy()
+    if pa.types.is_floating(wanted.type):
+        return both_null | np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9)
+    return both_null | pc.equal(found, wanted).fill_null(False).to_numpy()

@@ -3,14 +3,19 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.session import build_session
+from skyledger.operators.joins import BROADCAST_BYTES
+from skyledger.session import build_session, tuned
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.warehouse import Warehouse
+from tests.odd_snapshot import write_odd_snapshot
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Tests run each plan once on a few rows, where the optimizing compiler only takes time away.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         # A zone with daylight saving shows up any code that lets zoneless times pass through it.
@@ -23,8 +28,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def snapshot_dir() -> Path:
+    """A snapshot of realistic size."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_snapshot_dir(tmp_path_factory) -> Path:
+    """A small snapshot that is crowded with odd rows."""
+    return write_odd_snapshot(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture
@@ -35,3 +47,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def landing(spark, tmp_path) -> LandingFolder:
     return LandingFolder(spark, str(tmp_path / "landing"))
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Make every join take the way that it takes on large inputs."""
+    with tuned(spark, {BROADCAST_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
