@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from skyledger.operators.date_ranges import ALL_DATES, DateRange
 from skyledger.reports import dashboard
 from skyledger.session import concurrently
-from skyledger.sources.folders import write_folder
+from skyledger.sources.folders import qualified, write_folder
 from skyledger.sources.publishing import Publication
 
 
@@ -19,6 +19,7 @@ def refresh_dashboard(silver: DataFrame, root: str, dates: DateRange = ALL_DATES
     are published together, so a reader never mixes two refreshes. Sorted datasets are in order when their
     files are taken by name.
     """
+    spark = silver.sparkSession
     datasets = {
         "extract": dashboard.extract(silver, dates),
         "sun_cycle": dashboard.sun_cycle(silver, dates),
@@ -31,14 +32,14 @@ def refresh_dashboard(silver: DataFrame, root: str, dates: DateRange = ALL_DATES
         return name, {"rows": written["rows"], "schema": datasets[name].schema.jsonValue()}
 
     def write(folder: str) -> dict:
-        return dict(concurrently(silver.sparkSession, *(partial(deliver, folder, name) for name in datasets)))
+        return dict(concurrently(spark, *(partial(deliver, folder, name) for name in datasets)))
 
-    return _datasets(silver.sparkSession, Publication.latest(root).publish_next(write))
+    return _datasets(spark, Publication.latest(qualified(spark, root)).publish_next(write))
 
 
 def read_dashboard(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The datasets of the last refresh, by name."""
-    refresh = Publication.latest(root)
+    refresh = Publication.latest(qualified(spark, root))
     if not refresh.version:
         raise FileNotFoundError(f"no dashboard was published below {root}")
     return _datasets(spark, refresh)

@@ -1,6 +1,9 @@
 """Reading and writing trees of files with Spark's own file sources."""
 
+import os
+from functools import lru_cache
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,18 @@ _PARTITIONED_WRITE = {
 }
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location spelled out as Spark understands it, so that code outside its file sources finds the same place."""
+    if urlsplit(location).scheme:
+        return location.rstrip("/")
+    default = _default_file_system(spark)
+    if default.startswith("file:"):
+        return os.path.abspath(location)
+    if not location.startswith("/"):
+        raise ValueError(f"{location} is relative; on {default} give an absolute path")
+    return default.rstrip("/") + location.rstrip("/")
+
+
 def batched_listing(spark: SparkSession) -> dict[str, int]:
     """The setting that lists folders with one task per core, instead of one task per path."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(spark)}
@@ -44,3 +59,8 @@ def write_folder(
     with tuned(rows.sparkSession, _PARTITIONED_WRITE if partition_by else {}):
         rows.write.save(folder, file_format, partitionBy=partition_by, **_WRITE_OPTIONS)
     return written.get
+
+
+@lru_cache(maxsize=8)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first().value

@@ -17,7 +17,7 @@ from skyledger.functions.paths import from_stored_path, to_stored_path
 from skyledger.schemas import columns
 from skyledger.session import session_with, task_slots
 from skyledger.sources import landing_io, storage
-from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing
+from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing, qualified
 from skyledger.sources.scratch import materialize
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -49,12 +49,12 @@ class LandedRows:
         return files
 
 
-@dataclass(frozen=True)
 class LandingFolder:
     """Landed files below a folder on shared storage."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = qualified(spark, root)
 
     def files(self) -> DataFrame:
         """List the tree in parallel, without opening a file."""

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from skyledger.sources import storage
-from skyledger.sources.folders import write_folder
+from skyledger.sources.folders import qualified, write_folder
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -24,11 +24,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """
     shared = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="skyledger-")
         spark.sparkContext.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{qualified(spark, shared)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -20,7 +20,7 @@ from skyledger.schemas import LONG, VARIANT, columns
 from skyledger.session import session_with, spread, tuned
 from skyledger.sources import storage
 from skyledger.sources.conform import conform_sql, is_among_sql
-from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing, write_folder
+from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing, qualified, write_folder
 from skyledger.sources.manifest import NO_DATE, Adopted, Batch, Manifest
 from skyledger.sources.publishing import VERSION, Publication, stored_versions, version_folder
 
@@ -44,7 +44,7 @@ class Table:
         file_format: str = "parquet",
     ):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root)
         self.schema = schema
         self.date_column = date_column
         self.defaults = defaults or {}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.plans.setup import create_warehouse, update_catalog
 from skyledger.schemas import BRONZE, DOUBLE, SILVER
 from skyledger.session import local_now
+from skyledger.sources import folders
 from skyledger.sources.publishing import ConcurrentWrite
 from skyledger.sources.scratch import materialize, scratch_scope
 from tests.builders import DAY, NEXT_DAY, bronze_of, document, files_below, reading, silver_of
@@ -100,6 +101,13 @@ def test_setup_leaves_empty_tables_that_sql_can_read(spark, warehouse, three_dat
     assert rows_of(spark.sql("SELECT payload:location.name::string FROM bronze.weather_bronze")) == [("Aldby",)]
 
 
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, monkeypatch):
+    assert folders.qualified(spark, "tables/") == str(Path.cwd() / "tables")
+    monkeypatch.setattr(folders, "_default_file_system", lambda _: "hdfs://cluster/")
+    assert folders.qualified(spark, "/tables/") == "hdfs://cluster/tables"
+    assert folders.qualified(spark, "s3a://bucket/tables") == "s3a://bucket/tables"
+
+
 def test_a_scratch_scope_removes_its_own_copies_only(spark):
     def stored_file():
         return Path(materialize(spark.range(1, numPartitions=1), "numbers").inputFiles()[0].removeprefix("file://"))
