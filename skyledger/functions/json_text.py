@@ -29,7 +29,7 @@ def _if_well_formed(column: str, result: str) -> str:
     the second element only if the text is exactly one value. The lambda makes Spark parse once.
     """
     seal = f"cast(xxhash64(`{column}`) AS string)"
-    pair = f"try_parse_json(concat('[', try_validate_utf8(`{column}`), ',', {seal}, ']'))"
+    pair = f"try_parse_json(concat('[', `{column}`, ',', {seal}, ']'))"
     sealed = f"try_variant_get(pair, '$[1]', 'string') = {seal}"
     return f"transform(array({pair}), pair -> if({sealed}, {result}, null))[0]"
 

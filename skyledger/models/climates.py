@@ -42,7 +42,7 @@ def group_by_climate(silver: DataFrame, groups: int = 5, seed: int = 0) -> DataF
     centres, members = _settle(points, _first_centres(points, groups, seed), groups)
 
     def centre(measure: str) -> Column:
-        return F.array(*(F.lit(group[measure]) for group in members)).cast("array<double>")[F.col("group_id")]
+        return F.get(F.lit([group[measure] for group in members]).cast("array<double>"), "group_id")
 
     grouped = points.select(*means.columns, _nearest(centres)["group_id"].alias("group_id"))
     return grouped.withColumns({"centre_temp": centre("avg_temp"), "centre_humidity": centre("avg_humidity")})

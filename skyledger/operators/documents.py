@@ -18,10 +18,11 @@ def unpack_files(files: DataFrame) -> DataFrame:
     """
     others = [name for name in files.columns if name != "body"]
     is_array = F.col("body").rlike(r"\A[ \t\r\n]*\[")
-    documents = F.when(is_array, parse_strict("body", "array<variant>")).otherwise(F.array(parse_strict("body")))
+    documents = F.when(is_array, parse_strict("text", "array<variant>")).otherwise(F.array(parse_strict("text")))
     reason = F.when(F.array_size("documents") == 0, EMPTY_ARRAY).when(F.col("payload").isNull(), MALFORMED)
     return (
-        files.select("*", evaluated_once(documents).alias("documents"))
+        files.withColumn("text", F.try_validate_utf8("body"))
+        .select("*", evaluated_once(documents).alias("documents"))
         .select("*", F.posexplode_outer("documents").alias("doc_index", "payload"))
         .select(
             *others,

@@ -46,13 +46,18 @@ def read_dashboard(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def _datasets(spark: SparkSession, refresh: Publication) -> dict[str, DataFrame]:
-    """The stored datasets, and the two that follow from them without another pass over silver."""
+    """The stored datasets, and the two that follow from them without another pass over silver.
+
+    Spark scans files in any order, so the sorted datasets are sorted again when they are read.
+    """
     stored = {
         name: spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{refresh.folder}/{name}")
         for name, entry in refresh.manifest.items()
     }
     sizes = (refresh.manifest[name]["rows"] for name in ("sun_cycle", "map_points"))
     return stored | {
-        "hourly_series": stored["extract"].select(*dashboard.SERIES_COLUMNS),
+        "extract": dashboard.extract(stored["extract"]),
+        "hourly_series": dashboard.hourly_series(stored["extract"]),
+        "sun_cycle": stored["sun_cycle"].orderBy("date"),
         "headline": dashboard.headline(stored["overview"], *sizes),
     }

@@ -32,7 +32,7 @@ def land_responses(
 
 def land_and_report(responses: DataFrame, configs: DataFrame, landing: LandingFolder) -> DataFrame:
     """Land responses over an existing folder, and say of each file whether it was kept, replaced or added."""
-    before = materialize(landing.files().select("file_path", F.lit(True).alias("existed")), "listing")
+    before = landing.files().select("file_path", F.lit(True).alias("existed"))
     landed = land_responses(responses, configs, landing).select("file_path", "response_id")
     action = F.when(F.col("response_id").isNull(), "kept").when(F.col("existed"), "replaced").otherwise("added")
     return before.join(landed, "file_path", "full").select("file_path", action.alias("action"), "response_id")

@@ -11,9 +11,10 @@ WITH cells AS (
         SELECT city, country, sunrise, sunset, condition FROM weather_silver
     ) UNPIVOT INCLUDE NULLS (words FOR column_name IN (COLUMNS(*)))
 )
-SELECT column_name, count(*) AS row_count, count(*) - count(number) - count(moment) - count(words) AS null_count,
+SELECT column_name, count(cells.column_name) AS row_count,
+       row_count - count(number) - count(moment) - count(words) AS null_count,
        count(DISTINCT number) + count(DISTINCT moment) + count(DISTINCT words) AS distinct_count,
        min(number) AS min_number, max(number) AS max_number, min(moment) AS min_time, max(moment) AS max_time,
        CAST(max(length(words)) AS INTEGER) AS max_length
-FROM cells
+FROM (SELECT column_name FROM (DESCRIBE weather_silver)) LEFT JOIN cells USING (column_name)
 GROUP BY column_name

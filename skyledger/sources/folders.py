@@ -21,11 +21,13 @@ _WRITE_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# A partitioned write spends its time opening files, so even a small one should use every core.
-_PARTITIONED_WRITE = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-}
+# With fewer shuffle partitions than this, the handful of dates in a load would often share one.
+_LEAST_WRITE_PARTITIONS = 64
+
+# How much of a partition one task writes: on a small cluster little, to keep its cores busy, else enough for
+# large files.
+_WRITE_BYTES_PER_SLOT = 2 * 2**20
+_MOST_WRITE_BYTES = 256 * 2**20
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -52,15 +54,26 @@ def write_folder(
 
     The rebalance gathers each partition into few large files, and splits one that is too big for a task.
     """
+    spark = rows.sparkSession
     if partition_by:
-        rows = rows.hint("rebalance", partition_by)
+        rows = rows.hint("rebalance", max(task_slots(spark), _LEAST_WRITE_PARTITIONS), partition_by)
     written = Observation()
     rows = rows.observe(written, F.count("*").alias("rows"), *(value.alias(name) for name, value in measures.items()))
-    with tuned(rows.sparkSession, _PARTITIONED_WRITE if partition_by else {}):
+    with tuned(spark, _rebalancing(spark) if partition_by else {}):
         rows.write.save(folder, file_format, partitionBy=partition_by, **_WRITE_OPTIONS)
     return written.get
 
 
+def _rebalancing(spark: SparkSession) -> dict[str, object]:
+    task_bytes = min(task_slots(spark) * _WRITE_BYTES_PER_SLOT, _MOST_WRITE_BYTES)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        # A small partitioned write spends its time opening files, so it too should use every core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+
+
 @lru_cache(maxsize=8)
 def _default_file_system(spark: SparkSession) -> str:
     return spark.sql("SET fs.defaultFS").first().value

@@ -6,7 +6,7 @@ load joins that listing against what it has seen, and opens only the files that
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from skyledger.schemas import columns
 from skyledger.session import session_with, task_slots
 from skyledger.sources import landing_io, storage
 from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing, qualified
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_and_measure
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -57,18 +57,24 @@ class LandingFolder:
         self.root = qualified(spark, root)
 
     def files(self) -> DataFrame:
-        """List the tree in parallel, without opening a file."""
-        return (
-            self.spark.range(1, numPartitions=1)
-            .mapInArrow(partial(landing_io.scout, self.root), landing_io.ENTRY_COLUMNS)
-            .repartition(task_slots(self.spark), "stored_path")
-            .mapInArrow(partial(landing_io.walk, self.root), landing_io.ENTRY_COLUMNS)
-            .select(
-                from_stored_path(F.col("stored_path")).alias("file_path"),
-                F.expr("timestamp_micros(modified_ns div 1000)").cast("timestamp_ntz").alias("modified_at"),
-                "size",
-                "stored_path",
-            )
+        """List the tree as it is now, without opening a file.
+
+        Each pass spreads the folders that the last one left over all tasks, so no branch is too large. What
+        a pass finds is stored, and a task that has to run again later cannot see another tree.
+        """
+        folders, parts = self.spark.range(1, numPartitions=1).select(F.lit("").alias("stored_path")), []
+        while True:
+            entries = folders.mapInArrow(partial(landing_io.list_below, self.root), landing_io.ENTRY_COLUMNS)
+            entries, found = materialize_and_measure(entries, "listing", files=F.count_if("is_file"))
+            parts.append(entries.where("is_file"))
+            if found["files"] == found["rows"]:
+                break
+            folders = entries.where("NOT is_file").repartition(task_slots(self.spark), "stored_path")
+        return reduce(DataFrame.union, parts).select(
+            from_stored_path(F.col("stored_path")).alias("file_path"),
+            F.expr("timestamp_micros(modified_ns div 1000)").cast("timestamp_ntz").alias("modified_at"),
+            "size",
+            "stored_path",
         )
 
     def with_bodies(self, files: DataFrame) -> DataFrame:

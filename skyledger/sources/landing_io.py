@@ -1,7 +1,6 @@
 """What the tasks behind the landing folder do: list, read and write files, batch by batch."""
 
 import sys
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,37 +14,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-ENTRY_COLUMNS = "stored_path string, is_folder boolean, size bigint, modified_ns bigint"
-_ENTRY = pa.schema({"stored_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_ns": pa.int64()})
+ENTRY_COLUMNS = "stored_path string, is_file boolean, size bigint, modified_ns bigint"
+_ENTRY = pa.schema({"stored_path": pa.string(), "is_file": pa.bool_(), "size": pa.int64(), "modified_ns": pa.int64()})
+
+# A task gives its unopened folders back once they outnumber twice its share by this many.
+_SPARE_FOLDERS = 64
 
-_FOLDERS_TO_SCOUT = 64
 _FILES_PER_BATCH = 256
 _REQUESTS_IN_FLIGHT = 16
 
 
-def scout(root: str, _: Batches) -> Batches:
-    """Open the top of the tree. Yield its files, and the folders below for other tasks to walk."""
-    system, base = resolve(root)
-    waiting = deque([system.get_file_info(base)])
-    if waiting[0].type != fs.FileType.Directory:
-        return
-    for _ in range(_FOLDERS_TO_SCOUT):
-        if waiting:
-            found = list_folder(system, waiting.popleft().path)
-            waiting.extend(entry for entry in found if not entry.is_file)
-            yield _entries(base, (entry for entry in found if entry.is_file))
-    yield _entries(base, waiting)
-
-
-def walk(root: str, entries: Batches) -> Batches:
-    """Replace each folder among the entries by all the files below it."""
+def list_below(root: str, folders: Batches) -> Batches:
+    """Yield the files below the folders and, where the tree fans out, the folders left for other tasks."""
     system, base = resolve(root)
-    for batch in entries:
-        rows = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([row for row in rows if not row["is_folder"]], _ENTRY)
-        for folder in (row["stored_path"] for row in rows if row["is_folder"]):
-            found = list_folder(system, f"{base}/{folder}", recursive=True)
-            yield _entries(base, (entry for entry in found if entry.is_file))
+    waiting = [path for batch in folders for path in batch["stored_path"].to_pylist()]
+    share = len(waiting)
+    while 0 < len(waiting) <= 2 * share + _SPARE_FOLDERS:
+        folder = f"{base}/{waiting.pop()}".rstrip("/")
+        found = list_folder(system, folder)
+        if share > 1 and _is_one_prefix(found):
+            # The calendar bounds a prefix's files, and an object store lists a thousand of them per request.
+            found = [entry for entry in list_folder(system, folder, recursive=True) if entry.is_file]
+        entries = _visible(base, found)
+        waiting += [entry["stored_path"] for entry in entries if not entry["is_file"]]
+        yield pa.RecordBatch.from_pylist([entry for entry in entries if entry["is_file"]], _ENTRY)
+    yield pa.RecordBatch.from_pylist([{"stored_path": path, "is_file": False} for path in waiting], _ENTRY)
 
 
 def read_contents(root: str, files: Batches) -> Batches:
@@ -67,14 +60,18 @@ def write_contents(root: str, files: Batches) -> Batches:
         yield batch.drop_columns("content")
 
 
-def _entries(base: str, found: Iterable[fs.FileInfo]) -> pa.RecordBatch:
+def _is_one_prefix(entries: list[fs.FileInfo]) -> bool:
+    """Whether a folder has date folders in it, and no other folders."""
+    return {entry.base_name.startswith("date=") for entry in entries if not entry.is_file} == {True}
+
+
+def _visible(base: str, found: Iterable[fs.FileInfo]) -> list[dict]:
     """Describe entries relative to ``base``, leaving out hidden ones as Hadoop does."""
-    rows = [
-        {"stored_path": path[1:], "is_folder": not entry.is_file, "size": entry.size, "modified_ns": entry.mtime_ns}
+    return [
+        {"stored_path": path[1:], "is_file": entry.is_file, "size": entry.size, "modified_ns": entry.mtime_ns}
         for entry in found
         if "/." not in (path := entry.path[len(base) :]) and "/_" not in path
     ]
-    return pa.RecordBatch.from_pylist(rows, _ENTRY)
 
 
 def _each(system: fs.FileSystem, action: Callable, items: Iterable) -> list:

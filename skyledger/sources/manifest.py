@@ -31,15 +31,15 @@ class Adopted:
 class Manifest:
     """The writes that count, beginning with version ``since``, which last replaced the table as a whole.
 
-    ``replaced`` maps a date to the version from which on its rows count. ``added_fields`` holds, as JSON,
-    the columns stored beyond the declared ones. ``marks`` says how far each writing job has read its input.
+    ``replaced`` maps a date to the version from which on its rows count. ``fields`` describes the stored
+    columns, as Spark's JSON. ``marks`` says how far each writing job has read its input.
     """
 
     since: int = 0
     adopted: Adopted | None = None
     batches: tuple[Batch, ...] = ()
     replaced: dict[str, int] = field(default_factory=dict)
-    added_fields: dict[str, dict] = field(default_factory=dict)
+    fields: dict[str, dict] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
     @classmethod

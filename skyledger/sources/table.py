@@ -69,7 +69,7 @@ class Table:
 
     def widened(self, **more: DataType) -> "Table":
         """A handle that also has the columns which earlier writes added to the declared ones, and ``more``."""
-        fields = [*self.schema, *map(StructField.fromJson, self.manifest.added_fields.values())]
+        fields = [*self.schema, *map(StructField.fromJson, self.manifest.fields.values())]
         return self.with_schema(columns(**{field.name: field.dataType for field in fields} | more))
 
     @property
@@ -213,8 +213,8 @@ class Table:
     ) -> int:
         if missing := set(self._declared) - set(rows.columns) - set(self.defaults):
             raise ValueError(f"rows for {self.root} lack the columns {sorted(missing)}")
-        rows = rows.selectExpr(*conform_sql(rows.schema, self._as_stored(self.schema), self.defaults))
-        added_fields = {field.name: field.jsonValue() for field in self.schema if field.name not in self._declared}
+        stored = self._as_stored(self.schema)
+        rows = rows.selectExpr(*conform_sql(rows.schema, stored, self.defaults))
         table = self if self._pin else self.pinned()
         version = table._pin.next_version
         before = Manifest(since=version, marks=table.manifest.marks) if replace_all else table.manifest
@@ -227,7 +227,7 @@ class Table:
                 before,
                 batches=(*before.batches, batch),
                 replaced=before.replaced | dict.fromkeys(sorted(replaced), version),
-                added_fields=before.added_fields | added_fields,
+                fields=before.fields | {field.name: field.jsonValue() for field in stored},
                 marks={**before.marks, **(marks or {})},
             )
             return dataclasses.asdict(after)

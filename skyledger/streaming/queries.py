@@ -12,7 +12,7 @@ from skyledger.streaming.replay import replay
 from skyledger.streaming.runner import StreamSettings
 
 
-def stream_stage_to_bronze(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
+def stream_stage_to_bronze(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Load files into an empty bronze table as they land, and return it."""
     snapshot, settings = Snapshot(spark, data_dir), _fresh_settings(spark)
     landing, warehouse = snapshot.working_landing(), snapshot.working_warehouse()

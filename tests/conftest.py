@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Tests run each plan once on a few rows, where the optimizing compiler only takes time away.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         # A zone with daylight saving shows up any code that lets zoneless times pass through it.

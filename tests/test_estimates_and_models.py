@@ -79,7 +79,7 @@ def test_climate_groups_are_tight_and_repeatable(silver):
 @pytest.mark.parametrize(("temps", "groups"), [([], 0), ([4.0] * 3, 1), ([0, 0.01, 0.02, 0.03, 0.04, 50], 5)])
 def test_there_are_as_many_climate_groups_as_the_means_allow(spark, temps, groups):
     rows = [reading(lat=float(number), hourly_temp=temp) for number, temp in enumerate([*temps, None])]
-    assert set(values_of(group_by_climate(silver_of(spark, rows)), "group_id")) == set(range(groups))
+    assert {row.group_id for row in group_by_climate(silver_of(spark, rows)).collect()} == set(range(groups))
 
 
 def test_the_forecast_beats_repeating_the_previous_day(silver):

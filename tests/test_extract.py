@@ -95,8 +95,10 @@ def test_a_prefix_cannot_lead_out_of_the_landing_folder(spark, landing, tmp_path
     assert values_of(landing.read(), "file_path") == paths
 
 
-def test_a_wide_tree_is_listed_completely_without_hidden_files(landing):
-    names = [f"raw/loc={number}/date={DAY}/w.json" for number in range(100)] + ["top.json"]
+def test_a_lopsided_tree_is_listed_completely_without_hidden_files(landing):
+    assert landing.files().isEmpty()
+    names = [f"raw/loc={number}/date={DAY}/w.json" for number in range(100)] + ["top.json", "raw/loc=1/stray.json"]
+    names += [f"raw/crowded/loc={number}/date={DAY}/w.json" for number in range(300)]
     put_files(landing, dict.fromkeys([*names, "raw/.partial.tmp", "_logs/run.txt"], ""))
     assert values_of(landing.files(), "file_path") == sorted(names)
 

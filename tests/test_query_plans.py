@@ -11,7 +11,7 @@ from skyledger.operators.flatten import flatten
 from skyledger.operators.joins import BROADCAST_BYTES, lookup
 from skyledger.registry import QUERIES
 from skyledger.reports import dashboard
-from skyledger.session import tuned
+from skyledger.session import task_slots, tuned
 from tests.builders import DAY, NEXT_DAY, bronze_of, document, reading, silver_of
 
 
@@ -70,8 +70,8 @@ def test_a_large_lookup_splits_its_hot_key(spark, without_broadcasts):
 
 
 def test_a_hot_date_is_written_by_several_tasks(spark, warehouse):
-    rows = spark.range(300_000, numPartitions=8).selectExpr(f"DATE '{DAY}' AS date", "hash(id) AS value")
+    row_count = 100_000 * task_slots(spark)
+    rows = spark.range(row_count, numPartitions=8).selectExpr(f"DATE '{DAY}' AS date", "sha2(string(id), 256) AS text")
     table = warehouse.table("test.hot_date", rows.schema, date_column="date")
-    with tuned(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k"}):
-        assert table.append(rows) == 300_000
+    assert table.append(rows) == row_count
     assert len(table.read().inputFiles()) > 1
