@@ -13,18 +13,30 @@ from skyledger.operators.date_ranges import DateRange
 from skyledger.operators.flatten import FIELDS
 from skyledger.plans import exports, extract, nightly, repairs, setup, silver, summary
 from skyledger.plans.dashboard import refresh_dashboard
+from skyledger.plans.run_log import Outcome
 from skyledger.registry import QUERIES
 from skyledger.reports.raw import landed_documents
 from skyledger.schemas import EXTRACT_CONFIGS, HOUR_KEY, READING_KEY, SILVER
 from skyledger.session import build_session, local_now
 from skyledger.sources.api import HistoryApi
+from skyledger.sources.folders import batched_listing
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming import live_tables
 from skyledger.streaming.loads import run_load_streams
+from skyledger.streaming.runner import StreamSettings
 
 API_KEY_VARIABLE = "SKYLEDGER_API_KEY"
 
+# The stream that keeps each live table, and the warehouse's table that it follows.
+_LIVE_TABLES = {
+    "country_overview": (live_tables.stream_country_overview, "silver"),
+    "day_temperatures": (live_tables.stream_day_temperatures, "bronze"),
+    "latest_readings": (live_tables.stream_latest_readings, "bronze"),
+    "api_error_rates": (live_tables.stream_error_rates, "response_log"),
+}
+
 # How each parameter of a command is given on the command line.
 _OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the tables"},
@@ -34,6 +46,7 @@ _OPTIONS = {
     "end": {"type": date.fromisoformat, "help": "last date, included"},
     "configs": {"required": True, "help": "Parquet table of the configured extracts"},
     "url": {"required": True, "help": f"the API's history endpoint; its key is read from ${API_KEY_VARIABLE}"},
+    "connections": {"type": int, "default": HistoryApi.connections, "help": "requests under way at a time"},
     "refetch": {"action": "store_true", "help": "also fetch dates that have a file already"},
     "by_location": {"action": "store_true", "help": "merge by location, date and hour, not by date and hour alone"},
     "reload_changed": {"action": "store_true", "help": "also load files rewritten since their last load"},
@@ -41,9 +54,10 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on a malformed file or an unreadable value"},
     "interval": {"help": 'keep running with this trigger, such as "1 minute"; by default stop when idle'},
     "fields": {"required": True, "nargs": "+", "choices": [name for name in FIELDS if name not in SILVER.names]},
+    "table": {"required": True, "choices": list(_LIVE_TABLES)},
     "file": {"required": True, "help": "path below the landing folder"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "see the queries command"},
-    "snapshot": {"required": True, "help": "folder of exported Parquet tables"},
+    "snapshot": {"required": True, "help": "root folder of a warehouse, or a folder of exported Parquet tables"},
     "output": {"help": "new folder for the whole result as Parquet; by default its first rows are printed"},
 }
 
@@ -78,12 +92,13 @@ def _extract(
     url: str,
     start: date | None,
     end: date | None,
+    connections: int,
     refetch: bool,
 ) -> None:
     """Fetch and land the documents that are due: today's, or those of a range of dates."""
     if not os.environ.get(API_KEY_VARIABLE):
         raise SystemExit(f"set {API_KEY_VARIABLE} to the API's key")
-    spark, api = warehouse.spark, HistoryApi(url, os.environ[API_KEY_VARIABLE])
+    spark, api = warehouse.spark, HistoryApi(url, os.environ[API_KEY_VARIABLE], connections=connections)
     end = end or local_now(spark).date()
     scheduled = spark.read.schema(EXTRACT_CONFIGS).parquet(configs)
     calls = extract.fetch_due(api, scheduled, landing, warehouse, DateRange(start or end, end), refetch=refetch)
@@ -114,6 +129,15 @@ def _stream(landing: LandingFolder, warehouse: Warehouse, by_location: bool, int
     run_load_streams(landing, warehouse, _merge_key(by_location), interval)
 
 
+@_command
+def _follow(warehouse: Warehouse, table: str, interval: str | None) -> None:
+    """Keep one of the live tables current."""
+    stream, source = _LIVE_TABLES[table]
+    settings = StreamSettings(warehouse.folder(f"checkpoints.{table}"), interval)
+    with batched_listing(warehouse.spark):
+        stream(getattr(warehouse, source).stream(), warehouse, settings).awaitTermination()
+
+
 @_command
 def _reload(landing: LandingFolder, warehouse: Warehouse, run_time: datetime, by_location: bool) -> None:
     """Empty bronze and silver, and load the whole landing folder again."""
@@ -202,7 +226,7 @@ def _show_file(landing: LandingFolder, file: str, output: str | None) -> None:
 
 @_command
 def _query(spark: SparkSession, name: str, snapshot: str, output: str | None) -> None:
-    """Run a named query on a snapshot."""
+    """Run a named query on a warehouse or an export, which it leaves unchanged."""
     _deliver(QUERIES[name](spark, snapshot), output)
 
 
@@ -242,7 +266,7 @@ def _merge_key(by_location: bool) -> Sequence[str]:
     return READING_KEY if by_location else HOUR_KEY
 
 
-def _print_outcomes(outcomes: dict[str, nightly.Outcome]) -> None:
+def _print_outcomes(outcomes: dict[str, Outcome]) -> None:
     for task_name, outcome in outcomes.items():
         print(f"{task_name}: {outcome.run_state}, {outcome.rows_in} in, {outcome.rows_out} out")
 

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.casts import read_date
+
 # Names that are empty, hidden, lead out of the folder or upset Hadoop are stored escaped, behind this mark.
 _ESCAPE_MARK = "~~"
 _UNSAFE_NAME = rf"\A(?:\z|[._]|{_ESCAPE_MARK})|[:\\\p{{Cntrl}}]"
@@ -27,6 +29,11 @@ def folder_date(path: str) -> Column:
     return F.coalesce(F.try_element_at(found, F.lit(-1)), F.lit("unknown"))
 
 
+def folder_day(path: str) -> Column:
+    """:func:`folder_date` as a date. Paths that name none share the first day of 1970."""
+    return F.coalesce(read_date(folder_date(path)), F.lit(date(1970, 1, 1)))
+
+
 def to_stored_path(path: Column) -> Column:
     """A relative path that any file system can hold and that stays inside its folder.
 

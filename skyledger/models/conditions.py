@@ -43,8 +43,12 @@ def train(silver: DataFrame) -> DataFrame:
         .groupingSets([["label", *_BINS[:length]] for length in range(len(_BINS) + 1)], "label", *_BINS)
         .agg(F.sum("examples").alias("examples"))
     )
-    best = counts.groupBy(*_BINS).agg(most_frequent("label", "examples").alias("guess"), F.sum("examples").alias("seen"))
-    return materialize(best.where((F.col("seen") >= _MIN_EXAMPLES) | F.isnull(_BINS[0])).drop("seen"), "condition-model")
+    model = (
+        counts.groupBy(*_BINS)
+        .agg(most_frequent("label", "examples").alias("guess"), F.sum("examples").alias("seen"))
+        .where((F.col("seen") >= _MIN_EXAMPLES) | F.isnull(_BINS[0]))
+    )
+    return materialize(model.drop("seen"), "condition-model")
 
 
 def predict(model: DataFrame, silver: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def _condition_surprise(silver: DataFrame) -> DataFrame:
 
 def _departures(days: DataFrame) -> DataFrame:
     """Replace each trait by its signed distance from the normal. A new location borrows everyone's normal."""
-    overall = days.selectExpr(*(f"percentile_approx({name}, array(0.25, 0.5, 0.75)) AS {name}" for name in _TRAITS)).first()
+    overall = days.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in _TRAITS)).first()
     over_location = f"OVER (PARTITION BY {', '.join(LOCATION)})"
 
     def own_or(name: str, own: str, borrowed: float) -> str:

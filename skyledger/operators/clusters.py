@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, bounding_box, chord_km, space_coordinates, vector_length
 from skyledger.operators.joins import lookup
-from skyledger.sources.scratch import materialize
+from skyledger.operators.merge import unmatched_rows
+from skyledger.sources.scratch import materialize, materialize_and_measure
+
+_PAIR = ("cell_a", "cell_b")
 
 # A cell's three grid indexes are packed into one bigint.
 _INDEX_BITS = 21
@@ -59,16 +62,9 @@ def _linked_cells(placed: DataFrame, chord: float, edge: float) -> DataFrame:
     members = placed.select(*AXES, "cell", F.col("cell").alias("part"))
     pairs, links = _nearby_cells(_summarize(members, "part")), []
     while True:
-        gap = vector_length("greatest(a.low_{0} - b.high_{0}, b.low_{0} - a.high_{0}, 0)")
-        judged = materialize(
-            pairs.where(gap <= chord).select(
-                *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for side in "ab" for name in ("cell", "part", "size")),
-                (vector_length("a.sample.{0} - b.sample.{0}") <= chord).alias("linked"),
-            ),
-            "cell-pairs",
-        )
-        links.append(judged.where("linked").select("cell_a", "cell_b").distinct())
-        undecided = lookup(judged.where("NOT linked"), links[-1], ["cell_a", "cell_b"], "left_anti")
+        close = materialize(_close_pairs(pairs, chord), "cell-pairs")
+        links.append(close.where("linked").select(*_PAIR))
+        undecided = unmatched_rows(close.where("NOT linked"), links[-1], _PAIR)
         if undecided.isEmpty():
             return reduce(DataFrame.union, links)
         edge /= _SLICES
@@ -76,6 +72,14 @@ def _linked_cells(placed: DataFrame, chord: float, edge: float) -> DataFrame:
         pairs = _pairs_of_pieces(undecided, _summarize(members, "parent", "part"))
 
 
+def _close_pairs(pairs: DataFrame, chord: float) -> DataFrame:
+    """The pairs whose bounding boxes come within ``chord``; ``linked`` if their sample points do as well."""
+    gap = vector_length("greatest(a.low_{0} - b.high_{0}, b.low_{0} - a.high_{0}, 0)")
+    sides = (F.col(f"{side}.{name}").alias(f"{name}_{side}") for side in "ab" for name in ("cell", "part", "size"))
+    linked = vector_length("a.sample.{0} - b.sample.{0}") <= chord
+    return pairs.where(gap <= chord).select(*sides, linked.alias("linked"))
+
+
 def _summarize(members: DataFrame, *keys: str) -> DataFrame:
     sample = F.min(F.struct(*AXES)).alias("sample")
     return members.groupBy("cell", *keys).agg(F.count("*").alias("size"), sample, *bounding_box())
@@ -128,13 +132,14 @@ def _roots_by_growing_tiles(links: DataFrame, index_bits: int) -> Iterator[DataF
         return pd.DataFrame({"member": cells, "root": cells[root]})
 
     for tile_bits in (*range(_FIRST_TILE_BITS, index_bits, _TILE_GROWTH_BITS), index_bits):
-        if links.isEmpty():
+        links, found = materialize_and_measure(links.distinct(), "links")
+        if not found["rows"]:
             return
         within = _tile("cell_a", tile_bits) == _tile("cell_b", tile_bits)
         tiles = links.where(within).withColumn("tile", _tile("cell_a", tile_bits)).groupBy("tile")
         roots = materialize(tiles.applyInPandas(roots_within, "member bigint, root bigint"), "roots")
         yield roots
-        links = _to_root(_to_root(links.where(~within), "cell_a", roots), "cell_b", roots).distinct()
+        links = _to_root(_to_root(links.where(~within), "cell_a", roots), "cell_b", roots)
 
 
 def _tile(cell: str, bits: int) -> Column:

@@ -1,4 +1,4 @@
-"""Judging the API's responses and choosing the ones to land."""
+"""Checking the API's responses and choosing the ones to land."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def with_verdict(responses: DataFrame) -> DataFrame:
 def files_to_land(responses: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per landing path, from the latest successful response with a well-formed JSON body.
 
-    Documents of any shape are landed: the raw layer keeps what the API said, and later steps judge it.
+    Documents of any shape are landed: the raw layer keeps what the API said, and later steps check it.
     Responses without a configuration have no path and land nothing.
     """
     usable = responses.where(is_success() & is_well_formed("body"))

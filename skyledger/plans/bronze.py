@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_time
+from skyledger.functions.paths import folder_day
 from skyledger.operators.documents import (
     MALFORMED,
     document_defect,
@@ -43,9 +44,9 @@ def load_new_files(
     two tables are the memory of what was loaded, so a stop between the writes leaves nothing to repair.
     Bronze also gets each document's place in its file, ``doc_index``, and the file's ``modified_at``.
 
-    ``reload_changed`` also takes files that were written again since their last load, and bronze keeps
-    both versions. ``line_delimited`` reads a document per line. ``strict`` refuses the whole load if a file
-    is malformed.
+    A quarantined file is tried again once it has been rewritten. ``reload_changed`` does the same for loaded
+    files, and bronze keeps both versions. ``line_delimited`` reads a document per line. ``strict`` refuses the
+    whole load if a file is malformed.
     """
     bronze = warehouse.bronze.pinned().widened(doc_index=INT, modified_at=TIME)
     quarantine = warehouse.quarantined_files.pinned()
@@ -54,18 +55,19 @@ def load_new_files(
         files = lines_as_array(files)
 
     with cached(unpack_files(files).withColumn("load_ts", wall_time(run_time))) as unpacked:
-        found = unpacked.selectExpr(
-            "count(payload) AS documents",
-            "count_if(reason IS NULL AND doc_index = 0) AS loaded_files",
-            "count(reason) AS skipped_files",
-            f"min(file_path) FILTER (WHERE reason = '{MALFORMED}') AS malformed_file",
+        found = unpacked.agg(
+            F.count("payload").alias("documents"),
+            F.count_if(F.isnull("reason") & (F.col("doc_index") == 0)).alias("loaded_files"),
+            F.count("reason").alias("skipped_files"),
+            F.min(F.when(F.col("reason") == MALFORMED, F.col("file_path"))).alias("malformed_file"),
+            F.collect_set(folder_day("file_path")).alias("dates"),
         ).first()
         if strict and found.malformed_file is not None:
             raise MalformedFiles(f"nothing was loaded: {found.malformed_file} is not well-formed JSON")
 
         def store(table: Table, rows: DataFrame, file_count: int) -> None:
             if file_count:
-                table.append(rows, run_time=run_time, rows_in=file_count)
+                table.append(rows, run_time=run_time, rows_in=file_count, dates=found.dates)
 
         documents = only_documents(unpacked).withColumnRenamed("file_path", "source_file")
         concurrently(
@@ -108,31 +110,35 @@ def reload_and_report(landing: Landing, warehouse: Warehouse, run_time: datetime
 def screen_files(files: DataFrame, accepted: Table, rejected: Table) -> None:
     """Sort the content of landed files into usable weather documents and rejects with a reason."""
     reason = F.when(F.col("reason") == MALFORMED, MALFORMED).otherwise(document_defect())
-    judged = (
+    sorted_out = (
         unpack_files(files)
         .where(F.col("payload").isNotNull() | (F.col("reason") == MALFORMED))
         .withColumns({"reason": reason, "doc_index": F.coalesce("doc_index", F.lit(0))})
     )
-    with cached(judged):
-        rejects = judged.where(F.col("reason").isNotNull())
-        accepted.replace(judged.where(F.col("reason").isNull()))
+    with cached(sorted_out):
+        rejects = sorted_out.where(F.col("reason").isNotNull())
+        accepted.replace(sorted_out.where(F.col("reason").isNull()))
         rejected.replace(rejects.withColumn("raw_text", F.coalesce("body", F.to_json("payload"))))
 
 
 def _unseen(files: DataFrame, bronze: Table, quarantine: Table, reload_changed: bool) -> DataFrame:
-    """The files that neither table knows; with ``reload_changed`` also those written since it saw them."""
+    """The files that neither table knows in their present state. Unless ``reload_changed``, bronze goes by path.
+
+    Only the history of the files' own date folders is consulted, so loads do not slow down as bronze grows.
+    """
     if not bronze.has_files() and not quarantine.has_files():
         return files
-
-    def sightings(table: Table, path: str) -> DataFrame:
-        lineage = table.with_schema(columns(**{path: TEXT}, load_ts=TIME, modified_at=TIME)).read()
-        return lineage.selectExpr(f"{path} AS seen_path", "greatest(load_ts, modified_at) AS seen_at")
-
-    seen = (
-        sightings(bronze, "source_file")
-        .union(sightings(quarantine, "file_path"))
-        .groupBy("seen_path")
-        .agg(F.max("seen_at").alias("seen_at"))
+    dates = files.agg(F.collect_set(folder_day("file_path"))).first()[0]
+
+    def sightings(table: Table, path: str, is_final: bool) -> DataFrame:
+        lineage = table.with_schema(columns(**{path: TEXT}, load_ts=TIME, modified_at=TIME)).read(dates=dates)
+        known_until = wall_time(datetime.max) if is_final else F.coalesce("modified_at", "load_ts")
+        return lineage.where(folder_day(path).isin(dates)).select(path, known_until).toDF("known_path", "known_until")
+
+    known = (
+        sightings(bronze, "source_file", is_final=not reload_changed)
+        .union(sightings(quarantine, "file_path", is_final=False))
+        .groupBy("known_path")
+        .agg(F.max("known_until").alias("known_until"))
     )
-    known = "file_path = seen_path AND modified_at <= seen_at" if reload_changed else "file_path = seen_path"
-    return files.join(seen, F.expr(known), "left_anti")
+    return files.join(known, F.expr("file_path = known_path AND modified_at <= known_until"), "left_anti")

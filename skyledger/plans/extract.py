@@ -71,15 +71,15 @@ def fetch_due(
 
 
 def validate_responses(responses: DataFrame, quarantine: Table) -> DataFrame:
-    """Judge each distinct response, and put the failing ones into ``quarantine`` with their raw body.
+    """Check each distinct response, and put the failing ones into ``quarantine`` with their raw body.
 
     Sound bodies, which are nearly all of the volume, are dropped before copies are shuffled away.
     """
-    judged = materialize(
+    checked = materialize(
         with_verdict(spread(responses))
         .withColumn("body", F.when(F.col("verdict") != OK, F.col("body")))
         .distinct(),
         "verdicts",
     )
-    quarantine.replace(judged.where(F.col("verdict") != OK))
-    return judged.select("response_id", "config_id", "target_date", "verdict")
+    quarantine.replace(checked.where(F.col("verdict") != OK))
+    return checked.select("response_id", "config_id", "target_date", "verdict")

@@ -3,7 +3,8 @@ SELECT country, city, date, count(*) AS row_count, count(*) FILTER (is_new) AS n
 FROM (
     SELECT country, city, date, hourly_temp, false AS is_new FROM weather_silver
     UNION ALL
-    SELECT country, city, date, hourly_temp, true FROM ${bronze_rows} ANTI JOIN weather_silver USING (lat, lon, date, hour)
+    SELECT country, city, date, hourly_temp, true
+    FROM ${bronze_rows} ANTI JOIN weather_silver USING (lat, lon, date, hour)
 )
 WHERE date IS NOT NULL
 GROUP BY country, city, date

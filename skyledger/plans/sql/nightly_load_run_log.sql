@@ -1,12 +1,14 @@
 WITH nights AS (
-    SELECT unnest(generate_series(TIMESTAMP '2025-12-21 01:00:00', TIMESTAMP '2025-12-28 01:00:00', INTERVAL 1 DAY)) AS run_time
+    SELECT unnest(generate_series(TIMESTAMP '2025-12-21 01:00:00', TIMESTAMP '2025-12-28 01:00:00', INTERVAL 1 DAY))
+           AS run_time
 ), files AS (
     SELECT file_path, min(run_time) AS night FROM stage_files JOIN nights ON modified_at <= run_time GROUP BY file_path
 ), loaded AS (
     SELECT night FROM files JOIN ${stage_documents} USING (file_path)
 ), merged AS (
     SELECT night,
-           date IS NULL OR hour IS NULL OR (known IS NULL AND night = min(night) OVER (PARTITION BY date, hour)) AS inserted
+           date IS NULL OR hour IS NULL
+               OR (known IS NULL AND night = min(night) OVER (PARTITION BY date, hour)) AS inserted
     FROM files
     JOIN ${stage_rows} ON source_file = file_path
     LEFT JOIN (SELECT DISTINCT date, hour, true AS known FROM weather_silver) USING (date, hour)

@@ -1,5 +1,6 @@
 SELECT file_path,
-       CASE WHEN last_load IS NULL THEN 'new' WHEN modified_at > last_load THEN 'changed' ELSE 'unchanged' END AS status,
+       CASE WHEN last_load IS NULL THEN 'new' WHEN modified_at > last_load THEN 'changed'
+            ELSE 'unchanged' END AS status,
        last_load, coalesce(loaded, 0) AS rows_before,
        CASE WHEN status = 'unchanged' THEN 0 ELSE coalesce(held, 0) END AS rows_added
 FROM stage_files

@@ -14,6 +14,7 @@ WITH RECURSIVE visited AS (
 SELECT path,
        CASE WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
             WHEN json_type(node) = 'VARCHAR' THEN 'string' ELSE lower(json_type(node)) END AS json_type,
-       count(*) AS occurrences, count(DISTINCT document) AS documents, min(load_ts) AS first_load, max(load_ts) AS last_load
+       count(*) AS occurrences, count(DISTINCT document) AS documents,
+       min(load_ts) AS first_load, max(load_ts) AS last_load
 FROM visited
 GROUP BY 1, 2

@@ -1,6 +1,7 @@
 WITH placed AS (
     SELECT *, date_trunc('hour', hour) AS clock_hour,
-           date_diff('hour', min(date_trunc('hour', hour)) OVER (PARTITION BY country, city), date_trunc('hour', hour)) AS i
+           date_diff('hour', min(date_trunc('hour', hour)) OVER (PARTITION BY country, city),
+                     date_trunc('hour', hour)) AS i
     FROM weather_silver
     WHERE hour IS NOT NULL
 ), bucketed AS (

@@ -4,7 +4,8 @@ WITH timed AS (
     FROM weather_silver
     WHERE lat IS NOT NULL AND lon IS NOT NULL AND date IS NOT NULL AND sunrise IS NOT NULL AND sunset IS NOT NULL
 ), judged AS (
-    SELECT *, sun[1] < sun[2] AS has_day, CAST(hour AS TIME) >= sun[1] AND CAST(hour AS TIME) < sun[2] AS is_day FROM timed
+    SELECT *, sun[1] < sun[2] AS has_day, CAST(hour AS TIME) >= sun[1] AND CAST(hour AS TIME) < sun[2] AS is_day
+    FROM timed
 )
 SELECT lat, lon, date, sunrise, sunset,
        CAST(max(date_diff('minute', sun[1], sun[2])) FILTER (has_day) AS INTEGER) AS daylight_minutes,

@@ -4,7 +4,8 @@ WITH observed AS (
     WHERE lat IS NOT NULL AND lon IS NOT NULL AND hour IS NOT NULL AND hourly_temp IS NOT NULL
     GROUP BY ALL
 ), steps AS (
-    SELECT *, lead(mean) OVER timeline AS next_mean, date_diff('hour', clock_hour, lead(clock_hour) OVER timeline) AS step
+    SELECT *, lead(mean) OVER timeline AS next_mean,
+           date_diff('hour', clock_hour, lead(clock_hour) OVER timeline) AS step
     FROM observed
     WINDOW timeline AS (PARTITION BY lat, lon ORDER BY clock_hour)
 )

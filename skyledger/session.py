@@ -31,15 +31,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
-    """A second session on the same cluster, for work that needs its own settings for as long as it runs."""
-    other = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if other.conf.get(key, None) != str(value):
-            other.conf.set(key, str(value))
-    return other
-
-
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply performance settings inside the block and put the session's own back afterwards."""

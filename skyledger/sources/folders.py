@@ -1,6 +1,7 @@
 """Reading and writing trees of files with Spark's own file sources."""
 
 import os
+from contextlib import AbstractContextManager
 from functools import lru_cache
 from typing import Any
 from urllib.parse import urlsplit
@@ -42,9 +43,9 @@ def qualified(spark: SparkSession, location: str) -> str:
     return default.rstrip("/") + location.rstrip("/")
 
 
-def batched_listing(spark: SparkSession) -> dict[str, int]:
-    """The setting that lists folders with one task per core, instead of one task per path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(spark)}
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """List with one task per core inside the block, instead of one per path. A file stream lists until it ends."""
+    return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(spark)})
 
 
 def write_folder(

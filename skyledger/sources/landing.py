@@ -15,16 +15,13 @@ from pyspark.sql.types import BinaryType
 
 from skyledger.functions.paths import from_stored_path, to_stored_path
 from skyledger.schemas import columns
-from skyledger.session import session_with, task_slots
+from skyledger.session import task_slots
 from skyledger.sources import landing_io, storage
-from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing, qualified
+from skyledger.sources.folders import NEVER_TOO_OLD, qualified
 from skyledger.sources.scratch import materialize, materialize_and_measure
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-# By default Spark reckons 4 MB for opening a file, and so gives a task only 32 documents.
-_TINY_FILES = {"spark.sql.files.openCostInBytes": "32k"}
-
 
 class Landing(Protocol):
     """Landed files, as the loads see them."""
@@ -72,7 +69,7 @@ class LandingFolder:
             folders = entries.where("NOT is_file").repartition(task_slots(self.spark), "stored_path")
         return reduce(DataFrame.union, parts).select(
             from_stored_path(F.col("stored_path")).alias("file_path"),
-            F.expr("timestamp_micros(modified_ns div 1000)").cast("timestamp_ntz").alias("modified_at"),
+            F.expr("timestamp_millis(modified_ns div 1000000)").cast("timestamp_ntz").alias("modified_at"),
             "size",
             "stored_path",
         )
@@ -109,7 +106,7 @@ class LandingFolder:
         """Files as they appear, each path once. Spark's file source leaves out empty files."""
         system, base = storage.resolve(self.root)
         system.create_dir(base)
-        found = session_with(self.spark, batched_listing(self.spark) | _TINY_FILES).readStream.load(
+        found = self.spark.readStream.load(
             self.root,
             "binaryFile",
             _BINARY_FILE,
@@ -118,7 +115,8 @@ class LandingFolder:
             **({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}),
         )
         below_root = F.substr(F.col("path"), F.instr("path", f"{base}/") + len(base) + 1)
-        return found.select(
+        # Spark reckons 4 MB for opening a file, and would give each task only 32 documents.
+        return found.coalesce(task_slots(self.spark)).select(
             from_stored_path(below_root).alias("file_path"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
             F.col("content").cast("string").alias("body"),

@@ -9,7 +9,7 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Batch:
-    """One write, with the dates it has folders for. A load also notes its run time and how much it read."""
+    """One write, with the dates it concerns. A load also notes its run time and how much it read."""
 
     version: int
     rows: int

@@ -1,4 +1,4 @@
-"""An installation exported as Parquet tables in one folder.
+"""An installation at one moment: its tables exported as Parquet into one folder, or a warehouse as it is now.
 
 Reports read a snapshot directly. Jobs that write run on a working copy in the shared checkpoint folder,
 so that a load or a repair can be tried on real data while the snapshot stays as it is.
@@ -6,6 +6,7 @@ so that a load or a repair can be tried on real data while the snapshot stays as
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from skyledger import schemas
 from skyledger.session import spread
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
 # Jobs on a snapshot take this for the present unless told otherwise, which makes their results repeatable.
@@ -22,7 +24,10 @@ DEFAULT_RUN_TIME = datetime(2026, 1, 1, 1)
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables ``<folder>/<name>.parquet``, read with their declared schemas."""
+    """The tables ``<folder>/<name>.parquet``, read with their declared schemas.
+
+    If the folder is the root of a warehouse, its two layers and two logs take the place of those exports.
+    """
 
     spark: SparkSession
     folder: str
@@ -44,7 +49,7 @@ class Snapshot:
 
     @property
     def bronze(self) -> DataFrame:
-        """The loaded documents that wait to be merged, as JSON text."""
+        """The loaded documents. An export holds them as JSON text."""
         return spread(self._read("weather_bronze", schemas.BRONZE_TEXT))
 
     @property
@@ -63,12 +68,12 @@ class Snapshot:
         return self._read("date_filters", schemas.DATE_FILTERS)
 
     def working_warehouse(self, *, bronze: bool = False, silver: bool = False) -> Warehouse:
-        """A new warehouse. The chosen layers start from the snapshot's files, without a copy; the rest is empty."""
+        """A new warehouse. The chosen layers start as in the snapshot, with all of bronze pending."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         if bronze:
-            warehouse.bronze.adopt(self._location("weather_bronze"), schemas.BRONZE_TEXT)
+            self._fill(warehouse.bronze, "weather_bronze", schemas.BRONZE_TEXT)
         if silver:
-            warehouse.silver.adopt(self._location("weather_silver"))
+            self._fill(warehouse.silver, "weather_silver", schemas.SILVER)
         return warehouse
 
     def working_landing(self, *, restore: bool = False) -> LandingFolder:
@@ -78,8 +83,28 @@ class Snapshot:
             landing.write(self.stage_files.select("file_path", "body"))
         return landing
 
+    @cached_property
+    def _live_tables(self) -> dict[str, Table]:
+        live = Warehouse(self.spark, self.folder)
+        tables = {
+            "api_responses": live.response_log.pinned(),
+            "weather_bronze": live.bronze.pinned(),
+            "weather_silver": live.silver.pinned(),
+            "task_runs": live.run_log.pinned(),
+        }
+        return tables if any(table.version for table in tables.values()) else {}
+
     def _location(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
+        if name in self._live_tables:
+            return self._live_tables[name].read().select(schema.names)
         return self.spark.read.schema(schema).parquet(self._location(name))
+
+    def _fill(self, table: Table, name: str, schema: StructType) -> None:
+        """Exported files are adopted where they lie; only a live table has to be copied."""
+        if name in self._live_tables:
+            table.replace(self._read(name, schema))
+        else:
+            table.adopt(self._location(name), schema)

@@ -11,13 +11,14 @@ import dataclasses
 from collections.abc import Collection, Mapping
 from datetime import date, datetime
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from skyledger.schemas import LONG, VARIANT, columns
-from skyledger.session import session_with, spread, tuned
+from skyledger.session import spread
 from skyledger.sources import storage
 from skyledger.sources.conform import conform_sql, is_among_sql
 from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing, qualified, write_folder
@@ -95,13 +96,14 @@ class Table:
         """The rows as of now; later writes do not change the returned DataFrame.
 
         ``after`` keeps the rows written after that version, which makes the table its own change feed.
-        ``dates`` keeps those dates, without even listing the folders of the others.
+        ``dates`` keeps those dates, without even listing the folders of the others. A table without a date
+        column just passes over the batches that were appended for other dates.
         """
         manifest = self.manifest
         versioned = columns(self.schema, **{VERSION: LONG})
         parts = [self._read_adopted(manifest, dates)] if manifest.adopted_after(after) else []
         if folders := self._folders(manifest, after, dates):
-            with tuned(self.spark, batched_listing(self.spark)):
+            with batched_listing(self.spark):
                 stored = self.spark.read.load(folders, self.file_format, self._as_stored(versioned), basePath=self.root)
             parts.append(stored.selectExpr(*conform_sql(stored.schema, versioned)))
         rows = reduce(DataFrame.union, parts or [self._no_rows(versioned)])
@@ -121,24 +123,33 @@ class Table:
         system.create_dir(path)
         partitions = [self.schema[self.date_column]] if self.date_column else []
         stored = StructType([field for field in self.schema if field not in partitions]).add(VERSION, LONG)
-        rows = session_with(self.spark, batched_listing(self.spark)).readStream.load(
+        rows = self.spark.readStream.load(
             self.root, self.file_format, StructType([*stored, *partitions]), maxFileAge=NEVER_TOO_OLD
         )
         return rows.where(F.col(VERSION) >= manifest.since).select(*self.schema.names, VERSION)
 
     def append(
-        self, rows: DataFrame, marks: Marks | None = None, run_time: datetime | None = None, rows_in: int = 0
+        self,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        run_time: datetime | None = None,
+        rows_in: int = 0,
+        dates: Collection[date] = (),
     ) -> int:
-        """Add rows and return their number. A load's ``run_time`` and ``rows_in`` are noted in the manifest."""
-        return self._write(rows, marks, run_time=run_time and run_time.isoformat(), rows_in=rows_in)
+        """Add rows and return their number.
+
+        The manifest notes a load's ``run_time`` and ``rows_in`` and, where there is no date column to tell
+        them, the ``dates`` that the rows concern.
+        """
+        return self._write(rows, marks, dates, run_time=run_time and run_time.isoformat(), rows_in=rows_in)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(rows, marks, replace_all=True)
+        return self._write(rows, marks, replacing="all")
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date] = (), marks: Marks | None = None) -> int:
         """Make ``rows`` the whole content of their own dates and of ``dates``. The files of other dates stay."""
-        return self._write(rows, marks, replace_dates=dates)
+        return self._write(rows, marks, dates, replacing="dates")
 
     def truncate(self) -> None:
         """Create the table or empty it, keeping its schema."""
@@ -182,9 +193,13 @@ class Table:
 
     def _folders(self, manifest: Manifest, after: int, dates: Collection[date] | None) -> list[str]:
         batches = manifest.batches_after(after)
-        if not self.date_column:
-            return [version_folder(self.root, batch.version) for batch in batches]
         wanted = None if dates is None else {day.isoformat() for day in dates}
+        if not self.date_column:
+            return [
+                version_folder(self.root, batch.version)
+                for batch in batches
+                if wanted is None or not batch.dates or wanted.intersection(batch.dates)
+            ]
         return [
             self._date_folder(batch, day)
             for batch in batches
@@ -195,7 +210,7 @@ class Table:
     def _read_adopted(self, manifest: Manifest, dates: Collection[date] | None) -> DataFrame:
         stored = StructType.fromJson(manifest.adopted.schema)
         rows = self.spark.read.schema(stored).parquet(manifest.adopted.location)
-        if dates is not None:
+        if dates is not None and self.date_column:
             rows = rows.where(is_among_sql(self.date_column, dates))
         if manifest.replaced:
             rows = rows.where(f"({is_among_sql(self.date_column, manifest.replaced)}) IS NOT TRUE")
@@ -207,8 +222,8 @@ class Table:
         self,
         rows: DataFrame,
         marks: Marks | None,
-        replace_all: bool = False,
-        replace_dates: Collection[date] | None = None,
+        dates: Collection[date] = (),
+        replacing: Literal["nothing", "dates", "all"] = "nothing",
         **notes: object,
     ) -> int:
         if missing := set(self._declared) - set(rows.columns) - set(self.defaults):
@@ -217,12 +232,13 @@ class Table:
         rows = rows.selectExpr(*conform_sql(rows.schema, stored, self.defaults))
         table = self if self._pin else self.pinned()
         version = table._pin.next_version
-        before = Manifest(since=version, marks=table.manifest.marks) if replace_all else table.manifest
+        before = Manifest(since=version, marks=table.manifest.marks) if replacing == "all" else table.manifest
 
         def write(folder: str) -> dict:
             count = write_folder(rows, folder, self.file_format, self.date_column)["rows"]
-            batch = Batch(version, count, self._dates_in(folder), **notes)
-            replaced = set() if replace_dates is None else {*batch.dates, *map(str, replace_dates)} - {NO_DATE}
+            named = sorted(day.isoformat() for day in dates)
+            batch = Batch(version, count, self._dates_in(folder) if self.date_column else named, **notes)
+            replaced = {*batch.dates, *named} - {NO_DATE} if replacing == "dates" else set()
             after = dataclasses.replace(
                 before,
                 batches=(*before.batches, batch),
@@ -236,7 +252,5 @@ class Table:
         return table.manifest.batches[-1].rows
 
     def _dates_in(self, folder: str) -> list[str]:
-        if not self.date_column:
-            return []
         names = (entry.base_name.partition("=") for entry in storage.list_folder(*storage.resolve(folder)))
         return sorted(day for key, _, day in names if key == self.date_column)

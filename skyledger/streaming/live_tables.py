@@ -118,10 +118,12 @@ def stream_error_rates(
 ) -> StreamingQuery:
     """Keep the API's failure rate over sliding periods, counting each response once however often it comes.
 
-    The state holds every response id, so a long-running stream wants the RocksDB state store.
+    The state holds every response id. On a stream, ``dropDuplicates`` shuffles all rows before it drops
+    any, so each task first drops the copies that it has at hand.
     """
+    attempts = responses.select("response_id", "fetched_at", "http_status")
     rates = (
-        responses.select("response_id", "fetched_at", "http_status")
+        attempts.mapInPandas(lambda chunks: (chunk.drop_duplicates() for chunk in chunks), attempts.schema)
         .dropDuplicates(["response_id"])
         .groupBy(F.window("fetched_at", period, slide))
         .agg(

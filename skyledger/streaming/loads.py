@@ -1,6 +1,7 @@
 """The two steps of the load as streams. They share their bookkeeping with the nightly load."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from skyledger.plans.bronze import load_new_files
 from skyledger.plans.silver import merge_documents
 from skyledger.schemas import BRONZE_TASK, HOUR_KEY, SILVER_TASK
 from skyledger.session import local_now
+from skyledger.sources.folders import batched_listing
 from skyledger.sources.landing import LandedRows, LandingFolder
 from skyledger.sources.publishing import VERSION
 from skyledger.sources.warehouse import Warehouse
@@ -28,17 +30,16 @@ def run_load_streams(
     checkpoints = warehouse.folder(f"checkpoints.since_{warehouse.bronze.manifest.since}")
     to_bronze, to_silver = (StreamSettings(f"{checkpoints}/{task}", interval) for task in (BRONZE_TASK, SILVER_TASK))
     quarantine_empty_files(landing, warehouse)
-    loading = stream_files_to_bronze(landing, warehouse, to_bronze)
-    if not interval:
-        loading.awaitTermination()
-    merging = stream_bronze_to_silver(warehouse, to_silver, keys)
-    try:
+    with batched_listing(warehouse.spark), ExitStack() as on_exit:
+        loading = stream_files_to_bronze(landing, warehouse, to_bronze)
+        on_exit.callback(loading.stop)
+        if not interval:
+            loading.awaitTermination()
+        merging = stream_bronze_to_silver(warehouse, to_silver, keys)
+        on_exit.callback(merging.stop)
         # Waiting for each in turn raises the failure of either.
         while not merging.awaitTermination(_POLL_SECONDS):
             loading.awaitTermination(_POLL_SECONDS)
-    finally:
-        loading.stop()
-        merging.stop()
 
 
 def stream_files_to_bronze(

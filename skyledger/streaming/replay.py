@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import wall_time
+from skyledger.sources.folders import batched_listing
 
 
 def replay(
@@ -20,9 +21,10 @@ def replay(
 
     The stream stops between the waves and resumes from its checkpoint, as it does under a scheduler.
     """
-    for wave in in_waves(recorded, arrival_time, waves):
-        deliver(wave)
-        start().awaitTermination()
+    with batched_listing(recorded.sparkSession):
+        for wave in in_waves(recorded, arrival_time, waves):
+            deliver(wave)
+            start().awaitTermination()
 
 
 def in_waves(recorded: DataFrame, arrival_time: str, waves: int) -> Iterator[DataFrame]:

@@ -99,10 +99,9 @@ class _Draw(random.Random):
             temp = self.gauss(30, 5)
             day = date(2024, 11, 1) + timedelta(days=number)
             yield reading(12, day, avg_daily_temp=round(temp, 1), hourly_temp=temp + 5, **place)
-        for day, hour, spike in ((day, hour, spike) for day, spike in zip(_RECENT_DATES, (0, 90)) for hour in range(24)):
-            for copy in range(12 if hour == 4 else 1):
-                temp = 11.5 + (spike if (hour, copy) == (4, 0) else 0)
-                yield reading(hour, day.replace(month=10), hourly_temp=temp, **place)
+        for day in (date(2025, 10, 1), date(2025, 10, 30)):
+            yield from (reading(hour, day, hourly_temp=11.5, **place) for hour in [*range(24), *[4] * 11])
+        yield reading(4, date(2025, 10, 1), hourly_temp=101.5, **place)
 
     def value(self, usual: object, dirty: bool) -> object:
         return self.mostly(usual, [None, str(usual), *(_UNREADABLE if dirty else [])], 0.15) if usual else usual
@@ -131,7 +130,8 @@ class _Draw(random.Random):
 
     def document(self, dirty: bool = True) -> str:
         lat, lon = self.choice(_PLACES[:4] + _PLACES[-2:])
-        location = {"name": self.choice([*_CITIES, 12]), "country": "Norland", "lat": self.value(lat, dirty), "lon": lon}
+        name = self.choice([*_CITIES, 12])
+        location = {"name": name, "country": "Norland", "lat": self.value(lat, dirty), "lon": lon}
         days = [self.forecast_day(dirty) for _ in range(self.choice([1, 1, 3]))]
         content = {
             "location": self.mostly(location, [None, "Aldby", []]),
@@ -147,8 +147,9 @@ class _Draw(random.Random):
 
     def file_path(self) -> str:
         day = self.choice(_RECENT_DATES[-2:])
-        folder = self.mostly(f"date={day}", ["misc", "date=", f"date={day}x", f"date={day}/date=soon", "date=a%b c"], 0.3)
-        name = self.mostly(f"weather_{day}.json", ["weather copy.json", "_hidden.json", f"date={day}.json", "é+#?.gz"], 0.3)
+        odd_folders = ["misc", "date=", f"date={day}x", f"date={day}/date=soon", "date=a%b c"]
+        odd_names = ["weather copy.json", "_hidden.json", f"date={day}.json", "é+#?.gz"]
+        folder, name = self.mostly(f"date={day}", odd_folders, 0.3), self.mostly(f"weather_{day}.json", odd_names, 0.3)
         return f"{self.prefix()}/{folder}/{name}"
 
     def prefix(self) -> str:
@@ -190,8 +191,9 @@ class _Draw(random.Random):
             }
 
     def task_runs(self) -> Iterator[dict]:
+        days = [*_ODD_DATES, date(2025, 12, 25), date(2026, 1, 1)]
         for run_id in range(300):
-            scheduled = at(self.choice([1, 1, 2.5, 13]), self.choice([*_ODD_DATES, date(2025, 12, 25), date(2026, 1, 1)]))
+            scheduled = at(self.choice([1, 1, 2.5, 13]), self.choice(days))
             started = scheduled + timedelta(minutes=self.randrange(3))
             yield {
                 "run_id": run_id,

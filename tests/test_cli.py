@@ -5,7 +5,7 @@ import pytest
 from skyledger.cli import API_KEY_VARIABLE, main
 from skyledger.plans.dashboard import read_dashboard
 from skyledger.registry import QUERIES
-from tests.builders import DAY, NEXT_DAY, RUN_TIME, document, put_files
+from tests.builders import DAY, NEXT_DAY, RUN_TIME, bronze_of, document, files_below, put_files, reading, silver_of
 from tests.comparing import rows_of
 
 
@@ -29,6 +29,16 @@ def test_a_named_query_writes_its_whole_result(spark, odd_snapshot_dir, tmp_path
     assert rows_of(spark.read.parquet(output)) == rows_of(QUERIES["map_locations"](spark, str(odd_snapshot_dir)))
 
 
+def test_queries_run_on_a_warehouse_and_leave_it_unchanged(spark, warehouse):
+    warehouse.silver.append(silver_of(spark, [reading(0)]))
+    warehouse.bronze.append(bronze_of(spark, document(temp=30)))
+    stored = files_below(warehouse.root)
+    audit = QUERIES["merge_discard_audit"](spark, warehouse.root)
+    assert rows_of(audit, "outcome", "row_count") == [("correction", 1), ("inserted", 1)]
+    assert rows_of(QUERIES["upsert_corrections"](spark, warehouse.root), "hourly_temp") == [(30.0,), (30.0,)]
+    assert files_below(warehouse.root) == stored
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -1,5 +1,7 @@
 """Column functions. The broken JSON and the unreadable values are made up for these tests."""
 
+import json
+import random
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -22,6 +24,29 @@ def test_well_formed_means_exactly_one_standard_value(spark):
     assert_maps(spark, json_text.is_well_formed("given"), cases)
 
 
+def test_damaged_json_gets_the_verdict_of_a_standard_parser(spark):
+    def once_each(members):
+        if len(dict(members)) < len(members):
+            raise ValueError("repeated key")
+
+    def parses(given):
+        try:
+            json.loads(given, object_pairs_hook=once_each)
+        except ValueError:
+            return False
+        return True
+
+    draw, cases = random.Random(5), {}
+    for _ in range(5000):
+        given = draw.choice(['{"a": [1, -2.5e3, null], "b": {"a": "x\\u00e9\\n"}}', "[true, [], {}]", '"text"', "10"])
+        for _ in range(draw.randint(1, 3)):
+            place = draw.randrange(len(given) + 1)
+            damage = draw.choice([*'{}[],:"\\/\'+-.0aeu \t\n\f\0\xa0\ufeff', ""])
+            given = given[:place] + damage + given[place + draw.randrange(2) :]
+        cases[given] = parses(given)
+    assert_maps(spark, json_text.is_well_formed("given"), cases)
+
+
 def test_text_is_unquoted_and_other_values_give_their_json(spark):
     cases = {'{"a": "x"}': "x", '{"a": 5}': "5", '{"a": [true]}': "[true]", '{"a": null}': None, '{"A": 1}': None}
     assert_maps(spark, json_text.text_at(json_text.parse_strict("given"), "$.a"), cases)

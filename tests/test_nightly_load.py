@@ -2,6 +2,7 @@
 
 import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,19 @@ from skyledger.plans.nightly import reset_and_reload, run_nightly_load
 from skyledger.plans.run_log import Outcome, final_outcomes
 from skyledger.plans.silver import UnreadableValues, gate_loads, merge_pending, rebuild_silver
 from skyledger.schemas import BRONZE_TASK, HOUR_KEY, READING_KEY, SILVER_TASK
-from tests.builders import NEXT_DAY, NEXT_RUN_TIME, RUN_TIME, at, bronze_of, document, put_files, reading, silver_of
+from skyledger.sources.landing import LandingFolder
+from tests.builders import (
+    DAY,
+    NEXT_DAY,
+    NEXT_RUN_TIME,
+    RUN_TIME,
+    at,
+    bronze_of,
+    document,
+    put_files,
+    reading,
+    silver_of,
+)
 from tests.comparing import rows_of, values_of
 from tests.stopping import stopped_before_publishing
 
@@ -86,18 +99,39 @@ def test_a_strict_merge_writes_nothing_and_leaves_the_batch_pending(spark, wareh
     assert merge_pending(warehouse, RUN_TIME) == 4
 
 
+def rewrite(landing, name, content):
+    later = os.path.getmtime(f"{landing.root}/{name}") + 60
+    put_files(landing, {name: content})
+    os.utime(f"{landing.root}/{name}", (later, later))
+
+
+def test_a_quarantined_file_is_loaded_once_it_is_repaired(landing, warehouse):
+    put_files(landing, {"a.json": "{"})
+    load_new_files(landing, warehouse, RUN_TIME)
+    rewrite(landing, "a.json", "{}")
+    assert [load_new_files(landing, warehouse, NEXT_RUN_TIME) for _ in range(2)] == [1, 0]
+
+
 def test_a_rewritten_file_is_loaded_again_only_on_request(landing, warehouse):
     put_files(landing, {"a.json": {"edition": 1}})
     load_new_files(landing, warehouse, RUN_TIME)
-    put_files(landing, {"a.json": {"edition": 2}})
-    later = os.path.getmtime(f"{landing.root}/a.json") + 60
-    os.utime(f"{landing.root}/a.json", (later, later))
-
+    rewrite(landing, "a.json", {"edition": 2})
     assert load_new_files(landing, warehouse, NEXT_RUN_TIME) == 0
     assert [load_new_files(landing, warehouse, NEXT_RUN_TIME, reload_changed=True) for _ in range(2)] == [1, 0]
     assert rows_of(warehouse.bronze.read().selectExpr("payload:edition::int")) == [(1,), (2,)]
 
 
+def test_a_load_reads_no_history_of_dates_that_left_the_landing_folder(spark, landing, warehouse, tmp_path):
+    put_files(landing, {f"date={DAY}/w.json": {}})
+    load_new_files(landing, warehouse, RUN_TIME)
+    for path in Path(warehouse.bronze.root).rglob("*.parquet"):
+        path.write_text("unreadable on purpose")
+
+    later = LandingFolder(spark, str(tmp_path / "later"))
+    put_files(later, {f"date={NEXT_DAY}/w.json": {}, "undated.json": {}})
+    assert [load_new_files(later, warehouse, NEXT_RUN_TIME) for _ in range(2)] == [2, 0]
+
+
 @pytest.mark.parametrize(("keys", "other_location"), [(HOUR_KEY, []), (READING_KEY, [(at(0), 5.0)])])
 def test_the_first_write_wins_and_null_keys_never_match(spark, warehouse, keys, other_location):
     warehouse.silver.append(silver_of(spark, [reading(0), reading(None)]))
@@ -140,7 +174,8 @@ def test_one_unreadable_value_rejects_its_whole_load(spark, warehouse):
 
 def test_screening_stores_each_document_as_accepted_or_rejected(landing, warehouse):
     put_files(landing, {"mixed.json": [document(), 7], "cut.json": "[1", "none.json": []})
-    accepted, rejected = warehouse.table("a.accepted", ACCEPTED_DOCUMENTS), warehouse.table("a.rest", REJECTED_DOCUMENTS)
+    accepted = warehouse.table("bronze.accepted_documents", ACCEPTED_DOCUMENTS)
+    rejected = warehouse.table("quarantine.documents", REJECTED_DOCUMENTS)
     screen_files(landing.read(), accepted, rejected)
     assert rows_of(accepted.read(), "file_path", "doc_index") == [("mixed.json", 0)]
     assert rows_of(rejected.read()) == [("cut.json", 0, "malformed", "[1"), ("mixed.json", 1, "not_object", "7")]

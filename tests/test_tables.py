@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.plans.setup import create_warehouse, update_catalog
 from skyledger.schemas import BRONZE, DOUBLE, SILVER
 from skyledger.session import local_now
-from skyledger.sources import folders
+from skyledger.sources import folders, storage
 from skyledger.sources.publishing import ConcurrentWrite
 from skyledger.sources.scratch import materialize, scratch_scope
 from tests.builders import DAY, NEXT_DAY, bronze_of, document, files_below, reading, silver_of
@@ -47,6 +47,18 @@ def test_a_stopped_write_changes_neither_rows_nor_marks(warehouse, three_dates):
     assert (silver.read().count(), silver.mark("read")) == (3, 1)
 
 
+def test_without_renames_an_unfinished_version_is_passed_over(spark, warehouse, three_dates, monkeypatch):
+    monkeypatch.setattr(storage, "can_rename", lambda _: False)
+    with stopped_before_publishing(warehouse.silver.root):
+        warehouse.silver.append(three_dates)
+    warehouse.silver.append(three_dates)
+    update_catalog(warehouse)
+    assert warehouse.silver.version == 2
+    assert rows_of(warehouse.silver.read()) == rows_of(spark.table("silver.weather_silver")) == rows_of(three_dates)
+    with pytest.raises(ValueError, match="cannot be streamed"):
+        warehouse.silver.stream()
+
+
 def test_the_slower_of_two_writers_is_refused(warehouse, three_dates):
     slower = warehouse.silver.pinned()
     warehouse.silver.append(three_dates)
