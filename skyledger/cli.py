@@ -132,10 +132,11 @@ def _stream(landing: LandingFolder, warehouse: Warehouse, by_location: bool, int
 @_command
 def _follow(warehouse: Warehouse, table: str, interval: str | None) -> None:
     """Keep one of the live tables current."""
-    stream, source = _LIVE_TABLES[table]
-    settings = StreamSettings(warehouse.folder(f"checkpoints.{table}"), interval)
+    stream, source_name = _LIVE_TABLES[table]
+    source = getattr(warehouse, source_name)
+    settings = StreamSettings(warehouse.checkpoint(table, source), interval)
     with batched_listing(warehouse.spark):
-        stream(getattr(warehouse, source).stream(), warehouse, settings).awaitTermination()
+        stream(source.stream(), warehouse, settings).awaitTermination()
 
 
 @_command

@@ -24,11 +24,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nul
     """
     stored, found = materialize_and_measure(table, "lookup", bytes=F.expr(f"sum({_row_bytes_sql(table.schema)})"))
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    strategy = "broadcast" if (found["bytes"] or 0) <= limit else "merge"
+    fits = (found["bytes"] or 0) <= limit
 
     theirs = {key: f"_their_{key}" for key in keys}
-    condition = " AND ".join(f"{key} {'<=>' if nulls_match else '='} {other}" for key, other in theirs.items())
-    return rows.join(stored.withColumnsRenamed(theirs).hint(strategy), F.expr(condition), how).drop(*theirs.values())
+    conditions = [f"{key} {'<=>' if nulls_match else '='} {other}" for key, other in theirs.items()]
+    if not fits:
+        # A hash is cheap to sort by. It also keeps the next step from relying on the join's partitions, for
+        # whose sake Spark would leave a hot key in one piece.
+        conditions.insert(0, f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})")
+    other_side = stored.withColumnsRenamed(theirs).hint("broadcast" if fits else "merge")
+    return rows.join(other_side, F.expr(" AND ".join(conditions)), how).drop(*theirs.values())
 
 
 def _row_bytes_sql(schema: StructType, prefix: str = "") -> str:

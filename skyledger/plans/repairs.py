@@ -17,6 +17,7 @@ from skyledger.operators.flatten import fields_among, flatten
 from skyledger.operators.joins import lookup
 from skyledger.operators.merge import greatest_per_key, matched_rows, replace_matching, rows_of_last_load
 from skyledger.operators.repeats import first_writes
+from skyledger.plans.silver import UPSERTED_VERSION
 from skyledger.schemas import LINEAGE, LOCATION, LOCATION_DAY, LONG, READING_KEY
 from skyledger.session import concurrently
 from skyledger.sources.publishing import VERSION
@@ -24,9 +25,6 @@ from skyledger.sources.scratch import materialize, materialize_and_measure, scra
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
-# The mark that holds the last bronze version whose corrections a table has taken in.
-_UPSERTED_VERSION = "upserted_bronze_version"
-
 
 @scratch_scope()
 def upsert_pending(warehouse: Warehouse, run_time: datetime) -> None:
@@ -36,14 +34,14 @@ def upsert_pending(warehouse: Warehouse, run_time: datetime) -> None:
     could never be corrected later, and go to a quarantine instead.
     """
     bronze, silver = warehouse.bronze.pinned(), warehouse.silver.pinned().widened()
-    upserted, marks = silver.mark(_UPSERTED_VERSION), {_UPSERTED_VERSION: bronze.version}
+    upserted, marks = silver.mark(UPSERTED_VERSION), {UPSERTED_VERSION: bronze.version}
     if not bronze.has_files(after=upserted):
         return
     names = fields_among(silver.schema.names)
     batch = materialize(flatten(bronze.read(upserted, with_version=True), names, keep=[*LINEAGE, VERSION]), "batch")
 
     quarantine = warehouse.keyless_rows.pinned()
-    keyless = batch.where(~present(*READING_KEY) & (F.col(VERSION) > quarantine.mark(_UPSERTED_VERSION)))
+    keyless = batch.where(~present(*READING_KEY) & (F.col(VERSION) > quarantine.mark(UPSERTED_VERSION)))
     values = [name for name in names if name not in READING_KEY]
     winners = greatest_per_key(batch.where(present(*READING_KEY)), READING_KEY, ["load_ts", *values])
     _, corrected = concurrently(

@@ -20,6 +20,9 @@ from skyledger.sources.warehouse import Warehouse
 # The mark that holds the last bronze version whose rows a table has taken in.
 BRONZE_VERSION = "bronze_version"
 
+# The same for the corrections among those rows, which only an upsert takes in.
+UPSERTED_VERSION = "upserted_bronze_version"
+
 
 class UnreadableValues(ValueError):
     """A strict merge met values that do not fit their column."""
@@ -90,7 +93,7 @@ def rebuild_silver(warehouse: Warehouse, run_time: datetime) -> int:
     """Replace silver, and the report of unreadable values, by what all of bronze gives; return the rows."""
     bronze, silver = warehouse.bronze.pinned(), warehouse.silver.pinned().widened(load_ts=TIME)
     rows = materialize(_flatten_for(silver, bronze.read()), "rebuilt")
-    marks = {BRONZE_VERSION: bronze.version}
+    marks = {BRONZE_VERSION: bronze.version, UPSERTED_VERSION: 0}
     written, _ = concurrently(
         warehouse.spark,
         lambda: silver.replace(_stamped(rows, run_time), marks),

@@ -25,6 +25,10 @@ class Warehouse:
         """Where a namespace or table lies."""
         return f"{self.root.rstrip('/')}/{name.replace('.', '/')}"
 
+    def checkpoint(self, stream_name: str, table: Table) -> str:
+        """Where a stream keeps its position. Once ``table`` is replaced as a whole, the stream starts afresh."""
+        return self.folder(f"checkpoints.{stream_name}.since_{table.manifest.since}")
+
     @property
     def bronze(self) -> Table:
         """Whole documents with their file and load time. Append-only."""

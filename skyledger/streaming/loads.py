@@ -27,8 +27,8 @@ def run_load_streams(
 
     Their checkpoints lie in the warehouse. Emptying bronze starts new ones, so that every file is seen again.
     """
-    checkpoints = warehouse.folder(f"checkpoints.since_{warehouse.bronze.manifest.since}")
-    to_bronze, to_silver = (StreamSettings(f"{checkpoints}/{task}", interval) for task in (BRONZE_TASK, SILVER_TASK))
+    to_bronze = StreamSettings(warehouse.checkpoint(BRONZE_TASK, warehouse.bronze), interval)
+    to_silver = StreamSettings(warehouse.checkpoint(SILVER_TASK, warehouse.bronze), interval)
     quarantine_empty_files(landing, warehouse)
     with batched_listing(warehouse.spark), ExitStack() as on_exit:
         loading = stream_files_to_bronze(landing, warehouse, to_bronze)

@@ -5,6 +5,7 @@ import pytest
 from skyledger.cli import API_KEY_VARIABLE, main
 from skyledger.plans.dashboard import read_dashboard
 from skyledger.registry import QUERIES
+from skyledger.streaming.live_tables import country_overview_table
 from tests.builders import DAY, NEXT_DAY, RUN_TIME, bronze_of, document, files_below, put_files, reading, silver_of
 from tests.comparing import rows_of
 
@@ -23,6 +24,14 @@ def test_loading_streaming_and_publishing(spark, landing, warehouse, capsys):
     assert rows_of(headline, "row_count", "map_points") == [(4, 2)]
 
 
+def test_a_live_table_counts_nothing_twice_after_its_source_is_compacted(spark, warehouse):
+    warehouse.silver.append(silver_of(spark, [reading(0), reading(1)]))
+    follow = ["follow", "--table", "country_overview"]
+    for command in (follow, ["compact"], follow):
+        main([*command, "--warehouse", warehouse.root])
+    assert rows_of(country_overview_table(warehouse).read(), "country", "row_count") == [("Norland", 2)]
+
+
 def test_a_named_query_writes_its_whole_result(spark, odd_snapshot_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "--name", "map_locations", "--snapshot", str(odd_snapshot_dir), "--output", output])

@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import BROADCAST_BYTES, lookup
 from skyledger.operators.percentiles import exact_percentiles
 from skyledger.operators.runs import consecutive_runs
 from skyledger.operators.sampling import sample_per_group
 from skyledger.reports.maps import map_sites, nearest_locations
+from skyledger.session import tuned
 from tests.builders import frame
-from tests.comparing import rows_of
+from tests.comparing import rows_of, values_of
 
 
 @pytest.mark.parametrize(("interpolate", "method"), [(True, "linear"), (False, "inverted_cdf")])
@@ -34,6 +36,15 @@ def test_percentiles_equal_those_of_sorted_values(spark, interpolate, method):
     }
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+@pytest.mark.parametrize(("nulls_match", "matched"), [(False, [0.0, 0.0]), (True, [None, 0.0, 0.0])])
+def test_both_join_strategies_match_the_same_keys(spark, broadcast_bytes, nulls_match, matched):
+    rows = frame(spark, "key double", ({"key": key} for key in (0.0, -0.0, 1.0, None)))
+    table = frame(spark, "key double", [{"key": 0.0}, {"key": None}])
+    with tuned(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        assert values_of(lookup(rows, table, ["key"], "inner", nulls_match), "key") == matched
+
+
 def test_runs_equal_those_of_a_plain_walk(spark):
     draw = random.Random(2)
     rows = [{"key": 0, "at": at, "label": "b"} for at in range(-200, 200)]

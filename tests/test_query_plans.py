@@ -61,12 +61,13 @@ def test_a_large_lookup_splits_its_hot_key(spark, without_broadcasts):
     small_thresholds = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.shuffle.partitions": 40,
     }
     with tuned(spark, small_thresholds):
-        joined = lookup(rows, rows.groupBy("key").count(), ["key"], "left")
-        assert joined.toArrow().num_rows == 300_000
-    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+        sums = lookup(rows, rows.groupBy("key").count(), ["key"], "left").groupBy("key").sum("value", "count")
+        assert len(sums.collect()) == 1000
+    assert "SortMergeJoin(skew=true)" in plan_of(sums)
 
 
 def test_a_hot_date_is_written_by_several_tasks(spark, warehouse):

@@ -2,7 +2,7 @@
 
 from skyledger.operators.date_ranges import DateRange
 from skyledger.plans.repairs import add_fields, deduplicate, reprocess_dates, upsert_pending
-from skyledger.plans.silver import merge_pending
+from skyledger.plans.silver import merge_pending, rebuild_silver
 from skyledger.quality.rules import RULE_VIOLATIONS, check_rules
 from tests.builders import DAY, NEXT_DAY, NEXT_RUN_TIME, RUN_TIME, at, bronze_of, document, reading, silver_of
 from tests.comparing import rows_of
@@ -27,6 +27,14 @@ def test_a_stopped_upsert_loses_nothing_and_its_restart_doubles_nothing(spark, w
     assert rows_of(warehouse.keyless_rows.read(), "date", "hour") == [(DAY, None)]
 
 
+def test_after_a_rebuild_the_corrections_can_be_taken_in_again(spark, warehouse):
+    warehouse.bronze.append(bronze_of(spark, document(hours=[0]), document(hours=[0], temp=30)))
+    upsert_pending(warehouse, RUN_TIME)
+    assert rebuild_silver(warehouse, RUN_TIME) == 2
+    upsert_pending(warehouse, RUN_TIME)
+    assert temperatures(warehouse) == [(at(0), 30.0)]
+
+
 def test_reprocessing_replaces_whole_days_and_touches_no_other_date(spark, warehouse):
     warehouse.silver.append(silver_of(spark, [reading(0), reading(5), reading(6, lat=9.0), reading(0, NEXT_DAY)]))
     warehouse.bronze.append(bronze_of(spark, document(hours=[0, 0], temp=30), document(NEXT_DAY, temp=30)))
