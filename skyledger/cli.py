@@ -14,6 +14,7 @@ from skyledger.operators.flatten import FIELDS
 from skyledger.plans import exports, extract, nightly, repairs, setup, silver, summary
 from skyledger.plans.dashboard import refresh_dashboard
 from skyledger.plans.run_log import Outcome
+from skyledger.quality.rules import check_rules, violations_table
 from skyledger.registry import QUERIES
 from skyledger.reports.raw import landed_documents
 from skyledger.schemas import EXTRACT_CONFIGS, HOUR_KEY, READING_KEY, SILVER
@@ -136,7 +137,7 @@ def _follow(warehouse: Warehouse, table: str, interval: str | None) -> None:
     source = getattr(warehouse, source_name)
     settings = StreamSettings(warehouse.checkpoint(table, source), interval)
     with batched_listing(warehouse.spark):
-        stream(source.stream(), warehouse, settings).awaitTermination()
+        stream(source.stream(during_writes=bool(interval)), warehouse, settings).awaitTermination()
 
 
 @_command
@@ -188,6 +189,13 @@ def _catalog(warehouse: Warehouse) -> None:
     setup.update_catalog(warehouse)
 
 
+@_command
+def _check(warehouse: Warehouse, output: str | None) -> None:
+    """Quarantine the failing API responses and the silver rows that break a rule, and count the latter."""
+    extract.validate_responses(warehouse.response_log.read(), warehouse.quarantined_responses)
+    _deliver(check_rules(warehouse.silver.read(), violations_table(warehouse)), output)
+
+
 @_command
 def _summarize(warehouse: Warehouse) -> None:
     """Bring the stored summary per city and date up to date."""

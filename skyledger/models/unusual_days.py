@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import distinct_hours_of_day
 from skyledger.functions.predicates import present
 from skyledger.functions.text import condition_label
 from skyledger.models.harmonic import Harmonic
@@ -78,7 +79,7 @@ def _courses(silver: DataFrame) -> DataFrame:
         wave = Harmonic(f"hourly_{measure}", f"{measure}_cos", f"{measure}_sin")
         known = present(wave.value)
         rows = rows.withColumns({wave.cos: F.when(known, F.cos(angle)), wave.sin: F.when(known, F.sin(angle))})
-        moments |= {**wave.moments(), f"{measure}_hours": _distinct_hours(known)}
+        moments |= {**wave.moments(), f"{measure}_hours": distinct_hours_of_day(F.when(known, F.col("hour")))}
         shape = {
             "swing": F.log(F.sqrt(wave.variance) + resolution),
             "roughness": F.sqrt(wave.unexplained_variance),
@@ -89,15 +90,11 @@ def _courses(silver: DataFrame) -> DataFrame:
         traits |= {f"{measure}_{name}": F.when(has_course, value) for name, value in shape.items()}
     return (
         rows.groupBy(*LOCATION_DAY)
-        .agg(_distinct_hours(F.lit(True)).alias("hours"), *(moment.alias(name) for name, moment in moments.items()))
+        .agg(distinct_hours_of_day("hour").alias("hours"), *(moment.alias(name) for name, moment in moments.items()))
         .select(*LOCATION_DAY, "hours", *(trait.alias(name) for name, trait in traits.items()))
     )
 
 
-def _distinct_hours(counts: Column) -> Column:
-    return F.bit_count(F.bit_or(F.when(counts, F.expr("shiftleft(1, hour(hour))"))))
-
-
 def _condition_surprise(silver: DataFrame) -> DataFrame:
     """Per day, how rare its conditions are at the location: their mean negative log frequency."""
     rows = F.sum("rows")

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 from skyledger.operators.date_ranges import ALL_DATES, DateRange
 from skyledger.reports import dashboard
 from skyledger.session import concurrently
-from skyledger.sources.folders import qualified, write_folder
+from skyledger.sources.folders import write_folder
 from skyledger.sources.publishing import Publication
+from skyledger.sources.storage import Folder
 
 
 def refresh_dashboard(silver: DataFrame, root: str, dates: DateRange = ALL_DATES) -> dict[str, DataFrame]:
@@ -34,12 +35,12 @@ def refresh_dashboard(silver: DataFrame, root: str, dates: DateRange = ALL_DATES
     def write(folder: str) -> dict:
         return dict(concurrently(spark, *(partial(deliver, folder, name) for name in datasets)))
 
-    return _datasets(spark, Publication.latest(qualified(spark, root)).publish_next(write))
+    return _datasets(spark, Publication.latest(Folder(spark, root)).publish_next(write))
 
 
 def read_dashboard(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The datasets of the last refresh, by name."""
-    refresh = Publication.latest(qualified(spark, root))
+    refresh = Publication.latest(Folder(spark, root))
     if not refresh.version:
         raise FileNotFoundError(f"no dashboard was published below {root}")
     return _datasets(spark, refresh)

@@ -46,8 +46,7 @@ def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the silver rows that break a rule, and count them per date and rule."""
     snapshot = Snapshot(spark, data_dir)
-    quarantine = snapshot.working_warehouse().table("quarantine.rule_violations", rules.RULE_VIOLATIONS)
-    return rules.check_rules(snapshot.silver, quarantine)
+    return rules.check_rules(snapshot.silver, rules.violations_table(snapshot.working_warehouse()))
 
 
 def hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

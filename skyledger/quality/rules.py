@@ -10,8 +10,12 @@ from skyledger.operators.joins import lookup
 from skyledger.operators.repeats import repeated_readings
 from skyledger.schemas import HOUR_KEY, HUMIDITY_RANGE, LOCATION, READING_KEY, SILVER, TEMP_RANGE, TEXT, columns
 from skyledger.sources.table import Table
+from skyledger.sources.warehouse import Warehouse
 
-RULE_VIOLATIONS = columns(SILVER, rules=ArrayType(TEXT))
+
+def violations_table(warehouse: Warehouse) -> Table:
+    """Where the violating rows are quarantined."""
+    return warehouse.table("quarantine.rule_violations", columns(SILVER, rules=ArrayType(TEXT)))
 
 
 def violating_rows(silver: DataFrame) -> DataFrame:

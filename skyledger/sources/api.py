@@ -10,6 +10,8 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -43,13 +45,23 @@ _ATTEMPT = pa.schema(
 )
 
 
-def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
-    """The status and body of a GET request, whatever the status."""
+class Reply(NamedTuple):
+    """An HTTP response, with how long the server asks to be left alone."""
+
+    status: int
+    body: str
+    retry_after_seconds: float = 0
+
+
+def http_get(url: str, timeout_seconds: float) -> Reply:
+    """The reply to a GET request, whatever its status."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
-            return response.status, response.read().decode(errors="replace")
+        response = urllib.request.urlopen(url, timeout=timeout_seconds)
     except urllib.error.HTTPError as refusal:
-        return refusal.code, refusal.read().decode(errors="replace")
+        response = refusal
+    with response:
+        pause = response.headers.get("Retry-After", "")
+        return Reply(response.status, response.read().decode(errors="replace"), int(pause) if pause.isdecimal() else 0)
 
 
 @dataclass(frozen=True)
@@ -62,7 +74,7 @@ class HistoryApi:
     retries: int = 3
     backoff_seconds: float = 1
     connections: int = 8
-    get: Callable[[str, float], tuple[int, str]] = http_get
+    get: Callable[[str, float], Reply] = http_get
 
     def fetch(self, calls: DataFrame) -> DataFrame:
         """Ask for each row's ``location`` and ``target_date``; return one row per HTTP attempt.
@@ -89,20 +101,24 @@ class HistoryApi:
         # The API's query parameters: key, place, air-quality switch and date.
         query = urllib.parse.urlencode({"key": self.api_key, "q": location, "aqi": "no", "dt": target_date})
         call = {"request_id": secrets.randbits(63), "config_id": config_id, "target_date": target_date}
-        for attempt in range(1, self.retries + 2):
-            if attempt > 1:
-                time.sleep(self.backoff_seconds * 2 ** (attempt - 2))
-            answer = self._answer(f"{self.url}?{query}")
-            ended = time.time_ns() // 1000
-            yield {**call, **answer, "response_id": secrets.randbits(63), "attempt": attempt, "fetched_micros": ended}
-            if answer and answer["http_status"] not in RETRY_STATUSES:
+        for attempt in count(1):
+            started = time.monotonic()
+            reply = self._reply(f"{self.url}?{query}")
+            yield call | {
+                "response_id": secrets.randbits(63),
+                "attempt": attempt,
+                "fetched_micros": time.time_ns() // 1000,
+                "http_status": reply and reply.status,
+                "elapsed_ms": reply and round((time.monotonic() - started) * 1000),
+                "body": reply and reply.body,
+            }
+            if attempt > self.retries or (reply and reply.status not in RETRY_STATUSES):
                 return
+            time.sleep(max(self.backoff_seconds * 2 ** (attempt - 1), reply.retry_after_seconds if reply else 0))
 
-    def _answer(self, url: str) -> dict:
-        """What came back; nothing after a timeout or a broken connection."""
-        started = time.monotonic()
+    def _reply(self, url: str) -> Reply | None:
+        """What came back; None after a timeout or a broken connection."""
         try:
-            status, body = self.get(url, self.timeout_seconds)
+            return self.get(url, self.timeout_seconds)
         except (OSError, http.client.HTTPException):
-            return {}
-        return {"http_status": status, "elapsed_ms": round((time.monotonic() - started) * 1000), "body": body}
+            return None

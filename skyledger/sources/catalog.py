@@ -40,5 +40,5 @@ def _selects(table: Table) -> list[str]:
         selects.append(select(stored, f"parquet.`{adopted.location}`", ["true", *not_replaced(adopted.version)]))
     if versions := ", ".join(str(batch.version) for batch in manifest.batches_after(0)):
         conditions = [f"{VERSION} IN ({versions})", *not_replaced(VERSION)]
-        selects.append(select(table.schema, f"parquet.`{table.root}`", conditions))
+        selects.append(select(table.schema, f"parquet.`{table.folder.uri}`", conditions))
     return selects or [select(StructType(), "range(0)", ["false"])]

@@ -1,10 +1,7 @@
 """Reading and writing trees of files with Spark's own file sources."""
 
-import os
 from contextlib import AbstractContextManager
-from functools import lru_cache
 from typing import Any
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,18 +28,6 @@ _WRITE_BYTES_PER_SLOT = 2 * 2**20
 _MOST_WRITE_BYTES = 256 * 2**20
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """A location spelled out as Spark understands it, so that code outside its file sources finds the same place."""
-    if urlsplit(location).scheme:
-        return location.rstrip("/")
-    default = _default_file_system(spark)
-    if default.startswith("file:"):
-        return os.path.abspath(location)
-    if not location.startswith("/"):
-        raise ValueError(f"{location} is relative; on {default} give an absolute path")
-    return default.rstrip("/") + location.rstrip("/")
-
-
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """List with one task per core inside the block, instead of one per path. A file stream lists until it ends."""
     return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(spark)})
@@ -73,8 +58,3 @@ def _rebalancing(spark: SparkSession) -> dict[str, object]:
         # A small partitioned write spends its time opening files, so it too should use every core.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
-
-
-@lru_cache(maxsize=8)
-def _default_file_system(spark: SparkSession) -> str:
-    return spark.sql("SET fs.defaultFS").first().value

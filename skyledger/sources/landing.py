@@ -16,9 +16,10 @@ from pyspark.sql.types import BinaryType
 from skyledger.functions.paths import from_stored_path, to_stored_path
 from skyledger.schemas import columns
 from skyledger.session import task_slots
-from skyledger.sources import landing_io, storage
-from skyledger.sources.folders import NEVER_TOO_OLD, qualified
+from skyledger.sources import landing_io
+from skyledger.sources.folders import NEVER_TOO_OLD
 from skyledger.sources.scratch import materialize, materialize_and_measure
+from skyledger.sources.storage import Folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -51,7 +52,8 @@ class LandingFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = qualified(spark, root)
+        self.root = root
+        self._uri = Folder(spark, root).uri
 
     def files(self) -> DataFrame:
         """List the tree as it is now, without opening a file.
@@ -61,7 +63,7 @@ class LandingFolder:
         """
         folders, parts = self.spark.range(1, numPartitions=1).select(F.lit("").alias("stored_path")), []
         while True:
-            entries = folders.mapInArrow(partial(landing_io.list_below, self.root), landing_io.ENTRY_COLUMNS)
+            entries = folders.mapInArrow(partial(landing_io.list_below, self._uri), landing_io.ENTRY_COLUMNS)
             entries, found = materialize_and_measure(entries, "listing", files=F.count_if("is_file"))
             parts.append(entries.where("is_file"))
             if found["files"] == found["rows"]:
@@ -78,7 +80,7 @@ class LandingFolder:
         """Open the files that ``files`` names. One that is no longer there gives no row."""
         files = _with_stored_path(files).repartition(task_slots(self.spark), "stored_path")
         return (
-            files.mapInArrow(partial(landing_io.read_contents, self.root), columns(files.schema, content=BinaryType()))
+            files.mapInArrow(partial(landing_io.read_contents, self._uri), columns(files.schema, content=BinaryType()))
             .where(F.col("content").isNotNull())
             .withColumn("body", F.col("content").cast("string"))
             .drop("content", "stored_path")
@@ -99,13 +101,12 @@ class LandingFolder:
         retries are harmless. Returns the written rows without their bodies.
         """
         contents = _with_stored_path(files).withColumn("content", F.col("body").cast("binary")).drop("body")
-        receipts = contents.mapInArrow(partial(landing_io.write_contents, self.root), contents.drop("content").schema)
+        receipts = contents.mapInArrow(partial(landing_io.write_contents, self._uri), contents.drop("content").schema)
         return materialize(receipts.drop("stored_path"), "landed")
 
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """Files as they appear, each path once. Spark's file source leaves out empty files."""
-        system, base = storage.resolve(self.root)
-        system.create_dir(base)
+        Folder(self.spark, self.root).create()
         found = self.spark.readStream.load(
             self.root,
             "binaryFile",
@@ -114,7 +115,7 @@ class LandingFolder:
             maxFileAge=NEVER_TOO_OLD,
             **({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}),
         )
-        below_root = F.substr(F.col("path"), F.instr("path", f"{base}/") + len(base) + 1)
+        below_root = F.substr(F.col("path"), F.lit(len(f"{self._uri}/") + 1))
         # Spark reckons 4 MB for opening a file, and would give each task only 32 documents.
         return found.coalesce(task_slots(self.spark)).select(
             from_stored_path(below_root).alias("file_path"),

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
-from skyledger.sources.storage import list_folder, read_file, resolve, write_file
+from skyledger.sources.task_storage import list_folder, read_file, resolve, write_file
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from skyledger.sources import storage
+from skyledger.sources.storage import Folder
 
 VERSION = "version"
 _MANIFEST = "_manifest.json"
@@ -24,40 +24,36 @@ class ConcurrentWrite(RuntimeError):
 class Publication:
     """The newest complete version below ``root``; version 0 if there is none yet."""
 
-    root: str
+    root: Folder
     version: int
     manifest: dict
     next_version: int
 
     @classmethod
-    def latest(cls, root: str) -> "Publication":
+    def latest(cls, root: Folder) -> "Publication":
         """Look up the newest version, passing over folders whose job never finished."""
-        system, path = storage.resolve(root)
         taken = stored_versions(root)
         next_version = max(taken, default=0) + 1
         for version in reversed(taken):
-            content = storage.read_file(system, f"{version_folder(path, version)}/{_MANIFEST}")
-            if content is not None:
+            if content := root.read_text(f"{VERSION}={version}/{_MANIFEST}"):
                 return cls(root, version, json.loads(content), next_version)
         return cls(root, 0, {}, next_version)
 
     @property
     def folder(self) -> str:
         """Where this version's files lie."""
-        return version_folder(self.root, self.version)
+        return version_folder(self.root.location, self.version)
 
     def publish_next(self, write: Callable[[str], dict]) -> "Publication":
         """Let ``write`` fill a folder and return its manifest, then make that folder the next version."""
-        system, path = storage.resolve(self.root)
         final = f"{VERSION}={self.next_version}"
-        draft = f"_draft-{uuid.uuid4().hex}" if storage.can_rename(system) else final
-        manifest = write(f"{self.root}/{draft}")
-        if Publication.latest(self.root).version != self.version:
-            raise ConcurrentWrite(f"{self.root} has moved on from version {self.version}; run the job again")
-        storage.write_file(system, f"{path}/{draft}/{_MANIFEST}", json.dumps(manifest).encode())
-        if draft != final:
-            system.move(f"{path}/{draft}", f"{path}/{final}")
-        return Publication(self.root, self.next_version, manifest, self.next_version + 1)
+        draft = f"_draft-{uuid.uuid4().hex}" if self.root.can_rename else final
+        manifest = write(f"{self.root.location}/{draft}")
+        if Publication.latest(self.root).version == self.version:
+            self.root.write_text(f"{draft}/{_MANIFEST}", json.dumps(manifest))
+            if draft == final or self.root.rename(draft, final):
+                return Publication(self.root, self.next_version, manifest, self.next_version + 1)
+        raise ConcurrentWrite(f"{self.root.location} has moved on from version {self.version}; run the job again")
 
 
 def version_folder(root: str, version: int) -> str:
@@ -65,7 +61,6 @@ def version_folder(root: str, version: int) -> str:
     return f"{root}/{VERSION}={version}"
 
 
-def stored_versions(root: str) -> list[int]:
+def stored_versions(root: Folder) -> list[int]:
     """The numbers of all version folders below ``root``, ascending."""
-    names = (entry.base_name.partition("=") for entry in storage.list_folder(*storage.resolve(root)))
-    return sorted(int(number) for key, _, number in names if key == VERSION)
+    return sorted(map(int, root.partition_values(VERSION)))

@@ -9,12 +9,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from skyledger.sources import storage
-from skyledger.sources.folders import qualified, write_folder
+from skyledger.sources.folders import write_folder
+from skyledger.sources.storage import Folder
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+_written_in_scope: ContextVar[list[Folder]] = ContextVar("written_in_scope")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -28,7 +28,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="skyledger-")
         spark.sparkContext.setCheckpointDir(shared)
-    return f"{qualified(spark, shared)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -40,7 +40,7 @@ def materialize_and_measure(rows: DataFrame, purpose: str, **measures: Column) -
     """Like :func:`materialize`, and in the same pass count the ``rows`` and take the aggregates in ``measures``."""
     folder = scratch_folder(rows.sparkSession, purpose)
     found = write_folder(rows, folder, **measures)
-    _written_in_scope.get([]).append(folder)
+    _written_in_scope.get([]).append(Folder(rows.sparkSession, folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), found
 
 
@@ -50,11 +50,11 @@ def scratch_scope() -> Iterator[None]:
 
     It also serves as a decorator, for jobs that return no DataFrame.
     """
-    written: list[str] = []
+    written: list[Folder] = []
     outer_scope = _written_in_scope.set(written)
     try:
         yield
     finally:
         _written_in_scope.reset(outer_scope)
-        for system, path in map(storage.resolve, written):
-            system.delete_dir(path)
+        for folder in written:
+            folder.remove()

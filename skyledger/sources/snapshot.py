@@ -86,13 +86,14 @@ class Snapshot:
     @cached_property
     def _live_tables(self) -> dict[str, Table]:
         live = Warehouse(self.spark, self.folder)
-        tables = {
+        if not live.exists():
+            return {}
+        return {
             "api_responses": live.response_log.pinned(),
             "weather_bronze": live.bronze.pinned(),
             "weather_silver": live.silver.pinned(),
             "task_runs": live.run_log.pinned(),
         }
-        return tables if any(table.version for table in tables.values()) else {}
 
     def _location(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"

@@ -1,57 +1,73 @@
-"""Single-file operations on shared storage, usable inside tasks as well."""
+"""Small operations on shared storage, through the same file systems and credentials that Spark itself uses."""
 
-import os
-import posixpath
-import sys
-import uuid
+from contextlib import closing
 
-from pyarrow import fs
-from pyspark import cloudpickle
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import SparkSession
 
-# Tasks call these helpers; sending them by value spares executors an installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Schemes that rename a folder in one step. Object stores cannot, but make each single write atomic instead.
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs")
 
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_OBJECT_STORES = ("s3", "gcs")
 
+class Folder:
+    """A folder that need not exist. PySpark has no file API, so this calls Hadoop's."""
 
-def resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path within it for a location as Spark spells it."""
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), os.path.abspath("/" + rest.lstrip("/"))
-    if not rest.startswith("//"):
-        return fs.LocalFileSystem(), os.path.abspath(location)
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest.rstrip('/')}")
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self._new_path = self._java_class("org.apache.hadoop.fs.Path")
+        self._system = self._path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, which means the same place to every process."""
+        return self._system.makeQualified(self._path()).toString()
 
-def can_rename(system: fs.FileSystem) -> bool:
-    """Whether renames are atomic. Object stores have none, but make each single write atomic instead."""
-    return system.type_name not in _OBJECT_STORES
+    @property
+    def can_rename(self) -> bool:
+        """Whether renames are atomic."""
+        return self.uri.partition(":")[0] in _RENAMING_SCHEMES
 
+    def names(self, below: str = "") -> list[str]:
+        """The names of the entries in this folder, or in one below it."""
+        if not self._system.exists(self._path(below)):
+            return []
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path(below)))
+        # Joined in the JVM, the listing comes over in one call instead of several per entry.
+        listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
 
-def list_folder(system: fs.FileSystem, folder: str, recursive: bool = False) -> list[fs.FileInfo]:
-    """The entries of a folder; none if it does not exist."""
-    return system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
+    def partition_values(self, column: str) -> list[str]:
+        """The values in the entries that are named ``<column>=<value>``, as they are spelled there."""
+        return sorted(name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}="))
 
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file, or None if it does not exist."""
+        if not self._system.exists(self._path(name)):
+            return None
+        with closing(self._system.open(self._path(name))) as stream:
+            return stream.readAllBytes().decode()
 
-def read_file(system: fs.FileSystem, path: str) -> bytes | None:
-    """A file's content, or None if it does not exist."""
-    try:
-        with system.open_input_file(path) as stream:
-            return stream.read()
-    except FileNotFoundError:
-        return None
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file that does not exist yet."""
+        with closing(self._system.create(self._path(name), False)) as stream:
+            stream.write(text.encode())
 
+    def rename(self, name: str, new_name: str) -> bool:
+        """Rename a folder below this one, and say whether that worked. It does not if the new name is taken."""
+        # Given the name of an existing folder, Hadoop moves into it and reports success.
+        return self._system.rename(self._path(name), self._path(new_name)) and name not in self.names(new_name)
 
-def write_file(system: fs.FileSystem, path: str, content: bytes) -> None:
-    """Write a file so that readers find its old content or all of the new, never a part."""
-    target = path
-    if can_rename(system):
-        folder = posixpath.dirname(path)
-        system.create_dir(folder)
-        target = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    with system.open_output_stream(target, compression=None) as stream:
-        stream.write(content)
-    if target != path:
-        system.move(target, path)
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._system.mkdirs(self._path())
+
+    def remove(self) -> None:
+        """Remove the folder with all that is in it."""
+        self._system.delete(self._path(), True)
+
+    def _path(self, name: str = "") -> JavaObject:
+        return self._new_path(f"{self.location}/{name}")
+
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)

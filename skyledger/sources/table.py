@@ -19,11 +19,11 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from skyledger.schemas import LONG, VARIANT, columns
 from skyledger.session import spread
-from skyledger.sources import storage
 from skyledger.sources.conform import conform_sql, is_among_sql
-from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing, qualified, write_folder
+from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing, write_folder
 from skyledger.sources.manifest import NO_DATE, Adopted, Batch, Manifest
 from skyledger.sources.publishing import VERSION, Publication, stored_versions, version_folder
+from skyledger.sources.storage import Folder
 
 Marks = Mapping[str, int]
 
@@ -45,7 +45,8 @@ class Table:
         file_format: str = "parquet",
     ):
         self.spark = spark
-        self.root = qualified(spark, root)
+        self.root = root.rstrip("/")
+        self.folder = Folder(spark, root)
         self.schema = schema
         self.date_column = date_column
         self.defaults = defaults or {}
@@ -109,24 +110,26 @@ class Table:
         rows = reduce(DataFrame.union, parts or [self._no_rows(versioned)])
         return rows if with_version else rows.drop(VERSION)
 
-    def stream(self) -> DataFrame:
+    def stream(self, during_writes: bool = False) -> DataFrame:
         """The batches written to the table as a stream, with the ``version`` of each row.
 
-        A batch appears by one rename, so it is never split between two micro-batches.
+        A batch appears by one rename, so it is never split between two micro-batches. An object store shows
+        it file by file; there the stream may run between the writes only, not ``during_writes``.
         """
-        system, path = storage.resolve(self.root)
-        if not storage.can_rename(system):
-            raise ValueError(f"{self.root} cannot be streamed: its file system shows unfinished batches")
-        manifest = self.manifest
-        if manifest.adopted or manifest.replaced:
+        if during_writes and not self.folder.can_rename:
+            raise ValueError(f"{self.root} cannot be streamed during writes: its storage shows unfinished batches")
+        table = self.pinned()
+        if table.manifest.adopted or table.manifest.replaced:
             raise ValueError(f"{self.root} holds adopted or replaced rows: compact it before streaming it")
-        system.create_dir(path)
+        self.folder.create()
         partitions = [self.schema[self.date_column]] if self.date_column else []
         stored = StructType([field for field in self.schema if field not in partitions]).add(VERSION, LONG)
         rows = self.spark.readStream.load(
             self.root, self.file_format, StructType([*stored, *partitions]), maxFileAge=NEVER_TOO_OLD
         )
-        return rows.where(F.col(VERSION) >= manifest.since).select(*self.schema.names, VERSION)
+        is_published = F.col(VERSION).isin([batch.version for batch in table.manifest.batches])
+        is_to_come = F.col(VERSION) >= table._pin.next_version
+        return rows.where(is_published | is_to_come).select(*self.schema.names, VERSION)
 
     def append(
         self,
@@ -172,7 +175,7 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The folders whose rows were replaced. Nothing here deletes them; a storage lifecycle rule may."""
         manifest = self.manifest
-        versions = [version for version in stored_versions(self.root) if version < manifest.since]
+        versions = [version for version in stored_versions(self.folder) if version < manifest.since]
         return [version_folder(self.root, version) for version in versions] + [
             self._date_folder(batch, day)
             for batch in manifest.batches
@@ -180,7 +183,7 @@ class Table:
         ]
 
     def _publication(self) -> Publication:
-        return self._pin or Publication.latest(self.root)
+        return self._pin or Publication.latest(self.folder)
 
     def _as_stored(self, schema: StructType) -> StructType:
         return columns(**{field.name: self._declared.get(field.name, field.dataType) for field in schema})
@@ -237,7 +240,8 @@ class Table:
         def write(folder: str) -> dict:
             count = write_folder(rows, folder, self.file_format, self.date_column)["rows"]
             named = sorted(day.isoformat() for day in dates)
-            batch = Batch(version, count, self._dates_in(folder) if self.date_column else named, **notes)
+            written = Folder(self.spark, folder).partition_values(self.date_column) if self.date_column else named
+            batch = Batch(version, count, written, **notes)
             replaced = {*batch.dates, *named} - {NO_DATE} if replacing == "dates" else set()
             after = dataclasses.replace(
                 before,
@@ -250,7 +254,3 @@ class Table:
 
         table._pin = table._pin.publish_next(write)
         return table.manifest.batches[-1].rows
-
-    def _dates_in(self, folder: str) -> list[str]:
-        names = (entry.base_name.partition("=") for entry in storage.list_folder(*storage.resolve(folder)))
-        return sorted(day for key, _, day in names if key == self.date_column)

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.sources.storage import Folder
 from skyledger.sources.table import Table
 
 
@@ -17,6 +18,10 @@ class Warehouse:
     root: str
     name: str = "weather"
 
+    def exists(self) -> bool:
+        """Whether any job has written one of the layers or logs."""
+        return not {"bronze", "silver", "operations"}.isdisjoint(Folder(self.spark, self.root).names())
+
     def table(self, name: str, schema: StructType, **options) -> Table:
         """The table ``<namespace>.<table>``; ``options`` are those of :class:`Table`."""
         return Table(self.spark, self.folder(name), schema, **options)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.plans.bronze import load_new_files
 from skyledger.plans.silver import merge_documents
 from skyledger.schemas import BRONZE_TASK, HOUR_KEY, SILVER_TASK
-from skyledger.session import local_now
+from skyledger.session import cached, local_now
 from skyledger.sources.folders import batched_listing
 from skyledger.sources.landing import LandedRows, LandingFolder
 from skyledger.sources.publishing import VERSION
@@ -51,7 +51,8 @@ def stream_files_to_bronze(
     """
 
     def load(files: DataFrame) -> None:
-        load_new_files(LandedRows(files), warehouse, local_now(warehouse.spark))
+        with cached(files):
+            load_new_files(LandedRows(files), warehouse, local_now(warehouse.spark))
 
     return settings.start(landing.stream(max_files_per_trigger), load)
 
@@ -74,4 +75,4 @@ def stream_bronze_to_silver(
         newest = documents.agg(F.max(VERSION)).first()[0] or 0
         merge_documents(documents, newest, warehouse, local_now(warehouse.spark), keys, load_by_load=True)
 
-    return settings.start(warehouse.bronze.stream(), merge)
+    return settings.start(warehouse.bronze.stream(during_writes=bool(settings.interval)), merge)

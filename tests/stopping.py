@@ -5,19 +5,19 @@ from contextlib import contextmanager
 
 import pytest
 
-from skyledger.sources import storage
+from skyledger.sources.storage import Folder
 
 
 @contextmanager
 def stopped_before_publishing(root: str) -> Iterator[None]:
     """Expect the block to try to publish below ``root``, and make it fail there."""
-    write_file = storage.write_file
+    write_text = Folder.write_text
 
-    def fail_below_root(system, path, content):
-        if path.startswith(root):
+    def fail_below_root(folder, name, text):
+        if folder.location == root:
             raise ConnectionError("the test pulled the plug")
-        write_file(system, path, content)
+        write_text(folder, name, text)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="pulled the plug"):
-        patch.setattr(storage, "write_file", fail_below_root)
+        patch.setattr(Folder, "write_text", fail_below_root)
         yield

@@ -1,6 +1,8 @@
 """From the API to the landing folder. The API, its key and its answers are made up for these tests."""
 
 import json
+from io import BytesIO
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -9,7 +11,7 @@ from skyledger.operators.date_ranges import DateRange
 from skyledger.plans.extract import fetch_due, land_responses, validate_responses
 from skyledger.reports.raw import landed_documents, landed_on
 from skyledger.schemas import API_RESPONSES, EXTRACT_CONFIGS
-from skyledger.sources.api import HistoryApi
+from skyledger.sources.api import HistoryApi, Reply, http_get
 from tests.builders import DAY, NEXT_DAY, at, document, files_below, frame, put_files
 from tests.comparing import rows_of, values_of
 
@@ -35,7 +37,7 @@ def scripted_api(*statuses):
         status = next(attempts.setdefault(url, iter(statuses)))
         if status is None:
             raise TimeoutError
-        return status, json.dumps({**parse_qs(urlsplit(url).query), "timeout": timeout_seconds})
+        return Reply(status, json.dumps({**parse_qs(urlsplit(url).query), "timeout": timeout_seconds}))
 
     return HistoryApi("https://weather.invalid/history", "made-up-key", backoff_seconds=0, connections=2, get=get)
 
@@ -75,6 +77,14 @@ def test_only_passing_trouble_is_retried_and_three_times_at_most(spark, answers,
     assert made == list(enumerate(answers[:attempts], start=1))
 
 
+def test_a_refusal_is_a_reply_and_tells_how_long_to_wait(monkeypatch):
+    def refuse(url, timeout):
+        raise HTTPError(url, 429, "Too Many Requests", {"Retry-After": "7"}, BytesIO(b"slow down"))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert http_get("https://weather.invalid/history", 10) == Reply(429, "slow down", 7)
+
+
 def test_a_backfill_asks_for_missing_dates_only(configs, landing, warehouse):
     put_files(landing, {FIRST_FILE: "{}"})
     api, dates = scripted_api(500, 200), DateRange(end=NEXT_DAY)

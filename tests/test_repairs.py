@@ -3,7 +3,7 @@
 from skyledger.operators.date_ranges import DateRange
 from skyledger.plans.repairs import add_fields, deduplicate, reprocess_dates, upsert_pending
 from skyledger.plans.silver import merge_pending, rebuild_silver
-from skyledger.quality.rules import RULE_VIOLATIONS, check_rules
+from skyledger.quality.rules import check_rules, violations_table
 from tests.builders import DAY, NEXT_DAY, NEXT_RUN_TIME, RUN_TIME, at, bronze_of, document, reading, silver_of
 from tests.comparing import rows_of
 from tests.stopping import stopped_before_publishing
@@ -57,7 +57,7 @@ def test_added_fields_are_filled_by_later_merges_and_survive_repairs(spark, ware
 
 def test_violating_rows_are_quarantined_with_all_their_rules(spark, warehouse):
     rows = [reading(0), reading(1), reading(1, hourly_temp=-99.9), reading(24.5), reading(None, lat=None)]
-    quarantine = warehouse.table("quarantine.rule_violations", RULE_VIOLATIONS)
+    quarantine = violations_table(warehouse)
     check_rules(silver_of(spark, rows), quarantine)
     assert rows_of(quarantine.read(), "hour", "rules") == [
         (None, ["null_key", "no_location"]),

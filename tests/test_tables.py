@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from skyledger.plans.setup import create_warehouse, update_catalog
 from skyledger.schemas import BRONZE, DOUBLE, SILVER
-from skyledger.session import local_now
-from skyledger.sources import folders, storage
+from skyledger.session import local_now, tuned
 from skyledger.sources.publishing import ConcurrentWrite
 from skyledger.sources.scratch import materialize, scratch_scope
+from skyledger.sources.storage import Folder
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.runner import StreamSettings
 from tests.builders import DAY, NEXT_DAY, bronze_of, document, files_below, reading, silver_of
 from tests.comparing import rows_of, values_of
 from tests.stopping import stopped_before_publishing
@@ -48,15 +50,19 @@ def test_a_stopped_write_changes_neither_rows_nor_marks(warehouse, three_dates):
 
 
 def test_without_renames_an_unfinished_version_is_passed_over(spark, warehouse, three_dates, monkeypatch):
-    monkeypatch.setattr(storage, "can_rename", lambda _: False)
+    monkeypatch.setattr(Folder, "can_rename", False)
     with stopped_before_publishing(warehouse.silver.root):
         warehouse.silver.append(three_dates)
     warehouse.silver.append(three_dates)
     update_catalog(warehouse)
     assert warehouse.silver.version == 2
     assert rows_of(warehouse.silver.read()) == rows_of(spark.table("silver.weather_silver")) == rows_of(three_dates)
+
+    streamed, settings = [], StreamSettings(warehouse.checkpoint("copy", warehouse.silver))
+    settings.start(warehouse.silver.stream(), lambda rows: streamed.extend(rows.collect())).awaitTermination()
+    assert [row.version for row in streamed] == [2, 2, 2]
     with pytest.raises(ValueError, match="cannot be streamed"):
-        warehouse.silver.stream()
+        warehouse.silver.stream(during_writes=True)
 
 
 def test_the_slower_of_two_writers_is_refused(warehouse, three_dates):
@@ -113,11 +119,19 @@ def test_setup_leaves_empty_tables_that_sql_can_read(spark, warehouse, three_dat
     assert rows_of(spark.sql("SELECT payload:location.name::string FROM bronze.weather_bronze")) == [("Aldby",)]
 
 
-def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, monkeypatch):
-    assert folders.qualified(spark, "tables/") == str(Path.cwd() / "tables")
-    monkeypatch.setattr(folders, "_default_file_system", lambda _: "hdfs://cluster/")
-    assert folders.qualified(spark, "/tables/") == "hdfs://cluster/tables"
-    assert folders.qualified(spark, "s3a://bucket/tables") == "s3a://bucket/tables"
+def test_a_table_lives_on_any_file_system_that_the_session_knows(spark, three_dates, tmp_path):
+    with tuned(spark, {"fs.viewfs.mounttable.tables.link./mounted": tmp_path.as_uri()}):
+        silver = Warehouse(spark, "viewfs://tables/mounted/warehouse").silver
+        silver.append(three_dates)
+        assert rows_of(silver.read()) == rows_of(three_dates)
+
+
+def test_a_rename_onto_a_taken_name_is_noticed(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for name in ("first", "second"):
+        folder.write_text(f"{name}/content", name)
+    assert [folder.rename(name, "final") for name in ("first", "second")] == [True, False]
+    assert folder.read_text("final/content") == "first"
 
 
 def test_a_scratch_scope_removes_its_own_copies_only(spark):
