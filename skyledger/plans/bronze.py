@@ -18,6 +18,8 @@ from skyledger.operators.documents import (
 from skyledger.schemas import INT, TEXT, TIME, VARIANT, columns
 from skyledger.session import cached, concurrently
 from skyledger.sources.landing import Landing
+from skyledger.sources.publishing import VERSION
+from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -29,6 +31,7 @@ class MalformedFiles(ValueError):
     """A strict load met files that are not JSON."""
 
 
+@scratch_scope()
 def load_new_files(
     landing: Landing,
     warehouse: Warehouse,
@@ -83,7 +86,7 @@ def reload_and_report(landing: Landing, warehouse: Warehouse, run_time: datetime
     version_before = warehouse.bronze.version
     load_new_files(landing, warehouse, run_time, reload_changed=True)
 
-    is_old = F.col("version") <= version_before
+    is_old = F.col(VERSION) <= version_before
     loaded = (
         warehouse.bronze.with_schema(columns(source_file=TEXT, load_ts=TIME))
         .read(with_version=True)

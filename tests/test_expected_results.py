@@ -1,12 +1,21 @@
 """Every query that SQL can state gives the same result as its SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from skyledger.expected import expected_sql, has_expected_sql
+from skyledger.operators.joins import BROADCAST_BYTES
 from skyledger.registry import QUERIES
+from skyledger.session import tuned
 from tests.comparing import assert_same_table, run_sql
 
-STATED = [name for name, query in QUERIES.items() if has_expected_sql(query)]
+# The odd rows are few, so there every join is made to take the way that it takes on large inputs.
+SETTINGS_BY_SNAPSHOT = {
+    "snapshot_dir": {},
+    "odd_snapshot_dir": {BROADCAST_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1},
+}
 
 # Columns that SQL cannot state. They must be filled, and other tests look at their content.
 OPEN_COLUMNS = {
@@ -16,18 +25,25 @@ OPEN_COLUMNS = {
 }
 
 
-def assert_matches_sql(spark, name, folder):
-    result, open_columns = QUERIES[name](spark, str(folder)).toArrow(), OPEN_COLUMNS.get(name, [])
-    assert result.num_rows > 0
-    assert all(result[column].null_count == 0 for column in open_columns)
-    assert_same_table(result.drop_columns(open_columns), run_sql(expected_sql(QUERIES[name]), folder))
+@pytest.fixture(scope="module", params=SETTINGS_BY_SNAPSHOT)
+def results(request, spark) -> Iterator[dict[str, Future]]:
+    """Both results of each selected query. Small queries spend their time planning, so several run at once."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in selected if case["results"] == request.param]
 
+    def compute(name):
+        return QUERIES[name](spark, str(folder)).toArrow(), run_sql(expected_sql(QUERIES[name]), folder)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_realistic_snapshot(spark, snapshot_dir, name):
-    assert_matches_sql(spark, name, snapshot_dir)
+    with tuned(spark, SETTINGS_BY_SNAPSHOT[request.param]):
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(compute, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_shuffle_joins(spark, odd_snapshot_dir, without_broadcasts, name):
-    assert_matches_sql(spark, name, odd_snapshot_dir)
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if has_expected_sql(query)])
+def test_the_query_matches_its_sql(results, name):
+    (actual, expected), open_columns = results[name].result(), OPEN_COLUMNS.get(name, [])
+    assert actual.num_rows > 0
+    assert all(actual[column].null_count == 0 for column in open_columns)
+    assert_same_table(actual.drop_columns(open_columns), expected)

@@ -13,6 +13,7 @@ from skyledger.plans.run_log import Outcome, final_outcomes
 from skyledger.plans.silver import UnreadableValues, gate_loads, merge_pending, rebuild_silver
 from skyledger.schemas import BRONZE_TASK, HOUR_KEY, READING_KEY, SILVER_TASK
 from skyledger.sources.landing import LandingFolder
+from skyledger.sources.table import Table
 from tests.builders import (
     DAY,
     NEXT_DAY,
@@ -84,6 +85,22 @@ def test_a_restart_leaves_what_an_unbroken_run_leaves(landing, warehouse, table)
     ]
 
 
+def test_a_load_survives_losing_all_that_executors_hold(spark, landing, warehouse, monkeypatch):
+    append, executors = Table.append, spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def append_after_a_loss(*arguments, **options):
+        executors.mapOutputTracker().removeOutputsOnExecutor(executors.executorId())
+        for cache_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+            executors.blockManager().master().removeRdd(cache_id, False)
+        put_files(landing, {"landed_meanwhile.json": document()})
+        return append(*arguments, **options)
+
+    put_files(landing, FILES)
+    monkeypatch.setattr(Table, "append", append_after_a_loss)
+    run_nightly_load(landing, warehouse, RUN_TIME)
+    assert content_of(warehouse) == LOADED
+
+
 def test_a_strict_load_refuses_malformed_files_and_logs_the_failure(landing, warehouse):
     put_files(landing, FILES)
     with pytest.raises(MalformedFiles, match="cut.json"):

@@ -56,9 +56,10 @@ def test_a_lookup_broadcasts_by_real_size_however_well_the_table_compresses(spar
         assert join in plan_of(lookup(spark.range(10), table, ["id"], "left"))
 
 
-def test_a_large_lookup_splits_its_hot_key(spark, without_broadcasts):
+def test_a_large_lookup_splits_its_hot_key(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "hash(id) AS value")
     small_thresholds = {
+        BROADCAST_BYTES: -1,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

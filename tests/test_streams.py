@@ -15,6 +15,7 @@ from tests.builders import (
     bronze_of,
     document,
     frame,
+    json_text,
     put_files,
     reading,
     silver_of,
@@ -76,6 +77,26 @@ def test_the_merge_stream_doubles_no_row_and_shares_its_position_with_the_nightl
     assert rows_of(warehouse.silver.read(), "hour", "hourly_temp") == expected
 
 
+def test_streams_that_start_on_an_empty_warehouse_take_up_what_lands_later(landing, warehouse, tmp_path):
+    def settings(name):
+        return StreamSettings(str(tmp_path / name), interval="200 milliseconds")
+
+    streams = [
+        loads.stream_files_to_bronze(landing, warehouse, settings("to_bronze")),
+        loads.stream_bronze_to_silver(warehouse, settings("to_silver")),
+        live_tables.stream_country_overview(warehouse.silver.stream(during_writes=True), warehouse, settings("live")),
+    ]
+    try:
+        files = [{"file_path": f"date={DAY}/w.json", "body": json_text(document())}]
+        landing.write(frame(landing.spark, "file_path string, body string", files))
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert rows_of(live_tables.country_overview_table(warehouse).read(), "row_count", "max_date") == [(2, DAY)]
+
+
 def test_the_country_overview_counts_each_silver_row_once(spark, warehouse, run):
     def start(settings):
         return live_tables.stream_country_overview(warehouse.silver.stream(), warehouse, settings)
