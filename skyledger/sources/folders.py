@@ -27,6 +27,8 @@ _LEAST_WRITE_PARTITIONS = 64
 _WRITE_BYTES_PER_SLOT = 2 * 2**20
 _MOST_WRITE_BYTES = 256 * 2**20
 
+_BALLAST = "_ballast"
+
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """List with one task per core inside the block, instead of one per path. A file stream lists until it ends."""
@@ -39,12 +41,17 @@ def write_folder(
     """Write rows into a new folder. Returns their number as ``rows``, and the aggregates in ``measures``.
 
     The rebalance gathers each partition into few large files, and splits one that is too big for a task.
+    It goes by compressed size, in which a million copies of one row weigh next to nothing, so every row
+    carries a few bytes of incompressible ballast through the shuffle.
     """
-    spark = rows.sparkSession
+    spark, written = rows.sparkSession, Observation()
+    measures["rows"] = F.count("*")
     if partition_by:
+        rows = rows.withColumn(_BALLAST, F.hash(F.monotonically_increasing_id()))
         rows = rows.hint("rebalance", max(task_slots(spark), _LEAST_WRITE_PARTITIONS), partition_by)
-    written = Observation()
-    rows = rows.observe(written, F.count("*").alias("rows"), *(value.alias(name) for name, value in measures.items()))
+        # Measuring the ballast keeps Catalyst from dropping it before the shuffle.
+        measures[_BALLAST] = F.max(_BALLAST)
+    rows = rows.observe(written, *(value.alias(name) for name, value in measures.items())).drop(_BALLAST)
     with tuned(spark, _rebalancing(spark) if partition_by else {}):
         rows.write.save(folder, file_format, partitionBy=partition_by, **_WRITE_OPTIONS)
     return written.get

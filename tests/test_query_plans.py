@@ -71,9 +71,9 @@ def test_a_large_lookup_splits_its_hot_key(spark):
     assert "SortMergeJoin(skew=true)" in plan_of(sums)
 
 
-def test_a_hot_date_is_written_by_several_tasks(spark, warehouse):
-    row_count = 100_000 * task_slots(spark)
-    rows = spark.range(row_count, numPartitions=8).selectExpr(f"DATE '{DAY}' AS date", "sha2(string(id), 256) AS text")
+def test_a_date_with_very_many_copies_is_written_by_several_tasks(spark, warehouse):
+    row_count = 1_000_000 * task_slots(spark)
+    rows = spark.range(row_count, numPartitions=8).selectExpr(f"DATE '{DAY}' AS date", "'Clear' AS condition")
     table = warehouse.table("test.hot_date", rows.schema, date_column="date")
     assert table.append(rows) == row_count
     assert len(table.read().inputFiles()) > 1
