@@ -44,11 +44,13 @@ def _runs_within_blocks(blocks: DataFrame, series: Sequence[str]) -> DataFrame:
 def _stitch(pieces: DataFrame, series: Sequence[str]) -> DataFrame:
     """Join the pieces that meet at the edge between two blocks."""
     in_order = Window.partitionBy(*series).orderBy("first")
-    follows_a_gap = F.col("first") > F.lag("last").over(in_order) + 1
+    opens = ~F.lag("last").over(in_order).eqNullSafe(F.col("first") - 1)
+    closes = ~F.lead("first").over(in_order).eqNullSafe(F.col("last") + 1)
+    # With the pieces in the middle of a run gone, the one that closes it directly follows the one that opens it.
     return (
-        pieces.withColumn("follows_a_gap", follows_a_gap)
-        .withColumn("run", F.count_if("follows_a_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*series, "run")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .drop("run")
+        pieces.withColumns({"opens": opens, "closes": closes})
+        .where("opens OR closes")
+        .withColumn("last", F.when(F.col("closes"), F.col("last")).otherwise(F.lead("last").over(in_order)))
+        .where("opens")
+        .select(pieces.columns)
     )

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from skyledger.functions.clock import hour_number, hour_start
 from skyledger.functions.predicates import present
 from skyledger.operators.joins import lookup
 from skyledger.operators.repeats import repeated_readings
@@ -41,7 +40,7 @@ def _rules() -> dict[str, Column]:
         "null_key": ~present(*HOUR_KEY),
         "no_location": ~present(*LOCATION),
         "hour_off_date": F.col("hour").cast("date") != F.col("date"),
-        "off_the_hour": F.col("hour") != hour_start(hour_number("hour")),
+        "off_the_hour": (F.minute("hour") != 0) | (F.extract(F.lit("second"), "hour") != 0),
         "temp_range": ~F.col("hourly_temp").between(*TEMP_RANGE),
         "humidity_range": ~F.col("hourly_humidity").between(*HUMIDITY_RANGE),
         "repeated_key": present("copies"),
