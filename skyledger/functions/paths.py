@@ -11,6 +11,10 @@ from skyledger.functions.casts import read_date
 _ESCAPE_MARK = "~~"
 _UNSAFE_NAME = rf"\A(?:\z|[._]|{_ESCAPE_MARK})|[:\\\p{{Cntrl}}]"
 
+# A name that is too long for a file system is escaped as well, and continued in folders below.
+_LONGEST_NAME_BYTES = 255
+_CONTINUATION = "/~~~"
+
 
 def landing_path(prefix: str, target_date: str) -> Column:
     """Where a day's document is landed: ``<prefix>/date=D/weather_D.json``."""
@@ -42,7 +46,9 @@ def to_stored_path(path: Column) -> Column:
     """
 
     def escape(name: Column) -> Column:
-        return F.when(name.rlike(_UNSAFE_NAME), F.concat(F.lit(_ESCAPE_MARK), F.url_encode(name))).otherwise(name)
+        is_unsafe = name.rlike(_UNSAFE_NAME) | (F.octet_length(name) > _LONGEST_NAME_BYTES)
+        in_pieces = F.regexp_replace(F.url_encode(name), ".{200}(?=.)", f"$0{_CONTINUATION}")
+        return F.when(is_unsafe, F.concat(F.lit(_ESCAPE_MARK), in_pieces)).otherwise(name)
 
     return F.array_join(F.transform(F.split(path, "/"), escape), "/")
 
@@ -54,5 +60,6 @@ def from_stored_path(path: Column) -> Column:
         escaped = F.when(name.startswith(_ESCAPE_MARK), F.substr(name, F.lit(len(_ESCAPE_MARK) + 1)))
         return F.coalesce(F.try_url_decode(escaped), name)
 
-    restored = F.array_join(F.transform(F.split(path, "/"), restore), "/")
+    names = F.split(F.replace(path, F.lit(_CONTINUATION)), "/")
+    restored = F.array_join(F.transform(names, restore), "/")
     return F.when(path.contains(_ESCAPE_MARK), restored).otherwise(path)

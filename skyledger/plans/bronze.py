@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_time
+from skyledger.functions.date_sets import collect_dates, is_among_sql
 from skyledger.functions.paths import folder_day
 from skyledger.operators.documents import (
     MALFORMED,
@@ -63,7 +64,7 @@ def load_new_files(
             F.count_if(F.isnull("reason") & (F.col("doc_index") == 0)).alias("loaded_files"),
             F.count("reason").alias("skipped_files"),
             F.min(F.when(F.col("reason") == MALFORMED, F.col("file_path"))).alias("malformed_file"),
-            F.collect_set(folder_day("file_path")).alias("dates"),
+            collect_dates(folder_day("file_path")).alias("dates"),
         ).first()
         if strict and found.malformed_file is not None:
             raise MalformedFiles(f"nothing was loaded: {found.malformed_file} is not well-formed JSON")
@@ -131,12 +132,13 @@ def _unseen(files: DataFrame, bronze: Table, quarantine: Table, reload_changed:
     """
     if not bronze.has_files() and not quarantine.has_files():
         return files
-    dates = files.agg(F.collect_set(folder_day("file_path"))).first()[0]
+    dates = files.agg(collect_dates(folder_day("file_path"))).first()[0]
 
     def sightings(table: Table, path: str, is_final: bool) -> DataFrame:
         lineage = table.with_schema(columns(**{path: TEXT}, load_ts=TIME, modified_at=TIME)).read(dates=dates)
         known_until = wall_time(datetime.max) if is_final else F.coalesce("modified_at", "load_ts")
-        return lineage.where(folder_day(path).isin(dates)).select(path, known_until).toDF("known_path", "known_until")
+        of_these_dates = lineage.withColumn("day", folder_day(path)).where(is_among_sql("day", dates))
+        return of_these_dates.select(F.col(path).alias("known_path"), known_until.alias("known_until"))
 
     known = (
         sightings(bronze, "source_file", is_final=not reload_changed)

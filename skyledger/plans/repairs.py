@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_time
+from skyledger.functions.date_sets import collect_dates
 from skyledger.functions.predicates import present
 from skyledger.operators.date_ranges import DateRange
 from skyledger.operators.flatten import fields_among, flatten
@@ -89,6 +90,6 @@ def add_fields(warehouse: Warehouse, names: Sequence[str] = ("wind_kph", "precip
 
 def _exchanged(silver: Table, source: DataFrame, keys: Sequence[str], run_time: datetime) -> DataFrame:
     """The new content of the source's dates, with silver's rows of the source's keys exchanged for the source's."""
-    source, found = materialize_and_measure(source, "corrections", dates=F.collect_set("date"))
+    source, found = materialize_and_measure(source, "corrections", dates=collect_dates())
     stamped = source.withColumn("updated_at", wall_time(run_time))
     return replace_matching(silver.read(dates=found["dates"]), stamped, keys)

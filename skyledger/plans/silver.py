@@ -1,12 +1,13 @@
 """From bronze to silver."""
 
-from collections.abc import Collection, Sequence
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_time
+from skyledger.functions.date_sets import Dates, collect_dates
 from skyledger.operators.flatten import UNREADABLE, fields_among, flatten, unreadable_values
 from skyledger.operators.joins import lookup
 from skyledger.operators.merge import matched_rows, rows_of_first_load, unmatched_rows
@@ -69,9 +70,7 @@ def merge_documents(
     if bronze_version <= merged_version:
         return 0
     flattened = _flatten_for(silver, documents.where(F.col(VERSION) > merged_version), VERSION)
-    batch, found = materialize_and_measure(
-        flattened, "batch", dates=F.collect_set("date"), bad_rows=F.count(UNREADABLE)
-    )
+    batch, found = materialize_and_measure(flattened, "batch", dates=collect_dates(), bad_rows=F.count(UNREADABLE))
     if strict and found["bad_rows"]:
         example = unreadable_values(batch).first()
         raise UnreadableValues(
@@ -128,7 +127,7 @@ def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn("updated_at", wall_time(run_time))
 
 
-def _new_rows(batch: DataFrame, batch_dates: Collection[date], silver: Table, keys: Sequence[str]) -> DataFrame:
+def _new_rows(batch: DataFrame, batch_dates: Dates, silver: Table, keys: Sequence[str]) -> DataFrame:
     """The batch's rows whose key silver lacks.
 
     As far as the key allows, only silver's folders of the batch's dates are read, and of those only the

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.date_sets import collect_dates, is_among_sql
 from skyledger.functions.predicates import present
 from skyledger.operators.documents import documents_of
 from skyledger.operators.flatten import flatten
@@ -94,5 +95,5 @@ def reconcile_layers(files: DataFrame, bronze: DataFrame, silver: DataFrame) ->
 
 def _stored_with_its_dates(raw: DataFrame, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The raw rows, stored so that they are parsed once, and silver's rows with an hour on their dates."""
-    stored, found = materialize_and_measure(raw, "raw-readings", dates=F.collect_set("date"))
-    return stored, silver.where(F.col("date").isin(found["dates"]) & present("hour"))
+    stored, found = materialize_and_measure(raw, "raw-readings", dates=collect_dates())
+    return stored, silver.where(is_among_sql("date", found["dates"])).where(present("hour"))

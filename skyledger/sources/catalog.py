@@ -4,7 +4,8 @@ from collections import defaultdict
 
 from pyspark.sql.types import StructType
 
-from skyledger.sources.conform import conform_sql, is_among_sql
+from skyledger.functions.date_sets import is_among_sql
+from skyledger.sources.conform import conform_sql
 from skyledger.sources.publishing import VERSION
 from skyledger.sources.table import Table
 

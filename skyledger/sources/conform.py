@@ -1,7 +1,6 @@
 """SQL text that fits stored rows to a table's schema, shared by DataFrame reads and catalog views."""
 
-from collections.abc import Collection, Mapping
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql.types import StructType
 
@@ -21,9 +20,3 @@ def conform_sql(given: StructType, wanted: StructType, defaults: Mapping[str, st
         return f"to_json(`{name}`)" if change == (VARIANT, TEXT) else f"`{name}`"
 
     return [f"cast({value(field.name)} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in wanted]
-
-
-def is_among_sql(column: str, dates: Collection[date | str]) -> str:
-    """A condition that holds where ``column`` is one of ``dates``."""
-    literals = ", ".join(f"DATE '{date.fromisoformat(str(day))}'" for day in sorted(dates))
-    return f"`{column}` IN ({literals})" if literals else "false"

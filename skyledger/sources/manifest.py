@@ -1,7 +1,7 @@
 """What a stored table consists of at one version."""
 
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import datetime
 
 # The name that Spark gives the folder of rows without a date.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -65,10 +65,10 @@ class Manifest:
         """The batch's date folders that no later write has replaced."""
         return [day for day in batch.dates if batch.version >= self.replaced.get(day, 0)]
 
-    def dates_written(self, after: int) -> set[date]:
+    def dates_written(self, after: int) -> set[str]:
         """The dates that gained rows after a version."""
-        return {date.fromisoformat(day) for batch in self.batches_after(after) for day in batch.dates if day != NO_DATE}
+        return {day for batch in self.batches_after(after) for day in batch.dates} - {NO_DATE}
 
-    def dates_replaced(self, after: int) -> set[date]:
+    def dates_replaced(self, after: int) -> set[str]:
         """The dates that lost their earlier rows after a version."""
-        return {date.fromisoformat(day) for day, version in self.replaced.items() if version > after}
+        return {day for day, version in self.replaced.items() if version > after}

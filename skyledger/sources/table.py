@@ -8,8 +8,8 @@ each job has read its input (its *marks*). Rows and marks become visible togethe
 
 import copy
 import dataclasses
-from collections.abc import Collection, Mapping
-from datetime import date, datetime
+from collections.abc import Mapping
+from datetime import datetime
 from functools import reduce
 from typing import Literal
 
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from skyledger.functions.date_sets import Dates, is_among_sql
 from skyledger.schemas import LONG, VARIANT, columns
 from skyledger.session import spread
-from skyledger.sources.conform import conform_sql, is_among_sql
+from skyledger.sources.conform import conform_sql
 from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing, write_folder
 from skyledger.sources.manifest import NO_DATE, Adopted, Batch, Manifest
 from skyledger.sources.publishing import VERSION, Publication, stored_versions, version_folder
@@ -88,12 +89,12 @@ class Table:
         """The position that a job stored with its last write, 0 if it never wrote."""
         return self.manifest.marks.get(name, 0)
 
-    def has_files(self, after: int = 0, dates: Collection[date] | None = None) -> bool:
+    def has_files(self, after: int = 0, dates: Dates | None = None) -> bool:
         """Whether :meth:`read` would have anything to scan."""
         manifest = self.manifest
         return bool(manifest.adopted_after(after) or self._folders(manifest, after, dates))
 
-    def read(self, after: int = 0, dates: Collection[date] | None = None, with_version: bool = False) -> DataFrame:
+    def read(self, after: int = 0, dates: Dates | None = None, with_version: bool = False) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame.
 
         ``after`` keeps the rows written after that version, which makes the table its own change feed.
@@ -137,7 +138,7 @@ class Table:
         marks: Marks | None = None,
         run_time: datetime | None = None,
         rows_in: int = 0,
-        dates: Collection[date] = (),
+        dates: Dates = (),
     ) -> int:
         """Add rows and return their number.
 
@@ -150,7 +151,7 @@ class Table:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         return self._write(rows, marks, replacing="all")
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date] = (), marks: Marks | None = None) -> int:
+    def replace_dates(self, rows: DataFrame, dates: Dates = (), marks: Marks | None = None) -> int:
         """Make ``rows`` the whole content of their own dates and of ``dates``. The files of other dates stay."""
         return self._write(rows, marks, dates, replacing="dates")
 
@@ -194,9 +195,9 @@ class Table:
     def _date_folder(self, batch: Batch, day: str) -> str:
         return f"{version_folder(self.root, batch.version)}/{self.date_column}={day}"
 
-    def _folders(self, manifest: Manifest, after: int, dates: Collection[date] | None) -> list[str]:
+    def _folders(self, manifest: Manifest, after: int, dates: Dates | None) -> list[str]:
         batches = manifest.batches_after(after)
-        wanted = None if dates is None else {day.isoformat() for day in dates}
+        wanted = None if dates is None else set(map(str, dates))
         if not self.date_column:
             return [
                 version_folder(self.root, batch.version)
@@ -210,7 +211,7 @@ class Table:
             if wanted is None or day in wanted
         ]
 
-    def _read_adopted(self, manifest: Manifest, dates: Collection[date] | None) -> DataFrame:
+    def _read_adopted(self, manifest: Manifest, dates: Dates | None) -> DataFrame:
         stored = StructType.fromJson(manifest.adopted.schema)
         rows = self.spark.read.schema(stored).parquet(manifest.adopted.location)
         if dates is not None and self.date_column:
@@ -225,7 +226,7 @@ class Table:
         self,
         rows: DataFrame,
         marks: Marks | None,
-        dates: Collection[date] = (),
+        dates: Dates = (),
         replacing: Literal["nothing", "dates", "all"] = "nothing",
         **notes: object,
     ) -> int:
@@ -239,7 +240,7 @@ class Table:
 
         def write(folder: str) -> dict:
             count = write_folder(rows, folder, self.file_format, self.date_column)["rows"]
-            named = sorted(day.isoformat() for day in dates)
+            named = sorted(map(str, dates))
             written = Folder(self.spark, folder).partition_values(self.date_column) if self.date_column else named
             batch = Batch(version, count, written, **notes)
             replaced = {*batch.dates, *named} - {NO_DATE} if replacing == "dates" else set()

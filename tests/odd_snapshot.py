@@ -35,6 +35,7 @@ _SUN_TIMES = ["06:05 AM", "12:00 AM", "12:30 PM", "06:10 PM", "6:05 AM", "00:10
 # A leap day, both daylight-saving changes of the test session's zone, and a date before 1970 are among them.
 _ODD_DATES = [date(1969, 12, 31), date(2024, 2, 29), date(2025, 2, 28), date(2025, 3, 9), date(2025, 11, 2)]
 _RECENT_DATES = [date(2025, 11, 30), date(2025, 12, 1), date(2025, 12, 14), date(2025, 12, 15), date(2025, 12, 22)]
+_MISTYPED_DATES = [date(202, 12, 22), date(1582, 10, 10), date(9999, 12, 1)]
 _HOURS = [0, 1, 2, 2.5, 3, 9, 10 + 1 / 7200, 17, 23, 25]
 _TEMPS = [-99.9, -3.5, 0.0, 10.0, 10.0, 35.0, 61.0, None]
 _LOADS = [datetime(2025, 12, 16, 1), datetime(2025, 12, 16, 1, 0, 0, 1), datetime(2025, 12, 22, 1)]
@@ -76,7 +77,7 @@ class _Draw(random.Random):
             lat, lon = self.choice(_PLACES)
             yield reading(
                 self.mostly(self.choice(_HOURS), [None]),
-                self.mostly(self.choice(_ODD_DATES + _RECENT_DATES[:-1]), [None]),
+                self.mostly(self.choice(_ODD_DATES + _RECENT_DATES[:-1]), [None, None, *_MISTYPED_DATES], 0.2),
                 lat=lat,
                 lon=lon,
                 city=self.choice(_CITIES),
@@ -119,7 +120,7 @@ class _Draw(random.Random):
         return self.mostly(element, [None, 5, [], {}])
 
     def forecast_day(self, dirty: bool) -> object:
-        day = self.choice(_RECENT_DATES + _ODD_DATES[3:])
+        day = self.mostly(self.choice(_RECENT_DATES + _ODD_DATES[3:]), _MISTYPED_DATES)
         content = {
             "date": self.value(str(day), dirty),
             "astro": self.mostly({"sunrise": self.choice(_SUN_TIMES), "sunset": "06:10 PM"}, [None, "dark"]),
@@ -146,9 +147,9 @@ class _Draw(random.Random):
         return self.mostly(self.document(), arrays * 2 + _MALFORMED, 0.35)
 
     def file_path(self) -> str:
-        day = self.choice(_RECENT_DATES[-2:])
+        day = self.mostly(self.choice(_RECENT_DATES[-2:]), _MISTYPED_DATES)
         odd_folders = ["misc", "date=", f"date={day}x", f"date={day}/date=soon", "date=a%b c"]
-        odd_names = ["weather copy.json", "_hidden.json", f"date={day}.json", "é+#?.gz"]
+        odd_names = ["weather copy.json", "_hidden.json", f"date={day}.json", "é+#?.gz", "lång " * 50]
         folder, name = self.mostly(f"date={day}", odd_folders, 0.3), self.mostly(f"weather_{day}.json", odd_names, 0.3)
         return f"{self.prefix()}/{folder}/{name}"
 

@@ -51,7 +51,7 @@ def test_estimated_quantiles_occur_and_are_close_in_rank(silver, odd_silver):
 
 def test_estimated_counts_are_close_to_the_exact_ones(silver, odd_silver):
     rows = to_pandas(silver.union(odd_silver).select("lat", "lon", "hour").dropna())
-    periods = {"all": rows, **dict(list(rows.groupby(rows.hour.dt.strftime("%Y-%m"))))}
+    periods = {"all": rows, **dict(list(rows.groupby(np.datetime_as_string(rows.hour, "M"))))}
     for period, row_count, locations, readings in coverage_counts(silver.union(odd_silver)).collect():
         exact = periods.pop(period)
         assert row_count == len(exact)
