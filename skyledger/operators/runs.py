@@ -25,10 +25,18 @@ def consecutive_runs(rows: DataFrame, keys: Sequence[str], position: Column, lab
         .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(position, {_BLOCK}))))").alias("mask"))
     )
     if label:
-        smaller_labels = Window.partitionBy(*keys, "block").orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
-        taken = F.coalesce(F.bit_or("mask").over(smaller_labels), F.lit(0))
-        blocks = blocks.repartition(*keys).withColumn("mask", F.col("mask").bitwiseAND(F.bitwise_not(taken)))
-    return _stitch(_runs_within_blocks(blocks, series), series)
+        # All windows share this one shuffle. It is by hash, since windows cannot reuse one by floating-point keys.
+        blocks = blocks.withColumn("key_hash", F.xxhash64(*keys)).repartition("key_hash")
+        blocks = _smallest_label_only(blocks, ["key_hash", *keys], label)
+        series = ["key_hash", *series]
+    return _stitch(_runs_within_blocks(blocks, series), series).drop("key_hash")
+
+
+def _smallest_label_only(blocks: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Clear each bit that a smaller label has set as well."""
+    smaller_labels = Window.partitionBy(*keys, "block").orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.bit_or("mask").over(smaller_labels), F.lit(0))
+    return blocks.withColumn("mask", F.col("mask").bitwiseAND(F.bitwise_not(taken)))
 
 
 def _runs_within_blocks(blocks: DataFrame, series: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ CATALOG_NAMES = {"bronze": "bronze.weather_bronze", "silver": "silver.weather_si
 
 def create_warehouse(warehouse: Warehouse) -> None:
     """Create both namespaces if they are absent, and create or replace their tables, empty."""
+    check_silver_schema(warehouse.bronze.read())
     empty_warehouse(warehouse)
     update_catalog(warehouse)
 

@@ -49,6 +49,11 @@ def test_reports_use_no_nested_loop_no_single_partition_and_no_python(spark, odd
     assert not re.search("NestedLoop|Cartesian|SinglePartition|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize("name", ["condition_spells", "hour_gaps", "hourly_gap_fill", "daily_trend"])
+def test_timeline_reports_shuffle_twice(spark, odd_snapshot_dir, name):
+    assert plan_of(QUERIES[name](spark, str(odd_snapshot_dir))).count(") Exchange") == 2
+
+
 @pytest.mark.parametrize(("text_bytes", "join"), [(10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")])
 def test_a_lookup_broadcasts_by_real_size_however_well_the_table_compresses(spark, text_bytes, join):
     table = spark.range(200).selectExpr("id", f"repeat('x', {text_bytes}) AS text")
