@@ -52,7 +52,10 @@ def train(silver: DataFrame) -> DataFrame:
 
 
 def predict(model: DataFrame, silver: DataFrame) -> DataFrame:
-    """Add ``predicted_label`` from the finest combination that the model knows. No condition is read."""
+    """Add ``predicted_label`` from the finest combination that the model knows. No condition is read.
+
+    The model is broadcast, as the fixed bins bound its size.
+    """
     fallback = model.where(F.isnull(_BINS[0])).select("guess").scalar()
     rows, guesses = silver.withColumns(_bins()), []
     for length in range(len(_BINS), 0, -1):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.date_ranges import DateRange
 from skyledger.operators.percentiles import exact_percentiles
 from skyledger.operators.responses import is_success
-from skyledger.operators.schedule import due_extracts, without_file
+from skyledger.operators.schedule import extracts_without_file
 from skyledger.sources.scratch import materialize
 
 
@@ -18,7 +18,7 @@ def missing_extracts(
     An extract was delivered if its file is landed or loaded, or if the API answered it with success.
     """
     call = ["config_id", "target_date"]
-    missing = without_file(due_extracts(configs, dates), files, bronze)
+    missing = extracts_without_file(configs, dates, files, bronze)
     attempts = responses.groupBy(*call).agg(
         F.count_distinct("response_id").alias("attempts"), F.bool_or(is_success()).alias("answered")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.paths import landing_path
+from skyledger.functions.paths import folder_day, landing_path
 from skyledger.operators.date_ranges import DateRange
 from skyledger.operators.merge import unmatched_rows
 
@@ -20,6 +20,11 @@ def due_extracts(configs: DataFrame, dates: DateRange) -> DataFrame:
     )
 
 
-def without_file(extracts: DataFrame, files: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The extracts whose file is neither in the landing folder nor known to bronze."""
-    return unmatched_rows(extracts, files.select("file_path").union(bronze.select("source_file")), ["file_path"])
+def extracts_without_file(configs: DataFrame, dates: DateRange, files: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The due extracts whose file is neither in the landing folder nor known to bronze.
+
+    Paths of other dates are dropped before the shuffle, so its size follows the range and not the history.
+    """
+    paths = files.select("file_path").union(bronze.select("source_file"))
+    in_range = paths.withColumn("date", folder_day("file_path")).where(dates.contains())
+    return unmatched_rows(due_extracts(configs, dates), in_range, ["file_path"])

@@ -1,14 +1,12 @@
 """From the API to the landing folder."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.date_sets import Dates, collect_dates, is_among_sql
 from skyledger.operators.date_ranges import DateRange
 from skyledger.operators.responses import OK, files_to_land, with_verdict
-from skyledger.operators.schedule import due_extracts, without_file
+from skyledger.operators.schedule import due_extracts, extracts_without_file
 from skyledger.session import spread
 from skyledger.sources.api import HistoryApi
 from skyledger.sources.landing import LandingFolder
@@ -18,7 +16,7 @@ from skyledger.sources.warehouse import Warehouse
 
 
 def land_responses(
-    responses: DataFrame, configs: DataFrame, landing: LandingFolder, target_dates: Collection[date] | None = None
+    responses: DataFrame, configs: DataFrame, landing: LandingFolder, target_dates: Dates | None = None
 ) -> DataFrame:
     """Validate responses and land one raw JSON file per prefix and date; by default for all dates.
 
@@ -26,7 +24,7 @@ def land_responses(
     Returns ``file_path``, ``target_date``, ``response_id`` and ``location`` of each landed file.
     """
     if target_dates is not None:
-        responses = responses.where(F.col("target_date").isin(list(target_dates)))
+        responses = responses.where(is_among_sql("target_date", target_dates))
     return landing.write(files_to_land(spread(responses), configs))
 
 
@@ -55,7 +53,8 @@ def fetch_due(
     """
     calls = due_extracts(configs, dates)
     if not refetch:
-        calls = without_file(calls, landing.files(), warehouse.bronze.read())
+        loaded = warehouse.bronze.read(dates=calls.agg(collect_dates("target_date")).first()[0])
+        calls = extracts_without_file(configs, dates, landing.files(), loaded)
     log = warehouse.response_log.pinned()
     logged_before = log.version
     log.append(api.fetch(calls))

@@ -49,9 +49,15 @@ def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]
                 spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks to run at once. A cluster may grow on demand, so there the shuffle partitions are the least."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def local_now(spark: SparkSession) -> datetime:

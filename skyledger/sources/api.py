@@ -119,6 +119,8 @@ class HistoryApi:
     def _reply(self, url: str) -> Reply | None:
         """What came back; None after a timeout or a broken connection."""
         try:
-            return self.get(url, self.timeout_seconds)
+            reply = self.get(url, self.timeout_seconds)
         except (OSError, http.client.HTTPException):
             return None
+        # Error pages often quote the request, and their text is going to be stored.
+        return reply._replace(body=reply.body.replace(self.api_key, "<key>")) if reply.status >= 400 else reply

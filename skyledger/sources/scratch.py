@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from skyledger.session import is_local
 from skyledger.sources.folders import write_folder
 from skyledger.sources.storage import Folder
 
@@ -24,7 +25,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """
     shared = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="skyledger-")
         spark.sparkContext.setCheckpointDir(shared)

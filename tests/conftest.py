@@ -1,3 +1,5 @@
+"""One Spark session for all tests, the two snapshots, and a fresh warehouse and landing folder per test."""
+
 import os
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from tests.odd_snapshot import write_odd_snapshot
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        # Tests run each plan once on a few rows, where the optimizing compiler only takes time away.
+        # Tests run each plan once on a few rows, where many tasks and the optimizing compiler only cost time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",

@@ -5,12 +5,16 @@ from io import BytesIO
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 
+from skyledger import cli
 from skyledger.operators.date_ranges import DateRange
 from skyledger.plans.extract import fetch_due, land_responses, validate_responses
 from skyledger.reports.raw import landed_documents, landed_on
 from skyledger.schemas import API_RESPONSES, EXTRACT_CONFIGS
+from skyledger.sources import landing_io
 from skyledger.sources.api import HistoryApi, Reply, http_get
 from tests.builders import DAY, NEXT_DAY, at, document, files_below, frame, put_files
 from tests.comparing import rows_of, values_of
@@ -95,7 +99,32 @@ def test_a_backfill_asks_for_missing_dates_only(configs, landing, warehouse):
 
     assert fetch_due(api, configs, landing, warehouse, dates).isEmpty()
     assert values_of(warehouse.response_log.read(), "http_status") == [200, 500]
-    assert "made-up-key" not in repr(api)
+    assert "made-up-key" not in repr(api) + warehouse.response_log.read().where("http_status = 500").first().body
+
+
+def test_the_extract_command_fails_until_every_due_file_is_landed(configs, landing, warehouse, tmp_path, monkeypatch):
+    configs.write.parquet(str(tmp_path / "configs"))
+    folders = ["--landing", landing.root, "--warehouse", warehouse.root, "--configs", str(tmp_path / "configs")]
+    command = ["extract", *folders, "--url", "https://weather.invalid/history", "--end", str(NEXT_DAY)]
+    monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up-key")
+
+    monkeypatch.setattr(cli, "HistoryApi", lambda *_, **__: scripted_api(403))
+    with pytest.raises(SystemExit, match="some calls failed"):
+        cli.main(command)
+    monkeypatch.setattr(cli, "HistoryApi", lambda *_, **__: scripted_api(200))
+    cli.main(command)
+    assert list(files_below(landing.root)) == [SECOND_FILE]
+
+
+def test_overlapping_requests_to_remote_storage_keep_each_content_with_its_path(tmp_path, monkeypatch):
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(landing_io, "resolve", lambda _: (remote, "bucket"))
+    files = [{"stored_path": f"loc={number}/w.json", "content": b"%d" % number} for number in range(600)]
+    list(landing_io.write_contents("remote:", [pa.RecordBatch.from_pylist(files)]))
+
+    files.append({"stored_path": "gone.json", "content": None})
+    read = landing_io.read_contents("remote:", [pa.RecordBatch.from_pylist(files).select(["stored_path"])])
+    assert pa.Table.from_batches(read).to_pylist() == files
 
 
 def test_a_prefix_cannot_lead_out_of_the_landing_folder(spark, landing, tmp_path):

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from skyledger.plans.setup import create_warehouse, update_catalog
 from skyledger.schemas import BRONZE, DOUBLE, SILVER
 from skyledger.session import local_now, tuned
 from skyledger.sources.publishing import ConcurrentWrite
-from skyledger.sources.scratch import materialize, scratch_scope
+from skyledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from skyledger.sources.storage import Folder
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamSettings
@@ -134,6 +135,12 @@ def test_a_rename_onto_a_taken_name_is_noticed(spark, tmp_path):
     assert folder.read_text("final/content") == "first"
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
 def test_a_scratch_scope_removes_its_own_copies_only(spark):
     def stored_file():
         return Path(materialize(spark.range(1, numPartitions=1), "numbers").inputFiles()[0].removeprefix("file://"))
