@@ -16,7 +16,7 @@ from skyledger.functions.predicates import present
 from skyledger.operators.date_ranges import DateRange
 from skyledger.operators.flatten import fields_among, flatten
 from skyledger.operators.joins import lookup
-from skyledger.operators.merge import greatest_per_key, matched_rows, replace_matching, rows_of_last_load
+from skyledger.operators.merge import greatest_per_key, matched_rows, rows_of_last_load, unmatched_rows
 from skyledger.operators.repeats import first_writes
 from skyledger.plans.silver import UPSERTED_VERSION
 from skyledger.schemas import LINEAGE, LOCATION, LOCATION_DAY, LONG, READING_KEY
@@ -91,5 +91,8 @@ def add_fields(warehouse: Warehouse, names: Sequence[str] = ("wind_kph", "precip
 def _exchanged(silver: Table, source: DataFrame, keys: Sequence[str], run_time: datetime) -> DataFrame:
     """The new content of the source's dates, with silver's rows of the source's keys exchanged for the source's."""
     source, found = materialize_and_measure(source, "corrections", dates=collect_dates())
+    target = silver.read(dates=found["dates"])
+    # Most of a batch is about new days. The keys of the others are usually few enough to spare silver a shuffle.
+    resent = matched_rows(source, target, LOCATION_DAY) if "hour" in keys else source
     stamped = source.withColumn("updated_at", wall_time(run_time))
-    return replace_matching(silver.read(dates=found["dates"]), stamped, keys)
+    return unmatched_rows(target, resent, keys).unionByName(stamped, allowMissingColumns=True)
