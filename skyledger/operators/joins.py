@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from skyledger.schemas import TEXT
 from skyledger.sources.scratch import materialize_and_measure
 
 # The session setting for the most bytes that a broadcast table may take in an executor's memory.
@@ -14,34 +13,52 @@ BROADCAST_BYTES = "spark.skyledger.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session of these rows lets a broadcast table take."""
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:
     """Join ``rows`` to a ``table`` that was aggregated to one row per key. The table is computed at once.
 
     Spark guesses sizes from files, which for hourly rows are some forty times smaller than the data, and
     adaptive execution learns the truth only after shuffling both sides. So the table is stored and measured
     first. Within the broadcast limit, ``rows`` is not shuffled at all. Beyond it, both sides go straight
-    into a sort-merge join, which is the shape in which adaptive execution can split a hot key's rows.
+    into a sort-merge join, which is the shape in which adaptive execution can split a hot key's rows. Rows
+    whose null keys can match nothing go around that join.
     """
     stored, found = materialize_and_measure(table, "lookup", bytes=F.expr(f"sum({_row_bytes_sql(table.schema)})"))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    fits = (found["bytes"] or 0) <= limit
-
     theirs = {key: f"_their_{key}" for key in keys}
     conditions = [f"{key} {'<=>' if nulls_match else '='} {other}" for key, other in theirs.items()]
-    if not fits:
-        # A hash is cheap to sort by. It also keeps the next step from relying on the join's partitions, for
-        # whose sake Spark would leave a hot key in one piece.
-        conditions.insert(0, f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})")
-    other_side = stored.withColumnsRenamed(theirs).hint("broadcast" if fits else "merge")
-    return rows.join(other_side, F.expr(" AND ".join(conditions)), how).drop(*theirs.values())
+
+    def joined(side: DataFrame, strategy: str) -> DataFrame:
+        other_side = stored.withColumnsRenamed(theirs).hint(strategy)
+        return side.join(other_side, F.expr(" AND ".join(conditions)), how).drop(*theirs.values())
+
+    if (found["bytes"] or 0) <= broadcast_limit(rows):
+        return joined(rows, "broadcast")
+
+    # A hash is cheap to sort by. It also keeps the next step from relying on the join's partitions, for whose
+    # sake Spark would leave a hot key in one piece. Equal values hash alike only in one and the same type.
+    common = rows.select(*keys).union(stored.select(*keys)).dtypes
+    own_keys = ", ".join(f"CAST({key} AS {data_type})" for key, data_type in common)
+    their_keys = ", ".join(f"CAST({theirs[key]} AS {data_type})" for key, data_type in common)
+    conditions.insert(0, f"xxhash64({own_keys}) = xxhash64({their_keys})")
+    if nulls_match or how not in ("left", "left_anti"):
+        return joined(rows, "merge")
+    keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    return joined(rows.where(~keyless), "merge").unionByName(rows.where(keyless), allowMissingColumns=True)
 
 
 def _row_bytes_sql(schema: StructType, prefix: str = "") -> str:
-    """The size of a row of numbers, times, texts and structs of those, as Spark holds it in memory."""
+    """The size of a row as Spark holds it in memory."""
+    return " + ".join(["32L", *(_value_bytes_sql(f"{prefix}`{field.name}`", field.dataType) for field in schema)])
 
-    def field_bytes(name: str, data_type: DataType) -> str:
-        if isinstance(data_type, StructType):
-            return _row_bytes_sql(data_type, f"{name}.")
-        return f"16 + coalesce(octet_length({name}), 0)" if data_type == TEXT else "8"
 
-    return " + ".join(["32L", *(field_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema)])
+def _value_bytes_sql(name: str, data_type: DataType) -> str:
+    if isinstance(data_type, StructType):
+        return _row_bytes_sql(data_type, f"{name}.")
+    if isinstance(data_type, ArrayType):
+        element = _value_bytes_sql("element", data_type.elementType)
+        return f"coalesce(aggregate({name}, 24L, (total, element) -> total + {element}), 8)"
+    return f"16 + coalesce(octet_length({name}), 0)" if isinstance(data_type, (StringType, BinaryType)) else "8"

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from datetime import datetime
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each tuned setting, the values that open blocks asked for, newest first, and last the session's own.
+_asked_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_TUNING = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to spark-submit applies."""
@@ -33,20 +38,34 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply performance settings inside the block and put the session's own back afterwards."""
-    current = {key: spark.conf.get(key, None) for key in settings}
-    # Leaving equal values alone means that overlapping blocks never mistake a tuned value for the original.
-    changed = {key: value for key, value in current.items() if value != str(settings[key])}
-    for key in changed:
-        spark.conf.set(key, str(settings[key]))
+    """Apply performance settings inside the block.
+
+    Blocks of several threads may overlap. A setting goes back to the session's own value only when the last
+    block that asked for it has ended.
+    """
+    with _TUNING:
+        for key, value in settings.items():
+            if (spark, key) not in _asked_values:
+                _asked_values[spark, key] = [spark.conf.get(key, None)]
+            _asked_values[spark, key].insert(0, str(value))
+            spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key, value in changed.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _TUNING:
+            for key, value in settings.items():
+                _withdraw(spark, key, str(value))
+
+
+def _withdraw(spark: SparkSession, key: str, value: str) -> None:
+    values = _asked_values[spark, key]
+    values.remove(value)
+    if values[0] is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, values[0])
+    if len(values) == 1:
+        del _asked_values[spark, key]
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,10 +1,10 @@
 """Working space in the cluster's shared checkpoint folder."""
 
-import tempfile
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,22 +13,20 @@ from skyledger.session import is_local
 from skyledger.sources.folders import write_folder
 from skyledger.sources.storage import Folder
 
-_CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Names the working space of single-machine sessions that have no checkpoint folder.
+LOCAL_SCRATCH_VARIABLE = "SKYLEDGER_LOCAL_SCRATCH"
 
 _written_in_scope: ContextVar[list[Folder]] = ContextVar("written_in_scope")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new location below ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a single-machine session may leave that setting out; it then gets a temporary folder.
-    """
-    shared = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="skyledger-")
-        spark.sparkContext.setCheckpointDir(shared)
+    """A new location that every executor can reach: below ``spark.checkpoint.dir``, else in the SQL warehouse."""
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or (is_local(spark) and os.environ.get(LOCAL_SCRATCH_VARIABLE))
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/skyledger-scratch"
+    )
     return f"{shared.rstrip('/')}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -40,21 +38,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def materialize_and_measure(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and in the same pass count the ``rows`` and take the aggregates in ``measures``."""
     folder = scratch_folder(rows.sparkSession, purpose)
-    found = write_folder(rows, folder, **measures)
     _written_in_scope.get([]).append(Folder(rows.sparkSession, folder))
+    found = write_folder(rows, folder, **measures)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), found
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable]:
     """At the end of the block, remove the copies that were materialized inside it, and nothing else.
 
-    It also serves as a decorator, for jobs that return no DataFrame.
+    The block gets a function that makes a call as if outside, for the copy that is to remain:
+    ``outside(materialize, rows, "result")``. It also serves as a decorator, for jobs that return no DataFrame.
     """
     written: list[Folder] = []
+    outside = copy_context().run
     outer_scope = _written_in_scope.set(written)
     try:
-        yield
+        yield outside
     finally:
         _written_in_scope.reset(outer_scope)
         for folder in written:

@@ -3,13 +3,18 @@
 import posixpath
 import sys
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark import cloudpickle
 
 # Tasks call these helpers; sending them by value spares executors an installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Ends the name of a file while it is being written.
+UNFINISHED_SUFFIX = ".skyledger-tmp"
+
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = ("s3", "gcs")
 
@@ -37,13 +42,20 @@ def read_file(system: fs.FileSystem, path: str) -> bytes | None:
 
 
 def write_file(system: fs.FileSystem, path: str, content: bytes) -> None:
-    """Write a file so that readers find its old content or all of the new, never a part."""
+    """Write a file in one piece, by :func:`replacing`."""
+    with replacing(system, path) as stream:
+        stream.write(content)
+
+
+@contextmanager
+def replacing(system: fs.FileSystem, path: str) -> Iterator[NativeFile]:
+    """Open a file for writing so that readers find its old content or all of the new, never a part."""
     target = path
     if system.type_name not in _OBJECT_STORES:
         folder = posixpath.dirname(path)
         system.create_dir(folder)
-        target = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        target = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
     with system.open_output_stream(target, compression=None) as stream:
-        stream.write(content)
+        yield stream
     if target != path:
         system.move(target, path)
