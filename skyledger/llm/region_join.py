@@ -78,7 +78,9 @@ def _leaves(shingles: pa.ListArray, inside: np.ndarray, reach: float) -> Iterato
     if len(inside) > _FEW_MEMBERS:
         pivots = np.random.default_rng(len(inside)).choice(len(inside), PIVOTS, replace=False)
         common = sets.common(pivots)
-        distances = np.column_stack([1 - common / sets.unions(common, pivots), np.full(len(inside), OUTER_DISTANCE)])
+        distances = 1 - common / sets.unions(common, pivots)
+        stand_apart = ~np.tril(distances[pivots] <= reach, -1).any(axis=1)
+        distances = np.column_stack([distances[:, stand_apart], np.full(len(inside), OUTER_DISTANCE)])
         cells = (distances <= distances.min(axis=1, keepdims=True) + reach + ROUNDING).T
         if (cells.sum(axis=1) ** 2).sum() <= WORTHWHILE_SHARE * len(inside) ** 2:
             for cell in cells[cells.sum(axis=1) > 1]:

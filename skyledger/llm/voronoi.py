@@ -34,8 +34,9 @@ def with_cores(candidates: DataFrame, reach: float, most_load: int) -> DataFrame
     By the triangle inequality, all nodes of a core are linked. They need no comparison, however many they are.
     """
     placed = candidates.withColumn("region", F.col("regions")[0])
-    pivots = _pivots(lookup(placed, _loads(placed).where(F.col("load") > most_load), ["region"], "left_semi"))
-    near = F.filter("pivots", lambda pivot: _distance(pivot) <= reach / 2 - ROUNDING)
+    crowded = lookup(placed, _loads(placed).where(F.col("load") > most_load), ["region"], "left_semi")
+    pivots = _pivots(crowded, reach)
+    near = F.filter("pivots", lambda pivot: _distance(pivot, "shingles") <= reach / 2 - ROUNDING)
     return lookup(placed, pivots, ["region"], "left").select(*candidates.columns, F.get(near, 0)["node"].alias("core"))
 
 
@@ -76,26 +77,31 @@ def _loads(members: DataFrame) -> DataFrame:
     return members.groupBy("region").agg(F.count("*").alias("members"), F.sum(_load()).alias("load"))
 
 
-def _pivots(members: DataFrame) -> DataFrame:
-    """A few random members of each region."""
+def _pivots(members: DataFrame, reach: float) -> DataFrame:
+    """A few random members of each region. One within reach of another would only repeat its cell, and is left out."""
     draw = F.xxhash64("region", "node")
     drawn = members.groupBy("region", F.pmod(draw, F.lit(PIVOTS))).agg(
         F.min_by(F.struct("node", "shingles"), draw).alias("pivot")
     )
-    return drawn.groupBy("region").agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
 
+    def stands_apart(pivot: Column, place: Column) -> Column:
+        return F.forall(F.slice("pivots", 1, place), lambda earlier: _distance(earlier, pivot["shingles"]) > reach)
 
-def _distance(pivot: Column) -> Column:
-    union = F.size(F.array_union("shingles", pivot["shingles"]))
-    return 2 - (F.size("shingles") + F.size(pivot["shingles"])) / union
+    gathered = drawn.groupBy("region").agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
+    return gathered.withColumn("pivots", F.filter("pivots", stands_apart))
+
+
+def _distance(pivot: Column, shingles: Column | str) -> Column:
+    union = F.size(F.array_union(shingles, pivot["shingles"]))
+    return 2 - (F.size(shingles) + F.size(pivot["shingles"])) / union
 
 
 def _with_cells(members: DataFrame, reach: float) -> DataFrame:
     """Add the numbers of the ``cells`` that a member enters."""
-    distances = F.array_append(F.transform("pivots", _distance), OUTER_DISTANCE)
+    distances = F.array_append(F.transform("pivots", lambda pivot: _distance(pivot, "shingles")), OUTER_DISTANCE)
     window = F.array_min("distances") + (reach + ROUNDING)
     cells = F.filter(F.sequence(F.lit(0), F.size("pivots")), lambda cell: F.col("distances")[cell] <= window)
-    measured = lookup(members, _pivots(members), ["region"], "inner").withColumn("distances", distances)
+    measured = lookup(members, _pivots(members, reach), ["region"], "inner").withColumn("distances", distances)
     return measured.select(*members.columns, cells.alias("cells"))
 
 
