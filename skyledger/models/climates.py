@@ -18,8 +18,6 @@ Centres = list[tuple[float, float]]
 
 _MEASURES = {"x": "avg_temp", "y": "avg_humidity"}
 
-# The groups are final once a further pass would move no more than this share of the locations.
-_SETTLED_SHARE = 0.01
 _MAX_PASSES = 100
 
 # The first centres come from a grid of this many cells a side, over four standard deviations each way.
@@ -27,10 +25,11 @@ _GRID_CELLS = 40
 _STARTS = 8
 
 
-def group_by_climate(silver: DataFrame, groups: int = 5, seed: int = 0) -> DataFrame:
+def group_by_climate(silver: DataFrame, groups: int = 5, seed: int = 0, settled_share: float = 0.01) -> DataFrame:
     """Give each location a ``group_id`` by its mean temperature and humidity, with its group's centre.
 
-    There are fewer than ``groups`` only if there are fewer distinct pairs of means.
+    There are fewer than ``groups`` only if there are fewer distinct pairs of means. The groups are final once a
+    further pass would move no more than ``settled_share`` of the locations.
     """
     means = materialize(
         silver.where(present(*LOCATION, "hourly_temp", "hourly_humidity"))
@@ -39,7 +38,7 @@ def group_by_climate(silver: DataFrame, groups: int = 5, seed: int = 0) -> DataF
         "climates",
     )
     points = _standardized(means)
-    centres, members = _settle(points, _first_centres(points, groups, seed), groups)
+    centres, members = _settle(points, _first_centres(points, groups, seed), groups, settled_share)
 
     def centre(measure: str) -> Column:
         return F.get(F.lit([group[measure] for group in members]).cast("array<double>"), "group_id")
@@ -85,7 +84,7 @@ def _weighted_k_means(
     return round(weights @ distances.min(axis=1), 6), sorted(map(tuple, centres.tolist()))
 
 
-def _settle(points: DataFrame, centres: Centres, groups: int) -> tuple[Centres, list[Row]]:
+def _settle(points: DataFrame, centres: Centres, groups: int, settled_share: float) -> tuple[Centres, list[Row]]:
     """Lloyd's passes over all locations. Returns the centres that define the groups, and one row per group."""
     members = _assign(points, centres, centres)
     for _ in range(_MAX_PASSES):
@@ -97,7 +96,7 @@ def _settle(points: DataFrame, centres: Centres, groups: int) -> tuple[Centres,
             following.append(max(outliers)[1:])
         is_complete = len(members) == len(centres) == len(following)
         regrouped = _assign(points, following, centres)
-        if is_complete and sum(group.moved for group in regrouped) <= _SETTLED_SHARE * sum(g.size for g in regrouped):
+        if is_complete and sum(group.moved for group in regrouped) <= settled_share * sum(g.size for g in regrouped):
             return centres, members
         centres, members = following, regrouped
     raise RuntimeError(f"the climate groups did not settle within {_MAX_PASSES} passes")

@@ -18,21 +18,21 @@ from skyledger.sources.scratch import materialize
 
 # The inputs, most telling first. A coarser combination is a shorter prefix of them.
 _BINS = ("humidity_bin", "daylight_bin", "temp_bin", "day_humidity_bin")
-_MIN_EXAMPLES = 30
 _UNKNOWN = -1
 
 
-def classify_held_out(silver: DataFrame, first_test_date: date) -> DataFrame:
+def classify_held_out(silver: DataFrame, first_test_date: date, min_examples: int = 30) -> DataFrame:
     """Learn from the dates before ``first_test_date``, and predict a label for every row from then on."""
-    model = train(silver.where(F.col("date") < first_test_date))
+    model = train(silver.where(F.col("date") < first_test_date), min_examples)
     predicted = predict(model, silver.where(F.col("date") >= first_test_date))
     return predicted.select(*READING_KEY, condition_label().alias("label"), "predicted_label")
 
 
-def train(silver: DataFrame) -> DataFrame:
+def train(silver: DataFrame, min_examples: int) -> DataFrame:
     """The commonest label per combination of bins, and per prefix of one, in which the rest is null.
 
-    The bins allow fewer than 20,000 rows, however large the input.
+    A combination with fewer than ``min_examples`` rows is left to its prefix. The bins allow fewer than 20,000
+    rows, however large the input.
     """
     counts = (
         silver.withColumns(_bins())
@@ -46,7 +46,7 @@ def train(silver: DataFrame) -> DataFrame:
     model = (
         counts.groupBy(*_BINS)
         .agg(most_frequent("label", "examples").alias("guess"), F.sum("examples").alias("seen"))
-        .where((F.col("seen") >= _MIN_EXAMPLES) | F.isnull(_BINS[0]))
+        .where((F.col("seen") >= min_examples) | F.isnull(_BINS[0]))
     )
     return materialize(model.drop("seen"), "condition-model")
 

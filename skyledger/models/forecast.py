@@ -21,15 +21,17 @@ from skyledger.sources.scratch import materialize
 _LOOKBACKS = {"two_days_ago": (2, 2), "three_days_ago": (3, 3), "last_week": (7, 1), "last_weeks": (21, 1)}
 _FEATURES = (*_LOOKBACKS, "season_cos", "season_sin")
 
-# Differences are cut off here, in degrees, so that an impossible reading cannot steer the fit.
-_LARGEST_DIFFERENCE = 15.0
 _RIDGE = 1.0
 
 
-def forecast_held_out(silver: DataFrame, first_test_date: date) -> DataFrame:
-    """Learn from the dates before ``first_test_date``, and forecast each later day whose eve is known."""
-    days = materialize(_with_features(day_temperatures(silver)), "forecast-features")
-    weights = _fit(days.where(F.col("date") < first_test_date))
+def forecast_held_out(silver: DataFrame, first_test_date: date, largest_difference: float = 15.0) -> DataFrame:
+    """Learn from the dates before ``first_test_date``, and forecast each later day whose eve is known.
+
+    A difference between days counts as ``largest_difference`` degrees at most, so that an impossible reading
+    cannot steer the fit.
+    """
+    days = materialize(_with_features(day_temperatures(silver), largest_difference), "forecast-features")
+    weights = _fit(days.where(F.col("date") < first_test_date), largest_difference)
     change = sum(F.col(name) * weight for name, weight in zip(_FEATURES, weights))
     return days.where(F.col("date") >= first_test_date).select(
         *LOCATION_DAY,
@@ -39,7 +41,7 @@ def forecast_held_out(silver: DataFrame, first_test_date: date) -> DataFrame:
     )
 
 
-def _with_features(days: DataFrame) -> DataFrame:
+def _with_features(days: DataFrame, largest: float) -> DataFrame:
     """Add the model's inputs. Every frame ends before the day itself, so nothing leaks from it or from later."""
     by_day = Window.partitionBy(*LOCATION).orderBy("day_number")
 
@@ -51,20 +53,20 @@ def _with_features(days: DataFrame) -> DataFrame:
         days.withColumn("day_number", F.unix_date("date"))
         .withColumns({"previous_temp": mean_of(1, 1), **{name: mean_of(*span) for name, span in _LOOKBACKS.items()}})
         .where(present("previous_temp"))
-        .withColumns({name: _from_previous(F.coalesce(name, "previous_temp")) for name in _LOOKBACKS})
+        .withColumns({name: _from_previous(F.coalesce(name, "previous_temp"), largest) for name in _LOOKBACKS})
         .withColumns({"season_cos": hemisphere * F.cos(year_angle()), "season_sin": hemisphere * F.sin(year_angle())})
         .drop("day_number")
     )
 
 
-def _from_previous(temp: Column) -> Column:
-    return F.least(F.greatest(temp - F.col("previous_temp"), F.lit(-_LARGEST_DIFFERENCE)), F.lit(_LARGEST_DIFFERENCE))
+def _from_previous(temp: Column, largest: float) -> Column:
+    return F.least(F.greatest(temp - F.col("previous_temp"), F.lit(-largest)), F.lit(largest))
 
 
-def _fit(training: DataFrame) -> list[float]:
+def _fit(training: DataFrame, largest: float) -> list[float]:
     """Ridge regression from one row of sums. Without training rows all weights are 0: tomorrow is like today."""
     sums = [f"coalesce(sum({a} * {b}), 0)" for a in _FEATURES for b in (*_FEATURES, "change")]
-    products = training.withColumn("change", _from_previous(F.col("day_temp"))).selectExpr(*sums).first()
+    products = training.withColumn("change", _from_previous(F.col("day_temp"), largest)).selectExpr(*sums).first()
     equations = np.array(products).reshape(len(_FEATURES), -1)
     weights = np.linalg.solve(equations[:, :-1] + _RIDGE * np.eye(len(_FEATURES)), equations[:, -1])
     # Rounding takes out the last digits, which depend on the order in which the tasks finished.

@@ -23,7 +23,7 @@ class Harmonic:
         """The aggregates that the fit needs, by the column name to give each."""
         terms = {"v": self.value, "c": self.cos, "s": self.sin}
         means = {key: f"avg({name})" for key, name in terms.items()}
-        products = {a + b: f"covar_pop({terms[a]}, {terms[b]})" for a, b in ("vv", "vc", "vs", "cc", "cs", "ss")}
+        products = {a + b: f"covar_pop({terms[a]}, {terms[b]})" for a, b in ("vc", "vs", "cc", "cs", "ss")}
         return {f"{self.value}_{key}": F.expr(moment) for key, moment in {**means, **products}.items()}
 
     @property
@@ -41,16 +41,5 @@ class Harmonic:
         """The value around which the wave swings."""
         return self._formula("{0}v") - self.cos_weight * self._formula("{0}c") - self.sin_weight * self._formula("{0}s")
 
-    @property
-    def variance(self) -> Column:
-        """The variance of the values."""
-        return self._formula("{0}vv")
-
-    @property
-    def unexplained_variance(self) -> Column:
-        """The part of the variance that the wave leaves."""
-        explained = self.cos_weight * self._formula("{0}vc") + self.sin_weight * self._formula("{0}vs")
-        return F.abs(self.variance - explained)
-
     def _formula(self, template: str) -> Column:
         return F.expr(template.format(f"{self.value}_"))

@@ -3,6 +3,9 @@
 One aggregate describes each day by a few traits. A location's normal is the median of each trait over its
 days, and a day's score is its largest departure from that, in units of the usual departure. Medians keep
 the odd days themselves from shaping what counts as normal.
+
+Every day is scored from the readings that it has. Traits of the whole day's course count less the fewer hours there
+are, whereas a jump, a flat stretch or an extreme value shows in any part of a day.
 """
 
 import math
@@ -14,13 +17,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import distinct_hours_of_day
 from skyledger.functions.predicates import present
 from skyledger.functions.text import condition_label
-from skyledger.models.harmonic import Harmonic
-from skyledger.schemas import LOCATION, LOCATION_DAY
+from skyledger.schemas import HUMIDITY_RANGE, LOCATION, LOCATION_DAY
 from skyledger.sources.scratch import materialize
 
-# A day needs this many different hours to show a course, and a location this many days to have its own normal.
-_MIN_HOURS = 12
-_MIN_DAYS = 7
+# The step in which each measure is reported.
+_RESOLUTIONS = {"temp": 0.1, "humidity": 0.5}
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
@@ -33,23 +34,34 @@ class _Trait:
     if_high: str | None
     if_low: str | None
     least_spread: float
+    needs_whole_day: bool = False
 
 
 _TRAITS = {
-    "temp_swing": _Trait(None, "temp_stuck", 0.25),
-    "temp_roughness": _Trait("temp_spike", None, 0.25),
-    "temp_wave_cos": _Trait("temp_course", "temp_course", 0.75),
-    "temp_wave_sin": _Trait("temp_course", "temp_course", 0.75),
-    "humidity_swing": _Trait(None, "humidity_stuck", 0.4),
-    "humidity_roughness": _Trait("humidity_spike", None, 1.25),
-    "humidity_wave_cos": _Trait("humidity_course", "humidity_course", 3.5),
-    "humidity_wave_sin": _Trait("humidity_course", "humidity_course", 3.5),
+    "temp_swing": _Trait(None, "temp_stuck", 0.25, needs_whole_day=True),
+    "temp_flat_hours": _Trait("temp_stuck", None, 0.8),
+    "temp_jump": _Trait("temp_spike", None, 1),
+    "temp_low": _Trait(None, "temp_spike", 8),
+    "temp_high": _Trait("temp_spike", None, 8),
+    "temp_wave_cos": _Trait("temp_course", "temp_course", 0.75, needs_whole_day=True),
+    "temp_wave_sin": _Trait("temp_course", "temp_course", 0.75, needs_whole_day=True),
+    "humidity_swing": _Trait(None, "humidity_stuck", 0.4, needs_whole_day=True),
+    "humidity_flat_hours": _Trait("humidity_stuck", None, 1),
+    "humidity_jump": _Trait("humidity_spike", None, 5),
+    "humidity_low": _Trait(None, "humidity_spike", 15),
+    "humidity_high": _Trait("humidity_spike", None, 15),
+    "humidity_wave_cos": _Trait("humidity_course", "humidity_course", 3.5, needs_whole_day=True),
+    "humidity_wave_sin": _Trait("humidity_course", "humidity_course", 3.5, needs_whole_day=True),
     "condition_surprise": _Trait("rare_conditions", None, 0.5),
 }
 
 
-def score_days(silver: DataFrame, threshold: float = 5) -> DataFrame:
-    """One row per location and date: a score per measure and overall, and a ``reason`` if it is unusual."""
+def score_days(silver: DataFrame, threshold: float = 5, borrowed_days: float = 3) -> DataFrame:
+    """One row per location and date: a score per measure and overall, and a ``reason`` if it is unusual.
+
+    A location's normal is a blend of its own, which weighs its ``days_learned``, and that of all locations,
+    which weighs ``borrowed_days``.
+    """
     days = materialize(_courses(silver).join(_condition_surprise(silver), list(LOCATION_DAY), "left"), "day-traits")
     findings = {name: _finding(name, trait) for name, trait in _TRAITS.items()}
 
@@ -58,11 +70,12 @@ def score_days(silver: DataFrame, threshold: float = 5) -> DataFrame:
 
     is_unusual = worst()["score"] > threshold
     return (
-        _departures(days)
+        _departures(days, borrowed_days)
         .withColumns(findings)
         .select(
             *LOCATION_DAY,
             "hours",
+            "days_learned",
             *(worst(measure)["score"].alias(f"{measure}_score") for measure in ("temp", "humidity", "condition")),
             worst()["score"].alias("score"),
             is_unusual.alias("is_unusual"),
@@ -72,29 +85,60 @@ def score_days(silver: DataFrame, threshold: float = 5) -> DataFrame:
 
 
 def _courses(silver: DataFrame) -> DataFrame:
-    """Per day and measure: the 24-hour wave that fits best, how far the values swing, and what the wave leaves."""
+    """The traits of temperature and humidity, per day. A day's rows shrink to 24 values each before they travel."""
     angle = F.hour("hour") * (2 * math.pi / 24)
-    rows, moments, traits = silver.where(present(*LOCATION_DAY, "hour")), {}, {}
-    for measure, resolution in (("temp", 0.1), ("humidity", 0.5)):
-        wave = Harmonic(f"hourly_{measure}", f"{measure}_cos", f"{measure}_sin")
-        known = present(wave.value)
-        rows = rows.withColumns({wave.cos: F.when(known, F.cos(angle)), wave.sin: F.when(known, F.sin(angle))})
-        moments |= {**wave.moments(), f"{measure}_hours": distinct_hours_of_day(F.when(known, F.col("hour")))}
-        shape = {
-            "swing": F.log(F.sqrt(wave.variance) + resolution),
-            "roughness": F.sqrt(wave.unexplained_variance),
-            "wave_cos": wave.cos_weight,
-            "wave_sin": wave.sin_weight,
+    aggregates, traits = {"hours": distinct_hours_of_day("hour")}, {}
+    for measure, resolution in _RESOLUTIONS.items():
+        value, by_hour = F.col(f"hourly_{measure}").cast("double"), f"{measure}_by_hour"
+        hourly = ", ".join(f"max(if(hour_of_day = {hour}, hourly_{measure}, null))" for hour in range(24))
+        aggregates |= {
+            by_hour: F.expr(f"array({hourly})").cast("array<double>"),
+            f"{measure}_swing": F.log(F.stddev_pop(value) + resolution),
+            f"{measure}_low": F.min(value),
+            f"{measure}_high": F.max(value),
+            f"{measure}_wave_cos": 2 * F.covar_pop(value, F.cos(angle)),
+            f"{measure}_wave_sin": 2 * F.covar_pop(value, F.sin(angle)),
+        }
+        values = F.array_compact(by_hour)
+        traits |= {
+            f"{measure}_hours": F.size(values),
+            f"{measure}_jump": _largest_jump(F.col(by_hour)),
+            f"{measure}_flat_hours": _longest_flat_run(values, HUMIDITY_RANGE[1] if measure == "humidity" else None),
         }
-        has_course = F.col(f"{measure}_hours") >= _MIN_HOURS
-        traits |= {f"{measure}_{name}": F.when(has_course, value) for name, value in shape.items()}
     return (
-        rows.groupBy(*LOCATION_DAY)
-        .agg(distinct_hours_of_day("hour").alias("hours"), *(moment.alias(name) for name, moment in moments.items()))
-        .select(*LOCATION_DAY, "hours", *(trait.alias(name) for name, trait in traits.items()))
+        silver.where(present(*LOCATION_DAY, "hour"))
+        .withColumn("hour_of_day", F.hour("hour"))
+        .groupBy(*LOCATION_DAY)
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .withColumns(traits)
+        .drop(*(f"{measure}_by_hour" for measure in _RESOLUTIONS))
     )
 
 
+def _largest_jump(by_hour: Column) -> Column:
+    """The greatest change per hour between two readings that follow each other."""
+    timed = F.transform(by_hour, lambda value, hour: F.struct(value.alias("value"), hour.alias("hour")))
+    readings = F.filter(timed, lambda reading: reading["value"].isNotNull())
+
+    def change(one: Column, following: Column) -> Column:
+        return F.abs(following["value"] - one["value"]) / (following["hour"] - one["hour"])
+
+    return F.array_max(F.zip_with(readings, F.slice(readings, 2, 23), change))
+
+
+def _longest_flat_run(values: Column, saturated: float | None) -> Column:
+    """The most readings in a row that are equal. A measure may rightly stay at the value ``saturated``."""
+
+    def state(last: Column, run: Column, longest: Column) -> Column:
+        return F.struct(last.alias("last"), run.alias("run"), longest.alias("longest"))
+
+    def step(before: Column, value: Column) -> Column:
+        run = F.when((value == before["last"]) & ~value.eqNullSafe(saturated), before["run"] + 1).otherwise(1)
+        return state(value, run, F.greatest(before["longest"], run))
+
+    return F.aggregate(values, state(F.lit(None).cast("double"), F.lit(0), F.lit(None).cast("int")), step)["longest"]
+
+
 def _condition_surprise(silver: DataFrame) -> DataFrame:
     """Per day, how rare its conditions are at the location: their mean negative log frequency."""
     rows = F.sum("rows")
@@ -112,20 +156,23 @@ def _condition_surprise(silver: DataFrame) -> DataFrame:
     )
 
 
-def _departures(days: DataFrame) -> DataFrame:
-    """Replace each trait by its signed distance from the normal. A new location borrows everyone's normal."""
+def _departures(days: DataFrame, borrowed_days: float) -> DataFrame:
+    """Replace each trait by its signed distance from the normal."""
     overall = days.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in _TRAITS)).first()
     over_location = f"OVER (PARTITION BY {', '.join(LOCATION)})"
 
-    def own_or(name: str, own: str, borrowed: float) -> str:
-        return f"if(count({name}) {over_location} >= {_MIN_DAYS}, {own} {over_location}, double('{borrowed:.2f}'))"
+    def blended(name: str, own: str, borrowed: float) -> str:
+        own_days = f"count({name}) {over_location}"
+        total = f"{own_days} * {own} {over_location} + double('{borrowed_days * borrowed:.2f}')"
+        return f"try_divide({total}, {own_days} + {borrowed_days}D)"
 
-    centred, scaled = {}, {}
+    centred, scaled = {"days_learned": F.expr(f"count(*) {over_location}")}, {}
     for name, trait in _TRAITS.items():
         low, middle, high = overall[name] or (0, 0, 0)
-        spread = f"{_MAD_TO_DEVIATION}D * {own_or(name, f'median(abs({name}))', (high - low) / 2)}"
-        centred[name] = F.expr(f"{name} - {own_or(name, f'median({name})', middle)}")
-        scaled[name] = F.expr(f"{name} / greatest({spread}, {trait.least_spread}D)")
+        spread = f"{_MAD_TO_DEVIATION}D * {blended(name, f'median(abs({name}))', (high - low) / 2)}"
+        weight = f"pow({name.partition('_')[0]}_hours / 24, 2)" if trait.needs_whole_day else "1"
+        centred[name] = F.expr(f"{name} - {blended(name, f'median({name})', middle)}")
+        scaled[name] = F.expr(f"{weight} * {name} / greatest({spread}, {trait.least_spread}D)")
     return days.withColumns(centred).withColumns(scaled)
 
 

@@ -14,6 +14,7 @@ from skyledger.models.conditions import classify_held_out
 from skyledger.models.forecast import forecast_held_out
 from skyledger.models.unusual_days import score_days
 from skyledger.reports.estimates import coverage_counts, temperature_quantiles
+from skyledger.schemas import LOCATION_DAY
 from skyledger.sources.snapshot import Snapshot
 from tests.builders import DAY, reading, silver_of
 from tests.comparing import rows_of, values_of
@@ -148,3 +149,33 @@ def test_planted_faults_are_found_and_normal_days_are_not(spark):
     assert len(scored) == 41
     found = {(day.date - DAY).days: day.reason for day in scored if day.is_unusual}
     assert found == {number: reason for number, (reason, *_) in faults.items()}
+
+
+def test_faults_in_parts_of_real_days_are_found_with_few_false_alarms(silver):
+    # The faults are made up. Each goes into a fortieth of the complete days.
+    days = silver.groupBy(*LOCATION_DAY).agg(F.count_distinct(F.hour("hour"), "hourly_temp").alias("readings"))
+    complete = days.where("readings = 24").dropna()
+    planted = complete.withColumn("fault", F.pmod(F.xxhash64(*LOCATION_DAY), F.lit(40))).where("fault < 4")
+    temp = """CASE WHEN fault = 0 AND hour(hour) >= 14 THEN round(avg_daily_temp)
+                   WHEN fault = 1 AND hour(hour) = 4 THEN -99.9
+                   WHEN fault = 2 AND hour(hour) = 9 THEN hourly_temp + 15 ELSE hourly_temp END"""
+    is_cut_off = "fault IN (1, 3) AND hour(hour) >= 11"
+    faulty = silver.join(planted, list(LOCATION_DAY), "left").withColumn("hourly_temp", F.expr(temp))
+    scored = score_days(faulty.where(f"({is_cut_off}) IS NOT TRUE")).join(planted, list(LOCATION_DAY), "left")
+
+    flagged = dict(scored.groupBy("fault").agg(F.avg(F.col("is_unusual").cast("int"))).collect())
+    frozen, short_and_impossible, spiking, merely_short, untouched = (flagged[fault] for fault in (0, 1, 2, 3, None))
+    assert min(frozen, short_and_impossible, spiking) >= 0.95
+    assert merely_short <= 0.05 and untouched <= 0.03
+
+
+def test_scores_change_smoothly_as_a_location_gains_history(spark):
+    def history(lat, n_days, swing):
+        hours = ((hour, DAY + timedelta(days=number)) for number in range(n_days) for hour in range(24))
+        return [reading(*time, lat=lat, hourly_temp=swing * math.sin(time[0] * math.pi / 12)) for time in hours]
+
+    rows = history(0.0, 200, 3) + [row for n_days in (5, 6, 7, 8) for row in history(float(n_days), n_days, 9)]
+    young = score_days(silver_of(spark, rows)).where(f"lat > 0 AND date = '{DAY}'")
+    learned, scores = zip(*rows_of(young, "days_learned", "temp_score"))
+    assert learned == (5, 6, 7, 8)
+    assert all(0.8 * earlier < later < earlier for earlier, later in zip(scores, scores[1:]))
