@@ -7,7 +7,7 @@ FORECAST_DAYS = "$.forecast.forecastday"
 
 
 def parse_strict_sql(column: str, shape: str = "variant") -> str:
-    """The SQL text of :func:`parse_strict`, for use in view definitions."""
+    """The SQL text of :func:`parse_strict`."""
     return _if_well_formed(column, f"try_variant_get(pair, '$[0]', '{shape}')")
 
 
@@ -16,6 +16,17 @@ def parse_strict(column: str, shape: str = "variant") -> Column:
     return F.expr(parse_strict_sql(column, shape))
 
 
+def as_variant_sql(column: str) -> str:
+    """SQL text that parses a text column and loses nothing: malformed text is kept as bytes, which JSON never gives."""
+    return f"coalesce({parse_strict_sql(column)}, cast(cast(`{column}` AS binary) AS variant))"
+
+
+def as_text(column: str) -> Column:
+    """The inverse of :func:`as_variant_sql`, up to spelling and key order."""
+    is_raw = ~is_object(column) & (F.schema_of_variant(column) == "BINARY")
+    return F.when(is_raw, F.try_variant_get(column, "$", "binary").cast("string")).otherwise(F.to_json(column))
+
+
 def is_well_formed(column: str) -> Column:
     """Whether a text column holds exactly one standard JSON value, with no key twice in an object."""
     return F.expr(_if_well_formed(column, "true")).isNotNull()

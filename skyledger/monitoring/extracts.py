@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.json_text import is_well_formed
 from skyledger.operators.date_ranges import DateRange
 from skyledger.operators.percentiles import exact_percentiles
 from skyledger.operators.responses import is_success
@@ -15,12 +16,14 @@ def missing_extracts(
 ) -> DataFrame:
     """The extracts that were due within ``dates`` and never delivered; a scheduler does not catch up on them.
 
-    An extract was delivered if its file is landed or loaded, or if the API answered it with success.
+    An extract was delivered if its file is landed or loaded, or if the API answered it with success and
+    well-formed JSON.
     """
     call = ["config_id", "target_date"]
     missing = extracts_without_file(configs, dates, files, bronze)
-    attempts = responses.groupBy(*call).agg(
-        F.count_distinct("response_id").alias("attempts"), F.bool_or(is_success()).alias("answered")
+    judged = responses.withColumn("answered", is_success() & is_well_formed("body"))
+    attempts = judged.groupBy(*call).agg(
+        F.count_distinct("response_id").alias("attempts"), F.bool_or("answered").alias("answered")
     )
     return (
         missing.join(attempts, call, "left")

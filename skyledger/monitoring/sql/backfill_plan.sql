@@ -9,4 +9,4 @@ SELECT config_id, target_date, location, file_path, count(DISTINCT response_id)
 FROM due LEFT JOIN api_responses USING (config_id, target_date)
 WHERE file_path NOT IN (SELECT file_path FROM stage_files UNION SELECT source_file FROM weather_bronze)
 GROUP BY config_id, target_date, location, file_path
-HAVING count(*) FILTER (http_status < 400) = 0
+HAVING count(*) FILTER (http_status < 400 AND json_valid(body)) = 0

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import is_well_formed
+from skyledger.functions.json_text import as_text
 from skyledger.schemas import VARIANT
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,10 +26,7 @@ def path_inventory(bronze: DataFrame) -> DataFrame:
     Paths look like ``$.forecast.forecastday[].date``. Spark has no function that walks a document to an
     unknown depth, so tasks do that in Python, and hand back counts per batch instead of a row per value.
     """
-    if bronze.schema["payload"].dataType == VARIANT:
-        text = F.to_json("payload")
-    else:
-        text = F.when(is_well_formed("payload"), F.col("payload"))
+    text = as_text("payload") if bronze.schema["payload"].dataType == VARIANT else F.col("payload")
     return (
         bronze.select(text.alias("payload"), "load_ts")
         .mapInArrow(_tally, _TALLY_COLUMNS)
@@ -47,7 +44,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         occurrences, documents = Counter(), Counter()
         for row in batch.drop_null().to_pylist():
-            for (path, kind), count in Counter(_paths(json.loads(row["payload"], parse_int=float))).items():
+            for (path, kind), count in Counter(_paths(row["payload"])).items():
                 occurrences[path, kind, row["load_ts"]] += count
                 documents[path, kind, row["load_ts"]] += 1
         tallies = [
@@ -64,9 +61,22 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(tallies)
 
 
-def _paths(document: object) -> Iterator[tuple[str, type]]:
-    """The path and type of every value in a document, containers and the root included."""
-    waiting = [("$", document)]
+def _object(members: list[tuple]) -> dict:
+    if len(found := dict(members)) < len(members):
+        raise ValueError("a key occurs twice")
+    return found
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not standard JSON")
+
+
+def _paths(text: str) -> Iterator[tuple[str, type]]:
+    """The path and type of every value in a document, containers and the root included; none if it is malformed."""
+    try:
+        waiting = [("$", json.loads(text, parse_int=float, parse_constant=_refuse, object_pairs_hook=_object))]
+    except (ValueError, RecursionError):
+        return
     while waiting:
         path, value = waiting.pop()
         yield path, type(value)
