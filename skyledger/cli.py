@@ -30,12 +30,12 @@ from skyledger.streaming.runner import StreamSettings
 
 API_KEY_VARIABLE = "SKYLEDGER_API_KEY"
 
-# The stream that keeps each live table, and the warehouse's table that it follows.
+# The stream that keeps each live table.
 _LIVE_TABLES = {
-    "country_overview": (live_tables.stream_country_overview, "silver"),
-    "day_temperatures": (live_tables.stream_day_temperatures, "bronze"),
-    "latest_readings": (live_tables.stream_latest_readings, "bronze"),
-    "api_error_rates": (live_tables.stream_error_rates, "response_log"),
+    "country_overview": live_tables.stream_country_overview,
+    "day_temperatures": live_tables.stream_day_temperatures,
+    "latest_readings": live_tables.stream_latest_readings,
+    "api_error_rates": live_tables.stream_error_rates,
 }
 
 # How each parameter of a command is given on the command line.
@@ -133,11 +133,8 @@ def _stream(landing: LandingFolder, warehouse: Warehouse, by_location: bool, int
 @_command
 def _follow(warehouse: Warehouse, table: str, interval: str | None) -> None:
     """Keep one of the live tables current."""
-    stream, source_name = _LIVE_TABLES[table]
-    source = getattr(warehouse, source_name)
-    settings = StreamSettings(warehouse.checkpoint(table, source), interval)
     with batched_listing(warehouse.spark):
-        stream(source.stream(during_writes=bool(interval)), warehouse, settings).awaitTermination()
+        _LIVE_TABLES[table](warehouse, StreamSettings(warehouse.checkpoint(table), interval)).awaitTermination()
 
 
 @_command
@@ -178,15 +175,15 @@ def _add_fields(warehouse: Warehouse, fields: list[str]) -> None:
 
 @_command
 def _compact(warehouse: Warehouse) -> None:
-    """Rewrite silver as one batch, and print the folders that it no longer needs."""
-    warehouse.silver.compact()
-    print(*warehouse.silver.superseded_folders(), sep="\n")
+    """Rewrite the dates of silver that lie in several files."""
+    repairs.compact(warehouse)
 
 
 @_command
 def _catalog(warehouse: Warehouse) -> None:
-    """Point the catalog's views at the present state of bronze and silver."""
-    setup.update_catalog(warehouse)
+    """Enter the bronze and silver tables of an existing warehouse into a catalog that lacks them."""
+    warehouse.bronze.register()
+    warehouse.silver.register()
 
 
 @_command
@@ -205,14 +202,14 @@ def _summarize(warehouse: Warehouse) -> None:
 @_command
 def _dashboard(warehouse: Warehouse, start: date | None, end: date | None) -> None:
     """Publish the dashboard's datasets for a date range, and print its headline figures."""
-    datasets = refresh_dashboard(warehouse.silver.read(), warehouse.folder("reports.dashboard"), DateRange(start, end))
+    datasets = refresh_dashboard(warehouse.silver.read(), warehouse, DateRange(start, end))
     datasets["headline"].show(vertical=True)
 
 
 @_command
 def _export(warehouse: Warehouse, start: date | None, end: date | None) -> None:
     """Write silver back out as nested daily JSON documents."""
-    exports.export_documents(warehouse, DateRange(start, end))
+    exports.export_documents(warehouse.silver.read(), warehouse, DateRange(start, end))
 
 
 @_command
@@ -224,7 +221,7 @@ def _bundle(landing: LandingFolder, warehouse: Warehouse, run_time: datetime) ->
 @_command
 def _history(warehouse: Warehouse, run_time: datetime, output: str | None) -> None:
     """List the load's runs of the last seven days, newest first."""
-    _deliver(recent_runs(warehouse.run_log.read(), run_time), output)
+    _deliver(recent_runs(warehouse.run_history(), run_time), output)
 
 
 @_command
@@ -254,6 +251,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(command).parameters:
             if parameter != "spark":
                 options.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+            if parameter == "warehouse":
+                options.add_argument("--prefix", default="", help="goes before its namespaces in the catalog")
     return parser
 
 
@@ -261,7 +260,7 @@ def _resolved(arguments: dict, command: Callable[..., None]) -> dict:
     """The command's arguments, with paths turned into the objects they name. Spark starts only if it is needed."""
     builders = {
         "spark": lambda _: build_session(),
-        "warehouse": lambda root: Warehouse(build_session(), root),
+        "warehouse": lambda root: Warehouse(build_session(), root, prefix=arguments["prefix"]),
         "landing": lambda root: LandingFolder(build_session(), root),
         "run_time": lambda given: given or local_now(build_session()),
     }

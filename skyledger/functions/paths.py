@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.casts import read_date
 
-# Names that are empty, hidden, lead out of the folder or upset Hadoop are stored escaped, behind this mark.
+# Ends the name of a file while the library writes it.
+UNFINISHED_SUFFIX = "-skyledger-unfinished"
+
+# Names that hold no data: the library's unfinished files, and Hadoop's markers, checksums and unfinished files.
+WORKING_NAMES = rf"[^/]*(?:{UNFINISHED_SUFFIX}|\._COPYING_|_\$folder\$)|_SUCCESS|_temporary|\.[^/]+\.crc"
+
+# Names that no storage holds, that lead out of the folder or that would not be listed are escaped, behind this mark.
 _ESCAPE_MARK = "~~"
-_UNSAFE_NAME = rf"\A(?:\z|[._]|{_ESCAPE_MARK})|[:\\\p{{Cntrl}}]"
+_UNSAFE_NAME = rf"\A(?:\.{{0,2}}|{WORKING_NAMES})\z|\A{_ESCAPE_MARK}|\x00"
 
 # A name that is too long for a file system is escaped as well, and continued in folders below.
 _LONGEST_NAME_BYTES = 255
@@ -22,11 +28,6 @@ def landing_path(prefix: str, target_date: str) -> Column:
     return F.concat(F.col(prefix), F.lit("/date="), day, F.lit("/weather_"), day, F.lit(".json"))
 
 
-def in_date_folder(path: str, day: date) -> Column:
-    """Whether any folder of the path is named exactly ``date=<day>``."""
-    return F.concat(F.lit("/"), F.col(path)).contains(f"/date={day.isoformat()}/")
-
-
 def folder_date(path: str) -> Column:
     """The text after ``date=`` in the last folder so named, or ``unknown``."""
     found = F.regexp_extract_all(path, F.lit(r"(?:\A|/)date=([^/]*)(?=/)"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import city_of, first_date_of, has_forecast, is_object, parse_strict
+from skyledger.functions.json_text import as_text, city_of, first_date_of, has_forecast, is_object, parse_strict
 from skyledger.schemas import VARIANT
 
 MALFORMED = "malformed"
@@ -73,7 +73,7 @@ def payload_as(rows: DataFrame, shape: str = "variant") -> Column:
 
 def for_display(rows: DataFrame) -> DataFrame:
     """Show ``payload`` as JSON text, beside the ``city`` and ``first_date`` that it reports on."""
-    text = F.to_json("payload") if rows.schema["payload"].dataType == VARIANT else F.col("payload")
+    text = as_text("payload") if rows.schema["payload"].dataType == VARIANT else F.col("payload")
     return (
         rows.withColumn("document", payload_as(rows))
         .withColumns({"payload": text, "city": city_of("document"), "first_date": first_date_of("document")})

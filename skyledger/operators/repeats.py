@@ -27,20 +27,22 @@ def repeated_readings(silver: DataFrame) -> DataFrame:
 def first_writes(silver: DataFrame) -> DataFrame:
     """Per reading, the row with the earliest ``updated_at``, and in ``copies`` how many rows there were.
 
-    Ties go to the least row, nulls last. Rows with a null in the key all stay, as one copy each.
+    Ties go to the least row, nulls last. Rows with a null in the key all stay, as one copy each. Rows that have
+    ``copies`` from an earlier call stand for so many.
     """
+    copies = F.coalesce("copies", F.lit(1)) if "copies" in silver.columns else F.lit(1)
+    silver = silver.withColumn("copies", copies.cast("long"))
     marked = lookup(silver, _crowded_days(silver), LOCATION_DAY, "left")
     may_repeat = present("is_crowded", "hour")
-    values = [name for name in silver.columns if name not in (*READING_KEY, "updated_at")]
+    values = [name for name in silver.columns if name not in (*READING_KEY, "updated_at", "copies")]
     nulls_last = [part for name in values for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
     merged = (
         marked.where(may_repeat)
         .groupBy(*READING_KEY)
-        .agg(F.min(F.struct("updated_at", *nulls_last)).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("updated_at", *nulls_last)).alias("first"), F.sum("copies").alias("copies"))
         .select(*READING_KEY, "first.*", "copies")
     )
-    single = marked.where(~may_repeat).withColumn("copies", F.lit(1).cast("long"))
-    return merged.select(*silver.columns, "copies").union(single.select(*silver.columns, "copies"))
+    return merged.select(silver.columns).union(marked.where(~may_repeat).select(silver.columns))
 
 
 def _crowded_days(silver: DataFrame) -> DataFrame:

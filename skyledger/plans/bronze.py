@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_time
-from skyledger.functions.date_sets import collect_dates, is_among_sql
+from skyledger.functions.date_sets import Dates, collect_dates
 from skyledger.functions.paths import folder_day
 from skyledger.operators.documents import (
     MALFORMED,
@@ -16,10 +16,11 @@ from skyledger.operators.documents import (
     only_skipped,
     unpack_files,
 )
-from skyledger.schemas import INT, TEXT, TIME, VARIANT, columns
+from skyledger.plans.run_log import count_for_run
+from skyledger.schemas import INT, TEXT, VARIANT, columns
 from skyledger.session import cached, concurrently
 from skyledger.sources.landing import Landing
-from skyledger.sources.publishing import VERSION
+from skyledger.sources.publishing import Backlog, progress_of, publishing
 from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
@@ -27,6 +28,9 @@ from skyledger.sources.warehouse import Warehouse
 ACCEPTED_DOCUMENTS = columns(file_path=TEXT, doc_index=INT, payload=VARIANT)
 REJECTED_DOCUMENTS = columns(file_path=TEXT, doc_index=INT, reason=TEXT, raw_text=TEXT)
 
+# In bronze's progress: its files whose rows are entered in the table of seen files.
+_INDEXED_FILES = "indexed_files"
+
 
 class MalformedFiles(ValueError):
     """A strict load met files that are not JSON."""
@@ -44,53 +48,74 @@ def load_new_files(
 ) -> int:
     """Append the documents of files that no earlier load has seen to bronze; return how many.
 
-    Each file ends up in exactly one table: bronze, or the file quarantine if it holds no document. Those
-    two tables are the memory of what was loaded, so a stop between the writes leaves nothing to repair.
-    Bronze also gets each document's place in its file, ``doc_index``, and the file's ``modified_at``.
+    Each file ends up in exactly one table: bronze, or the file quarantine if it holds no document. Both are
+    published in one batch with the list of seen files. If bronze has a column ``doc_index``, it gets each
+    document's place in its file.
 
     A quarantined file is tried again once it has been rewritten. ``reload_changed`` does the same for loaded
     files, and bronze keeps both versions. ``line_delimited`` reads a document per line. ``strict`` refuses the
     whole load if a file is malformed.
     """
-    bronze = warehouse.bronze.pinned().widened(doc_index=INT, modified_at=TIME)
-    quarantine = warehouse.quarantined_files.pinned()
-    files = landing.with_bodies(_unseen(landing.files(), bronze, quarantine, reload_changed))
-    if line_delimited:
-        files = lines_as_array(files)
-
-    with cached(unpack_files(files).withColumn("load_ts", wall_time(run_time))) as unpacked:
-        found = unpacked.agg(
-            F.count("payload").alias("documents"),
-            F.count_if(F.isnull("reason") & (F.col("doc_index") == 0)).alias("loaded_files"),
-            F.count("reason").alias("skipped_files"),
-            F.min(F.when(F.col("reason") == MALFORMED, F.col("file_path"))).alias("malformed_file"),
-            collect_dates(folder_day("file_path")).alias("dates"),
-        ).first()
-        if strict and found.malformed_file is not None:
-            raise MalformedFiles(f"nothing was loaded: {found.malformed_file} is not well-formed JSON")
-
-        def store(table: Table, rows: DataFrame, file_count: int) -> None:
-            if file_count:
-                table.append(rows, run_time=run_time, rows_in=file_count, dates=found.dates)
+    _index_foreign_rows(warehouse)
+    files = landing.with_bodies(unseen_files(landing.files(), warehouse, reload_changed))
+    unpacked = unpack_files(lines_as_array(files) if line_delimited else files)
+
+    with publishing(warehouse.bronze) as batch, cached(unpacked.withColumn("load_ts", wall_time(run_time))) as unpacked:
+        found = batch.append(
+            warehouse.seen_files,
+            _sightings(unpacked.where("coalesce(doc_index, 0) = 0"), "modified_at"),
+            skipped=F.count("reason"),
+            malformed=F.min(F.when(F.col("reason") == MALFORMED, F.col("file_path"))),
+        )
+        if strict and found["malformed"] is not None:
+            raise MalformedFiles(f"nothing was loaded: {found['malformed']} is not well-formed JSON")
+        if not found["rows"]:
+            return 0
 
         documents = only_documents(unpacked).withColumnRenamed("file_path", "source_file")
-        concurrently(
+        loaded, _ = concurrently(
             warehouse.spark,
-            lambda: store(bronze, documents, found.loaded_files),
-            lambda: store(quarantine, only_skipped(unpacked), found.skipped_files),
+            lambda: batch.append(warehouse.bronze.widened(), documents),
+            lambda: found["skipped"] and batch.append(warehouse.quarantined_files, only_skipped(unpacked)),
         )
-    return found.documents
+        batch.progress[_INDEXED_FILES] += loaded["files"]
+        count_for_run(batch.progress, run_time, found["rows"], loaded["rows"])
+    return loaded["rows"]
+
+
+def unseen_files(files: DataFrame, warehouse: Warehouse, reload_changed: bool = False) -> DataFrame:
+    """The files that no load has seen in their present state. Unless ``reload_changed``, loaded ones go by path.
+
+    Only the history of the files' own date folders is consulted, so loads do not slow down as bronze grows.
+    """
+    seen = warehouse.seen_files
+    if not seen.partitions():
+        return files
+    sightings = seen.read(seen.partitions_of(files.agg(collect_dates(folder_day("file_path"))).first()[0]))
+    is_final = F.isnull("reason") & F.lit(not reload_changed)
+    known = sightings.select(F.col("file_path").alias("seen_path"), "seen_until", is_final.alias("is_final"))
+    return files.join(known, F.expr("file_path = seen_path AND (is_final OR modified_at <= seen_until)"), "left_anti")
+
+
+def loaded_files(warehouse: Warehouse, dates: Dates) -> DataFrame:
+    """The ``source_file`` of bronze's rows, at least of all in the folders of ``dates``. Nothing is written."""
+    seen, bronze = warehouse.seen_files, warehouse.bronze
+    backlog = Backlog(bronze, bronze.files(), set(progress_of(bronze).get(_INDEXED_FILES, ())))
+    indexed = seen.read([] if backlog.rewritten else seen.partitions_of(dates)).where(F.isnull("reason"))
+    return backlog.rows(backlog.unread_or_rewritten).select("source_file").union(indexed.select("file_path"))
 
 
 def reload_and_report(landing: Landing, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Load new and rewritten files, and tell for each landed file what bronze had and what it gained."""
-    version_before = warehouse.bronze.version
+    bronze = warehouse.bronze
+    old_files = bronze.files()
     load_new_files(landing, warehouse, run_time, reload_changed=True)
 
-    is_old = F.col(VERSION) <= version_before
+    is_old = F.col("is_old")
     loaded = (
-        warehouse.bronze.with_schema(columns(source_file=TEXT, load_ts=TIME))
-        .read(with_version=True)
+        bronze.read(old_files)
+        .withColumn("is_old", F.lit(True))
+        .union(bronze.read(bronze.files() - old_files).withColumn("is_old", F.lit(False)))
         .groupBy(F.col("source_file").alias("file_path"))
         .agg(
             F.max(F.when(is_old, F.col("load_ts"))).alias("last_load"),
@@ -125,25 +150,22 @@ def screen_files(files: DataFrame, accepted: Table, rejected: Table) -> None:
         rejected.replace(rejects.withColumn("raw_text", F.coalesce("body", F.to_json("payload"))))
 
 
-def _unseen(files: DataFrame, bronze: Table, quarantine: Table, reload_changed: bool) -> DataFrame:
-    """The files that neither table knows in their present state. Unless ``reload_changed``, bronze goes by path.
-
-    Only the history of the files' own date folders is consulted, so loads do not slow down as bronze grows.
-    """
-    if not bronze.has_files() and not quarantine.has_files():
-        return files
-    dates = files.agg(collect_dates(folder_day("file_path"))).first()[0]
-
-    def sightings(table: Table, path: str, is_final: bool) -> DataFrame:
-        lineage = table.with_schema(columns(**{path: TEXT}, load_ts=TIME, modified_at=TIME)).read(dates=dates)
-        known_until = wall_time(datetime.max) if is_final else F.coalesce("modified_at", "load_ts")
-        of_these_dates = lineage.withColumn("day", folder_day(path)).where(is_among_sql("day", dates))
-        return of_these_dates.select(F.col(path).alias("known_path"), known_until.alias("known_until"))
-
-    known = (
-        sightings(bronze, "source_file", is_final=not reload_changed)
-        .union(sightings(quarantine, "file_path", is_final=False))
-        .groupBy("known_path")
-        .agg(F.max("known_until").alias("known_until"))
-    )
-    return files.join(known, F.expr("file_path = known_path AND modified_at <= known_until"), "left_anti")
+def _index_foreign_rows(warehouse: Warehouse) -> None:
+    """Bring the seen files in line with what others did to bronze, by an import, an INSERT or a TRUNCATE."""
+    with publishing(warehouse.bronze) as batch:
+        backlog = batch.catch_up(warehouse.bronze, _INDEXED_FILES)
+        if backlog.present == backlog.read:
+            return
+        rows = backlog.rows(backlog.unread_or_rewritten)
+        loaded = _sightings(rows.selectExpr("source_file AS file_path", "load_ts", "string(null) AS reason"), "load_ts")
+        if backlog.rewritten:
+            quarantined = _sightings(warehouse.quarantined_files.read(), "modified_at")
+            batch.replace(warehouse.seen_files, loaded.union(quarantined))
+        else:
+            batch.append(warehouse.seen_files, loaded)
+
+
+def _sightings(files: DataFrame, seen_until: str) -> DataFrame:
+    """Rows for the table of seen files. A file that was written after ``seen_until`` has changed since."""
+    day = folder_day("file_path").alias("day")
+    return files.select("file_path", F.col(seen_until).alias("seen_until"), "reason", day)

@@ -2,63 +2,62 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from skyledger.operators.date_ranges import ALL_DATES, DateRange
 from skyledger.reports import dashboard
 from skyledger.session import concurrently
-from skyledger.sources.folders import write_folder
-from skyledger.sources.publishing import Publication
-from skyledger.sources.storage import Folder
+from skyledger.sources.publishing import progress_of, publishing
+from skyledger.sources.table import Table
+from skyledger.sources.warehouse import Warehouse
 
 
-def refresh_dashboard(silver: DataFrame, root: str, dates: DateRange = ALL_DATES) -> dict[str, DataFrame]:
-    """Write all datasets of the dashboard for one date range below ``root``, and return them by name.
+def refresh_dashboard(silver: DataFrame, warehouse: Warehouse, dates: DateRange = ALL_DATES) -> dict[str, DataFrame]:
+    """Write the dashboard's datasets for one date range into the namespace ``dashboard``, and return them by name.
 
     A DataFrame's files are fixed when it is opened, so all datasets show the same state of silver. They
-    are published together, so a reader never mixes two refreshes. Sorted datasets are in order when their
-    files are taken by name.
+    are published in one batch. Sorted datasets are in order when their files are taken by name.
     """
-    spark = silver.sparkSession
-    datasets = {
+    datasets = _computed(silver, dates)
+    tables = _tables(warehouse, datasets)
+    with publishing(tables["overview"]) as batch:
+
+        def deliver(name: str) -> None:
+            batch.progress[name] = batch.replace(tables[name], datasets[name])["rows"]
+
+        concurrently(warehouse.spark, *(partial(deliver, name) for name in datasets))
+    return _stored(tables)
+
+
+def read_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The datasets of the last refresh, by name."""
+    return _stored(_tables(warehouse, _computed(warehouse.silver.read([]), ALL_DATES)))
+
+
+def _computed(silver: DataFrame, dates: DateRange) -> dict[str, DataFrame]:
+    return {
         "extract": dashboard.extract(silver, dates),
         "sun_cycle": dashboard.sun_cycle(silver, dates),
         "map_points": dashboard.map_points(silver, dates),
         "overview": dashboard.with_labels(dashboard.range_overview(silver, dates)),
     }
 
-    def deliver(folder: str, name: str) -> tuple[str, dict]:
-        written = write_folder(datasets[name], f"{folder}/{name}")
-        return name, {"rows": written["rows"], "schema": datasets[name].schema.jsonValue()}
-
-    def write(folder: str) -> dict:
-        return dict(concurrently(spark, *(partial(deliver, folder, name) for name in datasets)))
-
-    return _datasets(spark, Publication.latest(Folder(spark, root)).publish_next(write))
 
-
-def read_dashboard(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The datasets of the last refresh, by name."""
-    refresh = Publication.latest(Folder(spark, root))
-    if not refresh.version:
-        raise FileNotFoundError(f"no dashboard was published below {root}")
-    return _datasets(spark, refresh)
+def _tables(warehouse: Warehouse, datasets: dict[str, DataFrame]) -> dict[str, Table]:
+    return {name: warehouse.table(f"dashboard.{name}", rows.schema) for name, rows in datasets.items()}
 
 
-def _datasets(spark: SparkSession, refresh: Publication) -> dict[str, DataFrame]:
+def _stored(tables: dict[str, Table]) -> dict[str, DataFrame]:
     """The stored datasets, and the two that follow from them without another pass over silver.
 
     Spark scans files in any order, so the sorted datasets are sorted again when they are read.
     """
-    stored = {
-        name: spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{refresh.folder}/{name}")
-        for name, entry in refresh.manifest.items()
-    }
-    sizes = (refresh.manifest[name]["rows"] for name in ("sun_cycle", "map_points"))
+    if not (sizes := progress_of(tables["overview"])):
+        raise FileNotFoundError(f"no dashboard was published at {tables['overview'].root}")
+    stored = {name: table.read() for name, table in tables.items()}
     return stored | {
         "extract": dashboard.extract(stored["extract"]),
         "hourly_series": dashboard.hourly_series(stored["extract"]),
         "sun_cycle": stored["sun_cycle"].orderBy("date"),
-        "headline": dashboard.headline(stored["overview"], *sizes),
+        "headline": dashboard.headline(stored["overview"], sizes["sun_cycle"], sizes["map_points"]),
     }

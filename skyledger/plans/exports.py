@@ -13,6 +13,7 @@ from skyledger.operators.documents import only_documents, only_skipped, unpack_f
 from skyledger.operators.nesting import nest_days
 from skyledger.schemas import DATE, INT, QUARANTINED_FILES, TEXT, VARIANT, columns
 from skyledger.session import cached
+from skyledger.sources.publishing import publishing
 from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ _DOCUMENT_LINE = columns(date=DATE, body=TEXT)
 
 def bundles_table(warehouse: Warehouse) -> Table:
     """Where the bundles lie: JSON lines of ``source_file``, ``doc_index`` and ``payload``."""
-    return warehouse.table("exports.bundles", _BUNDLE_LINE, date_column="date", file_format="json")
+    return warehouse.table("exports.bundles", _BUNDLE_LINE, partition_by=["date"], file_format="json")
 
 
 def unbundled_files_table(warehouse: Warehouse) -> Table:
@@ -33,7 +34,7 @@ def unbundled_files_table(warehouse: Warehouse) -> Table:
 
 def documents_table(warehouse: Warehouse) -> Table:
     """Where exported documents lie, one per line."""
-    return warehouse.table("exports.documents", _DOCUMENT_LINE, date_column="date", file_format="text")
+    return warehouse.table("exports.documents", _DOCUMENT_LINE, partition_by=["date"], file_format="text")
 
 
 def bundle_files(files: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
@@ -62,11 +63,12 @@ def read_bundles(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def export_documents(warehouse: Warehouse, dates: DateRange = ALL_DATES) -> DataFrame:
+def export_documents(silver: DataFrame, warehouse: Warehouse, dates: DateRange = ALL_DATES) -> DataFrame:
     """Export silver as nested daily documents, and return them with a description of each.
 
     The exported dates are replaced and other dates stay. A line-delimited load reads the files back.
     """
-    documents = materialize(nest_days(warehouse.silver.read().where(dates.contains())), "documents")
-    documents_table(warehouse).replace_dates(documents)
+    documents = materialize(nest_days(silver.where(dates.contains())), "documents")
+    with publishing(documents_table(warehouse)) as batch:
+        batch.replace_partitions(documents_table(warehouse), documents)
     return documents

@@ -7,9 +7,11 @@ from skyledger.functions.date_sets import Dates, collect_dates, is_among_sql
 from skyledger.operators.date_ranges import DateRange
 from skyledger.operators.responses import OK, files_to_land, with_verdict
 from skyledger.operators.schedule import due_extracts, extracts_without_file
+from skyledger.plans.bronze import loaded_files
 from skyledger.session import spread
-from skyledger.sources.api import HistoryApi
+from skyledger.sources.api import HistoryApi, RecordedApi
 from skyledger.sources.landing import LandingFolder
+from skyledger.sources.publishing import publishing
 from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
@@ -37,7 +39,7 @@ def land_and_report(responses: DataFrame, configs: DataFrame, landing: LandingFo
 
 
 def fetch_due(
-    api: HistoryApi,
+    api: HistoryApi | RecordedApi,
     configs: DataFrame,
     landing: LandingFolder,
     warehouse: Warehouse,
@@ -53,12 +55,11 @@ def fetch_due(
     """
     calls = due_extracts(configs, dates)
     if not refetch:
-        loaded = warehouse.bronze.read(dates=calls.agg(collect_dates("target_date")).first()[0])
+        loaded = loaded_files(warehouse, calls.agg(collect_dates("target_date")).first()[0])
         calls = extracts_without_file(configs, dates, landing.files(), loaded)
-    log = warehouse.response_log.pinned()
-    logged_before = log.version
-    log.append(api.fetch(calls))
-    responses = log.read(after=logged_before)
+    with publishing(warehouse.response_log) as batch:
+        logged = batch.append(warehouse.response_log, api.fetch(calls))
+    responses = warehouse.response_log.read(logged["files"])
 
     landed = land_responses(responses, configs, landing).select("file_path", F.lit(True).alias("landed"))
     call = ["config_id", "target_date"]

@@ -1,19 +1,20 @@
 """The scheduled load, and the jobs that run it from a fresh start."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from skyledger.plans.bronze import load_new_files
 from skyledger.plans.extract import land_responses
-from skyledger.plans.run_log import Outcome, RunLog
+from skyledger.plans.run_log import Outcome, RunLog, counts_of_run
 from skyledger.plans.setup import empty_warehouse
-from skyledger.plans.silver import merge_pending
+from skyledger.plans.silver import has_pending, merge_pending
 from skyledger.reports.dashboard import daily_overview
-from skyledger.schemas import BRONZE_TASK, HOUR_KEY, SILVER_TASK, SKIPPED, SUCCEEDED
+from skyledger.schemas import BRONZE_TASK, HOUR_KEY, SILVER_TASK, SUCCEEDED
 from skyledger.sources.landing import Landing, LandingFolder
-from skyledger.sources.manifest import Batch
+from skyledger.sources.publishing import finish_publishing, progress_of
+from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -26,29 +27,36 @@ def run_nightly_load(
     reload_changed: bool = False,
     line_delimited: bool = False,
     strict: bool = False,
+    on_start: Callable[[str], object] = lambda task_name: None,
 ) -> dict[str, Outcome]:
     """Load new files into bronze and then, if that succeeded, merge what is pending into silver.
 
-    This is the call for a scheduler to make. After a stop, call it again with the same ``run_time``: each
-    step continues from what the tables hold. Outcomes are counted from the batches stored under that run
-    time, so they cover the whole run however many attempts it took.
+    This is the call for a scheduler to make. After a stop, call it again: each step continues from what is
+    stored, and steps that were killed are marked as failed. Outcomes cover all attempts with the same
+    ``run_time``. ``on_start`` is told of each step once its start is logged.
     """
 
+    def counted(table: Table) -> list[int] | None:
+        return counts_of_run(progress_of(table), run_time)
+
     def load() -> Outcome:
+        on_start(BRONZE_TASK)
         load_new_files(
             landing, warehouse, run_time, reload_changed=reload_changed, line_delimited=line_delimited, strict=strict
         )
-        loaded = warehouse.bronze.manifest.batches_of_run(run_time)
-        set_aside = warehouse.quarantined_files.manifest.batches_of_run(run_time)
-        return Outcome(SUCCEEDED, _rows_in(loaded + set_aside), _rows_out(loaded))
+        return Outcome(SUCCEEDED, *counted(warehouse.bronze) or (0, 0))
 
     def merge() -> Outcome:
+        on_start(SILVER_TASK)
         merge_pending(warehouse, run_time, keys, strict=strict)
-        merged = warehouse.silver.manifest.batches_of_run(run_time)
-        return Outcome(SUCCEEDED if merged else SKIPPED, _rows_in(merged), _rows_out(merged))
+        return Outcome(SUCCEEDED, *counted(warehouse.silver) or (0, 0))
 
     log = RunLog(warehouse, run_time)
-    return {BRONZE_TASK: log.run(BRONZE_TASK, load), SILVER_TASK: log.run(SILVER_TASK, merge)}
+    log.close_killed_steps()
+    loaded = log.run(BRONZE_TASK, load)
+    finish_publishing(warehouse.silver)
+    is_due = has_pending(warehouse) or counted(warehouse.silver)
+    return {BRONZE_TASK: loaded, SILVER_TASK: log.run(SILVER_TASK, merge) if is_due else log.skip(SILVER_TASK)}
 
 
 def reset_and_reload(
@@ -66,11 +74,3 @@ def run_all_stages(
     land_responses(responses, configs, landing)
     run_nightly_load(landing, warehouse, run_time)
     return daily_overview(warehouse.silver.read())
-
-
-def _rows_in(batches: list[Batch]) -> int:
-    return sum(batch.rows_in for batch in batches)
-
-
-def _rows_out(batches: list[Batch]) -> int:
-    return sum(batch.rows for batch in batches)

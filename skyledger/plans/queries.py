@@ -1,6 +1,7 @@
 """The batch jobs, each run on a working copy of a snapshot and returning what it stored."""
 
-from datetime import date, datetime
+from contextlib import suppress
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +13,53 @@ from skyledger.operators.date_ranges import ALL_DATES, DateRange
 from skyledger.operators.documents import for_display
 from skyledger.plans import bronze, exports, extract, nightly, repairs, setup, silver, summary
 from skyledger.plans.dashboard import refresh_dashboard
-from skyledger.plans.run_log import final_outcomes
-from skyledger.schemas import BRONZE_TEXT, READING_KEY
+from skyledger.plans.run_log import final_outcomes, last_attempts
+from skyledger.schemas import READING_KEY, SILVER_TASK, SUCCEEDED
+from skyledger.sources.api import RecordedApi
 from skyledger.sources.landing import LandedRows
-from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.scratch import materialize
 from skyledger.sources.snapshot import DEFAULT_RUN_TIME, Snapshot
 
 _NIGHTS = tuple(datetime(2025, 12, day, 1) for day in range(21, 29))
 _REPROCESSED_DATES = DateRange(date(2025, 12, 1), date(2025, 12, 14))
+_BACKFILLED_DATES = DateRange(date(2025, 12, 15), date(2025, 12, 31))
+
+
+class _Killed(BaseException):
+    """Ends a run as the death of its process would: no step handles it, so nothing more is recorded."""
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the bronze and silver namespaces with their empty tables, and list the tables' columns."""
     snapshot = Snapshot(spark, data_dir)
     setup.check_silver_schema(snapshot.bronze)
-    warehouse = snapshot.working_warehouse()
+    warehouse = snapshot.plainly_named_warehouse()
     setup.create_warehouse(warehouse)
-    return setup.describe_catalog(warehouse)
+    return materialize(setup.describe_catalog(warehouse), "columns")
+
+
+def catalog_tables_current(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Import, load and merge into the catalog's tables, and return what a SQL reader saw after each phase."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.plainly_named_warehouse()
+    setup.create_warehouse(warehouse)
+
+    def seen(phase: str) -> DataFrame:
+        return setup.count_by_name(warehouse).select(F.lit(phase).alias("phase"), "*")
+
+    snapshot.copy_into(warehouse)
+    imported = seen("imported")
+    bronze.load_new_files(LandedRows(snapshot.stage_files), warehouse, run_time)
+    loaded = seen("loaded")
+    silver.merge_pending(warehouse, run_time)
+    return imported.union(loaded).union(seen("merged"))
+
+
+def api_backfill_fetch(spark: SparkSession, data_dir: str, dates: DateRange = _BACKFILLED_DATES) -> DataFrame:
+    """Fetch the due extracts that have no file from the API's recorded replies, land them, and report each call."""
+    snapshot = Snapshot(spark, data_dir)
+    landing, warehouse = snapshot.working_landing(restore=True), snapshot.working_warehouse(bronze=True)
+    return extract.fetch_due(RecordedApi(snapshot.api_replies), snapshot.extract_configs, landing, warehouse, dates)
 
 
 def validate_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +103,7 @@ def stage_to_bronze(spark: SparkSession, data_dir: str, run_time: datetime = DEF
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_warehouse(bronze=True)
     bronze.load_new_files(snapshot.working_landing(restore=True), warehouse, run_time)
-    stored = warehouse.bronze.with_schema(BRONZE_TEXT).read()
-    return for_display(stored.select("source_file", "load_ts", "payload"))
+    return for_display(warehouse.bronze.read().select("source_file", "load_ts", "payload"))
 
 
 def reload_changed_files(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -92,9 +122,9 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, run_time: datetime = DE
 def merge_by_location(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Merge the pending documents by location, date and hour, and return the inserted rows."""
     warehouse = Snapshot(spark, data_dir).working_warehouse(bronze=True, silver=True)
-    version_before = warehouse.silver.version
+    old_files = warehouse.silver.files()
     silver.merge_pending(warehouse, run_time, READING_KEY)
-    return warehouse.silver.read(after=version_before)
+    return warehouse.silver.read(warehouse.silver.files() - old_files)
 
 
 def strict_cast_gate(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -115,9 +145,9 @@ def nightly_load(spark: SparkSession, data_dir: str, run_time: datetime = DEFAUL
     """Run both steps of the nightly load once, and return the rows that it added to silver."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_warehouse(bronze=True, silver=True)
-    version_before = warehouse.silver.version
+    old_files = warehouse.silver.files()
     nightly.run_nightly_load(snapshot.working_landing(restore=True), warehouse, run_time)
-    return warehouse.silver.read(after=version_before)
+    return warehouse.silver.read(warehouse.silver.files() - old_files)
 
 
 def nightly_load_run_log(spark: SparkSession, data_dir: str, nights: tuple[datetime, ...] = _NIGHTS) -> DataFrame:
@@ -127,7 +157,33 @@ def nightly_load_run_log(spark: SparkSession, data_dir: str, nights: tuple[datet
     for run_time in nights:
         landed = files.where(F.col("modified_at") <= wall_time(run_time))
         nightly.run_nightly_load(LandedRows(landed), warehouse, run_time)
-    return final_outcomes(warehouse.run_log.read())
+    return final_outcomes(warehouse.run_history())
+
+
+def interrupted_run_history(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    restart_time: datetime = DEFAULT_RUN_TIME + timedelta(days=1),
+) -> DataFrame:
+    """Stop a nightly load as its merge starts, run the next one, and return the run history after each."""
+    snapshot = Snapshot(spark, data_dir)
+    landing, warehouse = LandedRows(snapshot.stage_files), snapshot.working_warehouse(bronze=True, silver=True)
+
+    def stop_at_merge(task_name: str) -> None:
+        if task_name == SILVER_TASK:
+            raise _Killed
+
+    def history(moment: str) -> DataFrame:
+        columns = ("run_time", "task_name", "run_state", "rows_out", "started_at", "ended_at")
+        steps = last_attempts(warehouse.run_history()).select(F.lit(moment).alias("moment"), *columns)
+        return steps.withColumn("rows_out", F.when(F.col("run_state") == SUCCEEDED, F.col("rows_out")))
+
+    with suppress(_Killed):
+        nightly.run_nightly_load(landing, warehouse, run_time, on_start=stop_at_merge)
+    after_stop = materialize(history("after_stop"), "history")
+    nightly.run_nightly_load(landing, warehouse, restart_time)
+    return after_stop.union(history("after_restart"))
 
 
 def truncate_and_reload(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -194,9 +250,11 @@ def stage_compaction(spark: SparkSession, data_dir: str, run_time: datetime = DE
 
 def silver_to_documents(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """Export silver as nested daily JSON documents, and return them."""
-    return exports.export_documents(Snapshot(spark, data_dir).working_warehouse(silver=True), dates)
+    snapshot = Snapshot(spark, data_dir)
+    return exports.export_documents(snapshot.silver, snapshot.working_warehouse(), dates)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """Publish all datasets of the dashboard for a date range, and return its headline figures."""
-    return refresh_dashboard(Snapshot(spark, data_dir).silver, scratch_folder(spark, "dashboard"), dates)["headline"]
+    snapshot = Snapshot(spark, data_dir)
+    return refresh_dashboard(snapshot.silver, snapshot.working_warehouse(), dates)["headline"]

@@ -1,14 +1,15 @@
 """Jobs that change rows silver already has, which the insert-only merge never does.
 
-Each computes the new content beside the old and publishes it in one step, so a stop loses no row.
+Each stages the new content in full before the old goes, so a stop loses no row.
 Columns that earlier jobs added to silver are carried along.
 """
 
+import posixpath
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_time
 from skyledger.functions.date_sets import collect_dates
@@ -18,10 +19,10 @@ from skyledger.operators.flatten import fields_among, flatten
 from skyledger.operators.joins import lookup
 from skyledger.operators.merge import greatest_per_key, matched_rows, rows_of_last_load, unmatched_rows
 from skyledger.operators.repeats import first_writes
-from skyledger.plans.silver import UPSERTED_VERSION
+from skyledger.plans.silver import UPSERTED_FILES
 from skyledger.schemas import LINEAGE, LOCATION, LOCATION_DAY, LONG, READING_KEY
 from skyledger.session import concurrently
-from skyledger.sources.publishing import VERSION
+from skyledger.sources.publishing import publishing
 from skyledger.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
@@ -34,23 +35,20 @@ def upsert_pending(warehouse: Warehouse, run_time: datetime) -> None:
     The winner replaces every silver row of its location, date and hour. Rows with a null in that key
     could never be corrected later, and go to a quarantine instead.
     """
-    bronze, silver = warehouse.bronze.pinned(), warehouse.silver.pinned().widened()
-    upserted, marks = silver.mark(UPSERTED_VERSION), {UPSERTED_VERSION: bronze.version}
-    if not bronze.has_files(after=upserted):
-        return
-    names = fields_among(silver.schema.names)
-    batch = materialize(flatten(bronze.read(upserted, with_version=True), names, keep=[*LINEAGE, VERSION]), "batch")
-
-    quarantine = warehouse.keyless_rows.pinned()
-    keyless = batch.where(~present(*READING_KEY) & (F.col(VERSION) > quarantine.mark(UPSERTED_VERSION)))
-    values = [name for name in names if name not in READING_KEY]
-    winners = greatest_per_key(batch.where(present(*READING_KEY)), READING_KEY, ["load_ts", *values])
-    _, corrected = concurrently(
-        warehouse.spark,
-        lambda: quarantine.append(keyless.withColumn("updated_at", wall_time(run_time)), marks),
-        lambda: _exchanged(silver, winners, READING_KEY, run_time),
-    )
-    silver.replace_dates(corrected, marks=marks)
+    with publishing(warehouse.silver) as batch:
+        backlog, silver = batch.catch_up(warehouse.bronze, UPSERTED_FILES), warehouse.silver.widened()
+        if not backlog.unread:
+            return
+        names = fields_among(silver.schema.names)
+        rows = materialize(flatten(backlog.rows(backlog.unread), names, keep=LINEAGE), "batch")
+        keyless = rows.where(~present(*READING_KEY)).withColumn("updated_at", wall_time(run_time))
+        values = [name for name in names if name not in READING_KEY]
+        winners = greatest_per_key(rows.where(present(*READING_KEY)), READING_KEY, ["load_ts", *values])
+        concurrently(
+            warehouse.spark,
+            lambda: batch.append(warehouse.keyless_rows, keyless),
+            lambda: batch.replace_partitions(silver, _exchanged(silver, winners, READING_KEY, run_time)),
+        )
 
 
 @scratch_scope()
@@ -59,18 +57,28 @@ def reprocess_dates(warehouse: Warehouse, dates: DateRange, run_time: datetime)
 
     Hours that the newest version lacks disappear. Location-days that bronze does not know stay as they are.
     """
-    silver = warehouse.silver.pinned().widened()
-    flattened = flatten(warehouse.bronze.read(), fields_among(silver.schema.names), keep=["load_ts"])
-    rows = materialize(flattened.where(dates.contains() & present(*LOCATION)), "batch")
-    newest = rows_of_last_load(rows, LOCATION_DAY).distinct()
-    silver.replace_dates(_exchanged(silver, newest, LOCATION_DAY, run_time))
+    with publishing(warehouse.silver) as batch:
+        silver = warehouse.silver.widened()
+        flattened = flatten(warehouse.bronze.read(), fields_among(silver.schema.names), keep=["load_ts"])
+        rows = materialize(flattened.where(dates.contains() & present(*LOCATION)), "batch")
+        newest = rows_of_last_load(rows, LOCATION_DAY).distinct()
+        batch.replace_partitions(silver, _exchanged(silver, newest, LOCATION_DAY, run_time))
 
 
 @scratch_scope()
 def deduplicate(warehouse: Warehouse) -> None:
-    """Rewrite silver with the first write of each reading only, and in a column ``copies`` how many there were."""
-    silver = warehouse.silver.pinned().widened(copies=LONG)
-    silver.replace(first_writes(silver.read().drop("copies")))
+    """Rewrite silver with the first write of each reading only, and in ``copies`` how many there ever were."""
+    with publishing(warehouse.silver) as batch:
+        silver = warehouse.silver.widened(copies=LONG)
+        batch.replace(silver, first_writes(silver.read()))
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Rewrite the dates of silver that lie in several files, into as few as their size allows."""
+    with publishing(warehouse.silver) as batch:
+        silver = warehouse.silver.widened()
+        files_per_date = Counter(map(posixpath.dirname, silver.files()))
+        batch.replace_partitions(silver, silver.read([name for name, files in files_per_date.items() if files > 1]))
 
 
 @scratch_scope()
@@ -80,18 +88,18 @@ def add_fields(warehouse: Warehouse, names: Sequence[str] = ("wind_kph", "precip
     A row takes all its new values from one bronze reading of its key: that of the latest load, and then
     the greatest. Readers that declare the old columns only are not affected.
     """
-    silver = warehouse.silver.pinned().widened()
-    rows = silver.read().drop(*names)
-    readings = flatten(warehouse.bronze.read(), [*READING_KEY, *names], keep=["load_ts"])
-    newest = greatest_per_key(matched_rows(readings, rows, LOCATION_DAY), READING_KEY, ["load_ts", *names])
-    widened = lookup(rows, newest.drop("load_ts"), READING_KEY, "left")
-    silver.with_schema(widened.schema).replace(widened)
+    with publishing(warehouse.silver) as batch:
+        readings = flatten(warehouse.bronze.read(), [*READING_KEY, *names], keep=["load_ts"])
+        silver = warehouse.silver.widened(**{name: readings.schema[name].dataType for name in names})
+        rows = silver.read().drop(*names)
+        newest = greatest_per_key(matched_rows(readings, rows, LOCATION_DAY), READING_KEY, ["load_ts", *names])
+        batch.replace(silver, lookup(rows, newest.drop("load_ts"), READING_KEY, "left"))
 
 
 def _exchanged(silver: Table, source: DataFrame, keys: Sequence[str], run_time: datetime) -> DataFrame:
     """The new content of the source's dates, with silver's rows of the source's keys exchanged for the source's."""
     source, found = materialize_and_measure(source, "corrections", dates=collect_dates())
-    target = silver.read(dates=found["dates"])
+    target = silver.read(silver.partitions_of(found["dates"]))
     # Most of a batch is about new days. The keys of the others are usually few enough to spare silver a shuffle.
     resent = matched_rows(source, target, LOCATION_DAY) if "hour" in keys else source
     stamped = source.withColumn("updated_at", wall_time(run_time))

@@ -1,18 +1,27 @@
-"""Keeping a record of the load's steps."""
+"""Keeping a record of the load's steps, from the moment each starts.
+
+The run log is a table of JSON files. An attempt at a step leaves one file when it starts and one when it ends, so a
+step that was killed shows as executing until the next run closes it. Writing a file takes no Spark job.
+"""
 
 import hashlib
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import wall_time
-from skyledger.schemas import FAILED, SKIPPED
+from skyledger.schemas import EXECUTING, FAILED, SKIPPED
 from skyledger.session import local_now
 from skyledger.sources.warehouse import Warehouse
 
+_START, _END = "-start.json", "-end.json"
+
+# A job's progress keeps the counts of so many runs, for the case that one of them is started again.
+_COUNTED_RUNS = 1000
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -24,58 +33,79 @@ class Outcome:
     error_message: str | None = None
 
 
-def final_outcomes(run_log: DataFrame) -> DataFrame:
-    """The last attempt of each step of each run: what stands once restarts are over."""
-    last = F.max_by(F.struct("run_state", "rows_in", "rows_out"), "run_id")
-    return (
-        run_log.groupBy(F.col("scheduled_time").alias("run_time"), "task_name")
-        .agg(last.alias("last"))
-        .select("run_time", "task_name", "last.*")
-    )
+def count_for_run(progress: dict, run_time: datetime, rows_in: int, rows_out: int) -> None:
+    """Add a batch to its run's counts in a job's progress. They are published with the rows, so no stop loses them."""
+    earlier = counts_of_run(progress, run_time) or (0, 0)
+    runs = progress.get("runs", {}) | {run_time.isoformat(): [earlier[0] + rows_in, earlier[1] + rows_out]}
+    progress["runs"] = dict(list(runs.items())[-_COUNTED_RUNS:])
+
+
+def counts_of_run(progress: dict, run_time: datetime) -> list[int] | None:
+    """The rows in and out of all attempts at a recent run, or None if it published nothing."""
+    return progress.get("runs", {}).get(run_time.isoformat())
+
+
+def last_attempts(history: DataFrame) -> DataFrame:
+    """The last attempt of each step of each run, under its ``run_time``: what stands once restarts are over."""
+    last = F.max("run_id").over(Window.partitionBy("scheduled_time", "task_name"))
+    attempts = history.withColumn("is_last", F.col("run_id") == last).where("is_last")
+    return attempts.drop("is_last").withColumnRenamed("scheduled_time", "run_time")
+
+
+def final_outcomes(history: DataFrame) -> DataFrame:
+    """The state and the counts of :func:`last_attempts`."""
+    return last_attempts(history).select("run_time", "task_name", "run_state", "rows_in", "rows_out")
 
 
 class RunLog:
-    """Writes the attempts of one scheduled run to the warehouse's run log."""
+    """Writes the attempts of one scheduled run to the warehouse's run log. Runs must not overlap."""
 
     def __init__(self, warehouse: Warehouse, run_time: datetime):
-        self._warehouse = warehouse
-        self._run_time = run_time
-        self._logged = self._read_logged() if warehouse.run_log.manifest.batches_of_run(run_time) else {}
+        self._table = warehouse.run_log
+        self._table.register()
+        run_name = f"{warehouse.name} {run_time.isoformat()}"
+        self._run = {
+            "graph_run_id": int.from_bytes(hashlib.sha256(run_name.encode()).digest()[:7]),
+            "database_name": warehouse.name,
+            "scheduled_time": run_time.isoformat(),
+        }
+
+    def close_killed_steps(self) -> None:
+        """Mark the steps that started and never ended as failed."""
+        names = self._table.files()
+        for name in names:
+            if name.endswith(_START) and name.replace(_START, _END) not in names:
+                outcome = Outcome(FAILED, error_message="The step was stopped before it ended.")
+                self._end(json.loads(self._table.folder.read_text(name)), outcome)
 
     def run(self, task_name: str, step: Callable[[], Outcome]) -> Outcome:
-        """Run a step and log its outcome, unless the log says so already. Failures are logged and raised."""
-        started_at = local_now(self._warehouse.spark)
+        """Log a step's start, run it and log its outcome. A failure is logged and raised."""
+        attempt = self._attempt(task_name) | {"run_state": EXECUTING, "started_at": self._now()}
+        self._write(attempt, _START)
         try:
             outcome = step()
         except Exception as error:
-            self._write(task_name, started_at, Outcome(FAILED, error_message=f"{type(error).__name__}: {error}"))
+            self._end(attempt, Outcome(FAILED, error_message=f"{type(error).__name__}: {error}"))
             raise
-        if outcome != self._logged.get(task_name):
-            self._write(task_name, started_at, outcome)
+        self._end(attempt, outcome)
         return outcome
 
-    def _read_logged(self) -> dict[str, Outcome]:
-        """The outcomes that earlier attempts at this run left, one per step."""
-        attempts = self._warehouse.run_log.read().where(F.col("scheduled_time") == wall_time(self._run_time))
-        steps = final_outcomes(attempts).collect()
-        return {step.task_name: Outcome(step.run_state, step.rows_in, step.rows_out) for step in steps}
-
-    def _write(self, task_name: str, started_at: datetime, outcome: Outcome) -> None:
-        spark, table = self._warehouse.spark, self._warehouse.run_log.pinned()
-        run_name = f"{self._warehouse.name} {self._run_time.isoformat()}"
-        ran = outcome.run_state != SKIPPED
-        entry = {
-            "run_id": table.version + 1,
-            "graph_run_id": int.from_bytes(hashlib.sha256(run_name.encode()).digest()[:7]),
-            "database_name": self._warehouse.name,
-            "task_name": task_name,
-            "scheduled_time": self._run_time,
-            "started_at": started_at if ran else None,
-            "ended_at": local_now(spark) if ran else None,
-            **vars(outcome),
-        }
-        values = [
-            (wall_time(value) if isinstance(value, datetime) else F.lit(value)).alias(name)
-            for name, value in entry.items()
-        ]
-        table.append(spark.range(1, numPartitions=1).select(*values), run_time=self._run_time)
+    def skip(self, task_name: str) -> Outcome:
+        """Log that a step had nothing to do."""
+        outcome = Outcome(SKIPPED, 0, 0)
+        self._write(self._attempt(task_name) | vars(outcome), _END)
+        return outcome
+
+    def _attempt(self, task_name: str) -> dict:
+        taken = (int(name.partition("-")[0]) for name in self._table.files() if name.endswith((_START, _END)))
+        return self._run | {"run_id": max(taken, default=0) + 1, "task_name": task_name}
+
+    def _end(self, attempt: dict, outcome: Outcome) -> None:
+        self._write(attempt | vars(outcome) | {"ended_at": max(self._now(), attempt["started_at"])}, _END)
+
+    def _write(self, entry: dict, suffix: str) -> None:
+        self._table.folder.write_text(f"{entry['run_id']:08d}{suffix}", json.dumps(entry))
+        self._table.spark.catalog.refreshTable(self._table.name)
+
+    def _now(self) -> str:
+        return local_now(self._table.spark).isoformat()

@@ -1,23 +1,21 @@
-"""Creating and emptying a warehouse, and entering it in the catalog."""
+"""Creating and emptying a warehouse, and looking at it through the catalog."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.flatten import flatten
 from skyledger.schemas import SILVER
-from skyledger.session import concurrently
-from skyledger.sources.catalog import register
+from skyledger.sources.publishing import publishing
+from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
 
-# The catalog name of each layer's table, by its namespace.
-CATALOG_NAMES = {"bronze": "bronze.weather_bronze", "silver": "silver.weather_silver"}
-
 
 def create_warehouse(warehouse: Warehouse) -> None:
     """Create both namespaces if they are absent, and create or replace their tables, empty."""
     check_silver_schema(warehouse.bronze.read())
     empty_warehouse(warehouse)
-    update_catalog(warehouse)
+    warehouse.bronze.recreate()
+    warehouse.silver.recreate()
 
 
 def empty_warehouse(warehouse: Warehouse) -> None:
@@ -25,25 +23,36 @@ def empty_warehouse(warehouse: Warehouse) -> None:
 
     Bronze goes first: should the job stop halfway, no old document is left to reach the emptied silver.
     """
-    warehouse.bronze.truncate()
-    others = (warehouse.silver, warehouse.quarantined_files, warehouse.unreadable_values, warehouse.keyless_rows)
-    concurrently(warehouse.spark, *(table.truncate for table in others))
-
-
-def update_catalog(warehouse: Warehouse) -> None:
-    """Let SQL users see the present state of bronze and silver under their catalog names."""
-    for layer, table in {"bronze": warehouse.bronze, "silver": warehouse.silver}.items():
-        # Dropping a namespace removes its folder, so that folder must not be the one with the data.
-        statement = f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION :folder"
-        warehouse.spark.sql(statement, {"folder": warehouse.folder(f"catalog.{layer}")})
-        register(table, CATALOG_NAMES[layer])
+    for tables in (
+        (warehouse.bronze, warehouse.seen_files, warehouse.quarantined_files),
+        (warehouse.silver, warehouse.unreadable_values, warehouse.keyless_rows),
+    ):
+        with publishing(tables[0]) as batch:
+            batch.progress.clear()
+            for table in tables:
+                batch.truncate(table)
+
+
+def count_by_name(warehouse: Warehouse) -> DataFrame:
+    """What a SQL reader sees in the two layers just now: per ``layer`` and ``day``, the rows and their last write."""
+    counts = warehouse.spark.sql(
+        f"""SELECT 'bronze' AS layer, date(load_ts) AS day, count(*) AS row_count, max(load_ts) AS last_written
+        FROM {warehouse.bronze.name} GROUP BY day
+        UNION ALL
+        SELECT 'silver', date, count(*), max(updated_at) FROM {warehouse.silver.name} GROUP BY date"""
+    )
+    return materialize(counts, "counts")
 
 
 def describe_catalog(warehouse: Warehouse) -> DataFrame:
-    """One row per column of the two tables as the catalog knows them, with the table's row count."""
+    """One row per column of the two tables as the catalog knows them, with the table's row count.
+
+    Positions are those of the declaration. Spark's ``SELECT *`` moves a partition column to the end.
+    """
 
     def describe(layer: str) -> DataFrame:
-        table = warehouse.spark.table(CATALOG_NAMES[layer])
+        declared = getattr(warehouse, layer).widened()
+        table = warehouse.spark.table(declared.name).select(declared.schema.names)
         fields = [
             F.struct(F.lit(place).alias("position"), F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"))
             for place, (name, kind) in enumerate(table.dtypes, start=1)

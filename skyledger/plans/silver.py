@@ -11,94 +11,89 @@ from skyledger.functions.date_sets import Dates, collect_dates
 from skyledger.operators.flatten import UNREADABLE, fields_among, flatten, unreadable_values
 from skyledger.operators.joins import lookup
 from skyledger.operators.merge import matched_rows, rows_of_first_load, unmatched_rows
-from skyledger.schemas import HOUR_KEY, LINEAGE, LOCATION_DAY, TIME
+from skyledger.plans.run_log import count_for_run
+from skyledger.schemas import HOUR_KEY, LINEAGE, LOCATION_DAY
 from skyledger.session import concurrently
-from skyledger.sources.publishing import VERSION
+from skyledger.sources.publishing import progress_of, publishing
 from skyledger.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
-# The mark that holds the last bronze version whose rows a table has taken in.
-BRONZE_VERSION = "bronze_version"
-
-# The same for the corrections among those rows, which only an upsert takes in.
-UPSERTED_VERSION = "upserted_bronze_version"
+# In silver's progress: the bronze files whose rows were merged, and those whose corrections were upserted.
+MERGED_FILES = "merged_files"
+UPSERTED_FILES = "upserted_files"
 
 
 class UnreadableValues(ValueError):
     """A strict merge met values that do not fit their column."""
 
 
-def merge_pending(
-    warehouse: Warehouse, run_time: datetime, keys: Sequence[str] = HOUR_KEY, *, strict: bool = False
-) -> int:
-    """Merge the bronze rows that silver has not taken in yet, as one batch; return the rows inserted.
-
-    Without pending rows no Spark job runs. See :func:`merge_documents` for the rest.
-    """
-    bronze = warehouse.bronze.pinned()
-    merged_version = warehouse.silver.mark(BRONZE_VERSION)
-    if not bronze.has_files(after=merged_version):
-        return 0
-    pending = bronze.read(after=merged_version, with_version=True)
-    return merge_documents(pending, bronze.version, warehouse, run_time, keys, strict=strict)
+def has_pending(warehouse: Warehouse) -> bool:
+    """Whether bronze has files that no merge has taken. This needs no Spark job."""
+    return not warehouse.bronze.files().issubset(progress_of(warehouse.silver).get(MERGED_FILES, ()))
 
 
 @scratch_scope()
-def merge_documents(
-    documents: DataFrame,
-    bronze_version: int,
+def merge_pending(
     warehouse: Warehouse,
     run_time: datetime,
     keys: Sequence[str] = HOUR_KEY,
     *,
     strict: bool = False,
     load_by_load: bool = False,
+    streamed: DataFrame | None = None,
 ) -> int:
-    """Flatten the bronze rows up to ``bronze_version`` and insert those whose key silver lacks.
+    """Flatten the bronze rows that no merge has taken, and insert those whose key silver lacks; return how many.
 
     Existing rows never change. Under the default key, date and hour, one location's hours block
     another's; warehouses with several locations want ``READING_KEY``. Rows with a null in the key are
-    always inserted, so the key alone could not make a rerun harmless. That is done by the bronze version,
-    which is stored in the same write as the rows. Each row also keeps the ``load_ts`` it came from.
+    always inserted, so the key alone could not make a rerun harmless. That is done by the list of merged
+    bronze files, which is published with the rows. Without pending files no Spark job runs. If silver has a
+    column ``load_ts``, each row gets that of its document.
 
     Unreadable values become null and are reported; ``strict`` refuses the whole batch instead. With
-    ``load_by_load`` an earlier load of the batch also blocks the later ones.
+    ``load_by_load`` an earlier load of the batch also blocks the later ones. A stream passes its micro-batch
+    as ``streamed``.
     """
-    silver = warehouse.silver.pinned().widened(load_ts=TIME)
-    merged_version = silver.mark(BRONZE_VERSION)
-    if bronze_version <= merged_version:
-        return 0
-    flattened = _flatten_for(silver, documents.where(F.col(VERSION) > merged_version), VERSION)
-    batch, found = materialize_and_measure(flattened, "batch", dates=collect_dates(), bad_rows=F.count(UNREADABLE))
-    if strict and found["bad_rows"]:
-        example = unreadable_values(batch).first()
-        raise UnreadableValues(
-            f"nothing was merged: {example.source_file} has {example.raw_value!r} as {example.column_name}"
+    with publishing(warehouse.silver) as batch:
+        backlog = batch.catch_up(warehouse.bronze, MERGED_FILES)
+        if not backlog.unread:
+            return 0
+        silver = warehouse.silver.widened()
+        flattened = _flatten_for(silver, backlog.rows(backlog.unread, streamed))
+        rows, found = materialize_and_measure(flattened, "batch", dates=collect_dates(), bad_rows=F.count(UNREADABLE))
+        if strict and found["bad_rows"]:
+            example = unreadable_values(rows).first()
+            raise UnreadableValues(
+                f"nothing was merged: {example.source_file} has {example.raw_value!r} as {example.column_name}"
+            )
+
+        def insert() -> int:
+            inserts = _stamped(_new_rows(rows, found["dates"], silver, keys), run_time)
+            return batch.append(silver, rows_of_first_load(inserts, keys) if load_by_load else inserts)["rows"]
+
+        inserted, _ = concurrently(
+            warehouse.spark,
+            insert,
+            lambda: found["bad_rows"] and batch.append(warehouse.unreadable_values, unreadable_values(rows)),
         )
-
-    def report() -> None:
-        if found["bad_rows"]:
-            _report_once(batch, bronze_version, warehouse.unreadable_values.pinned())
-
-    _, inserts = concurrently(warehouse.spark, report, lambda: _new_rows(batch, found["dates"], silver, keys))
-    if load_by_load:
-        inserts = rows_of_first_load(inserts, keys)
-    return silver.append(_stamped(inserts, run_time), {BRONZE_VERSION: bronze_version}, run_time, found["rows"])
+        count_for_run(batch.progress, run_time, found["rows"], inserted)
+    return inserted
 
 
 @scratch_scope()
 def rebuild_silver(warehouse: Warehouse, run_time: datetime) -> int:
     """Replace silver, and the report of unreadable values, by what all of bronze gives; return the rows."""
-    bronze, silver = warehouse.bronze.pinned(), warehouse.silver.pinned().widened(load_ts=TIME)
-    rows = materialize(_flatten_for(silver, bronze.read()), "rebuilt")
-    marks = {BRONZE_VERSION: bronze.version, UPSERTED_VERSION: 0}
-    written, _ = concurrently(
-        warehouse.spark,
-        lambda: silver.replace(_stamped(rows, run_time), marks),
-        lambda: warehouse.unreadable_values.replace(unreadable_values(rows), marks),
-    )
-    return written
+    with publishing(warehouse.silver) as batch:
+        backlog, silver = batch.catch_up(warehouse.bronze, MERGED_FILES), warehouse.silver.widened()
+        batch.progress.pop(UPSERTED_FILES, None)
+        rows = materialize(_flatten_for(silver, backlog.rows(backlog.present)), "rebuilt")
+        written, _ = concurrently(
+            warehouse.spark,
+            lambda: batch.replace(silver, _stamped(rows, run_time)),
+            lambda: batch.replace(warehouse.unreadable_values, unreadable_values(rows)),
+        )
+    return written["rows"]
 
 
 def gate_loads(bronze: DataFrame, typed: Table, report: Table, run_time: datetime) -> DataFrame:
@@ -118,9 +113,9 @@ def gate_loads(bronze: DataFrame, typed: Table, report: Table, run_time: datetim
     return verdicts
 
 
-def _flatten_for(target: Table, documents: DataFrame, *keep: str) -> DataFrame:
+def _flatten_for(target: Table, documents: DataFrame) -> DataFrame:
     """The hourly rows with every field that ``target`` stores, their lineage and their unreadable values."""
-    return flatten(documents, fields_among(target.schema.names), keep=[*LINEAGE, *keep], with_unreadable=True)
+    return flatten(documents, fields_among(target.schema.names), keep=LINEAGE, with_unreadable=True)
 
 
 def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
@@ -133,22 +128,15 @@ def _new_rows(batch: DataFrame, batch_dates: Dates, silver: Table, keys: Sequenc
     As far as the key allows, only silver's folders of the batch's dates are read, and of those only the
     location-days that the batch brings again. The cost then follows the batch and not the history.
     """
-    dates = batch_dates if "date" in keys else None
-    if not silver.has_files(dates=dates):
+    partitions = silver.partitions_of(batch_dates) if "date" in keys else silver.partitions()
+    if not partitions:
         return batch
-    known = silver.read(dates=dates)
+    known = silver.read(partitions)
     if set(LOCATION_DAY) < set(keys):
         known = matched_rows(known, batch, LOCATION_DAY)
     return unmatched_rows(batch, known, keys)
 
 
-def _report_once(batch: DataFrame, bronze_version: int, report: Table) -> None:
-    """Report the batch's unreadable values, except those that an interrupted merge reported already."""
-    reported = report.mark(BRONZE_VERSION)
-    if reported < bronze_version:
-        report.append(unreadable_values(batch.where(F.col(VERSION) > reported)), {BRONZE_VERSION: bronze_version})
-
-
 def _verdicts(bronze: DataFrame, rows: DataFrame) -> DataFrame:
     documents = bronze.groupBy(*LINEAGE).agg(F.count("*").alias("documents"))
     findings = rows.groupBy(*LINEAGE).agg(F.count("*").alias("hour_rows"), F.count(UNREADABLE).alias("bad_rows"))

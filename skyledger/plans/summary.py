@@ -1,10 +1,13 @@
 """A stored summary per city and date that follows silver."""
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.predicates import present
 from skyledger.schemas import CITY, DATE, DOUBLE, LONG, TEXT, columns
+from skyledger.sources.publishing import publishing
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -20,33 +23,30 @@ _SUMMARY = columns(
     temp_sum=DOUBLE,
     temp_count=LONG,
 )
-_SILVER_VERSION = "silver_version"
 
 
 def summary_table(warehouse: Warehouse) -> Table:
     """Where the summary is stored."""
-    return warehouse.table("reports.daily_summary", _SUMMARY, date_column="date")
+    return warehouse.table("reports.daily_summary", _SUMMARY, partition_by=["date"])
 
 
 def refresh_daily_summary(warehouse: Warehouse) -> None:
-    """Bring the summary up to silver's present version, rewriting only the dates that changed.
+    """Bring the summary up to date with silver, rewriting only the dates that changed.
 
-    The first refresh, and one after silver was replaced as a whole, summarize everything. Later ones read
-    just the silver rows written since, and add them to the stored figures of their dates.
+    Just the silver files that came since the last refresh are read, and added to the stored figures of their
+    dates. A date whose rows were rewritten is summarized anew.
     """
-    silver, summary = warehouse.silver.pinned(), summary_table(warehouse).pinned()
-    summarized, marks = summary.mark(_SILVER_VERSION), {_SILVER_VERSION: silver.version}
-    if summarized == silver.version:
-        return
-    if summarized == 0 or summarized < silver.manifest.since:
-        summary.replace(_summarize(silver.read(), new_rows=F.lit(0)), marks)
-        return
-
-    rewritten = silver.manifest.dates_replaced(after=summarized)
-    extended = silver.manifest.dates_written(after=summarized) - rewritten
-    stored = summary.read(dates=extended).withColumn("new_rows", F.lit(0))
-    added = _summarize(silver.read(after=summarized), new_rows=F.count("*"))
-    summary.replace_dates(_add_up(stored.unionByName(added)), rewritten, marks)
+    summary = summary_table(warehouse)
+    with publishing(summary) as batch:
+        is_first = not batch.progress
+        backlog = batch.catch_up(warehouse.silver, "summarized_files")
+        if backlog.present == backlog.read:
+            return
+        files = backlog.unread_or_rewritten
+        extended = summary.partitions().intersection(map(posixpath.dirname, files)) - backlog.rewritten
+        stored = summary.read(extended).withColumn("new_rows", F.lit(0))
+        added = _summarize(backlog.rows(files), new_rows=F.lit(0) if is_first else F.count("*"))
+        batch.replace_partitions(summary, _add_up(stored.unionByName(added)), backlog.rewritten)
 
 
 def read_daily_summary(warehouse: Warehouse) -> DataFrame:

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from skyledger.functions.json_text import FORECAST_DAYS, array_length, city_of, json_at
-from skyledger.functions.paths import in_date_folder
 from skyledger.operators.documents import documents_of, for_display, payload_as
 from skyledger.schemas import LINEAGE
-from skyledger.sources.landing import Landing
+from skyledger.sources.landing import LandingFolder
 
 
 def landed_documents(files: DataFrame) -> DataFrame:
@@ -16,9 +15,9 @@ def landed_documents(files: DataFrame) -> DataFrame:
     return for_display(documents_of(files.select("file_path", "body")))
 
 
-def landed_on(landing: Landing, day: date) -> DataFrame:
-    """The documents in one date's folders, under any prefix. No other file is opened."""
-    return landed_documents(landing.with_bodies(landing.files().where(in_date_folder("file_path", day))))
+def landed_on(landing: LandingFolder, day: date, nested_dates: bool = True) -> DataFrame:
+    """The documents in one date's folders, under any prefix. No other file is gathered or opened."""
+    return landed_documents(landing.with_bodies(landing.files(day, nested_dates)))
 
 
 def bronze_preview(bronze: DataFrame) -> DataFrame:

@@ -42,6 +42,10 @@ API_RESPONSES = columns(
     body=TEXT,
 )
 
+API_REPLIES = columns(
+    reply_id=LONG, config_id=LONG, target_date=DATE, attempt=INT, http_status=INT, elapsed_ms=INT, body=TEXT
+)
+
 STAGE_FILES = columns(file_path=TEXT, modified_at=TIME, body=TEXT)
 
 BRONZE = columns(payload=VARIANT, source_file=TEXT, load_ts=TIME)
@@ -84,6 +88,8 @@ DATE_FILTERS = columns(filter_id=LONG, start_date=DATE, end_date=DATE)
 
 # The warehouse's own run log has the shape of TASK_RUNS, so the monitoring reports read both.
 RUN_LOG = columns(TASK_RUNS, rows_in=LONG)
+ARRIVALS = columns(file_path=TEXT, modified_at=TIME, stored_path=TEXT)
+SEEN_FILES = columns(file_path=TEXT, seen_until=TIME, reason=TEXT, day=DATE)
 QUARANTINED_FILES = columns(STAGE_FILES, reason=TEXT, load_ts=TIME)
 QUARANTINED_RESPONSES = columns(API_RESPONSES, verdict=TEXT)
 KEYLESS_ROWS = columns(SILVER, source_file=TEXT, load_ts=TIME)
@@ -106,6 +112,7 @@ HUMIDITY_RANGE = (0, 100)
 # The two steps of the nightly load and the states that a run log gives them.
 BRONZE_TASK = "load_stage_to_bronze"
 SILVER_TASK = "load_bronze_to_silver"
+EXECUTING = "EXECUTING"
 SUCCEEDED = "SUCCEEDED"
 FAILED = "FAILED"
 SKIPPED = "SKIPPED"

@@ -1,4 +1,4 @@
-"""Calling the weather-history API from Spark tasks."""
+"""Calling the weather-history API from Spark tasks, or taking its replies from a table."""
 
 import http.client
 import secrets
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.schemas import API_RESPONSES
@@ -124,3 +124,35 @@ class HistoryApi:
             return None
         # Error pages often quote the request, and their text is going to be stored.
         return reply._replace(body=reply.body.replace(self.api_key, "<key>")) if reply.status >= 400 else reply
+
+
+@dataclass(frozen=True)
+class RecordedApi:
+    """The API as a table of its replies by configuration, date and attempt, such as a provider's bulk delivery."""
+
+    replies: DataFrame
+    timeout_seconds: float = HistoryApi.timeout_seconds
+    retries: int = HistoryApi.retries
+
+    def fetch(self, calls: DataFrame) -> DataFrame:
+        """The attempts that :meth:`HistoryApi.fetch` makes when it gets these replies.
+
+        An attempt without a reply, or with one that takes too long, times out. Of several replies to one attempt,
+        that with the smallest ``reply_id`` counts.
+        """
+        call, outcome = ["config_id", "target_date"], ["http_status", "elapsed_ms", "body"]
+        is_in_time = F.coalesce("elapsed_ms", F.lit(0)) <= 1000 * self.timeout_seconds
+        replies = self.replies.groupBy(*call, "attempt").agg(
+            F.min_by(F.when(is_in_time, F.struct(*outcome)), "reply_id").alias("reply")
+        )
+        possible = calls.select(*call, F.explode(F.sequence(F.lit(1), F.lit(self.retries + 1))).alias("attempt"))
+        final = F.min(F.when(~F.col("reply.http_status").isin(*RETRY_STATUSES), F.col("attempt")))
+        return (
+            possible.join(replies, [*call, "attempt"], "left")
+            .withColumn("final", final.over(Window.partitionBy(*call)))
+            .where("final IS NULL OR attempt <= final")
+            .select("*", "reply.*", F.localtimestamp().alias("fetched_at"))
+            .withColumn("request_id", F.xxhash64(*call, "fetched_at"))
+            .withColumn("response_id", F.xxhash64("request_id", "attempt"))
+            .select(API_RESPONSES.names)
+        )

@@ -1,23 +1,16 @@
 """Reading and writing trees of files with Spark's own file sources."""
 
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.session import task_slots, tuned
 
-# By default a file stream ignores files a week older than the newest it has seen. Late files must count.
-NEVER_TOO_OLD = "36500d"
-
-_WRITE_OPTIONS = {
-    # Documents are read whole, and piecing a shredded variant together again takes twice as long.
-    "spark.sql.variant.inferShreddingSchema": "false",
-    # On mounted storage, do without the hidden checksum twin that Hadoop writes beside every file.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# Documents are read whole, and piecing a shredded variant together again takes twice as long.
+WRITE_OPTIONS = {"spark.sql.variant.inferShreddingSchema": "false"}
 
 # With fewer shuffle partitions than this, the handful of dates in a load would often share one.
 _LEAST_WRITE_PARTITIONS = 64
@@ -35,10 +28,15 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(spark)})
 
 
-def write_folder(
-    rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: str | None = None, **measures: Column
+def write_folder(rows: DataFrame, folder: str, **measures: Column) -> dict[str, Any]:
+    """Write rows into a new folder as Parquet, by :func:`write_balanced`."""
+    return write_balanced(rows, (), lambda writer: writer.options(**WRITE_OPTIONS).parquet(folder), **measures)
+
+
+def write_balanced(
+    rows: DataFrame, partition_by: Sequence[str], write: Callable[[DataFrameWriter], None], **measures: Column
 ) -> dict[str, Any]:
-    """Write rows into a new folder. Returns their number as ``rows``, and the aggregates in ``measures``.
+    """Have rows written. Returns their number as ``rows``, and the aggregates in ``measures``.
 
     The rebalance gathers each partition into few large files, and splits one that is too big for a task.
     It goes by compressed size, in which a million copies of one row weigh next to nothing, so every row
@@ -48,12 +46,12 @@ def write_folder(
     measures["rows"] = F.count("*")
     if partition_by:
         rows = rows.withColumn(_BALLAST, F.hash(F.monotonically_increasing_id()))
-        rows = rows.hint("rebalance", max(task_slots(spark), _LEAST_WRITE_PARTITIONS), partition_by)
+        rows = rows.hint("rebalance", max(task_slots(spark), _LEAST_WRITE_PARTITIONS), *partition_by)
         # Measuring the ballast keeps Catalyst from dropping it before the shuffle.
         measures[_BALLAST] = F.max(_BALLAST)
     rows = rows.observe(written, *(value.alias(name) for name, value in measures.items())).drop(_BALLAST)
     with tuned(spark, _rebalancing(spark) if partition_by else {}):
-        rows.write.save(folder, file_format, partitionBy=partition_by, **_WRITE_OPTIONS)
+        write(rows.write)
     return written.get
 
 

@@ -6,6 +6,7 @@ load joins that listing against what it has seen, and opens only the files that
 """
 
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 from typing import Protocol
 
@@ -17,12 +18,9 @@ from skyledger.functions.paths import from_stored_path, to_stored_path
 from skyledger.schemas import columns
 from skyledger.session import task_slots
 from skyledger.sources import landing_io
-from skyledger.sources.folders import NEVER_TOO_OLD
 from skyledger.sources.scratch import materialize, materialize_and_measure
 from skyledger.sources.storage import Folder
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class Landing(Protocol):
     """Landed files, as the loads see them."""
@@ -55,15 +53,19 @@ class LandingFolder:
         self.root = root
         self._uri = Folder(spark, root).uri
 
-    def files(self) -> DataFrame:
+    def files(self, day: date | None = None, nested_dates: bool = True) -> DataFrame:
         """List the tree as it is now, without opening a file.
 
         Each pass spreads the folders that the last one left over all tasks, so no branch is too large. What
         a pass finds is stored, and a task that has to run again later cannot see another tree.
+
+        With a ``day``, tasks gather only the files below folders of that date. They look for those inside the
+        folders of other dates too, unless ``nested_dates`` is off; then the others are not even opened.
         """
+        list_below = partial(landing_io.list_below, self._uri, date_folder=day and f"date={day}", nested=nested_dates)
         folders, parts = self.spark.range(1, numPartitions=1).select(F.lit("").alias("stored_path")), []
         while True:
-            entries = folders.mapInArrow(partial(landing_io.list_below, self._uri), landing_io.ENTRY_COLUMNS)
+            entries = folders.mapInArrow(list_below, landing_io.ENTRY_COLUMNS)
             entries, found = materialize_and_measure(entries, "listing", files=F.count_if("is_file"))
             parts.append(entries.where("is_file"))
             if found["files"] == found["rows"]:
@@ -104,24 +106,19 @@ class LandingFolder:
         receipts = contents.mapInArrow(partial(landing_io.write_contents, self._uri), contents.drop("content").schema)
         return materialize(receipts.drop("stored_path"), "landed")
 
-    def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Files as they appear, each path once. Spark's file source leaves out empty files."""
-        Folder(self.spark, self.root).create()
-        found = self.spark.readStream.load(
-            self.root,
-            "binaryFile",
-            _BINARY_FILE,
-            recursiveFileLookup=True,
-            maxFileAge=NEVER_TOO_OLD,
-            **({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}),
-        )
-        below_root = F.substr(F.col("path"), F.lit(len(f"{self._uri}/") + 1))
-        # Spark reckons 4 MB for opening a file, and would give each task only 32 documents.
-        return found.coalesce(task_slots(self.spark)).select(
-            from_stored_path(below_root).alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.col("content").cast("string").alias("body"),
-        )
+
+@dataclass(frozen=True)
+class ListedFiles:
+    """Some files of a landing folder, as rows of earlier listings. A file that was listed twice counts once."""
+
+    listed: DataFrame
+    folder: LandingFolder
+
+    def files(self) -> DataFrame:
+        return self.listed.groupBy("file_path", "stored_path").agg(F.max("modified_at").alias("modified_at"))
+
+    def with_bodies(self, files: DataFrame) -> DataFrame:
+        return self.folder.with_bodies(files)
 
 
 def _with_stored_path(files: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the tasks behind the landing folder do: list, read and write files, batch by batch."""
 
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
+from skyledger.functions.paths import WORKING_NAMES
 from skyledger.sources.task_storage import list_folder, read_file, resolve, write_file
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,22 +22,34 @@ _ENTRY = pa.schema({"stored_path": pa.string(), "is_file": pa.bool_(), "size": p
 # A task gives its unopened folders back once they outnumber twice its share by this many.
 _SPARE_FOLDERS = 64
 
+_HAS_WORKING_NAME = re.compile(rf"/(?:{WORKING_NAMES})(?![^/])")
+
 _FILES_PER_BATCH = 256
 _REQUESTS_IN_FLIGHT = 16
 
 
-def list_below(root: str, folders: Batches) -> Batches:
-    """Yield the files below the folders and, where the tree fans out, the folders left for other tasks."""
+def list_below(root: str, folders: Batches, date_folder: str | None = None, nested: bool = True) -> Batches:
+    """Yield the files below the folders and, where the tree fans out, the folders left for other tasks.
+
+    With ``date_folder``, only files below a folder of that name count, which may be ``nested`` in other dates' ones.
+    """
+
+    def is_wanted(entry: dict) -> bool:
+        names = entry["stored_path"].split("/")
+        if entry["is_file"]:
+            return not date_folder or date_folder in names[:-1]
+        return not date_folder or nested or date_folder in names or not names[-1].startswith("date=")
+
     system, base = resolve(root)
     waiting = [path for batch in folders for path in batch["stored_path"].to_pylist()]
     share = len(waiting)
     while 0 < len(waiting) <= 2 * share + _SPARE_FOLDERS:
         folder = f"{base}/{waiting.pop()}".rstrip("/")
         found = list_folder(system, folder)
-        if share > 1 and _is_one_prefix(found):
+        if share > 1 and nested and _is_one_prefix(found):
             # The calendar bounds a prefix's files, and an object store lists a thousand of them per request.
             found = [entry for entry in list_folder(system, folder, recursive=True) if entry.is_file]
-        entries = _visible(base, found)
+        entries = list(filter(is_wanted, _described(base, found)))
         waiting += [entry["stored_path"] for entry in entries if not entry["is_file"]]
         yield pa.RecordBatch.from_pylist([entry for entry in entries if entry["is_file"]], _ENTRY)
     yield pa.RecordBatch.from_pylist([{"stored_path": path, "is_file": False} for path in waiting], _ENTRY)
@@ -65,12 +79,12 @@ def _is_one_prefix(entries: list[fs.FileInfo]) -> bool:
     return {entry.base_name.startswith("date=") for entry in entries if not entry.is_file} == {True}
 
 
-def _visible(base: str, found: Iterable[fs.FileInfo]) -> list[dict]:
-    """Describe entries relative to ``base``, leaving out hidden ones as Hadoop does."""
+def _described(base: str, found: Iterable[fs.FileInfo]) -> list[dict]:
+    """Describe entries relative to ``base``, leaving out only markers and files that are still being written."""
     return [
         {"stored_path": path[1:], "is_file": entry.is_file, "size": entry.size, "modified_ns": entry.mtime_ns}
         for entry in found
-        if "/." not in (path := entry.path[len(base) :]) and "/_" not in path
+        if not _HAS_WORKING_NAME.search(path := entry.path[len(base) :])
     ]
 
 

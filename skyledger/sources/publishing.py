@@ -1,66 +1,190 @@
-"""Publishing a job's output all at once, as the next numbered folder below a root.
+"""Writing a job's batch so that a stop at any moment neither loses nor doubles a row.
 
-Spark's overwrite mode deletes before it writes, and its append mode shows half a batch if the job dies
-while committing. Here a job writes a fresh folder, ``version=N``, which counts only once it holds a
-manifest. Earlier versions are never touched, so a stop at any moment loses nothing.
+The batch is staged in full. Then one small file records the job's progress together with what is to be published,
+and the staged files are moved into their tables. Publishing can be repeated: whoever finds an unfinished record
+completes it.
 """
 
 import json
+import posixpath
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import Any, Literal
 
-from skyledger.sources.storage import Folder
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-VERSION = "version"
-_MANIFEST = "_manifest.json"
+from skyledger.sources.storage import Folder
+from skyledger.sources.table import FILE, Table
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another job published a version after this one had read its input."""
+    """Another job published a batch after this one had read its progress."""
 
 
 @dataclass(frozen=True)
-class Publication:
-    """The newest complete version below ``root``; version 0 if there is none yet."""
-
-    root: Folder
-    version: int
-    manifest: dict
-    next_version: int
-
-    @classmethod
-    def latest(cls, root: Folder) -> "Publication":
-        """Look up the newest version, passing over folders whose job never finished."""
-        taken = stored_versions(root)
-        next_version = max(taken, default=0) + 1
-        for version in reversed(taken):
-            if content := root.read_text(f"{VERSION}={version}/{_MANIFEST}"):
-                return cls(root, version, json.loads(content), next_version)
-        return cls(root, 0, {}, next_version)
+class Backlog:
+    """The files that a table has now, beside those that a job has read."""
+
+    table: Table
+    present: set[str]
+    read: set[str]
+
+    @property
+    def unread(self) -> set[str]:
+        """The files that came since."""
+        return self.present - self.read
+
+    @property
+    def rewritten(self) -> set[str]:
+        """The partitions that lost a file which the job had read. An unpartitioned table has one, the empty text."""
+        return set(map(posixpath.dirname, self.read - self.present))
 
     @property
-    def folder(self) -> str:
-        """Where this version's files lie."""
-        return version_folder(self.root.location, self.version)
-
-    def publish_next(self, write: Callable[[str], dict]) -> "Publication":
-        """Let ``write`` fill a folder and return its manifest, then make that folder the next version."""
-        final = f"{VERSION}={self.next_version}"
-        draft = f"_draft-{uuid.uuid4().hex}" if self.root.can_rename else final
-        manifest = write(f"{self.root.location}/{draft}")
-        if Publication.latest(self.root).version == self.version:
-            self.root.write_text(f"{draft}/{_MANIFEST}", json.dumps(manifest))
-            if draft == final or self.root.rename(draft, final):
-                return Publication(self.root, self.next_version, manifest, self.next_version + 1)
-        raise ConcurrentWrite(f"{self.root.location} has moved on from version {self.version}; run the job again")
-
-
-def version_folder(root: str, version: int) -> str:
-    """The folder of one version."""
-    return f"{root}/{VERSION}={version}"
-
-
-def stored_versions(root: Folder) -> list[int]:
-    """The numbers of all version folders below ``root``, ascending."""
-    return sorted(map(int, root.partition_values(VERSION)))
+    def unread_or_rewritten(self) -> set[str]:
+        """What a job must read that drops all it had derived from the rewritten partitions."""
+        rewritten = self.rewritten
+        return self.unread | {file for file in self.present if posixpath.dirname(file) in rewritten}
+
+    def rows(self, files: set[str], streamed: DataFrame | None = None) -> DataFrame:
+        """The rows of some files, taken from a micro-batch of the table's stream as far as it holds them.
+
+        A micro-batch may be cut while a batch is moving in. The rest of that batch then comes from the table.
+        """
+        if streamed is None:
+            return self.table.read(files)
+        at_hand = files.intersection(streamed.agg(F.collect_set(FILE)).first()[0])
+        return streamed.where(F.col(FILE).isin(at_hand)).drop(FILE).union(self.table.read(files - at_hand))
+
+
+@dataclass
+class Batch:
+    """What a job is about to publish, and its ``progress``: any JSON that it wants to find again on its next run."""
+
+    staging: Folder
+    progress: dict[str, Any]
+    steps: list[dict] = field(default_factory=list)
+
+    def catch_up(self, source: Table, key: str) -> Backlog:
+        """Note under ``key`` that the job has read all files of a table, and return where it stood before."""
+        backlog = Backlog(source, _settled_files(source), set(self.progress.get(key, ())))
+        self.progress[key] = sorted(backlog.present)
+        return backlog
+
+    def append(self, table: Table, rows: DataFrame, **measures: Column) -> dict[str, Any]:
+        """Stage new rows. Returns their number as ``rows``, their ``files``, and the aggregates in ``measures``."""
+        return self._stage(table, rows, "nothing", **measures)
+
+    def replace(self, table: Table, rows: DataFrame) -> dict[str, Any]:
+        """Stage the whole new content of a table. It may be computed from the table itself."""
+        return self._stage(table, rows, "all")
+
+    def replace_partitions(self, table: Table, rows: DataFrame, emptied: Collection[str] = ()) -> dict[str, Any]:
+        """Stage the whole new content of the rows' own partitions and of ``emptied``. Others stay untouched."""
+        return self._stage(table, rows, "own", emptied)
+
+    def truncate(self, table: Table) -> None:
+        """Have a table emptied."""
+        self.steps.append({"table": _described(table), "dropped": None, "staged": None})
+
+    def _stage(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: Literal["nothing", "own", "all"],
+        emptied: Collection[str] = (),
+        **measures: Column,
+    ) -> dict[str, Any]:
+        staged = Folder(table.spark, f"{self.staging.location}/{uuid.uuid4().hex}")
+        found = table.stage(rows, staged, **measures)
+        files = staged.names(depth=len(table.partition_by) + 1) if found["rows"] else []
+        dropped = {"nothing": [], "own": sorted({*emptied, *map(posixpath.dirname, files)}), "all": None}[replacing]
+        self.steps.append({"table": _described(table), "dropped": dropped, "staged": staged.uri if files else None})
+        return found | {"files": files}
+
+
+@contextmanager
+def publishing(owner: Table) -> Iterator[Batch]:
+    """Collect a batch in the block, and publish it at the end unless the block fails.
+
+    All jobs that write to the table ``owner`` share one record of progress, and must run one after the other. Their
+    batches may also write to tables that no other job writes to, such as their quarantines.
+    """
+    before = _completed(owner, _record(owner))
+    progress = json.dumps(before["progress"])
+    batch = Batch(_beside(owner, f"_staging/{uuid.uuid4().hex}"), json.loads(progress))
+    try:
+        yield batch
+        if _record(owner) != before:
+            raise ConcurrentWrite(f"another job wrote to {owner.name} meanwhile; run this one again")
+    except BaseException:
+        batch.staging.remove()
+        raise
+    if batch.steps or json.dumps(batch.progress) != progress:
+        record = {"batch": batch.staging.location, "progress": batch.progress, "unfinished": batch.steps}
+        _completed(owner, _saved(owner, record))
+        batch.staging.remove()
+
+
+def finish_publishing(owner: Table) -> None:
+    """Complete the batch of a job that was stopped while it published, if there is one."""
+    _completed(owner, _record(owner))
+
+
+def progress_of(owner: Table) -> dict[str, Any]:
+    """What the last batch of a table's jobs recorded."""
+    return _record(owner)["progress"]
+
+
+def _completed(owner: Table, record: dict) -> dict:
+    """Publish what a record calls unfinished. Old rows go first, and never again once new ones may have moved in."""
+    steps = record["unfinished"]
+    if dropping := [step for step in steps if step["dropped"] != []]:
+        for step in dropping:
+            _table(owner, step).truncate(step["dropped"])
+        record = _saved(owner, record | {"unfinished": [step | {"dropped": []} for step in steps]})
+    _move_in(owner, steps)
+    return _saved(owner, record | {"unfinished": []}) if steps else record
+
+
+def _move_in(owner: Table, steps: list[dict]) -> None:
+    for step in steps:
+        if step["staged"]:
+            _table(owner, step).take_in(Folder(owner.spark, step["staged"]))
+
+
+def _settled_files(table: Table) -> set[str]:
+    """The files of a table, with all of a batch or none of it."""
+    while True:
+        record = _record(table)
+        if all(step["dropped"] == [] for step in record["unfinished"]):
+            _move_in(table, record["unfinished"])
+        files = table.files()
+        if _record(table) == record:
+            return files
+
+
+def _record(owner: Table) -> dict:
+    stored = _beside(owner, "_progress").read_text(f"{posixpath.basename(owner.root)}.json")
+    return json.loads(stored) if stored else {"progress": {}, "unfinished": []}
+
+
+def _saved(owner: Table, record: dict) -> dict:
+    _beside(owner, "_progress").write_text(f"{posixpath.basename(owner.root)}.json", json.dumps(record))
+    return record
+
+
+def _beside(table: Table, name: str) -> Folder:
+    return Folder(table.spark, f"{posixpath.dirname(table.root)}/{name}")
+
+
+def _described(table: Table) -> dict:
+    settings = {name: getattr(table, name) for name in ("name", "partition_by", "file_format", "defaults", "options")}
+    return settings | {"root": table.folder.uri, "schema": table.schema.jsonValue()}
+
+
+def _table(owner: Table, step: dict) -> Table:
+    return Table(owner.spark, **step["table"] | {"schema": StructType.fromJson(step["table"]["schema"])})

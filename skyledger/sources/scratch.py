@@ -19,15 +19,19 @@ LOCAL_SCRATCH_VARIABLE = "SKYLEDGER_LOCAL_SCRATCH"
 _written_in_scope: ContextVar[list[Folder]] = ContextVar("written_in_scope")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new location that every executor can reach: below ``spark.checkpoint.dir``, else in the SQL warehouse."""
-    shared = (
+def scratch_root(spark: SparkSession) -> str:
+    """A folder that every executor can reach: ``spark.checkpoint.dir``, or else one in the SQL warehouse."""
+    return (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
         or (is_local(spark) and os.environ.get(LOCAL_SCRATCH_VARIABLE))
         or f"{spark.conf.get('spark.sql.warehouse.dir')}/skyledger-scratch"
-    )
-    return f"{shared.rstrip('/')}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    ).rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new location below :func:`scratch_root`."""
+    return f"{scratch_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -4,6 +4,8 @@ Reports read a snapshot directly. Jobs that write run on a working copy in the s
 so that a load or a repair can be tried on real data while the snapshot stays as it is.
 """
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -12,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
-from skyledger.session import spread
+from skyledger.session import concurrently, spread
 from skyledger.sources.landing import LandingFolder
-from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.table import Table
+from skyledger.sources.scratch import scratch_folder, scratch_root
+from skyledger.sources.storage import Folder
+from skyledger.sources.table import location_in_catalog
 from skyledger.sources.warehouse import Warehouse
 
 # Jobs on a snapshot take this for the present unless told otherwise, which makes their results repeatable.
@@ -42,6 +45,11 @@ class Snapshot:
         """One row per HTTP attempt."""
         return self._read("api_responses", schemas.API_RESPONSES)
 
+    @property
+    def api_replies(self) -> DataFrame:
+        """One row per reply that the API has for an attempt at a call."""
+        return self._read("api_replies", schemas.API_REPLIES)
+
     @property
     def stage_files(self) -> DataFrame:
         """One row per file in the landing folder."""
@@ -68,14 +76,27 @@ class Snapshot:
         return self._read("date_filters", schemas.DATE_FILTERS)
 
     def working_warehouse(self, *, bronze: bool = False, silver: bool = False) -> Warehouse:
-        """A new warehouse. The chosen layers start as in the snapshot, with all of bronze pending."""
-        warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
-        if bronze:
-            self._fill(warehouse.bronze, "weather_bronze", schemas.BRONZE_TEXT)
-        if silver:
-            self._fill(warehouse.silver, "weather_silver", schemas.SILVER)
+        """A new warehouse with namespaces of its own. The chosen layers start as in the snapshot."""
+        prefix = f"trial_{uuid.uuid4().hex[:12]}_"
+        warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), prefix=prefix)
+        self.copy_into(warehouse, bronze=bronze, silver=silver)
         return warehouse
 
+    def plainly_named_warehouse(self) -> Warehouse:
+        """The one working warehouse whose namespaces have no prefix. It cannot take them from a real warehouse."""
+        bronze = location_in_catalog(self.spark, "bronze.weather_bronze") or ""
+        is_working_copy = bronze.startswith(f"{Folder(self.spark, scratch_root(self.spark)).uri}/")
+        root = bronze.rsplit("/", 2)[0] if is_working_copy else scratch_folder(self.spark, "warehouse")
+        return Warehouse(self.spark, root)
+
+    def copy_into(self, warehouse: Warehouse, *, bronze: bool = True, silver: bool = True) -> None:
+        """Insert all rows of the chosen layers into a warehouse, where those of bronze are then pending."""
+        concurrently(
+            self.spark,
+            lambda: bronze and warehouse.bronze.append(self.bronze),
+            lambda: silver and warehouse.silver.append(self.silver),
+        )
+
     def working_landing(self, *, restore: bool = False) -> LandingFolder:
         """A new landing folder: empty, or with the snapshot's files restored."""
         landing = LandingFolder(self.spark, scratch_folder(self.spark, "landing"))
@@ -84,28 +105,18 @@ class Snapshot:
         return landing
 
     @cached_property
-    def _live_tables(self) -> dict[str, Table]:
+    def _live_tables(self) -> dict[str, Callable[[], DataFrame]]:
         live = Warehouse(self.spark, self.folder)
         if not live.exists():
             return {}
         return {
-            "api_responses": live.response_log.pinned(),
-            "weather_bronze": live.bronze.pinned(),
-            "weather_silver": live.silver.pinned(),
-            "task_runs": live.run_log.pinned(),
+            "api_responses": live.response_log.read,
+            "weather_bronze": live.bronze.read,
+            "weather_silver": live.silver.read,
+            "task_runs": live.run_history,
         }
 
-    def _location(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
-
     def _read(self, name: str, schema: StructType) -> DataFrame:
         if name in self._live_tables:
-            return self._live_tables[name].read().select(schema.names)
-        return self.spark.read.schema(schema).parquet(self._location(name))
-
-    def _fill(self, table: Table, name: str, schema: StructType) -> None:
-        """Exported files are adopted where they lie; only a live table has to be copied."""
-        if name in self._live_tables:
-            table.replace(self._read(name, schema))
-        else:
-            table.adopt(self._location(name), schema)
+            return self._live_tables[name]().select(schema.names)
+        return self.spark.read.schema(schema).parquet(f"{self.folder.rstrip('/')}/{name}.parquet")

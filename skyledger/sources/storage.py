@@ -1,13 +1,12 @@
 """Small operations on shared storage, through the same file systems and credentials that Spark itself uses."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# Schemes that rename a folder in one step. Object stores cannot, but make each single write atomic instead.
-_RENAMING_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs")
-
 
 class Folder:
     """A folder that need not exist. PySpark has no file API, so this calls Hadoop's."""
@@ -16,30 +15,22 @@ class Folder:
         self.spark = spark
         self.location = location.rstrip("/")
         self._new_path = self._java_class("org.apache.hadoop.fs.Path")
-        self._system = self._path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path().getFileSystem(self._settings)
 
     @property
     def uri(self) -> str:
         """The location with its scheme, which means the same place to every process."""
         return self._system.makeQualified(self._path()).toString()
 
-    @property
-    def can_rename(self) -> bool:
-        """Whether renames are atomic."""
-        return self.uri.partition(":")[0] in _RENAMING_SCHEMES
-
-    def names(self, below: str = "") -> list[str]:
-        """The names of the entries in this folder, or in one below it."""
-        if not self._system.exists(self._path(below)):
-            return []
-        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path(below)))
+    def names(self, below: str = "", depth: int = 1) -> list[str]:
+        """The relative paths of the entries ``depth`` levels down, but for those that Spark's readers pass over."""
+        found = self._system.globStatus(self._path("/".join([below, *"*" * depth])))
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         # Joined in the JVM, the listing comes over in one call instead of several per entry.
         listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
-
-    def partition_values(self, column: str) -> list[str]:
-        """The values in the entries that are named ``<column>=<value>``, as they are spelled there."""
-        return sorted(name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}="))
+        relative = (path.split("/")[-depth:] for path in listing.split("\n") if path)
+        return ["/".join(names) for names in relative if not any(name.startswith(("_", ".")) for name in names)]
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if it does not exist."""
@@ -49,14 +40,28 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small file that does not exist yet."""
-        with closing(self._system.create(self._path(name), False)) as stream:
+        """Write a small file, in place of any of that name. It appears by a rename, so no reader sees a part."""
+        draft, final = self._path(f".{uuid.uuid4().hex}"), self._path(name)
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-
-    def rename(self, name: str, new_name: str) -> bool:
-        """Rename a folder below this one, and say whether that worked. It does not if the new name is taken."""
-        # Given the name of an existing folder, Hadoop moves into it and reports success.
-        return self._system.rename(self._path(name), self._path(new_name)) and name not in self.names(new_name)
+        if not self._system.rename(draft, final):
+            options = self._java_class("org.apache.hadoop.fs.Options$Rename")
+            overwrite = self.spark.sparkContext._gateway.new_array(options, 1)
+            overwrite[0] = options.OVERWRITE
+            context = self._java_class("org.apache.hadoop.fs.FileContext")
+            context.getFileContext(self._system.getUri(), self._settings).rename(draft, final, overwrite)
+
+    def move_into(self, target: "Folder", depth: int, below: str = "") -> None:
+        """Move the files ``depth`` levels down to the same places in ``target``, beside those that it has.
+
+        This may be repeated, even by two processes at once.
+        """
+        taken = set(target.names(below)) if depth > 1 else set()
+        for name in self.names(below):
+            if name in taken:
+                self.move_into(target, depth - 1, f"{below}/{name}")
+            else:
+                self._move(f"{below}/{name}", target)
 
     def create(self) -> None:
         """Make the folder unless it exists."""
@@ -66,6 +71,16 @@ class Folder:
         """Remove the folder with all that is in it."""
         self._system.delete(self._path(), True)
 
+    def _move(self, name: str, target: "Folder") -> None:
+        source, failure = self._path(name), None
+        try:
+            if self._system.rename(source, target._path(name)):
+                return
+        except Py4JJavaError as error:
+            failure = error
+        if self._system.exists(source):
+            raise OSError(f"{name} could not be moved from {self.location} to {target.location}") from failure
+
     def _path(self, name: str = "") -> JavaObject:
         return self._new_path(f"{self.location}/{name}")
 

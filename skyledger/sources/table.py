@@ -1,257 +1,214 @@
-"""A table of Parquet folders that is written in whole batches.
+"""An ordinary managed table of Spark's catalog, whose files lie in a folder of our choosing.
 
-Plain Parquet has no MERGE and no transactions, yet the loads must survive a stop without losing or
-doubling rows. Each write is therefore an ordinary Spark write into a folder of its own, published with
-a small manifest that says which batches make up the table, which dates were written anew, and how far
-each job has read its input (its *marks*). Rows and marks become visible together.
+SQL users read, insert into and truncate it by name. The library reads it by its folder, which costs no catalog
+and fixes the files at the moment of the call.
 """
 
-import copy
 import dataclasses
-from collections.abc import Mapping
-from datetime import datetime
-from functools import reduce
-from typing import Literal
-
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
+from operator import methodcaller
+from threading import Lock
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
-from skyledger.functions.date_sets import Dates, is_among_sql
-from skyledger.schemas import LONG, VARIANT, columns
+from skyledger.functions.date_sets import Dates
+from skyledger.functions.json_text import as_variant_sql
+from skyledger.schemas import TEXT, VARIANT, columns
 from skyledger.session import spread
-from skyledger.sources.conform import conform_sql
-from skyledger.sources.folders import NEVER_TOO_OLD, batched_listing, write_folder
-from skyledger.sources.manifest import NO_DATE, Adopted, Batch, Manifest
-from skyledger.sources.publishing import VERSION, Publication, stored_versions, version_folder
+from skyledger.sources.folders import WRITE_OPTIONS, batched_listing, write_balanced
 from skyledger.sources.storage import Folder
 
-Marks = Mapping[str, int]
+# In the rows of a table's stream: the file that each came from.
+FILE = "_file"
+
+# By default a file stream ignores files a week older than the newest it has seen. Late files must count.
+_STREAM_OPTIONS = {"maxFileAge": "36500d", "ignoreMissingFiles": "true"}
 
+_REGISTERING = Lock()
 
+
+@dataclass(frozen=True)
 class Table:
-    """A stored table, optionally partitioned by a date column.
+    """The table ``name``, stored below ``root``.
 
-    Columns are matched by name on the way in and out. ``defaults`` holds SQL expressions for columns
-    that a write may leave out.
+    Columns are matched by name on the way in and out. ``defaults`` holds SQL expressions for those that a write
+    may leave out. Partitions and files are named by their paths below the root, as in ``date=2025-12-22``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: StructType,
-        date_column: str | None = None,
-        defaults: Mapping[str, str] | None = None,
-        file_format: str = "parquet",
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.folder = Folder(spark, root)
-        self.schema = schema
-        self.date_column = date_column
-        self.defaults = defaults or {}
-        self.file_format = file_format
-        self._declared = {field.name: field.dataType for field in schema}
-        self._pin: Publication | None = None
-
-    def pinned(self) -> "Table":
-        """A handle that keeps seeing the present state, and refuses to write if another job got in first."""
-        handle = copy.copy(self)
-        handle._pin = self._publication()
-        return handle
-
-    def with_schema(self, schema: StructType) -> "Table":
-        """A handle on the same rows with other columns. Those that a batch lacks read as null.
-
-        A variant column may be asked for as JSON text, which also shows adopted text that does not parse.
-        """
-        handle = copy.copy(self)
-        handle.schema = schema
-        return handle
+    spark: SparkSession
+    name: str
+    root: str
+    schema: StructType
+    partition_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    defaults: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @cached_property
+    def folder(self) -> Folder:
+        """Where the files lie."""
+        return Folder(self.spark, self.root)
+
+    def partitions(self) -> set[str]:
+        """The partitions that exist."""
+        return set(self.folder.names(depth=len(self.partition_by))) if self.partition_by else set()
+
+    def partitions_of(self, dates: Dates) -> set[str]:
+        """Those partitions of a table by date that exist and belong to one of ``dates``."""
+        return self.partitions().intersection(f"{self.partition_by[0]}={day}" for day in dates)
+
+    def files(self) -> set[str]:
+        """The data files. Spark never uses a file's name twice."""
+        return set(self.folder.names(depth=len(self.partition_by) + 1))
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions or files. A table that was never written is empty."""
+        if parts is None:
+            parts = [""] if self.folder.names() else []
+        if not parts:
+            nulls = (f"cast(null AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        with batched_listing(self.spark):
+            paths = [f"{self.root}/{part}" for part in sorted(parts)]
+            rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=self.root)
+        rows = rows.select(self.schema.names)
+        return spread(rows) if any(field.dataType == VARIANT for field in self.schema) else rows
+
+    def stream(self, **options: object) -> DataFrame:
+        """The rows of each file once, as files appear, with their :data:`FILE`."""
+        self.folder.create()
+        stored = StructType(sorted(self.schema, key=lambda field: field.name in self.partition_by))
+        rows = self.spark.readStream.load(self.root, self.file_format, stored, **_STREAM_OPTIONS, **options)
+        file = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
+        return rows.select(*self.schema.names, file.alias(FILE))
+
+    def append(self, rows: DataFrame) -> int:
+        """Insert rows, and return their number."""
+        in_order = self.widened().conformed(rows).select(self.spark.table(self.name).columns)
+        return write_balanced(in_order, self.partition_by, methodcaller("insertInto", self.name))["rows"]
+
+    def replace(self, rows: DataFrame) -> int:
+        """Empty the table and insert ``rows``, which must not be computed from it. A rerun mends a stop."""
+        self.truncate()
+        return self.append(rows)
+
+    def truncate(self, partitions: Collection[str] | None = None) -> None:
+        """Remove all rows, or those of some partitions."""
+        if not self.folder.names():
+            return
+        self.register()
+        if not self.partition_by:
+            self.spark.sql(f"TRUNCATE TABLE {self.name}")
+        elif dropped := self.partitions() if partitions is None else self.partitions().intersection(partitions):
+            self._enter(dropped)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(_partition_sql, dropped))}")
+
+    def stage(self, rows: DataFrame, staged: Folder, **measures: Column) -> dict[str, Any]:
+        """Write rows into a new folder, laid out like the table. Returns ``rows``, their number, and ``measures``."""
+        options = {**WRITE_OPTIONS, **self.options, "partitionBy": list(self.partition_by)}
+        save = methodcaller("save", staged.location, self.file_format, **options)
+        return write_balanced(self.conformed(rows), self.partition_by, save, **measures)
+
+    def take_in(self, staged: Folder) -> None:
+        """Move in the files of a staged folder. This may be repeated."""
+        self.register()
+        staged.move_into(self.folder, len(self.partition_by) + 1)
+        self._enter(self.partitions())
+        self.spark.catalog.refreshTable(self.name)
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's columns and types. JSON text is parsed where the table has a variant."""
+
+        def value(name: str, data_type: DataType) -> str:
+            if name not in rows.columns:
+                return self.defaults[name]
+            return as_variant_sql(name) if (rows.schema[name].dataType, data_type) == (TEXT, VARIANT) else f"`{name}`"
+
+        if missing := set(self.schema.names) - set(rows.columns) - set(self.defaults):
+            raise ValueError(f"rows for {self.name} lack the columns {sorted(missing)}")
+        casts = (f"cast({value(f.name, f.dataType)} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+        return rows.selectExpr(*casts)
+
+    def partition_of_row(self) -> Column:
+        """The partition that a row belongs to, if the partition columns are dates or numbers and not null."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.partition_by))
 
     def widened(self, **more: DataType) -> "Table":
-        """A handle that also has the columns which earlier writes added to the declared ones, and ``more``."""
-        fields = [*self.schema, *map(StructField.fromJson, self.manifest.fields.values())]
-        return self.with_schema(columns(**{field.name: field.dataType for field in fields} | more))
-
-    @property
-    def version(self) -> int:
-        """A number that grows with every write."""
-        return self._publication().version
-
-    @property
-    def manifest(self) -> Manifest:
-        """What the table consists of. Reading it takes no Spark job."""
-        return Manifest.from_dict(self._publication().manifest)
-
-    def mark(self, name: str) -> int:
-        """The position that a job stored with its last write, 0 if it never wrote."""
-        return self.manifest.marks.get(name, 0)
-
-    def has_files(self, after: int = 0, dates: Dates | None = None) -> bool:
-        """Whether :meth:`read` would have anything to scan."""
-        manifest = self.manifest
-        return bool(manifest.adopted_after(after) or self._folders(manifest, after, dates))
-
-    def read(self, after: int = 0, dates: Dates | None = None, with_version: bool = False) -> DataFrame:
-        """The rows as of now; later writes do not change the returned DataFrame.
-
-        ``after`` keeps the rows written after that version, which makes the table its own change feed.
-        ``dates`` keeps those dates, without even listing the folders of the others. A table without a date
-        column just passes over the batches that were appended for other dates.
-        """
-        manifest = self.manifest
-        versioned = columns(self.schema, **{VERSION: LONG})
-        parts = [self._read_adopted(manifest, dates)] if manifest.adopted_after(after) else []
-        if folders := self._folders(manifest, after, dates):
-            with batched_listing(self.spark):
-                stored = self.spark.read.load(folders, self.file_format, self._as_stored(versioned), basePath=self.root)
-            parts.append(stored.selectExpr(*conform_sql(stored.schema, versioned)))
-        rows = reduce(DataFrame.union, parts or [self._no_rows(versioned)])
-        return rows if with_version else rows.drop(VERSION)
-
-    def stream(self, during_writes: bool = False) -> DataFrame:
-        """The batches written to the table as a stream, with the ``version`` of each row.
-
-        A batch appears by one rename, so it is never split between two micro-batches. An object store shows
-        it file by file; there the stream may run between the writes only, not ``during_writes``.
-        """
-        if during_writes and not self.folder.can_rename:
-            raise ValueError(f"{self.root} cannot be streamed during writes: its storage shows unfinished batches")
-        table = self.pinned()
-        if table.manifest.adopted or table.manifest.replaced:
-            raise ValueError(f"{self.root} holds adopted or replaced rows: compact it before streaming it")
-        self.folder.create()
-        partitions = [self.schema[self.date_column]] if self.date_column else []
-        stored = StructType([field for field in self.schema if field not in partitions]).add(VERSION, LONG)
-        rows = self.spark.readStream.load(
-            self.root, self.file_format, StructType([*stored, *partitions]), maxFileAge=NEVER_TOO_OLD
+        """Add the columns ``more`` unless they exist, and return a handle with all columns that were ever added."""
+        self.register()
+        stored = {field.name: field.dataType for field in self.spark.table(self.name).schema}
+        self._add_columns({name: data_type for name, data_type in more.items() if name not in stored})
+        added = {name: data_type for name, data_type in (stored | more).items() if name not in self.schema.names}
+        defaults = {**self.defaults, **dict.fromkeys(added, "null")}
+        return dataclasses.replace(self, schema=columns(self.schema, **added), defaults=defaults)
+
+    def register(self) -> None:
+        """Create the namespace and the table unless the catalog has them. Files that lie in the folder count."""
+        with _REGISTERING:
+            location = location_in_catalog(self.spark, self.name)
+            if location is None:
+                self._create()
+            elif location != self.folder.uri:
+                raise ValueError(f"{self.name} lies at {location}, not at {self.root}: choose another prefix")
+
+    def recreate(self) -> None:
+        """Create the table or replace it, empty and with the declared columns."""
+        self.register()
+        self.spark.sql(f"DROP TABLE {self.name}")
+        self.register()
+
+    def _create(self) -> None:
+        """SQL may truncate managed tables only, and these must start in an empty place. So the table moves later."""
+        start = f"{self.root.rpartition('/')[0]}/_new/{uuid.uuid4().hex}"
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name.rpartition('.')[0]} LOCATION {_quoted(start)}")
+        defaults = {name: f" DEFAULT {value}" for name, value in self.defaults.items()}
+        declared = (f"`{f.name}` {f.dataType.simpleString()}{defaults.get(f.name, '')}" for f in self.schema)
+        options = (f"{_quoted(key)} = {_quoted(value)}" for key, value in {**WRITE_OPTIONS, **self.options}.items())
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({', '.join(declared)}) USING {self.file_format} OPTIONS ({', '.join(options)})"
+            + (f" PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else "")
         )
-        is_published = F.col(VERSION).isin([batch.version for batch in table.manifest.batches])
-        is_to_come = F.col(VERSION) >= table._pin.next_version
-        return rows.where(is_published | is_to_come).select(*self.schema.names, VERSION)
-
-    def append(
-        self,
-        rows: DataFrame,
-        marks: Marks | None = None,
-        run_time: datetime | None = None,
-        rows_in: int = 0,
-        dates: Dates = (),
-    ) -> int:
-        """Add rows and return their number.
-
-        The manifest notes a load's ``run_time`` and ``rows_in`` and, where there is no date column to tell
-        them, the ``dates`` that the rows concern.
-        """
-        return self._write(rows, marks, dates, run_time=run_time and run_time.isoformat(), rows_in=rows_in)
-
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(rows, marks, replacing="all")
-
-    def replace_dates(self, rows: DataFrame, dates: Dates = (), marks: Marks | None = None) -> int:
-        """Make ``rows`` the whole content of their own dates and of ``dates``. The files of other dates stay."""
-        return self._write(rows, marks, dates, replacing="dates")
-
-    def truncate(self) -> None:
-        """Create the table or empty it, keeping its schema."""
-        table = self.widened()
-        table.replace(self._no_rows(table.schema))
-
-    def compact(self) -> int:
-        """Rewrite the table as one batch. Jobs that follow it as a feed will see all its rows as new."""
-        table = self.pinned().widened()
-        return table.replace(table.read())
-
-    def adopt(self, location: str, stored_schema: StructType | None = None) -> None:
-        """Start the table from existing Parquet files, which are neither copied nor ever changed."""
-        table = self if self._pin else self.pinned()
-        version = table._pin.next_version
-        adopted = Adopted(version, location, (stored_schema or self.schema).jsonValue())
-        manifest = Manifest(since=version, adopted=adopted, marks=table.manifest.marks)
-        table._pin = table._pin.publish_next(lambda _: dataclasses.asdict(manifest))
-
-    def superseded_folders(self) -> list[str]:
-        """The folders whose rows were replaced. Nothing here deletes them; a storage lifecycle rule may."""
-        manifest = self.manifest
-        versions = [version for version in stored_versions(self.folder) if version < manifest.since]
-        return [version_folder(self.root, version) for version in versions] + [
-            self._date_folder(batch, day)
-            for batch in manifest.batches
-            for day in sorted(set(batch.dates).difference(manifest.live_dates(batch)))
-        ]
-
-    def _publication(self) -> Publication:
-        return self._pin or Publication.latest(self.folder)
-
-    def _as_stored(self, schema: StructType) -> StructType:
-        return columns(**{field.name: self._declared.get(field.name, field.dataType) for field in schema})
-
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.range(0).selectExpr(*conform_sql(StructType(), schema)).limit(0)
-
-    def _date_folder(self, batch: Batch, day: str) -> str:
-        return f"{version_folder(self.root, batch.version)}/{self.date_column}={day}"
-
-    def _folders(self, manifest: Manifest, after: int, dates: Dates | None) -> list[str]:
-        batches = manifest.batches_after(after)
-        wanted = None if dates is None else set(map(str, dates))
-        if not self.date_column:
-            return [
-                version_folder(self.root, batch.version)
-                for batch in batches
-                if wanted is None or not batch.dates or wanted.intersection(batch.dates)
-            ]
-        return [
-            self._date_folder(batch, day)
-            for batch in batches
-            for day in manifest.live_dates(batch)
-            if wanted is None or day in wanted
-        ]
-
-    def _read_adopted(self, manifest: Manifest, dates: Dates | None) -> DataFrame:
-        stored = StructType.fromJson(manifest.adopted.schema)
-        rows = self.spark.read.schema(stored).parquet(manifest.adopted.location)
-        if dates is not None and self.date_column:
-            rows = rows.where(is_among_sql(self.date_column, dates))
-        if manifest.replaced:
-            rows = rows.where(f"({is_among_sql(self.date_column, manifest.replaced)}) IS NOT TRUE")
-        if any(field.dataType == VARIANT for field in self._as_stored(self.schema)):
-            rows = spread(rows)
-        return rows.selectExpr(*conform_sql(stored, self.schema), f"{manifest.adopted.version}L AS {VERSION}")
-
-    def _write(
-        self,
-        rows: DataFrame,
-        marks: Marks | None,
-        dates: Dates = (),
-        replacing: Literal["nothing", "dates", "all"] = "nothing",
-        **notes: object,
-    ) -> int:
-        if missing := set(self._declared) - set(rows.columns) - set(self.defaults):
-            raise ValueError(f"rows for {self.root} lack the columns {sorted(missing)}")
-        stored = self._as_stored(self.schema)
-        rows = rows.selectExpr(*conform_sql(rows.schema, stored, self.defaults))
-        table = self if self._pin else self.pinned()
-        version = table._pin.next_version
-        before = Manifest(since=version, marks=table.manifest.marks) if replacing == "all" else table.manifest
-
-        def write(folder: str) -> dict:
-            count = write_folder(rows, folder, self.file_format, self.date_column)["rows"]
-            named = sorted(map(str, dates))
-            written = Folder(self.spark, folder).partition_values(self.date_column) if self.date_column else named
-            batch = Batch(version, count, written, **notes)
-            replaced = {*batch.dates, *named} - {NO_DATE} if replacing == "dates" else set()
-            after = dataclasses.replace(
-                before,
-                batches=(*before.batches, batch),
-                replaced=before.replaced | dict.fromkeys(sorted(replaced), version),
-                fields=before.fields | {field.name: field.jsonValue() for field in stored},
-                marks={**before.marks, **(marks or {})},
-            )
-            return dataclasses.asdict(after)
-
-        table._pin = table._pin.publish_next(write)
-        return table.manifest.batches[-1].rows
+        self.folder.create()
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(self.folder.uri)}")
+        self._enter(self.partitions())
+
+        # A catalog that lives in memory has forgotten the added columns. Jobs that add one write every file anew.
+        if self.file_format == "parquet" and (files := self.files()):
+            stored = self.spark.read.parquet(f"{self.root}/{min(files)}").schema
+            self._add_columns({field.name: field.dataType for field in stored if field.name not in self.schema.names})
+
+    def _add_columns(self, added: Mapping[str, DataType]) -> None:
+        if added:
+            declared = ", ".join(f"`{name}` {data_type.simpleString()}" for name, data_type in added.items())
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({declared})")
+
+    def _enter(self, partitions: set[str]) -> None:
+        """Tell the catalog of those partitions that it does not know."""
+        known = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if partitions else []
+        if new := partitions - {row[0] for row in known}:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(_partition_sql, new))}")
+
+
+def location_in_catalog(spark: SparkSession, name: str) -> str | None:
+    """Where the catalog says that a table lies, or None if it has no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    (described,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()
+    return Folder(spark, json.loads(described[0])["location"]).uri
+
+
+def _partition_sql(partition: str) -> str:
+    values = (part.split("=", 1) for part in partition.split("/"))
+    return f"PARTITION ({', '.join(f'`{name}` = {_quoted(unquote(value))}' for name, value in values)})"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -9,12 +9,11 @@ from contextlib import contextmanager
 from pyarrow import NativeFile, fs
 from pyspark import cloudpickle
 
+from skyledger.functions.paths import UNFINISHED_SUFFIX
+
 # Tasks call these helpers; sending them by value spares executors an installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Ends the name of a file while it is being written.
-UNFINISHED_SUFFIX = ".skyledger-tmp"
-
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = ("s3", "gcs")
 

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
@@ -12,11 +13,15 @@ from skyledger.sources.table import Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Names the stored tables. One that was never written reads as empty."""
+    """Names the stored tables. Each enters the catalog when it is first written, and reads as empty until then.
+
+    Warehouses that share a catalog need different values of ``prefix``, which goes before each namespace.
+    """
 
     spark: SparkSession
     root: str
     name: str = "weather"
+    prefix: str = ""
 
     def exists(self) -> bool:
         """Whether any job has written one of the layers or logs."""
@@ -24,15 +29,15 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType, **options) -> Table:
         """The table ``<namespace>.<table>``; ``options`` are those of :class:`Table`."""
-        return Table(self.spark, self.folder(name), schema, **options)
+        return Table(self.spark, self.prefix + name, self.folder(name), schema, **options)
 
     def folder(self, name: str) -> str:
         """Where a namespace or table lies."""
         return f"{self.root.rstrip('/')}/{name.replace('.', '/')}"
 
-    def checkpoint(self, stream_name: str, table: Table) -> str:
-        """Where a stream keeps its position. Once ``table`` is replaced as a whole, the stream starts afresh."""
-        return self.folder(f"checkpoints.{stream_name}.since_{table.manifest.since}")
+    def checkpoint(self, stream_name: str) -> str:
+        """Where a stream keeps its position."""
+        return self.folder(f"checkpoints.{stream_name}")
 
     @property
     def bronze(self) -> Table:
@@ -42,7 +47,7 @@ class Warehouse:
     @property
     def silver(self) -> Table:
         """Typed hourly rows, partitioned by date."""
-        return self.table("silver.weather_silver", schemas.SILVER, date_column="date")
+        return self.table("silver.weather_silver", schemas.SILVER, partition_by=["date"])
 
     @property
     def quarantined_files(self) -> Table:
@@ -69,7 +74,24 @@ class Warehouse:
         """One row per HTTP attempt that a fetch made."""
         return self.table("operations.api_responses", schemas.API_RESPONSES)
 
+    @property
+    def seen_files(self) -> Table:
+        """The files that were loaded or, with a reason, quarantined, partitioned by the date in their path."""
+        return self.table("operations.seen_files", schemas.SEEN_FILES, partition_by=["day"])
+
+    @property
+    def arrivals(self) -> Table:
+        """The landed files that were announced to the stream. Small files let it take them in bounded steps."""
+        return self.table("operations.arrivals", schemas.ARRIVALS, options={"maxRecordsPerFile": "100000"})
+
     @property
     def run_log(self) -> Table:
-        """One row per attempt of a load step."""
-        return self.table("operations.run_log", schemas.RUN_LOG)
+        """A row for the start and one for the end of each attempt at a load step."""
+        return self.table("operations.run_log", schemas.RUN_LOG, file_format="json")
+
+    def run_history(self) -> DataFrame:
+        """The present state of the last attempt at each step of each run, and of all attempts that failed."""
+        newest_first = (F.desc("run_id"), F.col("run_state") == schemas.EXECUTING)
+        place = F.row_number().over(Window.partitionBy("graph_run_id", "task_name").orderBy(*newest_first))
+        entries = self.run_log.read().withColumn("place", place)
+        return entries.where((F.col("place") == 1) | (F.col("run_state") == schemas.FAILED)).drop("place")

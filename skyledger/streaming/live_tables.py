@@ -1,26 +1,31 @@
 """Small tables that streams keep current.
 
 None of them uses a watermark: documents are re-sent and back-filled months later, and must still count.
-Each result is therefore the same whatever the order and grouping in which the input arrives.
+Each result is therefore the same whatever the order and grouping in which the input arrives. Their state
+lies in partitioned tables, of which a micro-batch reads and writes only the partitions that it touches.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.predicates import present
 from skyledger.operators.flatten import flatten
 from skyledger.operators.merge import greatest_per_key, matched_rows, replace_matching
-from skyledger.operators.overview import condition_totals, overview_figures
+from skyledger.operators.overview import combine_totals, condition_totals, overview_figures
 from skyledger.operators.responses import is_success
 from skyledger.schemas import DATE, DOUBLE, INT, LOCATION, LONG, TEXT, TIME, columns
+from skyledger.session import concurrently
+from skyledger.sources.publishing import publishing
 from skyledger.sources.scratch import materialize, materialize_and_measure
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamSettings
 
+# Into how many partitions the locations are dealt: in the table of newest readings, and within each day.
+_LOCATION_BUCKETS = 32
+_BUCKETS_PER_DAY = 4
+
 _COUNTRY_OVERVIEW = columns(
     country=TEXT,
     row_count=LONG,
@@ -35,9 +40,9 @@ _COUNTRY_OVERVIEW = columns(
 _LATEST_READING = columns(
     lat=DOUBLE, lon=DOUBLE, hour=TIME, load_ts=TIME, hourly_temp=DOUBLE, hourly_humidity=INT, condition=TEXT, city=TEXT
 )
-_ARRIVED_READING = columns(lat=DOUBLE, lon=DOUBLE, day=DATE, hour=TIME, load_ts=TIME, hourly_temp=DOUBLE)
+_FIRST_WRITE = columns(lat=DOUBLE, lon=DOUBLE, hour=TIME, load_ts=TIME, hourly_temp=DOUBLE, day=DATE, bucket=INT)
 _DAY_TEMPERATURES = columns(
-    lat=DOUBLE, lon=DOUBLE, day=DATE, readings=LONG, min_temp=DOUBLE, avg_temp=DOUBLE, max_temp=DOUBLE
+    lat=DOUBLE, lon=DOUBLE, day=DATE, readings=LONG, min_temp=DOUBLE, avg_temp=DOUBLE, max_temp=DOUBLE, bucket=INT
 )
 _ERROR_RATE = columns(
     window_start=TIME, window_end=TIME, attempts=LONG, failures=LONG, throttled=LONG, failure_rate=DOUBLE
@@ -51,115 +56,145 @@ def country_overview_table(warehouse: Warehouse) -> Table:
 
 def latest_readings_table(warehouse: Warehouse) -> Table:
     """Each location's newest reading."""
-    return warehouse.table("live.latest_readings", _LATEST_READING)
+    return warehouse.table("live.latest_readings", columns(_LATEST_READING, bucket=INT), partition_by=["bucket"])
 
 
 def day_temperatures_table(warehouse: Warehouse) -> Table:
     """Temperature figures per location and day."""
-    return warehouse.table("live.day_temperatures", _DAY_TEMPERATURES, date_column="day")
+    return warehouse.table("live.day_temperatures", _DAY_TEMPERATURES, partition_by=["day", "bucket"])
 
 
 def error_rates_table(warehouse: Warehouse) -> Table:
     """The API's failure rate per sliding period."""
-    return warehouse.table("live.api_error_rates", _ERROR_RATE)
+    return warehouse.table("live.api_error_rates", columns(_ERROR_RATE, day=DATE), partition_by=["day"])
 
 
-def stream_country_overview(silver: DataFrame, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
-    """Keep the overview figures per country current. The state is one row of totals per country and condition."""
+def stream_country_overview(warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
+    """Keep the overview figures per country current with silver, through merges and repairs alike.
 
-    def publish(totals: DataFrame) -> None:
-        figures = overview_figures(totals, ["country"])
-        bounds = {"first_date": "min_date", "last_date": "max_date"}
-        country_overview_table(warehouse).replace(figures.withColumnsRenamed(bounds))
+    The state is a row of totals per date, country and condition. New files add to the totals of their dates,
+    and a date whose rows were rewritten is counted anew.
+    """
+    keys, overview, silver = ["date", "country"], country_overview_table(warehouse), warehouse.silver
+    state = warehouse.table("live.country_totals", condition_totals(silver.read([]), keys).schema)
 
-    return settings.start(condition_totals(silver.where(present("date")), ["country"]), publish, "complete")
+    def update(streamed: DataFrame) -> None:
+        with publishing(overview) as batch:
+            backlog = batch.catch_up(silver, "counted_files")
+            if backlog.present == backlog.read:
+                return
+            valid = state.read().where(~silver.partition_of_row().isin(backlog.rewritten))
+            added = condition_totals(backlog.rows(backlog.unread_or_rewritten, streamed).where(present("date")), keys)
+            totals = materialize(combine_totals(valid.unionByName(added), keys), "totals")
+            figures = overview_figures(combine_totals(totals, ["country"]), ["country"])
+            batch.replace(state, totals)
+            batch.replace(overview, figures.withColumnsRenamed({"first_date": "min_date", "last_date": "max_date"}))
 
+    return settings.start(silver.stream(), update)
 
-def stream_latest_readings(bronze: DataFrame, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
-    """Keep each location's newest reading; a late document about earlier hours never displaces it.
 
-    The state is one row per location, and only the locations that a micro-batch touches are upserted.
-    """
-    order = [name for name in _LATEST_READING.names if name not in LOCATION]
-    readings = flatten(bronze, [name for name in _LATEST_READING.names if name != "load_ts"], keep=["load_ts"])
-    latest = greatest_per_key(readings.where(present(*LOCATION, "hour")), LOCATION, order)
-    return settings.start(latest, lambda rows: _upsert(latest_readings_table(warehouse), rows, LOCATION), "update")
+def stream_latest_readings(warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
+    """Keep each location's newest reading current with bronze; a late document never displaces a newer one."""
+    latest, order = latest_readings_table(warehouse), [name for name in _LATEST_READING.names if name not in LOCATION]
 
+    def update(documents: DataFrame) -> None:
+        readings = flatten(documents, [name for name in _LATEST_READING.names if name != "load_ts"], keep=["load_ts"])
+        candidates = greatest_per_key(readings.where(present(*LOCATION, "hour")), LOCATION, order)
+        with publishing(latest) as batch:
+            candidates, touched = _touching(latest, candidates.withColumn("bucket", _bucket(_LOCATION_BUCKETS)))
+            rivals = latest.read(touched).unionByName(candidates)
+            batch.replace_partitions(latest, greatest_per_key(rivals, [*LOCATION, "bucket"], order))
 
-def stream_day_temperatures(bronze: DataFrame, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
-    """Keep temperature figures per location and day, counting each re-sent hour once, by its first write.
+    return settings.start(warehouse.bronze.stream(), update)
 
-    That takes a memory of every reading ever seen, too much for a state store. The readings go into a table
-    partitioned by day instead, and a micro-batch computes again just the location-days that it touches.
-    """
-    location_day = [*LOCATION, "day"]
-    arrived = warehouse.table("live.arrived_readings", _ARRIVED_READING, date_column="day")
 
-    def update(batch: DataFrame) -> None:
-        readings, summary = arrived.pinned(), day_temperatures_table(warehouse).pinned()
-        version_before = readings.version
-        if not readings.append(batch):
-            return
-        days = readings.manifest.dates_written(after=version_before)
-        touched = matched_rows(readings.read(dates=days), readings.read(after=version_before), location_day)
-        fresh = materialize(_summarize_days(touched), "day-temperatures")
-        summary.replace_dates(replace_matching(summary.read(dates=days), fresh, location_day))
+def stream_day_temperatures(warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
+    """Keep temperature figures per location and day, counting each re-sent hour once, by its first write.
 
-    hourly = flatten(bronze, [*LOCATION, "hour", "hourly_temp"], keep=["load_ts"])
-    return settings.start(hourly.where(present(*hourly.columns)).withColumn("day", F.col("hour").cast("date")), update)
+    A reading is stored only if it comes before every stored one of its hour, so what is merely sent again
+    changes no file. Only the location-days of stored readings are computed again.
+    """
+    days, location_day = day_temperatures_table(warehouse), [*LOCATION, "day"]
+    state = warehouse.table("live.first_writes", _FIRST_WRITE, partition_by=days.partition_by)
+
+    def update(documents: DataFrame) -> None:
+        hourly = flatten(documents, [*LOCATION, "hour", "hourly_temp"], keep=["load_ts"])
+        places = {"day": F.col("hour").cast("date"), "bucket": _bucket(_BUCKETS_PER_DAY), "is_new": F.lit(True)}
+        readings = hourly.where(present(*hourly.columns)).withColumns(places)
+        with publishing(days) as batch:
+            arrived, touched = _touching(days, _first_writes(readings))
+            if touched:
+                known = matched_rows(state.read(touched), arrived, location_day).withColumn("is_new", F.lit(False))
+                arrived = materialize(_first_writes(arrived.unionByName(known)), "first-writes")
+            fresh, changed = _touching(days, _summarize_days(arrived).where("is_new").drop("is_new"))
+            figures = replace_matching(days.read(changed), fresh, location_day) if changed else fresh
+            concurrently(
+                warehouse.spark,
+                lambda: batch.append(state, arrived.where("is_new")),
+                lambda: batch.replace_partitions(days, figures),
+            )
+
+    return settings.start(warehouse.bronze.stream(), update)
 
 
 def stream_error_rates(
-    responses: DataFrame,
-    warehouse: Warehouse,
-    settings: StreamSettings,
-    period: str = "15 minutes",
-    slide: str = "5 minutes",
+    warehouse: Warehouse, settings: StreamSettings, period: str = "15 minutes", slide: str = "5 minutes"
 ) -> StreamingQuery:
-    """Keep the API's failure rate over sliding periods, counting each response once however often it comes.
+    """Keep the failure rates of the response log over sliding periods, counting each response once.
 
-    The state holds every response id. On a stream, ``dropDuplicates`` shuffles all rows before it drops
-    any, so each task first drops the copies that it has at hand.
+    The ids that were counted lie in a table by the day of their fetch, and are published with the counts.
     """
-    attempts = responses.select("response_id", "fetched_at", "http_status")
-    rates = (
-        attempts.mapInPandas(lambda chunks: (chunk.drop_duplicates() for chunk in chunks), attempts.schema)
-        .dropDuplicates(["response_id"])
-        .groupBy(F.window("fetched_at", period, slide))
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(~is_success()).alias("failures"),
-            F.count_if(F.col("http_status") == 429).alias("throttled"),
-        )
-        .selectExpr(
-            "window.start AS window_start",
-            "window.end AS window_end",
-            "attempts",
-            "failures",
-            "throttled",
-            "failures / attempts AS failure_rate",
-        )
-    )
-    return settings.start(rates, lambda rows: _upsert(error_rates_table(warehouse), rows, ["window_start"]), "update")
-
-
-def _summarize_days(readings: DataFrame) -> DataFrame:
-    first_write = F.min(F.struct("load_ts", "hourly_temp"))["hourly_temp"]
-    return (
-        readings.groupBy(*LOCATION, "day", "hour")
-        .agg(first_write.alias("temp"))
-        .groupBy(*LOCATION, "day")
-        .agg(
-            F.count("*").alias("readings"),
-            F.min("temp").alias("min_temp"),
-            F.avg("temp").alias("avg_temp"),
-            F.max("temp").alias("max_temp"),
-        )
+    rates, counts = error_rates_table(warehouse), ("attempts", "failures", "throttled")
+    counted = warehouse.table("live.counted_responses", columns(response_id=LONG, day=DATE), partition_by=["day"])
+
+    def update(responses: DataFrame) -> None:
+        attempts = responses.selectExpr("response_id", "fetched_at", "http_status", "date(fetched_at) AS day")
+        with publishing(rates) as batch:
+            attempts, days = _touching(counted, attempts.distinct())
+            new = attempts.join(counted.read(days), "response_id", "left_anti")
+            added, touched = _touching(rates, _count_by_period(new, period, slide))
+            totals = (
+                added.unionByName(rates.read(touched).drop("failure_rate"))
+                .groupBy("window_start", "window_end", "day")
+                .agg(*(F.sum(name).alias(name) for name in counts))
+            )
+            batch.append(counted, new)
+            batch.replace_partitions(rates, totals.withColumn("failure_rate", F.col("failures") / F.col("attempts")))
+
+    return settings.start(warehouse.response_log.stream(), update)
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.hash(*LOCATION), F.lit(buckets))
+
+
+def _touching(table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+    """Compute rows once, and find the partitions of a table that they fall into, as far as those exist."""
+    rows, found = materialize_and_measure(rows, "updates", partitions=F.collect_set(table.partition_of_row()))
+    return rows, table.partitions().intersection(found["partitions"])
+
+
+def _first_writes(readings: DataFrame) -> DataFrame:
+    first = F.min(F.struct("load_ts", "hourly_temp", "is_new"))
+    keys = [*LOCATION, "hour", "day", "bucket"]
+    return readings.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")
+
+
+def _summarize_days(first_writes: DataFrame) -> DataFrame:
+    return first_writes.groupBy(*LOCATION, "day", "bucket").agg(
+        F.count("*").alias("readings"),
+        F.min("hourly_temp").alias("min_temp"),
+        F.avg("hourly_temp").alias("avg_temp"),
+        F.max("hourly_temp").alias("max_temp"),
+        F.bool_or("is_new").alias("is_new"),
     )
 
 
-def _upsert(table: Table, updates: DataFrame, keys: Sequence[str]) -> None:
-    table = table.pinned()
-    updates, found = materialize_and_measure(updates, "updates")
-    if found["rows"]:
-        table.replace(replace_matching(table.read(), updates, keys) if table.has_files() else updates)
+def _count_by_period(attempts: DataFrame, period: str, slide: str) -> DataFrame:
+    counted = attempts.groupBy(F.window("fetched_at", period, slide)).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(~is_success()).alias("failures"),
+        F.count_if(F.col("http_status") == 429).alias("throttled"),
+    )
+    bounds = ("window.start AS window_start", "window.end AS window_end", "date(window.start) AS day")
+    return counted.selectExpr(*bounds, "*").drop("window")

@@ -1,35 +1,36 @@
-"""The two steps of the load as streams. They share their bookkeeping with the nightly load."""
+"""The two steps of the load as streams. They share their bookkeeping with the nightly load.
+
+Spark's file source would list the whole landing tree on one machine, and pass over empty and hidden files. So tasks
+list the tree and announce the new files in a table of arrivals, and the stream follows that table.
+"""
 
 from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.plans.bronze import load_new_files
-from skyledger.plans.silver import merge_documents
+from skyledger.plans.bronze import load_new_files, unseen_files
+from skyledger.plans.silver import merge_pending
 from skyledger.schemas import BRONZE_TASK, HOUR_KEY, SILVER_TASK
-from skyledger.session import cached, local_now
+from skyledger.session import local_now
 from skyledger.sources.folders import batched_listing
-from skyledger.sources.landing import LandedRows, LandingFolder
-from skyledger.sources.publishing import VERSION
+from skyledger.sources.landing import LandingFolder, ListedFiles
+from skyledger.sources.publishing import publishing
+from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamSettings
 
-_POLL_SECONDS = 1
-
 
 def run_load_streams(
     landing: LandingFolder, warehouse: Warehouse, keys: Sequence[str] = HOUR_KEY, interval: str | None = None
 ) -> None:
-    """Run both streams until they are idle or, with an ``interval``, for good.
+    """Announce what has landed and run both streams until they are idle or, with an ``interval``, for good.
 
-    Their checkpoints lie in the warehouse. Emptying bronze starts new ones, so that every file is seen again.
+    Their checkpoints lie in the warehouse.
     """
-    to_bronze = StreamSettings(warehouse.checkpoint(BRONZE_TASK, warehouse.bronze), interval)
-    to_silver = StreamSettings(warehouse.checkpoint(SILVER_TASK, warehouse.bronze), interval)
-    quarantine_empty_files(landing, warehouse)
+    to_bronze, to_silver = (StreamSettings(warehouse.checkpoint(task), interval) for task in (BRONZE_TASK, SILVER_TASK))
+    announce_new_files(landing, warehouse)
     with batched_listing(warehouse.spark), ExitStack() as on_exit:
         loading = stream_files_to_bronze(landing, warehouse, to_bronze)
         on_exit.callback(loading.stop)
@@ -37,30 +38,31 @@ def run_load_streams(
             loading.awaitTermination()
         merging = stream_bronze_to_silver(warehouse, to_silver, keys)
         on_exit.callback(merging.stop)
-        # Waiting for each in turn raises the failure of either.
-        while not merging.awaitTermination(_POLL_SECONDS):
-            loading.awaitTermination(_POLL_SECONDS)
+        pause = interval and warehouse.spark.sql(f"VALUES (INTERVAL {interval})").first()[0].total_seconds()
+        while merging.awaitTermination(pause) is False:
+            loading.processAllAvailable()
+            announce_new_files(landing, warehouse)
+
+
+@scratch_scope()
+def announce_new_files(landing: LandingFolder, warehouse: Warehouse) -> None:
+    """Add the landed files that no load has seen to the arrivals. To announce a file twice does no harm."""
+    with publishing(warehouse.arrivals) as batch:
+        batch.append(warehouse.arrivals, unseen_files(landing.files(), warehouse))
 
 
 def stream_files_to_bronze(
-    landing: LandingFolder, warehouse: Warehouse, settings: StreamSettings, max_files_per_trigger: int | None = None
+    landing: LandingFolder, warehouse: Warehouse, settings: StreamSettings, trigger_bytes: int = 2**24
 ) -> StreamingQuery:
-    """Load files into bronze as they land, each exactly once, and quarantine those without documents.
+    """Load the announced files into bronze, each exactly once, and quarantine those without documents.
 
-    Spark's file source never shows empty files; :func:`quarantine_empty_files` records those.
+    A micro-batch takes about ``trigger_bytes`` of the arrivals, so a backlog is worked off in bounded steps.
     """
 
-    def load(files: DataFrame) -> None:
-        with cached(files):
-            load_new_files(LandedRows(files), warehouse, local_now(warehouse.spark))
-
-    return settings.start(landing.stream(max_files_per_trigger), load)
-
+    def load(arrived: DataFrame) -> None:
+        load_new_files(ListedFiles(arrived, landing), warehouse, local_now(warehouse.spark))
 
-def quarantine_empty_files(landing: LandingFolder, warehouse: Warehouse) -> None:
-    """Quarantine the landed files of no length. This takes a listing, and opens no file."""
-    empty = landing.files().where(F.col("size") == 0).withColumn("body", F.lit(""))
-    load_new_files(LandedRows(empty), warehouse, local_now(warehouse.spark))
+    return settings.start(warehouse.arrivals.stream(maxBytesPerTrigger=trigger_bytes), load)
 
 
 def stream_bronze_to_silver(
@@ -72,7 +74,6 @@ def stream_bronze_to_silver(
     """
 
     def merge(documents: DataFrame) -> None:
-        newest = documents.agg(F.max(VERSION)).first()[0] or 0
-        merge_documents(documents, newest, warehouse, local_now(warehouse.spark), keys, load_by_load=True)
+        merge_pending(warehouse, local_now(warehouse.spark), keys, load_by_load=True, streamed=documents)
 
-    return settings.start(warehouse.bronze.stream(during_writes=bool(settings.interval)), merge)
+    return settings.start(warehouse.bronze.stream(), merge)

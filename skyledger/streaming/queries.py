@@ -1,9 +1,10 @@
 """The streams, each fed with a replay of the snapshot in ``data_dir`` and returning the table it keeps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.documents import for_display
-from skyledger.operators.overview import MEANS
 from skyledger.schemas import INT, TIME
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.snapshot import Snapshot
@@ -12,50 +13,37 @@ from skyledger.streaming.replay import replay
 from skyledger.streaming.runner import StreamSettings
 
 
-def stream_stage_to_bronze(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
+def stream_stage_to_bronze(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Load files into an empty bronze table as they land, and return it."""
     snapshot, settings = Snapshot(spark, data_dir), _fresh_settings(spark)
     landing, warehouse = snapshot.working_landing(), snapshot.working_warehouse()
-    replay(
-        snapshot.stage_files,
-        "modified_at",
-        landing.write,
-        lambda: loads.stream_files_to_bronze(landing, warehouse, settings),
-        waves,
-    )
-    loads.quarantine_empty_files(landing, warehouse)
-    stored = for_display(warehouse.bronze.widened(doc_index=INT).read())
-    return stored.select("source_file", "doc_index", "payload", "city", "first_date", "load_ts")
+    bronze = warehouse.bronze.widened(doc_index=INT)
+
+    def land(files: DataFrame) -> None:
+        landing.write(files)
+        loads.announce_new_files(landing, warehouse)
+
+    start = partial(loads.stream_files_to_bronze, landing, warehouse, settings)
+    replay(snapshot.stage_files, "modified_at", land, start, waves)
+    return for_display(bronze.read()).select("source_file", "doc_index", "payload", "city", "first_date", "load_ts")
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Merge bronze into silver load after load, and return the added rows with the load they came from."""
     snapshot, settings = Snapshot(spark, data_dir), _fresh_settings(spark)
     warehouse = snapshot.working_warehouse(silver=True)
-    version_before = warehouse.silver.version
-    replay(
-        snapshot.bronze,
-        "load_ts",
-        warehouse.bronze.append,
-        lambda: loads.stream_bronze_to_silver(warehouse, settings),
-        waves,
-    )
-    return warehouse.silver.widened(load_ts=TIME).read(after=version_before)
+    silver, start = warehouse.silver.widened(load_ts=TIME), partial(loads.stream_bronze_to_silver, warehouse, settings)
+    old_files = silver.files()
+    replay(snapshot.bronze, "load_ts", warehouse.bronze.append, start, waves)
+    return silver.read(silver.files() - old_files)
 
 
 def stream_dashboard_kpis(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Keep the overview figures per country current as silver grows."""
     snapshot, settings = Snapshot(spark, data_dir), _fresh_settings(spark)
     warehouse = snapshot.working_warehouse()
-    recorded = snapshot.silver.select("date", "country", *MEANS.values(), "condition", "updated_at")
-    feed = warehouse.table("silver.overview_feed", recorded.schema)
-    replay(
-        recorded,
-        "updated_at",
-        feed.append,
-        lambda: live_tables.stream_country_overview(feed.stream(), warehouse, settings),
-        waves,
-    )
+    start = partial(live_tables.stream_country_overview, warehouse, settings)
+    replay(snapshot.silver, "updated_at", warehouse.silver.append, start, waves)
     return live_tables.country_overview_table(warehouse).read()
 
 
@@ -63,44 +51,27 @@ def stream_daily_summary(spark: SparkSession, data_dir: str, waves: int = 2) ->
     """Keep daily temperature figures per location straight from arriving documents."""
     snapshot, settings = Snapshot(spark, data_dir), _fresh_settings(spark)
     warehouse = snapshot.working_warehouse()
-    replay(
-        snapshot.bronze,
-        "load_ts",
-        warehouse.bronze.append,
-        lambda: live_tables.stream_day_temperatures(warehouse.bronze.stream(), warehouse, settings),
-        waves,
-    )
-    return live_tables.day_temperatures_table(warehouse).read()
+    start = partial(live_tables.stream_day_temperatures, warehouse, settings)
+    replay(snapshot.bronze, "load_ts", warehouse.bronze.append, start, waves)
+    return live_tables.day_temperatures_table(warehouse).read().drop("bucket")
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Keep each location's newest reading current as documents arrive."""
     snapshot, settings = Snapshot(spark, data_dir), _fresh_settings(spark)
     warehouse = snapshot.working_warehouse()
-    replay(
-        snapshot.bronze,
-        "load_ts",
-        warehouse.bronze.append,
-        lambda: live_tables.stream_latest_readings(warehouse.bronze.stream(), warehouse, settings),
-        waves,
-    )
-    return live_tables.latest_readings_table(warehouse).read()
+    start = partial(live_tables.stream_latest_readings, warehouse, settings)
+    replay(snapshot.bronze, "load_ts", warehouse.bronze.append, start, waves)
+    return live_tables.latest_readings_table(warehouse).read().drop("bucket")
 
 
 def stream_api_error_rates(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Keep the API's failure rates over sliding 15-minute periods."""
     snapshot, settings = Snapshot(spark, data_dir), _fresh_settings(spark)
     warehouse = snapshot.working_warehouse()
-    recorded = snapshot.api_responses.drop("body")
-    feed = warehouse.table("operations.response_feed", recorded.schema)
-    replay(
-        recorded,
-        "fetched_at",
-        feed.append,
-        lambda: live_tables.stream_error_rates(feed.stream(), warehouse, settings),
-        waves,
-    )
-    return live_tables.error_rates_table(warehouse).read()
+    start = partial(live_tables.stream_error_rates, warehouse, settings)
+    replay(snapshot.api_responses, "fetched_at", warehouse.response_log.append, start, waves)
+    return live_tables.error_rates_table(warehouse).read().drop("day")
 
 
 def _fresh_settings(spark: SparkSession) -> StreamSettings:

@@ -6,17 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.session import task_slots, tuned
 from skyledger.sources.scratch import scratch_scope
 
-# State that grows with the data belongs on disk, and each batch should upload its changes only.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -24,15 +15,13 @@ class StreamSettings:
 
     ``checkpoint`` is a folder on shared storage; starting again with the same one resumes the stream.
     Without an ``interval`` such as "1 minute", the stream works off what is there and stops.
-    ``state_partitions`` is fixed at the first start, and defaults to one per core of the cluster.
     """
 
     checkpoint: str
     interval: str | None = None
-    state_partitions: int | None = None
 
-    def start(self, rows: DataFrame, sink: Callable[[DataFrame], object], mode: str = "append") -> StreamingQuery:
-        """Hand each micro-batch of ``rows``, in the output ``mode``, to ``sink``.
+    def start(self, rows: DataFrame, sink: Callable[[DataFrame], object]) -> StreamingQuery:
+        """Hand each micro-batch of ``rows`` to ``sink``.
 
         The stream advances only once the sink has returned, and repeats the batch if it stopped in between.
         Every sink in this package is written so that a repeated batch changes nothing.
@@ -42,9 +31,6 @@ class StreamSettings:
             with scratch_scope():
                 sink(batch)
 
-        spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        stateful = {**_STATE_STORE, "spark.sql.shuffle.partitions": self.state_partitions or task_slots(spark)}
-        with tuned(spark, {} if mode == "append" else stateful):
-            writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-            return writer.trigger(**trigger).foreachBatch(run_batch).start()
+        writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).foreachBatch(run_batch).start()

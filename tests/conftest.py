@@ -1,6 +1,7 @@
 """One Spark session for all tests, the two snapshots, and a fresh warehouse and landing folder per test."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def snapshot_dir() -> Path:
     """A snapshot of realistic size."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
@@ -43,7 +46,7 @@ def odd_snapshot_dir(tmp_path_factory) -> Path:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid.uuid4().hex}_")
 
 
 @pytest.fixture

@@ -46,7 +46,7 @@ _MALFORMED = ["", " ", '{"location": {"name": "Ald', "<html>Bad Gateway</html>",
 
 
 def write_odd_snapshot(folder: Path, seed: int = 0) -> Path:
-    """Write the seven tables into ``folder`` and return it."""
+    """Write the eight tables into ``folder`` and return it."""
     draw = _Draw(seed)
     tables = {
         "weather_silver": (schemas.SILVER, [*draw.with_copies(draw.scattered_readings()), *draw.long_series()]),
@@ -56,6 +56,7 @@ def write_odd_snapshot(folder: Path, seed: int = 0) -> Path:
         "api_responses": (schemas.API_RESPONSES, draw.with_copies(draw.responses())),
         "task_runs": (schemas.TASK_RUNS, draw.task_runs()),
         "date_filters": (schemas.DATE_FILTERS, draw.date_filters()),
+        "api_replies": (schemas.API_REPLIES, draw.replies()),
     }
     for name, (schema, rows) in tables.items():
         pq.write_table(arrow_table(schema, draw.shuffled(rows)), folder / f"{name}.parquet")
@@ -191,6 +192,18 @@ class _Draw(random.Random):
                 "body": self.mostly(self.body(), [None]),
             }
 
+    def replies(self) -> Iterator[dict]:
+        for reply_id in range(200):
+            yield {
+                "reply_id": reply_id,
+                "config_id": self.randrange(22),
+                "target_date": self.choice(_RECENT_DATES[-2:]),
+                "attempt": self.choice([1, 1, 2, 3, 4, 5]),
+                "http_status": self.mostly(200, [None, 400, 429, 503], 0.6),
+                "elapsed_ms": self.mostly(self.randrange(900), [None, 10_000, 10_001], 0.3),
+                "body": self.mostly(self.body(), [None]),
+            }
+
     def task_runs(self) -> Iterator[dict]:
         days = [*_ODD_DATES, date(2025, 12, 25), date(2026, 1, 1)]
         for run_id in range(300):

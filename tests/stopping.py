@@ -1,23 +1,38 @@
-"""Stopping a job at its worst moment: after a table's files were written, before they are published."""
+"""Stopping a job at each of the moments between staging its batch and having published it."""
 
+import json
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
 
 from skyledger.sources.storage import Folder
+from skyledger.sources.table import Table
+
+MOMENTS = ("before_recording", "after_one_move", "after_all_moves")
 
 
 @contextmanager
-def stopped_before_publishing(root: str) -> Iterator[None]:
-    """Expect the block to try to publish below ``root``, and make it fail there."""
-    write_text = Folder.write_text
+def stopped_while_publishing(table: Table, moment: str = MOMENTS[0]) -> Iterator[None]:
+    """Expect the block to publish a batch of a table's jobs, and make it fail at one of the :data:`MOMENTS`."""
+    write_text, move = Folder.write_text, Folder._move
 
-    def fail_below_root(folder, name, text):
-        if folder.location == root:
+    def stop_at(now: str) -> None:
+        if now == moment:
             raise ConnectionError("the test pulled the plug")
+
+    def record(folder, name, text):
+        if name == f"{posixpath.basename(table.root)}.json":
+            stop_at("before_recording" if json.loads(text)["unfinished"] else "after_all_moves")
         write_text(folder, name, text)
 
+    def move_one(folder, name, target):
+        move(folder, name, target)
+        if target.uri == table.folder.uri:
+            stop_at("after_one_move")
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="pulled the plug"):
-        patch.setattr(Folder, "write_text", fail_below_root)
+        patch.setattr(Folder, "write_text", record)
+        patch.setattr(Folder, "_move", move_one)
         yield

@@ -10,8 +10,8 @@ from tests.builders import DAY, NEXT_DAY, RUN_TIME, bronze_of, document, files_b
 from tests.comparing import rows_of
 
 
-def test_loading_streaming_and_publishing(spark, landing, warehouse, capsys):
-    tables, files = ["--warehouse", warehouse.root], ["--landing", landing.root]
+def test_loading_streaming_and_publishing(landing, warehouse, capsys):
+    tables, files = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix], ["--landing", landing.root]
     put_files(landing, {"a.json": document()})
     main(["setup", *tables])
     main(["load", *files, *tables, "--run-time", RUN_TIME.isoformat()])
@@ -20,15 +20,17 @@ def test_loading_streaming_and_publishing(spark, landing, warehouse, capsys):
     put_files(landing, {"b.json": [document(lat=5.0), document(NEXT_DAY)]})
     main(["stream", *files, *tables, "--by-location"])
     main(["dashboard", *tables, "--end", str(DAY)])
-    headline = read_dashboard(spark, warehouse.folder("reports.dashboard"))["headline"]
+    headline = read_dashboard(warehouse)["headline"]
     assert rows_of(headline, "row_count", "map_points") == [(4, 2)]
 
 
 def test_a_live_table_counts_nothing_twice_after_its_source_is_compacted(spark, warehouse):
-    warehouse.silver.append(silver_of(spark, [reading(0), reading(1)]))
+    for hour in (0, 1):
+        warehouse.silver.append(silver_of(spark, [reading(hour)]))
     follow = ["follow", "--table", "country_overview"]
     for command in (follow, ["compact"], follow):
-        main([*command, "--warehouse", warehouse.root])
+        main([*command, "--warehouse", warehouse.root, "--prefix", warehouse.prefix])
+    assert len(warehouse.silver.files()) == 1
     assert rows_of(country_overview_table(warehouse).read(), "country", "row_count") == [("Norland", 2)]
 
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
@@ -20,10 +22,17 @@ SETTINGS_BY_SNAPSHOT = {
 # Columns that SQL cannot state. They must be filled, and other tests look at their content.
 OPEN_COLUMNS = {
     "silver_to_documents": ["body"],
+    "interrupted_run_history": ["started_at", "ended_at"],
     "stream_stage_to_bronze": ["load_ts"],
     "stream_bronze_to_silver": ["updated_at"],
 }
 
+# A step that was stopped has no end.
+EXPECTED_NULLS = {"ended_at": 1}
+
+# These queries use the same two catalog names, so they cannot run side by side.
+PLAINLY_NAMED = ("warehouse_setup", "catalog_tables_current")
+
 
 @pytest.fixture(scope="module", params=SETTINGS_BY_SNAPSHOT)
 def results(request, spark) -> Iterator[dict[str, Future]]:
@@ -31,9 +40,12 @@ def results(request, spark) -> Iterator[dict[str, Future]]:
     folder = request.getfixturevalue(request.param)
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [case["name"] for case in selected if case["results"] == request.param]
+    plain_names = Lock()
 
     def compute(name):
-        return QUERIES[name](spark, str(folder)).toArrow(), run_sql(expected_sql(QUERIES[name]), folder)
+        with plain_names if name in PLAINLY_NAMED else nullcontext():
+            actual = QUERIES[name](spark, str(folder)).toArrow()
+        return actual, run_sql(expected_sql(QUERIES[name]), folder)
 
     with tuned(spark, SETTINGS_BY_SNAPSHOT[request.param]):
         pool = ThreadPoolExecutor(4)
@@ -45,5 +57,5 @@ def results(request, spark) -> Iterator[dict[str, Future]]:
 def test_the_query_matches_its_sql(results, name):
     (actual, expected), open_columns = results[name].result(), OPEN_COLUMNS.get(name, [])
     assert actual.num_rows > 0
-    assert all(actual[column].null_count == 0 for column in open_columns)
+    assert all(actual[column].null_count == EXPECTED_NULLS.get(column, 0) for column in open_columns)
     assert_same_table(actual.drop_columns(open_columns), expected)

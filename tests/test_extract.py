@@ -10,6 +10,7 @@ import pytest
 from pyarrow import fs
 
 from skyledger import cli
+from skyledger.functions.paths import UNFINISHED_SUFFIX
 from skyledger.operators.date_ranges import DateRange
 from skyledger.plans.extract import fetch_due, land_responses, validate_responses
 from skyledger.reports.raw import landed_documents, landed_on
@@ -106,6 +107,7 @@ def test_the_extract_command_fails_until_every_due_file_is_landed(configs, landi
     configs.write.parquet(str(tmp_path / "configs"))
     folders = ["--landing", landing.root, "--warehouse", warehouse.root, "--configs", str(tmp_path / "configs")]
     command = ["extract", *folders, "--url", "https://weather.invalid/history", "--end", str(NEXT_DAY)]
+    command += ["--prefix", warehouse.prefix]
     monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up-key")
 
     monkeypatch.setattr(cli, "HistoryApi", lambda *_, **__: scripted_api(403))
@@ -132,16 +134,28 @@ def test_a_prefix_cannot_lead_out_of_the_landing_folder(spark, landing, tmp_path
     landing.write(frame(spark, "file_path string, body string", ({"file_path": path, "body": "1"} for path in paths)))
     assert [entry.name for entry in tmp_path.iterdir()] == ["landing"]
     assert values_of(landing.read(), "file_path") == paths
+    assert "_hidden/a:b.json" in files_below(landing.root)
 
 
-def test_a_lopsided_tree_is_listed_completely_without_hidden_files(landing):
+def test_a_lopsided_tree_is_listed_completely_but_for_markers_and_unfinished_files(landing):
     assert landing.files().isEmpty()
     names = [f"raw/loc={number}/date={DAY}/w.json" for number in range(100)] + ["top.json", "raw/loc=1/stray.json"]
     names += [f"raw/crowded/loc={number}/date={DAY}/w.json" for number in range(300)]
-    put_files(landing, dict.fromkeys([*names, "raw/.partial.tmp", "_logs/run.txt"], ""))
+    names += ["raw/.dotted.json", f"_old/date={DAY}/x.json", "_SUCCESS.json"]
+    passed_over = [f"raw/.a{UNFINISHED_SUFFIX}", "raw/_SUCCESS", "raw/.w.json.crc", "_temporary/0/part", "b._COPYING_"]
+    put_files(landing, dict.fromkeys([*names, *passed_over], ""))
     assert values_of(landing.files(), "file_path") == sorted(names)
 
 
+def test_a_listing_for_one_date_gathers_no_other_file(landing):
+    wanted = [f"raw/loc={number}/date={DAY}/w.json" for number in range(100)] + [f"date={DAY}/date=later/w.json"]
+    nested = f"raw/loc=1/date={NEXT_DAY}/date={DAY}/w.json"
+    others = [f"raw/loc={number}/date={NEXT_DAY}/w.json" for number in range(100)] + [f"raw/date={DAY}"]
+    put_files(landing, dict.fromkeys([*wanted, nested, *others], ""))
+    assert values_of(landing.files(DAY), "file_path") == sorted([*wanted, nested])
+    assert values_of(landing.files(DAY, nested_dates=False), "file_path") == sorted(wanted)
+
+
 def test_one_file_or_one_date_is_read_without_a_load(landing):
     put_files(landing, {FIRST_FILE: [document(DAY), 3], SECOND_FILE: document(NEXT_DAY)})
     one_file = landed_documents(landing.read_one(FIRST_FILE))

@@ -27,10 +27,10 @@ from tests.builders import (
     silver_of,
 )
 from tests.comparing import rows_of, values_of
-from tests.stopping import stopped_before_publishing
+from tests.stopping import MOMENTS, stopped_while_publishing
 
 FILES = {
-    "a.json": document(hours=[0, None]),
+    "_old/.a.json": document(hours=[0, None]),
     "deep/er/b.json": [document(NEXT_DAY, hours=[0], temp="n/a"), 7],
     "cut.json": '{"location": ',
     "empty.json": "",
@@ -48,7 +48,7 @@ def content_of(warehouse):
 
 
 LOADED = {
-    "bronze": ["a.json", "deep/er/b.json", "deep/er/b.json"],
+    "bronze": ["_old/.a.json", "deep/er/b.json", "deep/er/b.json"],
     "silver": [(None, 10.0, RUN_TIME), (at(0), 10.0, RUN_TIME), (at(0, NEXT_DAY), None, RUN_TIME)],
     "quarantined": [("cut.json", '{"location": '), ("empty.json", ""), ("latin1.json", '"�"')],
     "unreadable": [("deep/er/b.json", "n/a")],
@@ -59,44 +59,75 @@ def test_a_further_run_changes_no_table_and_skips_the_merge(landing, warehouse):
     put_files(landing, FILES)
     run_nightly_load(landing, warehouse, RUN_TIME)
     tables = (warehouse.bronze, warehouse.silver, warehouse.quarantined_files)
-    versions = [table.version for table in tables]
+    files = [table.files() for table in tables]
 
     run_nightly_load(landing, warehouse, RUN_TIME)
     outcomes = run_nightly_load(landing, warehouse, NEXT_RUN_TIME)
     assert outcomes == {BRONZE_TASK: Outcome("SUCCEEDED", 0, 0), SILVER_TASK: Outcome("SKIPPED", 0, 0)}
-    assert [table.version for table in tables] == versions
+    assert [table.files() for table in tables] == files
     assert content_of(warehouse) == LOADED
-    history = recent_runs(warehouse.run_log.read(), NEXT_RUN_TIME).collect()
+    history = recent_runs(warehouse.run_history(), NEXT_RUN_TIME).collect()
     assert [run.run_state for run in history] == ["SKIPPED", "SUCCEEDED", "SUCCEEDED", "SUCCEEDED"]
 
 
-@pytest.mark.parametrize("table", ["bronze", "quarantined_files", "run_log", "unreadable_values", "silver"])
-def test_a_restart_leaves_what_an_unbroken_run_leaves(landing, warehouse, table):
+@pytest.mark.parametrize("table", ["bronze", "silver"])
+@pytest.mark.parametrize("moment", MOMENTS)
+def test_a_restart_leaves_what_an_unbroken_run_leaves(landing, warehouse, table, moment):
     put_files(landing, FILES)
-    with stopped_before_publishing(getattr(warehouse, table).root):
+    with stopped_while_publishing(getattr(warehouse, table), moment):
         run_nightly_load(landing, warehouse, RUN_TIME)
-    assert not warehouse.silver.has_files()
+    assert table == "silver" or not warehouse.silver.files()
 
     run_nightly_load(landing, warehouse, RUN_TIME)
     assert content_of(warehouse) == LOADED
-    assert rows_of(final_outcomes(warehouse.run_log.read())) == [
+    assert rows_of(final_outcomes(warehouse.run_history())) == [
         (RUN_TIME, SILVER_TASK, "SUCCEEDED", 3, 3),
         (RUN_TIME, BRONZE_TASK, "SUCCEEDED", 5, 3),
     ]
 
 
+def test_a_running_step_is_in_the_history_and_a_killed_one_is_closed_by_the_next_run(spark, landing, warehouse):
+    def states():
+        return [step.run_state for step in warehouse.run_history().orderBy("run_id").collect()]
+
+    def watch(task_name):
+        seen.append(states())
+        if task_name == SILVER_TASK:
+            raise KeyboardInterrupt
+
+    seen = []
+    put_files(landing, FILES)
+    with pytest.raises(KeyboardInterrupt):
+        run_nightly_load(landing, warehouse, RUN_TIME, on_start=watch)
+    assert [*seen, states()] == [["EXECUTING"], ["SUCCEEDED", "EXECUTING"], ["SUCCEEDED", "EXECUTING"]]
+
+    run_nightly_load(landing, warehouse, NEXT_RUN_TIME)
+    assert states() == ["SUCCEEDED", "FAILED", "SUCCEEDED", "SUCCEEDED"]
+    assert warehouse.run_history().where("started_at <= ended_at").count() == 4
+    assert spark.table(warehouse.silver.name).count() == 3
+
+
+def test_a_load_heeds_what_sql_did_to_bronze(spark, landing, warehouse):
+    put_files(landing, {"0.json": document(), "other.json": {}, "cut.json": "{"})
+    warehouse.bronze.append(bronze_of(spark, document()))
+    assert load_new_files(landing, warehouse, RUN_TIME) == 1
+    spark.sql(f"TRUNCATE TABLE {warehouse.bronze.name}")
+    assert load_new_files(landing, warehouse, RUN_TIME) == 2
+    assert warehouse.quarantined_files.read().count() == 1
+
+
 def test_a_load_survives_losing_all_that_executors_hold(spark, landing, warehouse, monkeypatch):
-    append, executors = Table.append, spark._jvm.org.apache.spark.SparkEnv.get()
+    stage, executors = Table.stage, spark._jvm.org.apache.spark.SparkEnv.get()
 
-    def append_after_a_loss(*arguments, **options):
+    def stage_after_a_loss(*arguments, **options):
         executors.mapOutputTracker().removeOutputsOnExecutor(executors.executorId())
         for cache_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
             executors.blockManager().master().removeRdd(cache_id, False)
         put_files(landing, {"landed_meanwhile.json": document()})
-        return append(*arguments, **options)
+        return stage(*arguments, **options)
 
     put_files(landing, FILES)
-    monkeypatch.setattr(Table, "append", append_after_a_loss)
+    monkeypatch.setattr(Table, "stage", stage_after_a_loss)
     run_nightly_load(landing, warehouse, RUN_TIME)
     assert content_of(warehouse) == LOADED
 
@@ -105,8 +136,8 @@ def test_a_strict_load_refuses_malformed_files_and_logs_the_failure(landing, war
     put_files(landing, FILES)
     with pytest.raises(MalformedFiles, match="cut.json"):
         run_nightly_load(landing, warehouse, RUN_TIME, strict=True)
-    assert not warehouse.bronze.has_files()
-    assert rows_of(outages(warehouse.run_log.read()), "task_name", "recovered_at") == [(BRONZE_TASK, None)]
+    assert not warehouse.bronze.files()
+    assert rows_of(outages(warehouse.run_history()), "task_name", "recovered_at") == [(BRONZE_TASK, None)]
 
 
 def test_a_strict_merge_writes_nothing_and_leaves_the_batch_pending(spark, warehouse):
@@ -141,7 +172,7 @@ def test_a_rewritten_file_is_loaded_again_only_on_request(landing, warehouse):
 def test_a_load_reads_no_history_of_dates_that_left_the_landing_folder(spark, landing, warehouse, tmp_path):
     put_files(landing, {f"date={DAY}/w.json": {}})
     load_new_files(landing, warehouse, RUN_TIME)
-    for path in Path(warehouse.bronze.root).rglob("*.parquet"):
+    for path in Path(warehouse.root).rglob("*.parquet"):
         path.write_text("unreadable on purpose")
 
     later = LandingFolder(spark, str(tmp_path / "later"))
@@ -152,12 +183,12 @@ def test_a_load_reads_no_history_of_dates_that_left_the_landing_folder(spark, la
 @pytest.mark.parametrize(("keys", "other_location"), [(HOUR_KEY, []), (READING_KEY, [(at(0), 5.0)])])
 def test_the_first_write_wins_and_null_keys_never_match(spark, warehouse, keys, other_location):
     warehouse.silver.append(silver_of(spark, [reading(0), reading(None)]))
-    before = warehouse.silver.version
+    before = warehouse.silver.files()
     corrected = document(hours=[0, 1, 1, None], temp=-1)
     warehouse.bronze.append(bronze_of(spark, corrected, document(hours=[0], lat=5.0)))
     merge_pending(warehouse, NEXT_RUN_TIME, keys)
 
-    inserted = rows_of(warehouse.silver.read(after=before), "hour", "lat")
+    inserted = rows_of(warehouse.silver.read(warehouse.silver.files() - before), "hour", "lat")
     assert inserted == [(None, 1.0), *other_location, (at(1), 1.0), (at(1), 1.0)]
     assert merge_pending(warehouse, NEXT_RUN_TIME, keys) == 0
     assert warehouse.silver.read().count() == 2 + len(inserted)
@@ -174,12 +205,12 @@ def test_a_reset_forgets_rows_and_loaded_files(spark, landing, warehouse):
 def test_a_rebuild_replaces_silver_and_leaves_nothing_pending(spark, warehouse):
     warehouse.silver.append(silver_of(spark, [reading(9)]))
     warehouse.bronze.append(bronze_of(spark, document(hours=[0, None], temp="n/a")))
-    bronze_version = warehouse.bronze.version
+    bronze_files = warehouse.bronze.files()
     rebuild_silver(warehouse, RUN_TIME)
     assert merge_pending(warehouse, NEXT_RUN_TIME) == 0
     assert values_of(warehouse.silver.read(), "hour") == [None, at(0)]
     assert values_of(warehouse.unreadable_values.read(), "raw_value") == ["n/a"]
-    assert warehouse.bronze.version == bronze_version
+    assert warehouse.bronze.files() == bronze_files
 
 
 def test_one_unreadable_value_rejects_its_whole_load(spark, warehouse):

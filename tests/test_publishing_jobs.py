@@ -17,10 +17,9 @@ from skyledger.reports import dashboard
 from skyledger.schemas import READING_COLUMNS
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.snapshot import Snapshot
-from skyledger.sources.warehouse import Warehouse
 from tests.builders import DAY, NEXT_DAY, RUN_TIME, at, document, put_files, reading, silver_of
 from tests.comparing import rows_of, values_of
-from tests.stopping import stopped_before_publishing
+from tests.stopping import stopped_while_publishing
 
 
 @pytest.fixture
@@ -30,21 +29,21 @@ def silver(spark):
     return silver_of(spark, rows)
 
 
-def test_the_dashboard_weighs_hourly_rows_and_breaks_ties_by_text(silver, tmp_path):
-    datasets = refresh_dashboard(silver, str(tmp_path))
+def test_the_dashboard_weighs_hourly_rows_and_breaks_ties_by_text(silver, warehouse):
+    datasets = refresh_dashboard(silver, warehouse)
     assert rows_of(datasets["headline"]) == [(DAY, NEXT_DAY, 4, 13.625, 61.75, 3.0, "Clear", 2, 1, RUN_TIME)]
     labels = rows_of(datasets["overview"], "avg_temp_label", "avg_humidity_label", "avg_uv_label")
     assert labels == [("13.6", "62", "3.0")]
     assert (len(datasets["extract"].columns), datasets["hourly_series"].count()) == (13, 4)
-    stored = pq.read_table(sorted(Path(tmp_path).glob("*/extract/*.parquet")))
+    stored = pq.read_table(sorted(Path(warehouse.root).glob("*/extract/*.parquet")))
     assert stored["hour"].to_pylist() == [at(1), at(3), at(0, NEXT_DAY), None]
 
 
-def test_an_empty_range_gives_nulls_and_a_stopped_refresh_shows_nothing(spark, silver, tmp_path):
-    refresh_dashboard(silver, str(tmp_path), DateRange(NEXT_DAY, DAY))
-    with stopped_before_publishing(str(tmp_path)):
-        refresh_dashboard(silver, str(tmp_path))
-    headline = read_dashboard(spark, str(tmp_path))["headline"]
+def test_an_empty_range_gives_nulls_and_a_stopped_refresh_shows_nothing(silver, warehouse):
+    datasets = refresh_dashboard(silver, warehouse, DateRange(NEXT_DAY, DAY))
+    with stopped_while_publishing(warehouse.table("dashboard.overview", datasets["overview"].schema)):
+        refresh_dashboard(silver, warehouse)
+    headline = read_dashboard(warehouse)["headline"]
     assert rows_of(headline) == [(NEXT_DAY, DAY, 0, None, None, None, None, 0, 0, None)]
 
 
@@ -69,13 +68,14 @@ def test_the_summary_rewrites_changed_dates_only_and_counts_nothing_twice(spark,
 
     warehouse.silver.append(silver)
     assert refreshed() == [(DAY, 3, 0, 10.0), (NEXT_DAY, 1, 0, 10.0)]
-    untouched = summary_table(warehouse).read(dates=[NEXT_DAY]).inputFiles()
+    untouched = summary_table(warehouse).read([f"date={NEXT_DAY}"]).inputFiles()
 
     warehouse.silver.append(silver_of(spark, [reading(9, hourly_temp=30.0)]))
     assert refreshed() == refreshed() == [(DAY, 4, 1, 15.0), (NEXT_DAY, 1, 0, 10.0)]
-    warehouse.silver.replace_dates(silver_of(spark, [reading(9, hourly_temp=-2.0)]))
+    warehouse.silver.truncate([f"date={DAY}"])
+    warehouse.silver.append(silver_of(spark, [reading(9, hourly_temp=-2.0)]))
     assert refreshed() == [(DAY, 1, 1, -2.0), (NEXT_DAY, 1, 0, 10.0)]
-    assert summary_table(warehouse).read(dates=[NEXT_DAY]).inputFiles() == untouched
+    assert summary_table(warehouse).read([f"date={NEXT_DAY}"]).inputFiles() == untouched
 
 
 def test_exported_documents_flatten_back_to_the_same_rows(spark, odd_snapshot_dir):
@@ -87,15 +87,14 @@ def test_exported_documents_flatten_back_to_the_same_rows(spark, odd_snapshot_di
         assert times == sorted(times, key=lambda time: (time is None, time))
 
 
-def test_an_export_can_be_loaded_and_its_rerun_replaces_its_dates(spark, warehouse, silver, tmp_path):
-    warehouse.silver.append(silver)
-    exports.export_documents(warehouse)
-    exported, restored = exports.documents_table(warehouse), Warehouse(spark, str(tmp_path / "restored"))
-    run_nightly_load(LandingFolder(spark, exported.root), restored, RUN_TIME, line_delimited=True)
-    assert rows_of(restored.silver.read()) == rows_of(silver.where("date IS NOT NULL"))
+def test_after_any_rerun_an_export_holds_each_document_once_and_restores_silver(spark, warehouse, silver):
+    for dates in (DateRange(), DateRange(), DateRange(DAY, DAY)):
+        exports.export_documents(silver, warehouse, dates)
+    folder = exports.documents_table(warehouse).root
+    assert values_of(spark.read.text(folder), "date") == [DAY, NEXT_DAY]
 
-    exports.export_documents(warehouse, DateRange(DAY, DAY))
-    assert values_of(exported.read(), "date") == [DAY, NEXT_DAY]
+    run_nightly_load(LandingFolder(spark, folder), warehouse, RUN_TIME, line_delimited=True)
+    assert rows_of(warehouse.silver.read()) == rows_of(silver.where("date IS NOT NULL"))
 
 
 def test_bundling_gives_one_file_per_date_and_keeps_lineage(landing, warehouse):
@@ -105,6 +104,8 @@ def test_bundling_gives_one_file_per_date_and_keeps_lineage(landing, warehouse):
         exports.bundle_files(landing.read(), warehouse, RUN_TIME)
     lineage = rows_of(exports.read_bundles(warehouse), "source_file", "doc_index")
     assert lineage == [*((name, 0) for name in names), ("stray.json", 0), ("stray.json", 1)]
-    folders = sorted(Path(path).parent.name for path in exports.bundles_table(warehouse).read().inputFiles())
+    bare_folder = warehouse.spark.read.text(exports.bundles_table(warehouse).root, recursiveFileLookup=True)
+    assert bare_folder.count() == len(lineage)
+    folders = sorted(Path(path).parent.name for path in bare_folder.inputFiles())
     assert folders == [f"date={DAY}", "date=unknown"]
     assert rows_of(exports.unbundled_files_table(warehouse).read(), "file_path", "body") == [("cut.json", "{")]

@@ -13,6 +13,7 @@ from skyledger.registry import QUERIES
 from skyledger.reports import dashboard
 from skyledger.session import task_slots, tuned
 from tests.builders import DAY, NEXT_DAY, bronze_of, document, reading, silver_of
+from tests.comparing import rows_of
 
 
 def plan_of(rows) -> str:
@@ -33,7 +34,8 @@ def test_a_date_range_prunes_silvers_folders_and_columns(spark, warehouse):
     plan = plan_of(dashboard.map_points(warehouse.silver.read(), DateRange(NEXT_DAY)))
     assert re.search(rf"PartitionFilters: .* >= {NEXT_DAY}", plan)
     assert "ReadSchema: struct<lat:double,lon:double>" in plan
-    assert [path.split("/")[-2] for path in warehouse.silver.read(dates=[DAY]).inputFiles()] == [f"date={DAY}"]
+    one_date = warehouse.silver.read(warehouse.silver.partitions_of([DAY]))
+    assert [path.split("/")[-2] for path in one_date.inputFiles()] == [f"date={DAY}"]
 
 
 def test_a_date_range_reaches_the_scan_of_unpartitioned_files(spark, odd_snapshot_dir):
@@ -61,6 +63,15 @@ def test_a_lookup_broadcasts_by_real_size_however_well_the_table_compresses(spar
         assert join in plan_of(lookup(spark.range(10), table, ["id"], "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_gives_the_same_rows_both_ways_for_mixed_key_types_and_null_keys(spark, how):
+    rows = spark.range(10).selectExpr("int(nullif(id, 9)) AS key", "id AS own")
+    table = spark.range(5, 20).selectExpr("id AS key", "-id AS other")
+    for limit in (-1, 2**20):
+        with tuned(spark, {BROADCAST_BYTES: limit}):
+            assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
+
+
 def test_a_large_lookup_splits_its_hot_key(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "hash(id) AS value")
     small_thresholds = {
@@ -79,6 +90,6 @@ def test_a_large_lookup_splits_its_hot_key(spark):
 def test_a_date_with_very_many_copies_is_written_by_several_tasks(spark, warehouse):
     row_count = 1_000_000 * task_slots(spark)
     rows = spark.range(row_count, numPartitions=8).selectExpr(f"DATE '{DAY}' AS date", "'Clear' AS condition")
-    table = warehouse.table("test.hot_date", rows.schema, date_column="date")
+    table = warehouse.table("test.hot_date", rows.schema, partition_by=["date"])
     assert table.append(rows) == row_count
     assert len(table.read().inputFiles()) > 1

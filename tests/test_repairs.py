@@ -1,29 +1,35 @@
 """Jobs that change rows which silver already has."""
 
+import pytest
+
 from skyledger.operators.date_ranges import DateRange
 from skyledger.plans.repairs import add_fields, deduplicate, reprocess_dates, upsert_pending
 from skyledger.plans.silver import merge_pending, rebuild_silver
 from skyledger.quality.rules import check_rules, violations_table
 from tests.builders import DAY, NEXT_DAY, NEXT_RUN_TIME, RUN_TIME, at, bronze_of, document, reading, silver_of
 from tests.comparing import rows_of
-from tests.stopping import stopped_before_publishing
+from tests.stopping import MOMENTS, stopped_while_publishing
 
 
 def temperatures(warehouse):
     return rows_of(warehouse.silver.read(), "hour", "hourly_temp")
 
 
-def test_a_stopped_upsert_loses_nothing_and_its_restart_doubles_nothing(spark, warehouse):
-    warehouse.silver.append(silver_of(spark, [reading(0), reading(0), reading(5)]))
-    warehouse.bronze.append(bronze_of(spark, document(hours=[0, 1], temp=30)))
+@pytest.mark.parametrize("moment", MOMENTS)
+def test_a_stopped_upsert_loses_nothing_and_its_restart_doubles_nothing(spark, warehouse, moment):
+    warehouse.silver.append(silver_of(spark, [reading(0), reading(0), reading(5), reading(9, NEXT_DAY)]))
+    warehouse.bronze.append(bronze_of(spark, document(hours=[0, 1], temp=30), document(NEXT_DAY, hours=[8])))
     warehouse.bronze.append(bronze_of(spark, document(hours=[0, None], temp=None), load_ts=NEXT_RUN_TIME))
-    with stopped_before_publishing(warehouse.silver.root):
+    with stopped_while_publishing(warehouse.silver, moment):
         upsert_pending(warehouse, NEXT_RUN_TIME)
-    assert temperatures(warehouse) == [(at(0), 10.0), (at(0), 10.0), (at(5), 10.0)]
+    if moment == "before_recording":
+        assert temperatures(warehouse) == [(at(0), 10.0), (at(0), 10.0), (at(5), 10.0), (at(9, NEXT_DAY), 10.0)]
 
     for _ in range(2):
         upsert_pending(warehouse, NEXT_RUN_TIME)
-    assert temperatures(warehouse) == [(at(0), None), (at(1), 30.0), (at(5), 10.0)]
+    next_day = [(at(8, NEXT_DAY), 10.0), (at(9, NEXT_DAY), 10.0)]
+    assert temperatures(warehouse) == [(at(0), None), (at(1), 30.0), (at(5), 10.0), *next_day]
+    assert spark.read.parquet(warehouse.silver.root).count() == spark.table(warehouse.silver.name).count() == 5
     assert rows_of(warehouse.keyless_rows.read(), "date", "hour") == [(DAY, None)]
 
 
@@ -38,11 +44,11 @@ def test_after_a_rebuild_the_corrections_can_be_taken_in_again(spark, warehouse)
 def test_reprocessing_replaces_whole_days_and_touches_no_other_date(spark, warehouse):
     warehouse.silver.append(silver_of(spark, [reading(0), reading(5), reading(6, lat=9.0), reading(0, NEXT_DAY)]))
     warehouse.bronze.append(bronze_of(spark, document(hours=[0, 0], temp=30), document(NEXT_DAY, temp=30)))
-    untouched = warehouse.silver.read(dates=[NEXT_DAY]).inputFiles()
+    untouched = warehouse.silver.read([f"date={NEXT_DAY}"]).inputFiles()
     for _ in range(2):
         reprocess_dates(warehouse, DateRange(DAY, DAY), NEXT_RUN_TIME)
         assert temperatures(warehouse) == [(at(0), 30.0), (at(6), 10.0), (at(0, NEXT_DAY), 10.0)]
-    assert warehouse.silver.read(dates=[NEXT_DAY]).inputFiles() == untouched
+    assert warehouse.silver.read([f"date={NEXT_DAY}"]).inputFiles() == untouched
 
 
 def test_added_fields_are_filled_by_later_merges_and_survive_repairs(spark, warehouse):
@@ -50,7 +56,8 @@ def test_added_fields_are_filled_by_later_merges_and_survive_repairs(spark, ware
     warehouse.bronze.append(bronze_of(spark, document(hours=[0, 1])))
     add_fields(warehouse, ["wind_kph"])
     merge_pending(warehouse, RUN_TIME)
-    deduplicate(warehouse)
+    for _ in range(2):
+        deduplicate(warehouse)
     found = rows_of(warehouse.silver.widened().read(), "hour", "wind_kph", "copies")
     assert found == [(at(0), 7.5, 2), (at(1), 7.5, 1), (at(5), None, 1)]
 

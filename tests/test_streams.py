@@ -2,7 +2,10 @@
 
 import pytest
 
-from skyledger.plans.silver import merge_pending
+from skyledger.operators.date_ranges import DateRange
+from skyledger.operators.overview import condition_totals, overview_figures
+from skyledger.plans.repairs import reprocess_dates, upsert_pending
+from skyledger.plans.silver import merge_pending, rebuild_silver
 from skyledger.schemas import API_RESPONSES
 from skyledger.streaming import live_tables, loads
 from skyledger.streaming.runner import StreamSettings
@@ -26,12 +29,12 @@ from tests.comparing import rows_of, values_of
 class StoppingAfterTheSink(StreamSettings):
     """Fails once a batch is written but not yet committed, so that the next start repeats it."""
 
-    def start(self, rows, sink, mode="append"):
+    def start(self, rows, sink):
         def write_then_fail(batch):
             sink(batch)
             raise ConnectionError("the test pulled the plug")
 
-        return super().start(rows, write_then_fail, mode)
+        return super().start(rows, write_then_fail)
 
 
 @pytest.fixture
@@ -42,25 +45,27 @@ def run(tmp_path):
     def run_stream(start, stopping=False):
         if stopping:
             with pytest.raises(Exception, match="pulled the plug"):
-                start(StoppingAfterTheSink(checkpoint, state_partitions=2)).awaitTermination()
-        start(StreamSettings(checkpoint, state_partitions=2)).awaitTermination()
+                start(StoppingAfterTheSink(checkpoint)).awaitTermination()
+        start(StreamSettings(checkpoint)).awaitTermination()
 
     return run_stream
 
 
 def test_each_landed_file_is_loaded_once(landing, warehouse, run):
     def start(settings):
+        loads.announce_new_files(landing, warehouse)
         return loads.stream_files_to_bronze(landing, warehouse, settings)
 
-    put_files(landing, {"date=1/a b%20.json": [1, 2], "cut.json": "{"})
+    put_files(landing, {"date=1/a b%20.json": [1, 2], "cut.json": "{", "empty.json": ""})
     run(start, stopping=True)
-    put_files(landing, {"date=0/late.json": {}})
+    put_files(landing, {"_old/date=0/late.json": {}})
+    loads.announce_new_files(landing, warehouse)
     run(start)
-    version = warehouse.bronze.version
+    files = warehouse.bronze.files()
     run(start)
-    assert warehouse.bronze.version == version
-    assert values_of(warehouse.bronze.read(), "source_file") == ["date=0/late.json"] + ["date=1/a b%20.json"] * 2
-    assert values_of(warehouse.quarantined_files.read(), "file_path") == ["cut.json"]
+    assert warehouse.bronze.files() == files
+    assert values_of(warehouse.bronze.read(), "source_file") == ["_old/date=0/late.json"] + ["date=1/a b%20.json"] * 2
+    assert values_of(warehouse.quarantined_files.read(), "file_path") == ["cut.json", "empty.json"]
 
 
 def test_the_merge_stream_doubles_no_row_and_shares_its_position_with_the_nightly_load(spark, warehouse, run):
@@ -84,11 +89,12 @@ def test_streams_that_start_on_an_empty_warehouse_take_up_what_lands_later(landi
     streams = [
         loads.stream_files_to_bronze(landing, warehouse, settings("to_bronze")),
         loads.stream_bronze_to_silver(warehouse, settings("to_silver")),
-        live_tables.stream_country_overview(warehouse.silver.stream(during_writes=True), warehouse, settings("live")),
+        live_tables.stream_country_overview(warehouse, settings("live")),
     ]
     try:
         files = [{"file_path": f"date={DAY}/w.json", "body": json_text(document())}]
         landing.write(frame(landing.spark, "file_path string, body string", files))
+        loads.announce_new_files(landing, warehouse)
         for stream in streams:
             stream.processAllAvailable()
     finally:
@@ -99,7 +105,7 @@ def test_streams_that_start_on_an_empty_warehouse_take_up_what_lands_later(landi
 
 def test_the_country_overview_counts_each_silver_row_once(spark, warehouse, run):
     def start(settings):
-        return live_tables.stream_country_overview(warehouse.silver.stream(), warehouse, settings)
+        return live_tables.stream_country_overview(warehouse, settings)
 
     warehouse.silver.append(silver_of(spark, [reading(0, NEXT_DAY), reading(0, None)]))
     run(start)
@@ -109,9 +115,52 @@ def test_the_country_overview_counts_each_silver_row_once(spark, warehouse, run)
     assert rows_of(overview, "row_count", "min_date", "max_date", "top_condition") == [(3, DAY, NEXT_DAY, "Rain")]
 
 
+@pytest.mark.parametrize("interval", ["200 milliseconds", None], ids=["running", "restarted"])
+def test_the_country_overview_follows_every_job_that_changes_silver(spark, warehouse, tmp_path, interval):
+    settings = StreamSettings(str(tmp_path / "checkpoint"), interval)
+    warehouse.silver.append(silver_of(spark, [reading(0, avg_daily_temp=30.0), reading(5), reading(0, NEXT_DAY)]))
+    warehouse.bronze.append(bronze_of(spark, document()))
+    jobs = [
+        lambda: merge_pending(warehouse, RUN_TIME),
+        lambda: upsert_pending(warehouse, NEXT_RUN_TIME),
+        lambda: reprocess_dates(warehouse, DateRange(DAY, DAY), NEXT_RUN_TIME),
+        lambda: rebuild_silver(warehouse, RUN_TIME),
+    ]
+    stream = None
+    try:
+        for job in jobs:
+            job()
+            stream = stream if stream and interval else live_tables.stream_country_overview(warehouse, settings)
+            stream.processAllAvailable() if interval else stream.awaitTermination()
+            in_one_go = overview_figures(condition_totals(warehouse.silver.read(), ["country"]), ["country"])
+            assert rows_of(live_tables.country_overview_table(warehouse).read()) == rows_of(in_one_go)
+    finally:
+        stream.stop()
+
+
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [
+        (live_tables.stream_latest_readings, live_tables.latest_readings_table),
+        (live_tables.stream_day_temperatures, live_tables.day_temperatures_table),
+        (live_tables.stream_error_rates, live_tables.error_rates_table),
+    ],
+)
+def test_a_batch_of_one_row_rewrites_one_partition(spark, warehouse, run, stream, table):
+    def arrive(hour, places):
+        responses = [{"response_id": 100 * hour + place, "fetched_at": at(hour + 24 * place)} for place in places]
+        warehouse.response_log.append(frame(spark, API_RESPONSES, responses))
+        warehouse.bronze.append(bronze_of(spark, *(document(hours=[hour], lat=float(place)) for place in places)))
+        run(lambda settings: stream(warehouse, settings))
+        return table(warehouse).files()
+
+    before, after = arrive(1, range(12)), arrive(2, [0])
+    assert len(before) > 1 and len(before - after) == len(after - before) == 1
+
+
 def test_day_temperatures_take_the_first_write_even_if_it_arrives_last(spark, warehouse, run):
     def start(settings):
-        return live_tables.stream_day_temperatures(warehouse.bronze.stream(), warehouse, settings)
+        return live_tables.stream_day_temperatures(warehouse, settings)
 
     warehouse.bronze.append(bronze_of(spark, document(), document(lat=5.0), load_ts=NEXT_RUN_TIME))
     run(start)
@@ -123,7 +172,7 @@ def test_day_temperatures_take_the_first_write_even_if_it_arrives_last(spark, wa
 
 def test_a_late_document_does_not_displace_a_newer_reading(spark, warehouse, run):
     def start(settings):
-        return live_tables.stream_latest_readings(warehouse.bronze.stream(), warehouse, settings)
+        return live_tables.stream_latest_readings(warehouse, settings)
 
     warehouse.bronze.append(bronze_of(spark, document(NEXT_DAY), document(lat=5.0), document(lat=6.0)))
     run(start)
@@ -135,7 +184,7 @@ def test_a_late_document_does_not_displace_a_newer_reading(spark, warehouse, run
 
 def test_a_response_that_comes_again_later_counts_once(spark, warehouse, run):
     def start(settings):
-        return live_tables.stream_error_rates(warehouse.response_log.stream(), warehouse, settings)
+        return live_tables.stream_error_rates(warehouse, settings)
 
     throttled = {"response_id": 1, "fetched_at": at(1), "http_status": 429}
     answered = {"response_id": 2, "fetched_at": at(1.1), "http_status": 200}

@@ -1,5 +1,6 @@
-"""Stored tables, their catalog views, and the scratch space."""
+"""Catalog tables, publishing batches into them, and the scratch space."""
 
+import dataclasses
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,17 +8,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans.setup import create_warehouse, update_catalog
+from skyledger.plans.nightly import run_nightly_load
+from skyledger.plans.repairs import compact
+from skyledger.plans.setup import create_warehouse
 from skyledger.schemas import BRONZE, DOUBLE, SILVER
 from skyledger.session import local_now, tuned
-from skyledger.sources.publishing import ConcurrentWrite
-from skyledger.sources.scratch import materialize, scratch_folder, scratch_scope
+from skyledger.sources.publishing import ConcurrentWrite, progress_of, publishing
+from skyledger.sources.scratch import LOCAL_SCRATCH_VARIABLE, materialize, scratch_root, scratch_scope
 from skyledger.sources.storage import Folder
-from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.runner import StreamSettings
-from tests.builders import DAY, NEXT_DAY, bronze_of, document, files_below, reading, silver_of
+from skyledger.sources.table import Table
+from tests.builders import DAY, NEXT_DAY, RUN_TIME, bronze_of, document, files_below, put_files, reading, silver_of
 from tests.comparing import rows_of, values_of
-from tests.stopping import stopped_before_publishing
+from tests.stopping import stopped_while_publishing
 
 
 @pytest.fixture
@@ -37,108 +39,117 @@ def test_columns_are_matched_by_name(warehouse, three_dates):
         warehouse.silver.append(three_dates.drop("city"))
 
 
-def test_load_time_defaults_to_the_time_of_insertion(spark, warehouse):
+def test_sql_inserts_into_and_truncates_the_tables_and_load_time_has_a_default(spark, warehouse, three_dates):
+    warehouse.silver.widened(wind_kph=DOUBLE).append(three_dates)
+    create_warehouse(warehouse)
+    for table, schema in ((warehouse.bronze, BRONZE), (warehouse.silver, SILVER)):
+        assert sorted(spark.table(table.name).dtypes) == sorted((f.name, f.dataType.simpleString()) for f in schema)
+        assert spark.table(table.name).isEmpty()
+
+    spark.sql(f"INSERT INTO {warehouse.bronze.name} (payload, source_file) VALUES (parse_json('1'), 'typed.json')")
     warehouse.bronze.append(bronze_of(spark, document()).drop("load_ts"))
-    assert abs(warehouse.bronze.read().first().load_ts - local_now(spark)) < timedelta(minutes=5)
+    ages = [abs(load_ts - local_now(spark)) for load_ts in values_of(warehouse.bronze.read(), "load_ts")]
+    assert len(ages) == 2 and max(ages) < timedelta(minutes=5)
+    spark.sql(f"INSERT INTO {warehouse.silver.name} (date, city) VALUES (DATE '{DAY}', 'Aldby')")
+    assert rows_of(warehouse.silver.read(), "date", "city") == [(DAY, "Aldby")]
 
+    for table in (warehouse.bronze, warehouse.silver):
+        spark.sql(f"TRUNCATE TABLE {table.name}")
+        assert table.read().isEmpty()
 
-def test_a_stopped_write_changes_neither_rows_nor_marks(warehouse, three_dates):
-    silver = warehouse.silver
-    silver.append(three_dates, {"read": 1})
-    with stopped_before_publishing(silver.root):
-        silver.replace(three_dates.limit(1), {"read": 2})
-    assert (silver.read().count(), silver.mark("read")) == (3, 1)
 
+def test_sql_sees_every_load_without_a_refresh(spark, landing, warehouse):
+    def counts():
+        return [spark.sql(f"SELECT * FROM {table.name}").count() for table in (warehouse.bronze, warehouse.silver)]
 
-def test_without_renames_an_unfinished_version_is_passed_over(spark, warehouse, three_dates, monkeypatch):
-    monkeypatch.setattr(Folder, "can_rename", False)
-    with stopped_before_publishing(warehouse.silver.root):
-        warehouse.silver.append(three_dates)
-    warehouse.silver.append(three_dates)
-    update_catalog(warehouse)
-    assert warehouse.silver.version == 2
-    assert rows_of(warehouse.silver.read()) == rows_of(spark.table("silver.weather_silver")) == rows_of(three_dates)
+    create_warehouse(warehouse)
+    assert counts() == [0, 0]
+    for number, content in enumerate([document(NEXT_DAY), document(DAY), document(DAY, hours=[7, 8])], start=1):
+        put_files(landing, {f"{number}.json": content})
+        run_nightly_load(landing, warehouse, RUN_TIME)
+        assert counts() == [number, 2 * number]
 
-    streamed, settings = [], StreamSettings(warehouse.checkpoint("copy", warehouse.silver))
-    settings.start(warehouse.silver.stream(), lambda rows: streamed.extend(rows.collect())).awaitTermination()
-    assert [row.version for row in streamed] == [2, 2, 2]
-    with pytest.raises(ValueError, match="cannot be streamed"):
-        warehouse.silver.stream(during_writes=True)
 
+def replace_with_progress(table: Table, rows, progress: int) -> None:
+    with publishing(table) as batch:
+        batch.replace(table, rows)
+        batch.progress["read"] = progress
 
-def test_the_slower_of_two_writers_is_refused(warehouse, three_dates):
-    slower = warehouse.silver.pinned()
-    warehouse.silver.append(three_dates)
-    with pytest.raises(ConcurrentWrite):
-        slower.append(three_dates)
-    assert warehouse.silver.read().count() == 3
 
+def test_a_batch_that_was_not_recorded_changes_nothing_and_a_rewrite_leaves_no_old_copy(warehouse, three_dates):
+    silver = warehouse.silver
+    replace_with_progress(silver, three_dates, 1)
+    with stopped_while_publishing(silver):
+        replace_with_progress(silver, three_dates.limit(0), 2)
+    assert (silver.read().count(), progress_of(silver)) == (3, {"read": 1})
 
-def test_a_reader_keeps_its_state_and_can_ask_for_what_came_later(spark, warehouse, three_dates):
-    warehouse.silver.append(three_dates)
-    earlier, version = warehouse.silver.read(), warehouse.silver.version
-    warehouse.silver.append(silver_of(spark, [reading(hourly_temp=-1.0)]))
-    assert earlier.count() == 3
-    assert values_of(warehouse.silver.read(after=version), "hourly_temp") == [-1.0]
+    replace_with_progress(silver, silver.read().where(F.col("date") == DAY), 3)
+    assert sum(name.endswith(".parquet") for name in files_below(warehouse.root)) == 1
 
 
-def test_replacing_dates_of_adopted_and_written_rows(spark, warehouse, three_dates, tmp_path):
-    outside = str(tmp_path / "outside")
-    three_dates.write.parquet(outside)
-    original = files_below(outside)
-    warehouse.silver.adopt(outside)
-    warehouse.silver.append(three_dates)
-    warehouse.silver.replace_dates(silver_of(spark, [reading(hourly_temp=-1.0)]))
+def test_a_follower_never_gets_half_a_batch(warehouse, three_dates):
+    with stopped_while_publishing(warehouse.silver, "after_one_move"):
+        replace_with_progress(warehouse.silver, three_dates, 1)
+    assert len(warehouse.silver.files()) == 1
+    with publishing(warehouse.keyless_rows) as batch:
+        assert len(batch.catch_up(warehouse.silver, "read").unread) == 3
 
-    expected = [(None, 10.0), (None, 10.0), (DAY, -1.0), (NEXT_DAY, 10.0), (NEXT_DAY, 10.0)]
-    assert rows_of(warehouse.silver.read(), "date", "hourly_temp") == expected
-    assert files_below(outside) == original
-    assert warehouse.silver.superseded_folders() == [f"{warehouse.silver.root}/version=2/date={DAY}"]
-    update_catalog(warehouse)
-    assert rows_of(spark.sql("SELECT date, hourly_temp FROM silver.weather_silver")) == expected
+
+def test_the_slower_of_two_writers_is_refused(warehouse, three_dates):
+    with pytest.raises(ConcurrentWrite), publishing(warehouse.silver) as slower:
+        slower.append(warehouse.silver, three_dates)
+        replace_with_progress(warehouse.silver, three_dates, 1)
+    assert warehouse.silver.read().count() == 3
 
 
 def test_compaction_keeps_rows_and_added_columns(warehouse, three_dates):
     warehouse.silver.append(three_dates)
     warehouse.silver.widened(wind_kph=DOUBLE).append(three_dates.withColumn("wind_kph", F.lit(7.5)))
     before = rows_of(warehouse.silver.widened().read())
-    warehouse.silver.compact()
+    compact(warehouse)
     assert rows_of(warehouse.silver.widened().read()) == before
     assert values_of(warehouse.silver.widened().read(), "wind_kph") == [None] * 3 + [7.5] * 3
-    assert len(warehouse.silver.read().inputFiles()) == 3
+    assert len(warehouse.silver.files()) == 3
 
 
-def test_setup_leaves_empty_tables_that_sql_can_read(spark, warehouse, three_dates):
-    warehouse.silver.append(three_dates)
-    create_warehouse(warehouse)
-    for name, schema in {"bronze.weather_bronze": BRONZE, "silver.weather_silver": SILVER}.items():
-        assert spark.table(name).schema.simpleString() == schema.simpleString()
-        assert spark.table(name).isEmpty()
+def test_a_catalog_that_lacks_a_table_learns_its_rows_and_added_columns(spark, warehouse, three_dates):
+    warehouse.silver.widened(wind_kph=DOUBLE).append(three_dates.withColumn("wind_kph", F.lit(7.5)))
+    again = dataclasses.replace(warehouse, prefix=f"{warehouse.prefix}again_").silver
+    again.register()
+    assert rows_of(spark.table(again.name), "date", "wind_kph") == [(None, 7.5), (DAY, 7.5), (NEXT_DAY, 7.5)]
 
-    warehouse.bronze.append(bronze_of(spark, document()))
-    update_catalog(warehouse)
-    assert rows_of(spark.sql("SELECT payload:location.name::string FROM bronze.weather_bronze")) == [("Aldby",)]
+
+def test_a_warehouse_cannot_take_the_names_of_another(warehouse, three_dates, tmp_path):
+    warehouse.silver.append(three_dates)
+    with pytest.raises(ValueError, match="another prefix"):
+        create_warehouse(dataclasses.replace(warehouse, root=str(tmp_path / "other")))
+    assert warehouse.silver.read().count() == 3
 
 
-def test_a_table_lives_on_any_file_system_that_the_session_knows(spark, three_dates, tmp_path):
+def test_a_folder_lives_on_any_file_system_that_the_session_knows(spark, tmp_path):
     with tuned(spark, {"fs.viewfs.mounttable.tables.link./mounted": tmp_path.as_uri()}):
-        silver = Warehouse(spark, "viewfs://tables/mounted/warehouse").silver
-        silver.append(three_dates)
-        assert rows_of(silver.read()) == rows_of(three_dates)
+        staged, target = (Folder(spark, f"viewfs://tables/mounted/{name}") for name in ("staged", "target"))
+        for folder, name in [(staged, "day=1/new"), (staged, "day=2/new"), (target, "day=1/old")] * 2:
+            folder.write_text(name, name)
+        for _ in range(2):
+            staged.move_into(target, depth=2)
+        assert [target.read_text(name) for name in target.names(depth=2)] == ["day=1/new", "day=1/old", "day=2/new"]
 
 
-def test_a_rename_onto_a_taken_name_is_noticed(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path))
-    for name in ("first", "second"):
-        folder.write_text(f"{name}/content", name)
-    assert [folder.rename(name, "final") for name in ("first", "second")] == [True, False]
-    assert folder.read_text("final/content") == "first"
+def test_a_cluster_never_works_in_a_machines_own_folder(monkeypatch):
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, "/local")
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
+    assert scratch_root(session).startswith("hdfs:///warehouse/")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+def test_tuning_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (tuned(spark, {"spark.skyledger.example": 1}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.skyledger.example") == "1"
+    assert spark.conf.get("spark.skyledger.example", None) is None
 
 
 def test_a_scratch_scope_removes_its_own_copies_only(spark):
