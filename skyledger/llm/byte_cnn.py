@@ -3,6 +3,9 @@
 A text is cut into overlapping chunks. In a chunk, every byte is embedded, filters slide over the embeddings, and
 each filter keeps its strongest response. A hidden layer turns those into the chunk's logit, and the mean logit of
 all chunks gives the text's probability.
+
+Filters are too narrow to notice that a text repeats itself. So a byte at which an earlier stretch of its chunk starts
+again is embedded as a symbol of its own.
 """
 
 from collections.abc import Sequence
@@ -11,6 +14,8 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from skyledger.llm.hashing import chained, gram_hashes
+
 CHUNK_BYTES = 256
 
 # Chunks overlap by more than a filter's width, so every stretch that a filter can see lies whole in one of them.
@@ -18,8 +23,9 @@ _STRIDE = 240
 _FILTER_WIDTH = 5
 _EMBEDDING_SIZE, _FILTERS, _HIDDEN_UNITS = 8, 32, 16
 
-# The symbol that fills up a text that is shorter than a chunk.
-_PADDING = 256
+# The symbol that fills up a text that is shorter than a chunk, and the one for the start of a repeated stretch.
+_PADDING, _REPEAT = 256, 257
+_REPEAT_BYTES = 12
 
 # So many chunks go through the network at once; their responses still fit into a core's cache.
 _CHUNKS_AT_ONCE = 32
@@ -51,7 +57,7 @@ class Network(NamedTuple):
 
     def convolved(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By position and chunk, the symbols under a filter, and the response of every filter."""
-        symbols = sliding_window_view(chunks.T, _FILTER_WIDTH, axis=0)
+        symbols = sliding_window_view(_with_repeats_marked(chunks).T, _FILTER_WIDTH, axis=0)
         embedded = self.embedding.take(symbols, axis=0).reshape(-1, len(self.filters))
         return symbols, (embedded @ self.filters).reshape(*symbols.shape[:2], -1)
 
@@ -126,13 +132,24 @@ def _every_chunk(text: bytes) -> np.ndarray:
     return sliding_window_view(symbols, CHUNK_BYTES)
 
 
+def _with_repeats_marked(chunks: np.ndarray) -> np.ndarray:
+    end_to_end = np.append(chunks.astype(np.uint8), np.zeros(_REPEAT_BYTES - 1, np.uint8))
+    stretches = gram_hashes(end_to_end, _REPEAT_BYTES).reshape(chunks.shape)[:, : 1 - _REPEAT_BYTES]
+    # With its start in the lowest byte of its hash, a repeat comes to stand right behind an earlier occurrence.
+    ordered = np.sort(chained(stretches, stretches) << 8 | np.arange(stretches.shape[1], dtype=np.uint64))
+    chunk, place = np.nonzero(ordered[:, 1:] ^ ordered[:, :-1] < 256)
+    marked = chunks.astype(np.uint16)
+    marked[chunk, ordered[chunk, place + 1] & 255] = _REPEAT
+    return np.where(chunks == _PADDING, chunks, marked)
+
+
 def _initial(random: np.random.Generator) -> Network:
     def weights(inputs: int, *shape: int) -> np.ndarray:
         return random.normal(0, inputs**-0.5, shape).astype(np.float32)
 
     under_filter = _FILTER_WIDTH * _EMBEDDING_SIZE
     return Network(
-        embedding=weights(_EMBEDDING_SIZE, _PADDING + 1, _EMBEDDING_SIZE),
+        embedding=weights(_EMBEDDING_SIZE, _REPEAT + 1, _EMBEDDING_SIZE),
         filters=weights(under_filter, under_filter, _FILTERS),
         hidden=weights(_FILTERS, _FILTERS, _HIDDEN_UNITS),
         hidden_bias=np.zeros(_HIDDEN_UNITS, np.float32),

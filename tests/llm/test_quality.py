@@ -44,6 +44,12 @@ def test_chunks_overlap_and_cover_the_whole_text(n_bytes):
     assert (np.diff(starts) <= byte_cnn.CHUNK_BYTES - 5).all()
 
 
+def test_only_later_occurrences_of_a_stretch_are_marked_as_repeats():
+    text = b"once upon a time, once upon a tide"
+    marked = byte_cnn._with_repeats_marked(byte_cnn._every_chunk(text))[0]
+    assert np.flatnonzero(marked == byte_cnn._REPEAT).tolist() == [18, 19, 20]
+
+
 def test_unseen_junk_goes_even_behind_a_clean_beginning(spark, model):
     rows = [(at, sample_text(at)) for at in range(600, 720)]
     rows.append((0, prose(1, 1000) + prose(2, 100_000).upper().replace(" ", "!! ")))
