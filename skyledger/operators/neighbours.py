@@ -1,10 +1,13 @@
 """Exact nearest neighbours on the sphere, at a cost that does not depend on how crowded a place is."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, bounding_box, great_circle_km, space_coordinates, vector_length
 from skyledger.operators.joins import lookup
+from skyledger.sources.scratch import materialize_and_measure
 
 # Each level halves the cell edge; from 200 km the last one is down to a tenth of a millimetre.
 _LEVELS = 32
@@ -23,14 +26,15 @@ def nearest_neighbours(points: DataFrame, count: int, max_km: float) -> DataFram
     it has to look, and it then searches only the few cells of the grid that matches that reach.
     """
     points = points.select("lat", "lon").withColumns(space_coordinates())
-    candidates = _in_every_grid(_without_polar_copies(points, count), max_km).withColumnsRenamed(
+    probes, found = materialize_and_measure(_with_reach(points, count, max_km), "reach", levels=F.collect_set("level"))
+    candidates = _in_grids(_without_polar_copies(points, count), max_km, found["levels"]).withColumnsRenamed(
         {name: f"neighbour_{name}" for name in points.columns}
     )
     nearest_first = Window.partitionBy("lat", "lon").orderBy(
         F.round("distance_km", _TIE_DECIMALS), "neighbour_lat", "neighbour_lon"
     )
     return (
-        _cells_within_reach(_with_reach(points, count, max_km), max_km)
+        _cells_within_reach(probes, max_km)
         .join(candidates, list(_CELL))
         .where("lat != neighbour_lat OR lon != neighbour_lon")
         .where(vector_length("{0} - neighbour_{0}") <= F.col("reach"))
@@ -42,38 +46,39 @@ def nearest_neighbours(points: DataFrame, count: int, max_km: float) -> DataFram
     )
 
 
-def _in_every_grid(points: DataFrame, max_km: float) -> DataFrame:
+def _in_grids(points: DataFrame, max_km: float, levels: Iterable[int]) -> DataFrame:
     """Each point once per level, with its cell there.
 
     Spark's size estimate ignores the explode, so the hint keeps it from broadcasting these rows on a guess.
     """
     edge = max_km / F.pow(2, F.col("level"))
     return (
-        points.withColumn("level", F.expr(f"explode(sequence(0, {_LEVELS - 1}))"))
+        points.withColumn("level", F.explode(F.lit(sorted(levels)).cast("array<int>")))
         .withColumns({f"cell_{axis}": F.floor(F.col(axis) / edge) for axis in AXES})
         .hint("merge")
     )
 
 
 def _with_reach(points: DataFrame, count: int, max_km: float) -> DataFrame:
-    """Add a distance within which each point is sure to find its neighbours.
+    """Add a distance within which each point is sure to find its neighbours, and the ``level`` to search.
 
-    If a cell holds ``count`` other points, none of them lies beyond the far corner of their bounding box.
+    If a cell holds ``count`` other points, none of them lies beyond the far corner of their bounding box. The
+    level is that of the finest grid whose edge is no shorter than this reach.
     """
-    placed = _in_every_grid(points, max_km)
+    placed = _in_grids(points, max_km, range(_LEVELS))
     full_cells = placed.groupBy(*_CELL).agg(F.count("*").alias("size"), *bounding_box()).where(F.col("size") > count)
     far_corner = vector_length("greatest({0} - low_{0}, high_{0} - {0})")
+    level = F.greatest(F.least(F.floor(F.log2(max_km / F.col("reach"))), F.lit(_LEVELS - 1)), F.lit(0))
     return (
         lookup(placed, full_cells, _CELL, "left")
         .groupBy(*points.columns)
         .agg((F.least(F.min(far_corner), F.lit(max_km)) + _SLACK_KM).alias("reach"))
+        .withColumn("level", level.cast("int"))
     )
 
 
-def _cells_within_reach(points: DataFrame, max_km: float) -> DataFrame:
-    """Each point with the cells that its reach touches, in the finest grid whose edge is no shorter."""
-    level = F.greatest(F.least(F.floor(F.log2(max_km / F.col("reach"))), F.lit(_LEVELS - 1)), F.lit(0))
-    probes = points.withColumn("level", level.cast("int"))
+def _cells_within_reach(probes: DataFrame, max_km: float) -> DataFrame:
+    """Each point with the cells of its level that its reach touches."""
     edge = max_km / F.pow(2, F.col("level"))
     for axis in AXES:
         first, last = (F.floor((F.col(axis) + side * F.col("reach")) / edge) for side in (-1, 1))
