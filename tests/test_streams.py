@@ -103,6 +103,21 @@ def test_streams_that_start_on_an_empty_warehouse_take_up_what_lands_later(landi
     assert rows_of(live_tables.country_overview_table(warehouse).read(), "row_count", "max_date") == [(2, DAY)]
 
 
+def test_running_load_streams_keep_announcing_files(landing, warehouse, monkeypatch):
+    announce, days = loads.announce_new_files, [DAY, NEXT_DAY]
+
+    def land_and_announce(*arguments):
+        if not days:
+            raise KeyboardInterrupt
+        put_files(landing, {f"{len(days)}.json": document(days.pop())})
+        announce(*arguments)
+
+    monkeypatch.setattr(loads, "announce_new_files", land_and_announce)
+    with pytest.raises(KeyboardInterrupt):
+        loads.run_load_streams(landing, warehouse, interval="1 second")
+    assert warehouse.bronze.read().count() == 2 and not warehouse.spark.streams.active
+
+
 def test_the_country_overview_counts_each_silver_row_once(spark, warehouse, run):
     def start(settings):
         return live_tables.stream_country_overview(warehouse, settings)
