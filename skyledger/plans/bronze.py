@@ -20,7 +20,7 @@ from skyledger.plans.run_log import count_for_run
 from skyledger.schemas import INT, TEXT, VARIANT, columns
 from skyledger.session import cached, concurrently
 from skyledger.sources.landing import Landing
-from skyledger.sources.publishing import Backlog, progress_of, publishing
+from skyledger.sources.publishing import Backlog, Batch, progress_of, publishing
 from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
@@ -57,30 +57,14 @@ def load_new_files(
     whole load if a file is malformed.
     """
     _index_foreign_rows(warehouse)
-    files = landing.with_bodies(unseen_files(landing.files(), warehouse, reload_changed))
-    unpacked = unpack_files(lines_as_array(files) if line_delimited else files)
-
-    with publishing(warehouse.bronze) as batch, cached(unpacked.withColumn("load_ts", wall_time(run_time))) as unpacked:
-        found = batch.append(
-            warehouse.seen_files,
-            _sightings(unpacked.where("coalesce(doc_index, 0) = 0"), "modified_at"),
-            skipped=F.count("reason"),
-            malformed=F.min(F.when(F.col("reason") == MALFORMED, F.col("file_path"))),
-        )
-        if strict and found["malformed"] is not None:
-            raise MalformedFiles(f"nothing was loaded: {found['malformed']} is not well-formed JSON")
-        if not found["rows"]:
-            return 0
-
-        documents = only_documents(unpacked).withColumnRenamed("file_path", "source_file")
-        loaded, _ = concurrently(
-            warehouse.spark,
-            lambda: batch.append(warehouse.bronze.widened(), documents),
-            lambda: found["skipped"] and batch.append(warehouse.quarantined_files, only_skipped(unpacked)),
-        )
-        batch.progress[_INDEXED_FILES] += loaded["files"]
-        count_for_run(batch.progress, run_time, found["rows"], loaded["rows"])
-    return loaded["rows"]
+    with publishing(warehouse.bronze) as batch:
+        files = landing.with_bodies(unseen_files(landing.files(), warehouse, reload_changed))
+        unpacked = unpack_files(lines_as_array(files) if line_delimited else files)
+        with cached(unpacked.withColumn("load_ts", wall_time(run_time))) as stamped:
+            n_files, n_documents = _stage_load(stamped, warehouse, batch, strict)
+        if n_files:
+            count_for_run(batch.progress, run_time, n_files, n_documents)
+    return n_documents
 
 
 def unseen_files(files: DataFrame, warehouse: Warehouse, reload_changed: bool = False) -> DataFrame:
@@ -150,6 +134,29 @@ def screen_files(files: DataFrame, accepted: Table, rejected: Table) -> None:
         rejected.replace(rejects.withColumn("raw_text", F.coalesce("body", F.to_json("payload"))))
 
 
+def _stage_load(unpacked: DataFrame, warehouse: Warehouse, batch: Batch, strict: bool) -> tuple[int, int]:
+    """Stage the seen files, their documents and those without any. Returns the numbers of files and documents."""
+    found = batch.append(
+        warehouse.seen_files,
+        _sightings(unpacked.where("coalesce(doc_index, 0) = 0"), "modified_at"),
+        skipped=F.count("reason"),
+        malformed=F.min(F.when(F.col("reason") == MALFORMED, F.col("file_path"))),
+    )
+    if strict and found["malformed"] is not None:
+        raise MalformedFiles(f"nothing was loaded: {found['malformed']} is not well-formed JSON")
+    if not found["rows"]:
+        return 0, 0
+
+    documents = only_documents(unpacked).withColumnRenamed("file_path", "source_file")
+    loaded, _ = concurrently(
+        warehouse.spark,
+        lambda: batch.append(warehouse.bronze.widened(), documents),
+        lambda: found["skipped"] and batch.append(warehouse.quarantined_files, only_skipped(unpacked)),
+    )
+    batch.progress[_INDEXED_FILES] += loaded["files"]
+    return found["rows"], loaded["rows"]
+
+
 def _index_foreign_rows(warehouse: Warehouse) -> None:
     """Bring the seen files in line with what others did to bronze, by an import, an INSERT or a TRUNCATE."""
     with publishing(warehouse.bronze) as batch:

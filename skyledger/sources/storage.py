@@ -3,7 +3,7 @@
 import uuid
 from contextlib import closing
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -42,14 +42,18 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Write a small file, in place of any of that name. It appears by a rename, so no reader sees a part."""
         draft, final = self._path(f".{uuid.uuid4().hex}"), self._path(name)
-        with closing(self._system.create(draft, False)) as stream:
+        gateway, system = self.spark.sparkContext._gateway, self._system
+        if is_instance_of(gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            # A checksum in a second file could not be replaced in the same step.
+            system = system.getRawFileSystem()
+        with closing(system.create(draft, False)) as stream:
             stream.write(text.encode())
-        if not self._system.rename(draft, final):
+        if not system.rename(draft, final):
             options = self._java_class("org.apache.hadoop.fs.Options$Rename")
-            overwrite = self.spark.sparkContext._gateway.new_array(options, 1)
+            overwrite = gateway.new_array(options, 1)
             overwrite[0] = options.OVERWRITE
             context = self._java_class("org.apache.hadoop.fs.FileContext")
-            context.getFileContext(self._system.getUri(), self._settings).rename(draft, final, overwrite)
+            context.getFileContext(system.getUri(), self._settings).rename(draft, final, overwrite)
 
     def move_into(self, target: "Folder", depth: int, below: str = "") -> None:
         """Move the files ``depth`` levels down to the same places in ``target``, beside those that it has.
