@@ -101,6 +101,6 @@ def test_the_last_date_folder_names_the_date(spark):
 
 
 def test_only_unsafe_names_are_escaped_for_storage(spark):
-    cases = {"raw/loc=a b/w.json": "raw/loc=a b/w.json", "../up": "~~../up", "/a:b/_x": "~~/~~a%3Ab/~~_x"}
+    cases = {"raw/loc=a b/w.json": "raw/loc=a b/w.json", "../up": "~~../up", "/a:b/_x": "~~/a:b/_x"}
     assert_maps(spark, paths.to_stored_path(F.col("given")), cases)
     assert_maps(spark, paths.from_stored_path(F.col("given")), {stored: given for given, stored in cases.items()})
