@@ -7,8 +7,12 @@ from pyspark.sql import Column, DataFrame
 from skyledger.session import tuned
 from skyledger.sources.scratch import materialize_and_measure
 
-# Nothing reads a stored step's shuffle files again, so Spark may free them at once, not at some later collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Nothing reads a stored step's shuffle files again, so Spark may free them at once, not at some later collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2**22,
+}
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -18,5 +22,5 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 def stored_and_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`stored`, and in the same pass count the ``rows`` and take the aggregates in ``measures``."""
-    with tuned(rows.sparkSession, _FREE_SHUFFLES):
+    with tuned(rows.sparkSession, _SETTINGS):
         return materialize_and_measure(rows, purpose, **measures)

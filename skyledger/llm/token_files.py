@@ -36,7 +36,7 @@ from skyledger.sources.storage import Folder
 _PLACES = "doc_id long, n_tokens long, shard int, offset long, id_bytes int"
 
 # A task encodes about so many bytes of text at once, and reads about so many ids.
-_BATCH_SIZE = 2**21
+_BATCH_SIZE = 2**20
 
 
 def write_token_files(

@@ -6,16 +6,18 @@ same as for the whole text. Tokenizers of any other kind get whole texts.
 """
 
 import json
+import os
 from array import array
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from skyledger.llm.texts import flat_bytes
 
 # An encoder remembers so many pieces, of at most so many bytes each.
-_MOST_KNOWN_PIECES, _LONGEST_KNOWN_PIECE = 2**20, 32
+_MOST_KNOWN_PIECES, _LONGEST_KNOWN_PIECE = 2**19, 32
 
 _BYTES = np.arange(256)
 _VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
@@ -27,9 +29,14 @@ class Encoder:
     """A tokenizer, given as the JSON of its file. It adds no special tokens, and neither cuts nor pads a text."""
 
     def __init__(self, definition: str):
+        # Spark has a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, BPE):
+            # The library's own cache outlives its tokenizer, so a reused worker would grow with every task.
+            self._tokenizer.model._resize_cache(0)
         self._by_pieces = _goes_word_by_word(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
