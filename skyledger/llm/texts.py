@@ -1,10 +1,12 @@
 """Handing texts to Python tasks as Arrow batches of UTF-8 bytes."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -22,11 +24,31 @@ def for_each_text(function: Callable, returns: str, *more: Column) -> Column:
 
     @F.arrow_udf(data_type)
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
+        results = pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
+        _release_memory()
+        return results
 
     return apply(text_bytes(), *more)
 
 
+def map_batches(rows: DataFrame, task: Callable, returns: str) -> DataFrame:
+    """Like ``mapInArrow``, but a worker gives back the memory that ``task`` needed before it waits for the next."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, returns)
+
+
+def _release_memory() -> None:
+    """Allocators keep what is freed, so a reused worker would carry its greatest need through all later stages."""
+    pa.default_memory_pool().release_unused()
+    # Numpy and the tokenizers take their memory from the C library's heap, which only glibc can trim.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a binary array, without a copy, and the ``len(values) + 1`` offsets that delimit the values."""
     values = values.cast(pa.large_binary())

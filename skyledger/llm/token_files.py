@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from skyledger.llm.seekable import SeekableReader, write_seekable
 from skyledger.llm.steps import stored
-from skyledger.llm.texts import bounded_batches, text_bytes
+from skyledger.llm.texts import bounded_batches, map_batches, text_bytes
 from skyledger.llm.tokenizing import Encoder
 from skyledger.operators.joins import lookup
 from skyledger.session import task_slots
@@ -72,10 +72,10 @@ def write_token_files(
     n_shards = max(task_slots(spark), math.ceil(total_bytes / shard_bytes))
     # The beginning of the text lets a cut fall between rows that share an id, or that have none.
     shards = rows.repartitionByRange(n_shards, "doc_id", F.substring("text", 1, 32))
-    in_order = shards.sortWithinPartitions("doc_id", "text")
+    in_order = shards.sortWithinPartitions("doc_id", "text").withColumn("shard", F.spark_partition_id())
 
     with scratch_scope():
-        places = stored(in_order.withColumn("shard", F.spark_partition_id()).mapInArrow(write, _PLACES), "places")
+        places = stored(map_batches(in_order, write, _PLACES), "places")
         sizes = places.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
         before = sizes.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("start"))
         index = lookup(places, before, ["shard"], "inner").withColumn("start", F.col("start") + F.col("offset"))
@@ -96,7 +96,7 @@ def read_token_files(
         index = lookup(index, wanted.select("doc_id").distinct(), ["doc_id"], "left_semi")
     in_order = index.repartitionByRange(task_slots(spark), "start").sortWithinPartitions("start")
     columns = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return in_order.mapInArrow(partial(_read_documents, folder=source.uri, packed=packed), columns)
+    return map_batches(in_order, partial(_read_documents, folder=source.uri, packed=packed), columns)
 
 
 def _shard_file(folder: str, shard: int) -> tuple[pa.fs.FileSystem, str]:

@@ -11,13 +11,16 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from skyledger.llm.texts import flat_bytes
 
-# An encoder remembers so many pieces, of at most so many bytes each.
+# An encoder remembers so many pieces, of at most so many bytes each. In two arrays they take a fraction of the memory
+# of as many Python objects, and the worker can give it back.
 _MOST_KNOWN_PIECES, _LONGEST_KNOWN_PIECE = 2**19, 32
+_KNOWN_PIECES = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
 
 _BYTES = np.arange(256)
 _VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
@@ -38,7 +41,7 @@ class Encoder:
             # The library's own cache outlives its tokenizer, so a reused worker would grow with every task.
             self._tokenizer.model._resize_cache(0)
         self._by_pieces = _goes_word_by_word(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch([[], []], schema=_KNOWN_PIECES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts end to end, and the ``len(texts) + 1`` offsets that delimit them."""
@@ -49,19 +52,24 @@ class Encoder:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
 
         coded = pieces.dictionary_encode()
-        of_distinct = pa.array(self._packed_ids(coded.dictionary), pa.large_binary())
-        packed, offsets = flat_bytes(of_distinct.take(coded.indices))
+        packed, offsets = flat_bytes(self._packed_ids(coded.dictionary).take(coded.indices))
         return packed.view(np.uint32), offsets[np.searchsorted(cuts, text_offsets)] // 4
 
-    def _packed_ids(self, distinct: pa.Array) -> list[bytes]:
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, pieces))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        texts = [piece.decode(errors="replace") for piece in pieces[new]]
-        for at, encoding in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            packed[at] = array("I", encoding.ids).tobytes()
-            if len(pieces[at]) <= _LONGEST_KNOWN_PIECE and len(self._known) < _MOST_KNOWN_PIECES:
-                self._known[pieces[at]] = packed[at]
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["piece"], distinct)
+        known_at = places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(distinct)), known_at)
+        packed = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), self._learn(distinct.take(new_at))])
+        return packed.take(np.argsort(np.append(known_at, new_at)))
+
+    def _learn(self, pieces: pa.Array) -> pa.Array:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        packed = pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.large_binary())
+        if room := _MOST_KNOWN_PIECES - len(self._known):
+            short = pc.less_equal(pc.binary_length(pieces), _LONGEST_KNOWN_PIECE)
+            learned = pa.record_batch([pieces, packed], schema=_KNOWN_PIECES).filter(short)
+            self._known = pa.concat_batches([self._known, learned[:room]])
         return packed
 
 

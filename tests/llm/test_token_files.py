@@ -38,6 +38,15 @@ def test_the_encoder_gives_the_ids_of_whole_texts(file):
     agrees()
 
 
+@pytest.mark.parametrize("most_known", [0, 3])
+def test_an_encoder_that_can_remember_no_more_gives_the_same_ids(monkeypatch, most_known):
+    monkeypatch.setattr("skyledger.llm.tokenizing._MOST_KNOWN_PIECES", most_known)
+    encoder, tokenizer = Encoder(BYTE_BPE.read_text(encoding="utf-8")), Tokenizer.from_file(str(BYTE_BPE))
+    for text in ("", "one two", f"{'long' * 20} two three four", "five four three two one", "one two"):
+        ids, _ = encoder.encode(pa.array([text.encode()]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_damaged_frame_fails_only_the_reads_that_touch_it():
     content, sink = np.random.default_rng(0).bytes(1000), io.BytesIO()
     write_seekable(sink, [content[:30], b"", content[30:]], frame_bytes=128)
