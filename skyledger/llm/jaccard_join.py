@@ -147,8 +147,9 @@ def _links(candidates: DataFrame, similarity: Similarity, most_load: int) -> Dat
     compared = regions.drop("core").groupBy("region").applyInArrow(join, "node long, root long, links long")
 
     cores = candidates.where(F.col("core").isNotNull()).select("node", "weight", "core")
-    weighed = lookup(cores, cores.groupBy("core").agg(F.sum("weight").alias("total")), ["core"], "inner")
-    return compared.union(weighed.select("node", "core", F.col("total") - F.col("weight")))
+    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("weight").alias("total"))
+    weighed = lookup(cores, totals, ["core"], "inner")
+    return compared.union(weighed.select("node", "root", F.col("total") - F.col("weight")))
 
 
 def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:

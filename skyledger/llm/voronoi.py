@@ -29,15 +29,16 @@ _MEMBER_LOAD = 256
 
 
 def with_cores(candidates: DataFrame, reach: float, most_load: int) -> DataFrame:
-    """Add ``core``: the first pivot of a node's first region that is within half the reach, if the region is crowded.
+    """Add ``core``: the first centre of a node's first region that is within half the reach, if the region is crowded.
 
     By the triangle inequality, all nodes of a core are linked. They need no comparison, however many they are.
+    A core bears the number of the pivot whose centre it surrounds, though that node need not belong to it.
     """
     placed = candidates.withColumn("region", F.col("regions")[0])
     crowded = lookup(placed, _loads(placed).where(F.col("load") > most_load), ["region"], "left_semi")
-    pivots = _pivots(crowded, reach)
-    near = F.filter("pivots", lambda pivot: _distance(pivot, "shingles") <= reach / 2 - ROUNDING)
-    return lookup(placed, pivots, ["region"], "left").select(*candidates.columns, F.get(near, 0)["node"].alias("core"))
+    near = F.filter("centres", lambda centre: _distance(centre, "shingles") <= reach / 2 - ROUNDING)
+    centred = lookup(placed, _centres(crowded, reach), ["region"], "left")
+    return centred.select(*candidates.columns, F.get(near, 0)["node"].alias("core"))
 
 
 def bounded_regions(members: DataFrame, reach: float, most_load: int) -> DataFrame:
@@ -78,17 +79,40 @@ def _loads(members: DataFrame) -> DataFrame:
 
 
 def _pivots(members: DataFrame, reach: float) -> DataFrame:
-    """A few random members of each region. One within reach of another would only repeat its cell, and is left out."""
+    """A few members ``drawn`` at random from each region, and as ``pivots`` those out of reach of all before them.
+
+    The others would only repeat a cell.
+    """
     draw = F.xxhash64("region", "node")
     drawn = members.groupBy("region", F.pmod(draw, F.lit(PIVOTS))).agg(
         F.min_by(F.struct("node", "shingles"), draw).alias("pivot")
     )
 
     def stands_apart(pivot: Column, place: Column) -> Column:
-        return F.forall(F.slice("pivots", 1, place), lambda earlier: _distance(earlier, pivot["shingles"]) > reach)
+        return F.forall(F.slice("drawn", 1, place), lambda earlier: _distance(earlier, pivot["shingles"]) > reach)
+
+    gathered = drawn.groupBy("region").agg(F.sort_array(F.collect_list("pivot")).alias("drawn"))
+    return gathered.withColumn("pivots", F.filter("drawn", stands_apart))
+
+
+def _centres(members: DataFrame, reach: float) -> DataFrame:
+    """For each pivot, the set of the shingles that most of the drawn members within its reach have.
+
+    Copies that were each edited on their own are twice as far from one another as from their original. The vote
+    comes close to that original, also where the corpus lacks it.
+    """
+
+    def votes(pivot: Column) -> Column:
+        voters = F.filter("drawn", lambda member: _distance(pivot, member["shingles"]) <= reach)
+        return pivot.withField("shingles", F.sort_array(F.flatten(voters["shingles"]))).withField("n", F.size(voters))
+
+    def majority(poll: Column) -> Column:
+        cast, half = poll["shingles"], F.shiftright(poll["n"], 1)
+        carried = F.filter(cast, lambda shingle, place: F.get(cast, place + half) == shingle)
+        return F.struct(poll["node"].alias("node"), F.array_distinct(carried).alias("shingles"))
 
-    gathered = drawn.groupBy("region").agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
-    return gathered.withColumn("pivots", F.filter("pivots", stands_apart))
+    centres = F.transform(F.transform("pivots", votes), majority)
+    return _pivots(members, reach).select("region", centres.alias("centres"))
 
 
 def _distance(pivot: Column, shingles: Column | str) -> Column:
@@ -101,7 +125,8 @@ def _with_cells(members: DataFrame, reach: float) -> DataFrame:
     distances = F.array_append(F.transform("pivots", lambda pivot: _distance(pivot, "shingles")), OUTER_DISTANCE)
     window = F.array_min("distances") + (reach + ROUNDING)
     cells = F.filter(F.sequence(F.lit(0), F.size("pivots")), lambda cell: F.col("distances")[cell] <= window)
-    measured = lookup(members, _pivots(members, reach), ["region"], "inner").withColumn("distances", distances)
+    pivots = _pivots(members, reach).drop("drawn")
+    measured = lookup(members, pivots, ["region"], "inner").withColumn("distances", distances)
     return measured.select(*members.columns, cells.alias("cells"))
 
 

@@ -97,6 +97,16 @@ def test_pivots_part_unrelated_groups_and_a_core_needs_no_comparison(spark):
     assert regions_of([[*range(at % 4 * 100, at % 4 * 100 + 100), 1000 + at] for at in range(400)]) == [100] * 4
 
 
+def test_copies_that_are_barely_linked_to_each_other_form_one_core(spark):
+    # Each lacks ten of the original's shingles and adds ten. Any two are 0.095 apart, and the original is absent.
+    sets = [[-at if at // 10 == copy else at for at in range(10, 410)] for copy in range(1, 41)]
+    rows = [(node, 1, [0], shingles) for node, shingles in enumerate([*sets, [*range(10, 380)]])]
+    nodes = spark.createDataFrame(rows, "node long, weight long, regions array<long>, shingles array<long>")
+    cores = dict(with_cores(nodes, 0.1, 5000).select("node", "core").collect())
+    assert cores.pop(len(sets)) is None
+    assert len(set(cores.values())) == 1 and None not in cores.values()
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(0).sample(range(60), 60)
     edges = [*zip(path, path[1:]), *((199, node) for node in range(100, 199)), (70, 70), (80, 81), (81, 80)]
