@@ -4,7 +4,7 @@ Texts are compared as sequences of words, without regard to case, punctuation or
 with at most k words inserted, deleted or replaced must have one of its k + 1 pieces intact. So tasks look for exact
 pieces, and measure the true distance around each hit with the bit-parallel algorithm of Myers (1999).
 
-The documents are never shuffled. The items travel to them, in blocks of a bounded size.
+The search shuffles no document. The items travel to them, in blocks of a bounded size.
 """
 
 import math
@@ -13,6 +13,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.hashing import chained, sequence_hashes, word_hashes
 from skyledger.llm.steps import stored
-from skyledger.llm.texts import for_each_text
+from skyledger.llm.texts import for_each_text, text_bytes
+from skyledger.operators.joins import lookup
 
 # Kana and Chinese characters, which are written without spaces. Each counts as a word.
 _UNSPACED = "぀-ヿ㐀-鿿"
@@ -145,18 +147,20 @@ def find_contamination(
     nothing. A repeated item counts once, and a null ``item_id`` is reported as such.
 
     The benchmark is measured and dealt into blocks of about ``block_bytes``. Only one block is in a task's memory
-    at a time, and each further block costs another pass over the documents.
+    at a time. Each further block costs another pass over the documents, of which only the matches are stored.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and less than 1")
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
-    for block in range(n_blocks):
-        found = _matches_of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block), error_rate)
-        if block:
-            docs, found = stored(docs, "searched"), F.concat("matches", found)
-        docs = docs.withColumn("matches", F.sort_array(found))
-    return docs
+
+    def found_in(block: int) -> Column:
+        return _matches_of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block), error_rate)
+
+    if n_blocks == 1:
+        return docs.withColumn("matches", F.sort_array(found_in(0)))
+    searched = _with_stored_matches(docs, map(found_in, range(1, n_blocks)))
+    return searched.withColumn("matches", F.sort_array(F.concat("matches", found_in(0))))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2) -> DataFrame:
@@ -165,6 +169,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     return searched.where(F.size("matches") == 0).select("document.*")
 
 
+def _with_stored_matches(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Run one search after the other, and add all their ``matches``. These find their rows again by the text."""
+    digest = F.sha2(text_bytes(), 256).alias("digest")
+    hits = (docs.select(digest, search.alias("matches")).where("size(matches) > 0").distinct() for search in searches)
+    by_text = (
+        reduce(DataFrame.union, (stored(rows, "matches") for rows in hits))
+        .groupBy("digest")
+        .agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    )
+    joined = lookup(docs.select(digest, F.struct("*").alias("document")), by_text, ["digest"], "left")
+    return joined.select(F.inline(F.array(F.col("document").withField("matches", F.coalesce("matches", F.array())))))
+
+
 def _matches_of(items: DataFrame, error_rate: float) -> Column:
     index = PieceIndex(items.collect(), error_rate)
     match = f"struct<item_id:{dict(items.dtypes)['item_id']},item_words:long,distance:long,end_word:long>"

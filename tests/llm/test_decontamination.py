@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skyledger.llm import decontamination
 from skyledger.llm.decontamination import PieceIndex, closest_occurrence, drop_contaminated, find_contamination
 from tests.llm.samples import ODD_ROWS, bag, documents, edited, prose
 
@@ -69,6 +70,21 @@ def test_planted_items_are_found_in_blocks_of_any_size(spark, planted, block_byt
     }
 
 
+def test_further_blocks_store_their_matches_but_no_document(spark, planted, monkeypatch):
+    def recorded(rows, purpose, store=decontamination.stored):
+        written.append(store(rows, purpose))
+        return written[-1]
+
+    (rows, benchmark), written = planted, []
+    monkeypatch.setattr(decontamination, "stored", recorded)
+    docs = documents(spark, [*rows[1:], rows[1], (None, rows[2][1])], "digest", "matches", "document")
+    in_blocks, at_once = (find_contamination(docs, benchmark, block_bytes=size) for size in (100, 2**20))
+    assert in_blocks.dtypes == at_once.dtypes
+    assert Counter(map(repr, in_blocks.collect())) == Counter(map(repr, at_once.collect()))
+    assert {tuple(table.columns) for table in written} == {("digest", "matches")}
+    assert 0 < sum(table.count() for table in written) <= 4
+
+
 def test_clean_rows_stay_as_they_are(spark, planted):
     rows, benchmark = planted
     docs = documents(spark, rows, "matches", "document")
