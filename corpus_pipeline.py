@@ -5,6 +5,8 @@ result is written as Parquet and read again, so no later failure repeats it. All
 columns of the documents, whatever those are. How null, empty and repeated rows fare is said by each operator.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.corpus import Corpus, export_tokens, standard_recipe
@@ -53,8 +55,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Take the documents through all stages. The token files go into ``folder``, or into the checkpoint folder."""
     *preparing, (_, encoding) = STAGES
-    docs = Corpus(spark, sf_dir).documents
     with scratch_scope():
-        for name, stage in preparing:
-            docs = stored(stage(spark, docs, sf_dir), name)
-        return encoding(spark, docs, sf_dir, folder)
+        return encoding(spark, _after(preparing, spark, sf_dir), sf_dir, folder)
+
+
+def _after(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that some stages leave. Once a stage's result is stored, the copy that it read is freed."""
+    if not stages:
+        return Corpus(spark, sf_dir).documents
+    *earlier, (name, stage) = stages
+    with scratch_scope() as outside:
+        return outside(stored, stage(spark, _after(earlier, spark, sf_dir), sf_dir), name)

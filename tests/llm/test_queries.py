@@ -4,6 +4,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from skyledger.expected import expected_sql
 from skyledger.llm import queries, steps
 from skyledger.llm.corpus import Corpus
 from skyledger.operators import joins
+from skyledger.sources.scratch import scratch_root
 from tests.llm.samples import ODD_ROWS, bag, edited, prose
 from tests.llm.test_pii import PLAIN_PATTERNS, plain_spans
 from tests.llm.test_suffix_dedup import by_counting
@@ -130,6 +132,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         start += len(ids)
 
 
+def test_the_pipeline_holds_only_the_copy_that_a_stage_reads(spark, snapshot_dir, monkeypatch):
+    def copies() -> list[str]:
+        return [path.name.partition("-")[0] for path in Path(scratch_root(spark)).glob("*/watched_*")]
+
+    def watch(spark, docs, *folders):
+        seen.append((copies(), docs.count()))
+        return docs
+
+    seen, n_docs = [], len(texts_of(snapshot_dir))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"watched_{at}", watch) for at in range(4)])
+    corpus_pipeline.run(spark, str(snapshot_dir))
+    assert seen == [([], n_docs), *(([f"watched_{at}"], n_docs) for at in range(3))]
+    assert copies() == []
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_the_pipeline_runs_without_labels_or_benchmark(spark, tmp_path, rows):
     folder = write_corpus(spark, tmp_path, [(*row, None, None) for row in rows], [], [])
