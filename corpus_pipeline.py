@@ -5,6 +5,7 @@ result is written as Parquet and read again, so no later failure repeats it. All
 columns of the documents, whatever those are. How null, empty and repeated rows fare is said by each operator.
 """
 
+import argparse
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from skyledger.llm.jaccard_join import drop_near_copies
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.quality import keep_good_quality, train_quality_model
 from skyledger.llm.steps import stored
+from skyledger.session import build_session
 from skyledger.sources.scratch import scratch_scope
 
 
@@ -66,3 +68,18 @@ def _after(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir:
     *earlier, (name, stage) = stages
     with scratch_scope() as outside:
         return outside(stored, stage(spark, _after(earlier, spark, sf_dir), sf_dir), name)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, read the token files back, and say how much they hold."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files")
+    options = parser.parse_args(arguments)
+    written = run(build_session(), options.corpus, options.output)
+    n_documents, n_tokens = written.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    print(f"{n_documents} documents, {n_tokens} tokens")
+
+
+if __name__ == "__main__":
+    main()

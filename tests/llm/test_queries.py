@@ -17,7 +17,7 @@ from skyledger.llm import queries, steps
 from skyledger.llm.corpus import Corpus
 from skyledger.operators import joins
 from skyledger.sources.scratch import scratch_root
-from tests.llm.samples import ODD_ROWS, bag, edited, prose
+from tests.llm.samples import ODD_ROWS, bag, documents, edited, prose
 from tests.llm.test_pii import PLAIN_PATTERNS, plain_spans
 from tests.llm.test_suffix_dedup import by_counting
 from tests.llm.test_token_files import BYTE_BPE
@@ -152,3 +152,10 @@ def test_the_pipeline_runs_without_labels_or_benchmark(spark, tmp_path, rows):
     folder = write_corpus(spark, tmp_path, [(*row, None, None) for row in rows], [], [])
     written = corpus_pipeline.run(spark, folder, str(tmp_path / "tokens")).collect()
     assert {row.doc_id for row in written} == {doc_id for doc_id, _ in rows}
+
+
+def test_the_command_line_reports_what_the_token_files_hold(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    documents(spark, [(1, "two words"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
+    assert capsys.readouterr().out == "2 documents, 4 tokens\n"
