@@ -58,7 +58,7 @@ def catalog_tables_current(spark: SparkSession, data_dir: str, run_time: datetim
 def api_backfill_fetch(spark: SparkSession, data_dir: str, dates: DateRange = _BACKFILLED_DATES) -> DataFrame:
     """Fetch the due extracts that have no file from the API's recorded replies, land them, and report each call."""
     snapshot = Snapshot(spark, data_dir)
-    landing, warehouse = snapshot.working_landing(restore=True), snapshot.working_warehouse(bronze=True)
+    landing, warehouse = snapshot.working_installation()
     return extract.fetch_due(RecordedApi(snapshot.api_replies), snapshot.extract_configs, landing, warehouse, dates)
 
 
@@ -100,9 +100,8 @@ def quarantine_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_to_bronze(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Load the landed files that bronze does not know, and return all of bronze."""
-    snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.working_warehouse(bronze=True)
-    bronze.load_new_files(snapshot.working_landing(restore=True), warehouse, run_time)
+    landing, warehouse = Snapshot(spark, data_dir).working_installation()
+    bronze.load_new_files(landing, warehouse, run_time)
     return for_display(warehouse.bronze.read().select("source_file", "load_ts", "payload"))
 
 
@@ -143,10 +142,9 @@ def silver_rebuild(spark: SparkSession, data_dir: str, run_time: datetime = DEFA
 
 def nightly_load(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Run both steps of the nightly load once, and return the rows that it added to silver."""
-    snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.working_warehouse(bronze=True, silver=True)
+    landing, warehouse = Snapshot(spark, data_dir).working_installation(silver=True)
     old_files = warehouse.silver.files()
-    nightly.run_nightly_load(snapshot.working_landing(restore=True), warehouse, run_time)
+    nightly.run_nightly_load(landing, warehouse, run_time)
     return warehouse.silver.read(warehouse.silver.files() - old_files)
 
 

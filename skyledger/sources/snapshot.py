@@ -104,6 +104,15 @@ class Snapshot:
             landing.write(self.stage_files.select("file_path", "body"))
         return landing
 
+    def working_installation(self, *, silver: bool = False) -> tuple[LandingFolder, Warehouse]:
+        """The restored landing folder and a warehouse with bronze, and with silver if asked, made side by side."""
+        landing, warehouse = concurrently(
+            self.spark,
+            lambda: self.working_landing(restore=True),
+            lambda: self.working_warehouse(bronze=True, silver=silver),
+        )
+        return landing, warehouse
+
     @cached_property
     def _live_tables(self) -> dict[str, Callable[[], DataFrame]]:
         live = Warehouse(self.spark, self.folder)
