@@ -2,30 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from skyledger.sources.scratch import materialize_and_measure
+from skyledger.functions.predicates import present
+from skyledger.sources.scratch import materialize, materialize_and_measure
 
 # The session setting for the most bytes that a broadcast table may take in an executor's memory.
 BROADCAST_BYTES = "spark.skyledger.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# What one 64-bit word of a bitmap takes as a row of a broadcast table.
+_WORD_BYTES = 64
+
 
 def broadcast_limit(rows: DataFrame) -> int:
     """The most bytes that the session of these rows lets a broadcast table take."""
     return int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    nulls_match: bool = False,
+    *,
+    sift_by: Sequence[str] = (),
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that was aggregated to one row per key. The table is computed at once.
 
     Spark guesses sizes from files, which for hourly rows are some forty times smaller than the data, and
     adaptive execution learns the truth only after shuffling both sides. So the table is stored and measured
     first. Within the broadcast limit, ``rows`` is not shuffled at all. Beyond it, both sides go straight
     into a sort-merge join, which is the shape in which adaptive execution can split a hot key's rows. Rows
-    whose null keys can match nothing go around that join.
+    whose null keys can match nothing go around that join. So do nearly all rows whose values of ``sift_by``, some
+    of the keys, are not in the table.
     """
     stored, found = materialize_and_measure(table, "lookup", bytes=F.expr(f"sum({_row_bytes_sql(table.schema)})"))
     theirs = {key: f"_their_{key}" for key in keys}
@@ -41,13 +54,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nul
     # A hash is cheap to sort by. It also keeps the next step from relying on the join's partitions, for whose
     # sake Spark would leave a hot key in one piece. Equal values hash alike only in one and the same type.
     common = rows.select(*keys).union(stored.select(*keys)).dtypes
-    own_keys = ", ".join(f"CAST({key} AS {data_type})" for key, data_type in common)
+    own_keys = {key: f"CAST({key} AS {data_type})" for key, data_type in common}
     their_keys = ", ".join(f"CAST({theirs[key]} AS {data_type})" for key, data_type in common)
-    conditions.insert(0, f"xxhash64({own_keys}) = xxhash64({their_keys})")
-    if nulls_match or how not in ("left", "left_anti"):
-        return joined(rows, "merge")
-    keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    return joined(rows.where(~keyless), "merge").unionByName(rows.where(keyless), allowMissingColumns=True)
+    conditions.insert(0, f"xxhash64({', '.join(own_keys.values())}) = xxhash64({their_keys})")
+
+    marked, may_match = rows, F.lit(True) if nulls_match else present(*keys)
+    if sift_by:
+        marked = _sifted(rows, stored, F.xxhash64(*(F.expr(own_keys[key]) for key in sift_by)))
+        may_match &= F.col("_is_candidate")
+    merged = joined(marked.where(may_match).drop("_is_candidate"), "merge")
+    if how not in ("left", "left_anti"):
+        return merged
+    return merged.unionByName(marked.where(~may_match).drop("_is_candidate"), allowMissingColumns=True)
+
+
+def _sifted(rows: DataFrame, table: DataFrame, digest: Column) -> DataFrame:
+    """Add ``_is_candidate``, which holds for all rows whose ``digest`` occurs in ``table``, and for a few others.
+
+    The digests set bits in a bitmap that fits the broadcast limit whatever the table's size, so ``rows`` is
+    not shuffled. A fuller bitmap only lets more rows through to the exact join.
+    """
+    word = F.pmod(F.shiftright(digest, 6), F.lit(max(broadcast_limit(rows) // _WORD_BYTES, 1)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), "bitmap")
+    return (
+        rows.join(bitmap.hint("broadcast"), word == F.col("_word"), "left")
+        .withColumn("_is_candidate", F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0)
+        .drop("_word", "_bits")
+    )
 
 
 def _row_bytes_sql(schema: StructType, prefix: str = "") -> str:

@@ -17,7 +17,7 @@ from skyledger.schemas import LOCATION_DAY, READING_KEY
 def repeated_readings(silver: DataFrame) -> DataFrame:
     """Each location, date and hour that has several rows, with their number in ``copies``."""
     return (
-        lookup(silver.where(present("hour")), _crowded_days(silver), LOCATION_DAY, "left_semi")
+        lookup(silver.where(present("hour")), _crowded_days(silver), LOCATION_DAY, "left_semi", sift_by=LOCATION_DAY)
         .groupBy(*READING_KEY)
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)

@@ -78,7 +78,7 @@ def reconcile_layers(files: DataFrame, bronze: DataFrame, silver: DataFrame) ->
     )
     merged = matched_rows(same_dates, raw, LOCATION_DAY).select(*READING_KEY, F.lit(True).alias("is_merged"))
     is_reading, in_bronze = present(*READING_KEY), F.col("bronze_rows") > 0
-    raw_counts = lookup(raw, merged.distinct(), READING_KEY, "left").withColumns(
+    raw_counts = lookup(raw, merged.distinct(), READING_KEY, "left", sift_by=LOCATION_DAY).withColumns(
         {
             "stage_not_in_bronze": (is_reading & ~in_bronze).cast("long"),
             "bronze_not_in_silver": (is_reading & in_bronze & F.isnull("is_merged")).cast("long"),

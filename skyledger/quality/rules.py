@@ -7,7 +7,17 @@ from pyspark.sql.types import ArrayType
 from skyledger.functions.predicates import present
 from skyledger.operators.joins import lookup
 from skyledger.operators.repeats import repeated_readings
-from skyledger.schemas import HOUR_KEY, HUMIDITY_RANGE, LOCATION, READING_KEY, SILVER, TEMP_RANGE, TEXT, columns
+from skyledger.schemas import (
+    HOUR_KEY,
+    HUMIDITY_RANGE,
+    LOCATION,
+    LOCATION_DAY,
+    READING_KEY,
+    SILVER,
+    TEMP_RANGE,
+    TEXT,
+    columns,
+)
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -21,7 +31,7 @@ def violating_rows(silver: DataFrame) -> DataFrame:
     """The rows that break at least one rule, with the names of those in ``rules``."""
     broken = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in _rules().items()))
     return (
-        lookup(silver, repeated_readings(silver), READING_KEY, "left")
+        lookup(silver, repeated_readings(silver), READING_KEY, "left", sift_by=LOCATION_DAY)
         .where(broken != "")
         .select(*silver.columns, F.split(broken, ",").alias("rules"))
     )
