@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from skyledger.functions.predicates import present
+from skyledger.sources.folders import gathered
 from skyledger.sources.scratch import materialize, materialize_and_measure
 
 # The session setting for the most bytes that a broadcast table may take in an executor's memory.
@@ -30,6 +31,7 @@ def lookup(
     nulls_match: bool = False,
     *,
     sift_by: Sequence[str] = (),
+    grouped_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that was aggregated to one row per key. The table is computed at once.
 
@@ -38,7 +40,7 @@ def lookup(
     first. Within the broadcast limit, ``rows`` is not shuffled at all. Beyond it, both sides go straight
     into a sort-merge join, which is the shape in which adaptive execution can split a hot key's rows. Rows
     whose null keys can match nothing go around that join. So do nearly all rows whose values of ``sift_by``, some
-    of the keys, are not in the table.
+    of the keys, are not in the table. Rows that come ``grouped_by`` their partition also leave so, ready to be written.
     """
     stored, found = materialize_and_measure(table, "lookup", bytes=F.expr(f"sum({_row_bytes_sql(table.schema)})"))
     theirs = {key: f"_their_{key}" for key in keys}
@@ -62,7 +64,7 @@ def lookup(
     if sift_by:
         marked = _sifted(rows, stored, F.xxhash64(*(F.expr(own_keys[key]) for key in sift_by)))
         may_match &= F.col("_is_candidate")
-    merged = joined(marked.where(may_match).drop("_is_candidate"), "merge")
+    merged = gathered(joined(marked.where(may_match).drop("_is_candidate"), "merge"), grouped_by)
     if how not in ("left", "left_anti"):
         return merged
     return merged.unionByName(marked.where(~may_match).drop("_is_candidate"), allowMissingColumns=True)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.predicates import present
 from skyledger.operators.joins import lookup
+from skyledger.schemas import LOCATION_DAY
 
 
 def matched_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return lookup(rows, _distinct_keys(others, keys), keys, "left_semi")
+    return lookup(rows, _distinct_keys(others, keys), keys, "left_semi", sift_by=_day_among(keys))
 
 
 def unmatched_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,3 +58,8 @@ def rows_of_last_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(present(*keys)).select(*keys).distinct()
+
+
+def _day_among(keys: Sequence[str]) -> Sequence[str]:
+    """The location and date, if the keys hold them. A batch shares only few such days with the history."""
+    return LOCATION_DAY if set(LOCATION_DAY) <= set(keys) else ()

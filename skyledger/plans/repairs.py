@@ -21,7 +21,7 @@ from skyledger.operators.merge import greatest_per_key, matched_rows, rows_of_la
 from skyledger.operators.repeats import first_writes
 from skyledger.plans.silver import UPSERTED_FILES
 from skyledger.schemas import LINEAGE, LOCATION, LOCATION_DAY, LONG, READING_KEY
-from skyledger.session import concurrently
+from skyledger.session import concurrently, small_tasks
 from skyledger.sources.publishing import publishing
 from skyledger.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from skyledger.sources.table import Table
@@ -88,12 +88,13 @@ def add_fields(warehouse: Warehouse, names: Sequence[str] = ("wind_kph", "precip
     A row takes all its new values from one bronze reading of its key: that of the latest load, and then
     the greatest. Readers that declare the old columns only are not affected.
     """
-    with publishing(warehouse.silver) as batch:
+    with small_tasks(warehouse.spark), publishing(warehouse.silver) as batch:
         readings = flatten(warehouse.bronze.read(), [*READING_KEY, *names], keep=["load_ts"])
         silver = warehouse.silver.widened(**{name: readings.schema[name].dataType for name in names})
         rows = silver.read().drop(*names)
         newest = greatest_per_key(matched_rows(readings, rows, LOCATION_DAY), READING_KEY, ["load_ts", *names])
-        batch.replace(silver, lookup(rows, newest.drop("load_ts"), READING_KEY, "left"))
+        filled = lookup(rows, newest.drop("load_ts"), READING_KEY, "left", sift_by=LOCATION_DAY, grouped_by=["date"])
+        batch.replace(silver, filled, grouped=True)
 
 
 def _exchanged(silver: Table, source: DataFrame, keys: Sequence[str], run_time: datetime) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from datetime import datetime
 from threading import Lock
@@ -25,6 +25,14 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes. An hourly row takes some 4 in a file and 30 in a shuffle, but 200 in memory.
+SHUFFLE_BYTES_PER_TASK = 32 * 2**20
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES_PER_TASK,
+}
+
 # For each tuned setting, the values that open blocks asked for, newest first, and last the session's own.
 _asked_values: dict[tuple[SparkSession, str], list[str | None]] = {}
 _TUNING = Lock()
@@ -68,6 +76,11 @@ def _withdraw(spark: SparkSession, key: str, value: str) -> None:
         del _asked_values[spark, key]
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block a task gets about a million hourly rows, which it can sort or group without spilling."""
+    return tuned(spark, _SMALL_TASKS)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session runs on one machine."""
     return spark.sparkContext.master.startswith("local")

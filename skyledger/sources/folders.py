@@ -1,5 +1,6 @@
 """Reading and writing trees of files with Spark's own file sources."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from typing import Any
@@ -7,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import task_slots, tuned
+from skyledger.session import small_tasks, task_slots, tuned
 
 # Documents are read whole, and piecing a shredded variant together again takes twice as long.
 WRITE_OPTIONS = {"spark.sql.variant.inferShreddingSchema": "false"}
@@ -34,27 +35,47 @@ def write_folder(rows: DataFrame, folder: str, **measures: Column) -> dict[str,
 
 
 def write_balanced(
-    rows: DataFrame, partition_by: Sequence[str], write: Callable[[DataFrameWriter], None], **measures: Column
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    write: Callable[[DataFrameWriter], None],
+    grouped: bool = False,
+    **measures: Column,
 ) -> dict[str, Any]:
     """Have rows written. Returns their number as ``rows``, and the aggregates in ``measures``.
 
-    The rebalance gathers each partition into few large files, and splits one that is too big for a task.
-    It goes by compressed size, in which a million copies of one row weigh next to nothing, so every row
-    carries a few bytes of incompressible ballast through the shuffle.
+    Rows that are ``grouped`` already, because they come from a table of the same partitions or from
+    :func:`gathered`, are written where they are.
     """
     spark, written = rows.sparkSession, Observation()
     measures["rows"] = F.count("*")
+    rows = rows if grouped else gathered(rows, partition_by)
+    rows = rows.observe(written, *(value.alias(name) for name, value in measures.items()))
     if partition_by:
-        rows = rows.withColumn(_BALLAST, F.hash(F.monotonically_increasing_id()))
-        rows = rows.hint("rebalance", max(task_slots(spark), _LEAST_WRITE_PARTITIONS), *partition_by)
-        # Measuring the ballast keeps Catalyst from dropping it before the shuffle.
-        measures[_BALLAST] = F.max(_BALLAST)
-    rows = rows.observe(written, *(value.alias(name) for name, value in measures.items())).drop(_BALLAST)
-    with tuned(spark, _rebalancing(spark) if partition_by else {}):
+        with small_tasks(spark), tuned(spark, _rebalancing(spark)):
+            write(rows.write)
+    else:
         write(rows.write)
     return written.get
 
 
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of each partition together, if there are partitions.
+
+    The rebalance gathers each partition into few large files, and splits one that is too big for a task.
+    It goes by compressed size, in which a million copies of one row weigh next to nothing, so every row
+    carries a few bytes of incompressible ballast through the shuffle.
+    """
+    if not partition_by:
+        return rows
+    return (
+        rows.withColumn(_BALLAST, F.hash(F.monotonically_increasing_id()))
+        .hint("rebalance", max(task_slots(rows.sparkSession), _LEAST_WRITE_PARTITIONS), *partition_by)
+        # Measuring the ballast keeps Catalyst from dropping it before the shuffle.
+        .observe(f"ballast_{uuid.uuid4().hex}", F.max(_BALLAST))
+        .drop(_BALLAST)
+    )
+
+
 def _rebalancing(spark: SparkSession) -> dict[str, object]:
     task_bytes = min(task_slots(spark) * _WRITE_BYTES_PER_SLOT, _MOST_WRITE_BYTES)
     return {

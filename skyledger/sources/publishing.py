@@ -78,13 +78,15 @@ class Batch:
         """Stage new rows. Returns their number as ``rows``, their ``files``, and the aggregates in ``measures``."""
         return self._stage(table, rows, "nothing", **measures)
 
-    def replace(self, table: Table, rows: DataFrame) -> dict[str, Any]:
+    def replace(self, table: Table, rows: DataFrame, *, grouped: bool = False) -> dict[str, Any]:
         """Stage the whole new content of a table. It may be computed from the table itself."""
-        return self._stage(table, rows, "all")
+        return self._stage(table, rows, "all", grouped=grouped)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, emptied: Collection[str] = ()) -> dict[str, Any]:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, emptied: Collection[str] = (), *, grouped: bool = False
+    ) -> dict[str, Any]:
         """Stage the whole new content of the rows' own partitions and of ``emptied``. Others stay untouched."""
-        return self._stage(table, rows, "own", emptied)
+        return self._stage(table, rows, "own", emptied, grouped)
 
     def truncate(self, table: Table) -> None:
         """Have a table emptied."""
@@ -96,10 +98,11 @@ class Batch:
         rows: DataFrame,
         replacing: Literal["nothing", "own", "all"],
         emptied: Collection[str] = (),
+        grouped: bool = False,
         **measures: Column,
     ) -> dict[str, Any]:
         staged = Folder(table.spark, f"{self.staging.location}/{uuid.uuid4().hex}")
-        found = table.stage(rows, staged, **measures)
+        found = table.stage(rows, staged, grouped, **measures)
         files = staged.names(depth=len(table.partition_by) + 1) if found["rows"] else []
         dropped = {"nothing": [], "own": sorted({*emptied, *map(posixpath.dirname, files)}), "all": None}[replacing]
         self.steps.append({"table": _described(table), "dropped": dropped, "staged": staged.uri if files else None})

@@ -111,11 +111,14 @@ class Table:
             self._enter(dropped)
             self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(_partition_sql, dropped))}")
 
-    def stage(self, rows: DataFrame, staged: Folder, **measures: Column) -> dict[str, Any]:
-        """Write rows into a new folder, laid out like the table. Returns ``rows``, their number, and ``measures``."""
+    def stage(self, rows: DataFrame, staged: Folder, grouped: bool = False, **measures: Column) -> dict[str, Any]:
+        """Write rows into a new folder, laid out like the table. Returns ``rows``, their number, and ``measures``.
+
+        Rows that are ``grouped`` by partition already are not shuffled again.
+        """
         options = {**WRITE_OPTIONS, **self.options, "partitionBy": list(self.partition_by)}
         save = methodcaller("save", staged.location, self.file_format, **options)
-        return write_balanced(self.conformed(rows), self.partition_by, save, **measures)
+        return write_balanced(self.conformed(rows), self.partition_by, save, grouped, **measures)
 
     def take_in(self, staged: Folder) -> None:
         """Move in the files of a staged folder. This may be repeated."""

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import BROADCAST_BYTES, lookup
+from skyledger.plans import repairs
 from skyledger.quality import rules
 from skyledger.session import tuned
-from tests.builders import DAY, frame, reading, silver_of
+from tests.builders import DAY, at, bronze_of, document, frame, reading, silver_of
 from tests.comparing import rows_of
 from tests.measuring import recorded_tasks
 
@@ -32,7 +33,7 @@ def no_broadcasts(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_sifting_changes_no_result_of_a_lookup(spark, how, nulls_match):
     places = [None, -0.0, *map(float, range(1, 300))]
-    rows = frame(spark, "place float, at int", ({"place": place, "at": at} for place in places for at in (0, 1, None)))
+    rows = frame(spark, "place float, at int", ({"place": place, "at": n} for place in places for n in (0, 1, None)))
     known = [{"place": place, "at": 1, "value": 7} for place in (None, 0.0, *places[2::4])]
     table, keys = frame(spark, "place double, at bigint, value int", known), ["place", "at"]
     with tuned(spark, {BROADCAST_BYTES: 200}):
@@ -46,3 +47,15 @@ def test_rule_checks_shuffle_little_beyond_the_days_with_repeats(spark, warehous
         found = rows_of(rules.check_rules(silver, rules.violations_table(warehouse)))
     assert found == [(DAY, "repeated_key", 2), (DAY, "temp_range", 1)]
     assert sum(task.rows_shuffled for task in tasks) < ROWS / 4
+
+
+def test_adding_fields_shuffles_little_beyond_the_days_that_bronze_has(spark, warehouse, no_broadcasts):
+    warehouse.silver.append(whole_days(spark))
+    warehouse.bronze.append(bronze_of(spark, document()))
+    with recorded_tasks(spark) as tasks:
+        repairs.add_fields(warehouse)
+    widened = warehouse.silver.widened().read()
+    assert widened.count() == ROWS
+    assert rows_of(widened.where("wind_kph IS NOT NULL"), "lat", "hour") == [(1.0, at(0)), (1.0, at(1))]
+    assert sum(task.rows_shuffled for task in tasks) < ROWS / 4
+    assert len(warehouse.silver.files()) <= 2
