@@ -19,12 +19,15 @@ def matched_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, _distinct_keys(others, keys), keys, "left_semi", sift_by=_day_among(keys))
 
 
-def unmatched_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unmatched_rows(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], grouped_by: Sequence[str] = ()
+) -> DataFrame:
     """The rows whose key does not occur in ``others``: what an insert-only merge adds.
 
-    Rows that share a new key all stay, even identical ones.
+    Rows that share a new key all stay, even identical ones. ``grouped_by`` is that of :func:`lookup`.
     """
-    return lookup(rows, _distinct_keys(others, keys), keys, "left_anti")
+    known = _distinct_keys(others, keys)
+    return lookup(rows, known, keys, "left_anti", sift_by=_day_among(keys), grouped_by=grouped_by)
 
 
 def replace_matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

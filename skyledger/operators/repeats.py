@@ -5,13 +5,16 @@ a repeat if it has more rows than different clock hours, which one bit mask per
 of those days are grouped by reading.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import distinct_hours_of_day
 from skyledger.functions.predicates import present
 from skyledger.operators.joins import lookup
-from skyledger.schemas import LOCATION_DAY, READING_KEY
+from skyledger.operators.merge import greatest_per_key
+from skyledger.schemas import LOCATION, LOCATION_DAY, READING_KEY
 
 
 def repeated_readings(silver: DataFrame) -> DataFrame:
@@ -45,6 +48,15 @@ def first_writes(silver: DataFrame) -> DataFrame:
     return merged.select(silver.columns).union(marked.where(~may_repeat).select(silver.columns))
 
 
+def greatest_per_reading(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per reading, the ``order`` columns of the row that is greatest by them. Rows with a null in the key are out."""
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    rows = rows.where(present(*READING_KEY)).withColumns({name: F.col(name) + 0.0 for name in LOCATION})
+    marked = lookup(rows, _crowded_days(rows), LOCATION_DAY, "left", sift_by=LOCATION_DAY)
+    merged = greatest_per_key(marked.where(present("is_crowded")), READING_KEY, order)
+    return merged.union(marked.where(~present("is_crowded")).select(merged.columns))
+
+
 def _crowded_days(silver: DataFrame) -> DataFrame:
     return (
         silver.where(present(*READING_KEY))

@@ -18,10 +18,11 @@ from skyledger.operators.date_ranges import DateRange
 from skyledger.operators.flatten import fields_among, flatten
 from skyledger.operators.joins import lookup
 from skyledger.operators.merge import greatest_per_key, matched_rows, rows_of_last_load, unmatched_rows
-from skyledger.operators.repeats import first_writes
+from skyledger.operators.repeats import first_writes, greatest_per_reading
 from skyledger.plans.silver import UPSERTED_FILES
 from skyledger.schemas import LINEAGE, LOCATION, LOCATION_DAY, LONG, READING_KEY
 from skyledger.session import concurrently, small_tasks
+from skyledger.sources.folders import gathered
 from skyledger.sources.publishing import publishing
 from skyledger.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from skyledger.sources.table import Table
@@ -35,7 +36,7 @@ def upsert_pending(warehouse: Warehouse, run_time: datetime) -> None:
     The winner replaces every silver row of its location, date and hour. Rows with a null in that key
     could never be corrected later, and go to a quarantine instead.
     """
-    with publishing(warehouse.silver) as batch:
+    with small_tasks(warehouse.spark), publishing(warehouse.silver) as batch:
         backlog, silver = batch.catch_up(warehouse.bronze, UPSERTED_FILES), warehouse.silver.widened()
         if not backlog.unread:
             return
@@ -43,11 +44,11 @@ def upsert_pending(warehouse: Warehouse, run_time: datetime) -> None:
         rows = materialize(flatten(backlog.rows(backlog.unread), names, keep=LINEAGE), "batch")
         keyless = rows.where(~present(*READING_KEY)).withColumn("updated_at", wall_time(run_time))
         values = [name for name in names if name not in READING_KEY]
-        winners = greatest_per_key(rows.where(present(*READING_KEY)), READING_KEY, ["load_ts", *values])
+        winners = greatest_per_reading(rows, ["load_ts", *values])
         concurrently(
             warehouse.spark,
             lambda: batch.append(warehouse.keyless_rows, keyless),
-            lambda: batch.replace_partitions(silver, _exchanged(silver, winners, READING_KEY, run_time)),
+            lambda: batch.replace_partitions(silver, _exchanged(silver, winners, READING_KEY, run_time), grouped=True),
         )
 
 
@@ -62,7 +63,7 @@ def reprocess_dates(warehouse: Warehouse, dates: DateRange, run_time: datetime)
         flattened = flatten(warehouse.bronze.read(), fields_among(silver.schema.names), keep=["load_ts"])
         rows = materialize(flattened.where(dates.contains() & present(*LOCATION)), "batch")
         newest = rows_of_last_load(rows, LOCATION_DAY).distinct()
-        batch.replace_partitions(silver, _exchanged(silver, newest, LOCATION_DAY, run_time))
+        batch.replace_partitions(silver, _exchanged(silver, newest, LOCATION_DAY, run_time), grouped=True)
 
 
 @scratch_scope()
@@ -98,10 +99,13 @@ def add_fields(warehouse: Warehouse, names: Sequence[str] = ("wind_kph", "precip
 
 
 def _exchanged(silver: Table, source: DataFrame, keys: Sequence[str], run_time: datetime) -> DataFrame:
-    """The new content of the source's dates, with silver's rows of the source's keys exchanged for the source's."""
+    """The new content of the source's dates, with silver's rows of the source's keys exchanged for the source's.
+
+    The rows come grouped by date. Those of location-days that the source lacks go from file to file unshuffled.
+    """
     source, found = materialize_and_measure(source, "corrections", dates=collect_dates())
     target = silver.read(silver.partitions_of(found["dates"]))
     # Most of a batch is about new days. The keys of the others are usually few enough to spare silver a shuffle.
     resent = matched_rows(source, target, LOCATION_DAY) if "hour" in keys else source
-    stamped = source.withColumn("updated_at", wall_time(run_time))
-    return unmatched_rows(target, resent, keys).unionByName(stamped, allowMissingColumns=True)
+    stamped = gathered(source.withColumn("updated_at", wall_time(run_time)), silver.partition_by)
+    return unmatched_rows(target, resent, keys, silver.partition_by).unionByName(stamped, allowMissingColumns=True)

@@ -7,7 +7,7 @@ from skyledger.operators.joins import BROADCAST_BYTES, lookup
 from skyledger.plans import repairs
 from skyledger.quality import rules
 from skyledger.session import tuned
-from tests.builders import DAY, at, bronze_of, document, frame, reading, silver_of
+from tests.builders import DAY, NEXT_RUN_TIME, at, bronze_of, document, frame, reading, silver_of
 from tests.comparing import rows_of
 from tests.measuring import recorded_tasks
 
@@ -59,3 +59,12 @@ def test_adding_fields_shuffles_little_beyond_the_days_that_bronze_has(spark, wa
     assert rows_of(widened.where("wind_kph IS NOT NULL"), "lat", "hour") == [(1.0, at(0)), (1.0, at(1))]
     assert sum(task.rows_shuffled for task in tasks) < ROWS / 4
     assert len(warehouse.silver.files()) <= 2
+
+
+def test_an_upsert_shuffles_little_beyond_the_corrected_days(spark, warehouse, no_broadcasts):
+    warehouse.silver.append(whole_days(spark))
+    warehouse.bronze.append(bronze_of(spark, document(temp=20.0), document(temp=21.0), document(temp=22.0, lat=2.0)))
+    with recorded_tasks(spark) as tasks:
+        repairs.upsert_pending(warehouse, NEXT_RUN_TIME)
+    assert rows_of(warehouse.silver.read().groupBy("hourly_temp").count()) == [(10.0, ROWS - 4), (21.0, 2), (22.0, 2)]
+    assert sum(task.rows_shuffled for task in tasks) < ROWS / 4
