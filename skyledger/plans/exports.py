@@ -12,7 +12,7 @@ from skyledger.operators.date_ranges import ALL_DATES, DateRange
 from skyledger.operators.documents import only_documents, only_skipped, unpack_files
 from skyledger.operators.nesting import nest_days
 from skyledger.schemas import DATE, INT, QUARANTINED_FILES, TEXT, VARIANT, columns
-from skyledger.session import cached
+from skyledger.session import cached, small_tasks, tuned
 from skyledger.sources.publishing import publishing
 from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table
@@ -33,8 +33,10 @@ def unbundled_files_table(warehouse: Warehouse) -> Table:
 
 
 def documents_table(warehouse: Warehouse) -> Table:
-    """Where exported documents lie, one per line."""
-    return warehouse.table("exports.documents", _DOCUMENT_LINE, partition_by=["date"], file_format="text")
+    """Where exported documents lie, one per line of gzip files. Plain, they take twenty times silver's space."""
+    return warehouse.table(
+        "exports.documents", _DOCUMENT_LINE, partition_by=["date"], file_format="text", options={"compression": "gzip"}
+    )
 
 
 def bundle_files(files: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
@@ -68,7 +70,9 @@ def export_documents(silver: DataFrame, warehouse: Warehouse, dates: DateRange =
 
     The exported dates are replaced and other dates stay. A line-delimited load reads the files back.
     """
-    documents = materialize(nest_days(silver.where(dates.contains())), "documents")
+    spark = warehouse.spark
+    with small_tasks(spark), tuned(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        documents = materialize(nest_days(silver.where(dates.contains())), "documents")
     with publishing(documents_table(warehouse)) as batch:
         batch.replace_partitions(documents_table(warehouse), documents)
     return documents

@@ -1,7 +1,9 @@
 """What the tasks behind the landing folder do: list, read and write files, batch by batch."""
 
+import gzip
 import re
 import sys
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,6 +26,8 @@ _SPARE_FOLDERS = 64
 
 _HAS_WORKING_NAME = re.compile(rf"/(?:{WORKING_NAMES})(?![^/])")
 
+_GZIP_START = b"\x1f\x8b"
+
 _FILES_PER_BATCH = 256
 _REQUESTS_IN_FLIGHT = 16
 
@@ -56,13 +60,13 @@ def list_below(root: str, folders: Batches, date_folder: str | None = None, nest
 
 
 def read_contents(root: str, files: Batches) -> Batches:
-    """Add each file's bytes as ``content``; null if the file has gone since it was listed."""
+    """Add each file's bytes as ``content``, gzip files unpacked; null if the file has gone since it was listed."""
     system, base = resolve(root)
     for batch in files:
         for start in range(0, batch.num_rows, _FILES_PER_BATCH):
             part = batch.slice(start, _FILES_PER_BATCH)
             contents = _each(system, lambda path: read_file(system, f"{base}/{path}"), part["stored_path"].to_pylist())
-            yield part.append_column("content", pa.array(contents, pa.binary()))
+            yield part.append_column("content", pa.array(map(_unpacked, contents), pa.binary()))
 
 
 def write_contents(root: str, files: Batches) -> Batches:
@@ -74,6 +78,14 @@ def write_contents(root: str, files: Batches) -> Batches:
         yield batch.drop_columns("content")
 
 
+def _unpacked(content: bytes | None) -> bytes | None:
+    """What a gzip file holds. Any other content stays as it is, so a load quarantines a damaged one as malformed."""
+    try:
+        return gzip.decompress(content) if content and content.startswith(_GZIP_START) else content
+    except (gzip.BadGzipFile, EOFError, zlib.error):
+        return content
+
+
 def _is_one_prefix(entries: list[fs.FileInfo]) -> bool:
     """Whether a folder has date folders in it, and no other folders."""
     return {entry.base_name.startswith("date=") for entry in entries if not entry.is_file} == {True}

@@ -1,13 +1,27 @@
 """What jobs shuffle, write and hold in one task as the tables grow. All places and readings are made up."""
 
+import gzip
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import BROADCAST_BYTES, lookup
-from skyledger.plans import repairs
+from skyledger.plans import bronze, exports, repairs
 from skyledger.quality import rules
 from skyledger.session import tuned
-from tests.builders import DAY, NEXT_RUN_TIME, at, bronze_of, document, frame, reading, silver_of
+from tests.builders import (
+    DAY,
+    NEXT_RUN_TIME,
+    at,
+    bronze_of,
+    document,
+    files_below,
+    frame,
+    put_files,
+    reading,
+    silver_of,
+)
 from tests.comparing import rows_of
 from tests.measuring import recorded_tasks
 
@@ -68,3 +82,19 @@ def test_an_upsert_shuffles_little_beyond_the_corrected_days(spark, warehouse, n
         repairs.upsert_pending(warehouse, NEXT_RUN_TIME)
     assert rows_of(warehouse.silver.read().groupBy("hourly_temp").count()) == [(10.0, ROWS - 4), (21.0, 2), (22.0, 2)]
     assert sum(task.rows_shuffled for task in tasks) < ROWS / 4
+
+
+def test_exported_documents_take_a_fraction_of_their_text(spark, warehouse):
+    bodies = [row.body for row in exports.export_documents(whole_days(spark), warehouse).collect()]
+    table = exports.documents_table(warehouse)
+    stored = [content for name, content in files_below(table.root).items() if name in table.files()]
+    assert sum(map(len, stored)) < sum(map(len, bodies)) / 10
+    assert sorted(gzip.decompress(b"".join(stored)).decode().splitlines()) == sorted(bodies)
+
+
+def test_a_load_unpacks_gzip_files_and_quarantines_damaged_ones(landing, warehouse):
+    packed = gzip.compress(json.dumps(document()).encode())
+    # The damage is made up for the test.
+    put_files(landing, {"whole.json.gz": packed, "cut.json.gz": packed[:-20]})
+    assert bronze.load_new_files(landing, warehouse, NEXT_RUN_TIME) == 1
+    assert rows_of(warehouse.quarantined_files.read(), "file_path", "reason") == [("cut.json.gz", "malformed")]
