@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import small_tasks, task_slots, tuned
+from skyledger.session import SHUFFLE_BYTES_PER_TASK, small_tasks, task_slots, tuned
 
 # Documents are read whole, and piecing a shredded variant together again takes twice as long.
 WRITE_OPTIONS = {"spark.sql.variant.inferShreddingSchema": "false"}
@@ -16,10 +16,9 @@ WRITE_OPTIONS = {"spark.sql.variant.inferShreddingSchema": "false"}
 # With fewer shuffle partitions than this, the handful of dates in a load would often share one.
 _LEAST_WRITE_PARTITIONS = 64
 
-# How much of a partition one task writes: on a small cluster little, to keep its cores busy, else enough for
-# large files.
+# How much of a partition one task writes: on a small cluster little, to keep its cores busy, and never more
+# than it can sort in memory.
 _WRITE_BYTES_PER_SLOT = 2 * 2**20
-_MOST_WRITE_BYTES = 256 * 2**20
 
 _BALLAST = "_ballast"
 
@@ -77,7 +76,7 @@ def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def _rebalancing(spark: SparkSession) -> dict[str, object]:
-    task_bytes = min(task_slots(spark) * _WRITE_BYTES_PER_SLOT, _MOST_WRITE_BYTES)
+    task_bytes = min(task_slots(spark) * _WRITE_BYTES_PER_SLOT, SHUFFLE_BYTES_PER_TASK)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 from skyledger.operators.joins import BROADCAST_BYTES, lookup
 from skyledger.plans import bronze, exports, repairs
 from skyledger.quality import rules
+from skyledger.registry import QUERIES
+from skyledger.schemas import STAGE_FILES
 from skyledger.session import tuned
+from skyledger.sources import folders
 from tests.builders import (
     DAY,
     NEXT_RUN_TIME,
@@ -98,3 +102,36 @@ def test_a_load_unpacks_gzip_files_and_quarantines_damaged_ones(landing, warehou
     put_files(landing, {"whole.json.gz": packed, "cut.json.gz": packed[:-20]})
     assert bronze.load_new_files(landing, warehouse, NEXT_RUN_TIME) == 1
     assert rows_of(warehouse.quarantined_files.read(), "file_path", "reason") == [("cut.json.gz", "malformed")]
+
+
+WRITERS_OF_SILVER = [
+    "catalog_tables_current",
+]
+
+
+@pytest.fixture(scope="module")
+def crowded_date(spark, tmp_path_factory):
+    """A snapshot whose one date weighs 60 MB in bronze and in silver, through conditions that are made-up noise."""
+    folder, draw = tmp_path_factory.mktemp("crowded"), random.Random(4)
+    documents = [document(hours=range(24), lat=float(lat)) for lat in range(125)]
+    hours = [hour for each in documents for hour in each["forecast"]["forecastday"][0]["hour"]]
+    for hour in hours:
+        hour["condition"]["text"] = draw.randbytes(10_000).hex()
+    readings = [reading(lat=float(lat), condition=hour["condition"]["text"]) for lat, hour in enumerate(hours)]
+    tables = {
+        "weather_bronze": bronze_of(spark, *documents),
+        "weather_silver": silver_of(spark, readings),
+        "stage_files": frame(spark, STAGE_FILES, [{"file_path": "new.json", "modified_at": at(0), "body": "{}"}]),
+    }
+    for name, rows in tables.items():
+        rows.repartition(12).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", WRITERS_OF_SILVER)
+def test_a_large_cluster_also_writes_a_crowded_date_in_pieces(spark, crowded_date, monkeypatch, name):
+    monkeypatch.setattr(folders, "task_slots", lambda spark: 200)
+    with recorded_tasks(spark) as tasks:
+        QUERIES[name](spark, crowded_date)
+    written = [task.bytes_received for task in tasks if task.rows_written]
+    assert max(written) < 45e6 < sum(written)
