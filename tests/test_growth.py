@@ -106,6 +106,7 @@ def test_a_load_unpacks_gzip_files_and_quarantines_damaged_ones(landing, warehou
 
 WRITERS_OF_SILVER = [
     "catalog_tables_current",
+    "nightly_load",
 ]
 
 
