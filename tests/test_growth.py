@@ -108,6 +108,7 @@ WRITERS_OF_SILVER = [
     "catalog_tables_current",
     "nightly_load",
     "truncate_and_reload",
+    "nightly_load_run_log",
 ]
 
 
