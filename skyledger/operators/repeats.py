@@ -15,6 +15,7 @@ from skyledger.functions.predicates import present
 from skyledger.operators.joins import lookup
 from skyledger.operators.merge import greatest_per_key
 from skyledger.schemas import LOCATION, LOCATION_DAY, READING_KEY
+from skyledger.sources.folders import gathered
 
 
 def repeated_readings(silver: DataFrame) -> DataFrame:
@@ -27,15 +28,15 @@ def repeated_readings(silver: DataFrame) -> DataFrame:
     )
 
 
-def first_writes(silver: DataFrame) -> DataFrame:
+def first_writes(silver: DataFrame, grouped_by: Sequence[str] = ()) -> DataFrame:
     """Per reading, the row with the earliest ``updated_at``, and in ``copies`` how many rows there were.
 
     Ties go to the least row, nulls last. Rows with a null in the key all stay, as one copy each. Rows that have
-    ``copies`` from an earlier call stand for so many.
+    ``copies`` from an earlier call stand for so many. Rows that come ``grouped_by`` their partition also leave so.
     """
     copies = F.coalesce("copies", F.lit(1)) if "copies" in silver.columns else F.lit(1)
     silver = silver.withColumn("copies", copies.cast("long"))
-    marked = lookup(silver, _crowded_days(silver), LOCATION_DAY, "left")
+    marked = lookup(silver, _crowded_days(silver), LOCATION_DAY, "left", sift_by=LOCATION_DAY, grouped_by=grouped_by)
     may_repeat = present("is_crowded", "hour")
     values = [name for name in silver.columns if name not in (*READING_KEY, "updated_at", "copies")]
     nulls_last = [part for name in values for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
@@ -45,7 +46,7 @@ def first_writes(silver: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("updated_at", *nulls_last)).alias("first"), F.sum("copies").alias("copies"))
         .select(*READING_KEY, "first.*", "copies")
     )
-    return merged.select(silver.columns).union(marked.where(~may_repeat).select(silver.columns))
+    return gathered(merged.select(silver.columns), grouped_by).union(marked.where(~may_repeat).select(silver.columns))
 
 
 def greatest_per_reading(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -69,9 +69,9 @@ def reprocess_dates(warehouse: Warehouse, dates: DateRange, run_time: datetime)
 @scratch_scope()
 def deduplicate(warehouse: Warehouse) -> None:
     """Rewrite silver with the first write of each reading only, and in ``copies`` how many there ever were."""
-    with publishing(warehouse.silver) as batch:
+    with small_tasks(warehouse.spark), publishing(warehouse.silver) as batch:
         silver = warehouse.silver.widened(copies=LONG)
-        batch.replace(silver, first_writes(silver.read()))
+        batch.replace(silver, first_writes(silver.read(), silver.partition_by), grouped=True)
 
 
 def compact(warehouse: Warehouse) -> None:

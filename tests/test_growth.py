@@ -109,6 +109,7 @@ WRITERS_OF_SILVER = [
     "nightly_load",
     "truncate_and_reload",
     "nightly_load_run_log",
+    "silver_deduplicate",
 ]
 
 
@@ -138,3 +139,11 @@ def test_a_large_cluster_also_writes_a_crowded_date_in_pieces(spark, crowded_dat
         QUERIES[name](spark, crowded_date)
     written = [task.bytes_received for task in tasks if task.rows_written]
     assert max(written) < 45e6 < sum(written)
+
+
+def test_deduplication_shuffles_little_beyond_the_days_with_repeats(spark, warehouse, no_broadcasts):
+    warehouse.silver.append(whole_days(spark).union(silver_of(spark, [reading(3)])))
+    with recorded_tasks(spark) as tasks:
+        repairs.deduplicate(warehouse)
+    assert rows_of(warehouse.silver.widened().read().groupBy("copies").count()) == [(1, ROWS - 1), (2, 1)]
+    assert sum(task.rows_shuffled for task in tasks) < ROWS / 4
