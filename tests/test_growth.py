@@ -110,6 +110,7 @@ WRITERS_OF_SILVER = [
     "truncate_and_reload",
     "nightly_load_run_log",
     "silver_deduplicate",
+    "reprocess_date_range",
 ]
 
 
