@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import minute_of_day, sun_minute
 from skyledger.functions.predicates import present
+from skyledger.operators.joins import lookup
+from skyledger.operators.merge import greatest_per_key
 from skyledger.schemas import LOCATION, LOCATION_DAY
+from skyledger.sources.scratch import materialize
 
 _CARD = ("city", "country", "sunrise", "sunset", "condition", "hourly_temp", "hourly_humidity")
 
@@ -26,28 +29,19 @@ def daily_extremes(silver: DataFrame) -> DataFrame:
 
 
 def location_cards(silver: DataFrame) -> DataFrame:
-    """One card per location: its latest reading and sun times, beside a summary of its history."""
-    daily = (
-        silver.where(present(*LOCATION, "hour"))
-        .groupBy(*LOCATION_DAY)
-        .agg(
-            F.max(F.struct("hour", "updated_at", *_CARD)).alias("latest"),
-            F.min("hour").alias("first_hour"),
-            F.min("hourly_temp").alias("min_temp"),
-            F.max("hourly_temp").alias("max_temp"),
-            F.sum("hourly_temp").alias("temp_sum"),
-            F.count("hourly_temp").alias("temps"),
-        )
-    )
-    latest = F.max("latest")
-    return daily.groupBy(*LOCATION).agg(
-        latest["hour"].alias("last_hour"),
-        *(latest[name].alias(name) for name in _CARD),
-        F.min("first_hour").alias("first_hour"),
-        F.count("date").alias("days"),
-        F.min("min_temp").alias("min_temp"),
-        F.try_divide(F.sum("temp_sum"), F.sum("temps")).alias("avg_temp"),
-        F.max("max_temp").alias("max_temp"),
+    """One card per location: its latest reading and sun times, beside a summary of its history.
+
+    To take the greatest of rows that hold text, Spark sorts them all. So the history is summarized in numbers
+    first, and only the rows of each location's last hour compete for the card.
+    """
+    readings = silver.where(present(*LOCATION, "hour"))
+    history = materialize(_histories(readings), "histories")
+    last_hours = history.select(*LOCATION, F.col("last_hour").alias("hour"))
+    last_rows = lookup(readings, last_hours, last_hours.columns, "left_semi", sift_by=last_hours.columns)
+    return (
+        greatest_per_key(last_rows, LOCATION, ["updated_at", *_CARD])
+        .join(history, list(LOCATION))
+        .select(*LOCATION, "last_hour", *_CARD, "first_hour", "days", "min_temp", "avg_temp", "max_temp")
     )
 
 
@@ -69,3 +63,22 @@ def daylight_summary(silver: DataFrame) -> DataFrame:
             F.avg(F.when(~sun_is_up, F.col("hourly_temp"))).alias("night_temp"),
         )
     )
+
+
+def _histories(readings: DataFrame) -> DataFrame:
+    daily = readings.groupBy(*LOCATION_DAY).agg(
+        F.max("hour").alias("last_hour"),
+        F.min("hour").alias("first_hour"),
+        F.min("hourly_temp").alias("min_temp"),
+        F.max("hourly_temp").alias("max_temp"),
+        F.sum("hourly_temp").alias("temp_sum"),
+        F.count("hourly_temp").alias("temps"),
+    )
+    return daily.groupBy(*LOCATION).agg(
+        F.max("last_hour").alias("last_hour"),
+        F.min("first_hour").alias("first_hour"),
+        F.count("date").alias("days"),
+        F.min("min_temp").alias("min_temp"),
+        F.try_divide(F.sum("temp_sum"), F.sum("temps")).alias("avg_temp"),
+        F.max("max_temp").alias("max_temp"),
+    )

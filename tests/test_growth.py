@@ -11,6 +11,7 @@ from skyledger.operators.joins import BROADCAST_BYTES, lookup
 from skyledger.plans import bronze, exports, repairs
 from skyledger.quality import rules
 from skyledger.registry import QUERIES
+from skyledger.reports.locations import location_cards
 from skyledger.schemas import STAGE_FILES
 from skyledger.session import tuned
 from skyledger.sources import folders
@@ -148,3 +149,11 @@ def test_deduplication_shuffles_little_beyond_the_days_with_repeats(spark, wareh
         repairs.deduplicate(warehouse)
     assert rows_of(warehouse.silver.widened().read().groupBy("copies").count()) == [(1, ROWS - 1), (2, 1)]
     assert sum(task.rows_shuffled for task in tasks) < ROWS / 4
+
+
+def test_location_cards_hold_no_history_in_memory(spark):
+    with recorded_tasks(spark) as tasks:
+        silver = whole_days(spark, 10).coalesce(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10_000))))
+        cards = rows_of(location_cards(silver), "lat", "last_hour", "city", "days")
+    assert cards == [(lat, at(23), "Aldby", 1) for lat in range(10)]
+    assert max(task.peak_bytes for task in tasks) < 300e6
