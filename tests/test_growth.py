@@ -113,6 +113,7 @@ WRITERS_OF_SILVER = [
     "silver_deduplicate",
     "reprocess_date_range",
     "stream_dashboard_kpis",
+    "daily_summary_refresh",
 ]
 
 
