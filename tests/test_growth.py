@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import BROADCAST_BYTES, lookup
 from skyledger.plans import bronze, exports, repairs
+from skyledger.plans.silver import merge_pending
 from skyledger.quality import rules
 from skyledger.registry import QUERIES
 from skyledger.reports.locations import location_cards
-from skyledger.schemas import STAGE_FILES
+from skyledger.schemas import READING_KEY, STAGE_FILES
 from skyledger.session import tuned
 from skyledger.sources import folders
 from tests.builders import (
@@ -114,6 +115,7 @@ WRITERS_OF_SILVER = [
     "reprocess_date_range",
     "stream_dashboard_kpis",
     "daily_summary_refresh",
+    "merge_by_location",
 ]
 
 
@@ -159,3 +161,11 @@ def test_location_cards_hold_no_history_in_memory(spark):
         cards = rows_of(location_cards(silver), "lat", "last_hour", "city", "days")
     assert cards == [(lat, at(23), "Aldby", 1) for lat in range(10)]
     assert max(task.peak_bytes for task in tasks) < 300e6
+
+
+def test_a_merge_by_location_shuffles_little_of_the_history(spark, warehouse, no_broadcasts):
+    warehouse.silver.append(whole_days(spark))
+    warehouse.bronze.append(bronze_of(spark, document(), document(lat=-1.0)))
+    with recorded_tasks(spark) as tasks:
+        assert merge_pending(warehouse, NEXT_RUN_TIME, READING_KEY) == 2
+    assert sum(task.rows_shuffled for task in tasks) < ROWS / 4
