@@ -116,6 +116,7 @@ WRITERS_OF_SILVER = [
     "stream_dashboard_kpis",
     "daily_summary_refresh",
     "merge_by_location",
+    "silver_rebuild",
 ]
 
 
