@@ -16,11 +16,14 @@ from pyspark.sql.types import BinaryType
 
 from skyledger.functions.paths import from_stored_path, to_stored_path
 from skyledger.schemas import columns
-from skyledger.session import task_slots
+from skyledger.session import task_slots, tuned
 from skyledger.sources import landing_io
 from skyledger.sources.scratch import materialize, materialize_and_measure
 from skyledger.sources.storage import Folder
 
+# A Python worker holds a batch of bodies several times over, and keeps that memory for its later tasks.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2**20}
+
 
 class Landing(Protocol):
     """Landed files, as the loads see them."""
@@ -104,7 +107,8 @@ class LandingFolder:
         """
         contents = _with_stored_path(files).withColumn("content", F.col("body").cast("binary")).drop("body")
         receipts = contents.mapInArrow(partial(landing_io.write_contents, self._uri), contents.drop("content").schema)
-        return materialize(receipts.drop("stored_path"), "landed")
+        with tuned(self.spark, _SMALL_BATCHES):
+            return materialize(receipts.drop("stored_path"), "landed")
 
 
 @dataclass(frozen=True)

@@ -53,10 +53,12 @@ def list_below(root: str, folders: Batches, date_folder: str | None = None, nest
         if share > 1 and nested and _is_one_prefix(found):
             # The calendar bounds a prefix's files, and an object store lists a thousand of them per request.
             found = [entry for entry in list_folder(system, folder, recursive=True) if entry.is_file]
-        entries = list(filter(is_wanted, _described(base, found)))
-        waiting += [entry["stored_path"] for entry in entries if not entry["is_file"]]
-        yield pa.RecordBatch.from_pylist([entry for entry in entries if entry["is_file"]], _ENTRY)
-    yield pa.RecordBatch.from_pylist([{"stored_path": path, "is_file": False} for path in waiting], _ENTRY)
+        for part in _drained(found):
+            entries = list(filter(is_wanted, _described(base, part)))
+            waiting += [entry["stored_path"] for entry in entries if not entry["is_file"]]
+            yield pa.RecordBatch.from_pylist([entry for entry in entries if entry["is_file"]], _ENTRY)
+    for part in _drained(waiting):
+        yield pa.RecordBatch.from_pylist([{"stored_path": path, "is_file": False} for path in part], _ENTRY)
 
 
 def read_contents(root: str, files: Batches) -> Batches:
@@ -78,6 +80,12 @@ def write_contents(root: str, files: Batches) -> Batches:
         yield batch.drop_columns("content")
 
 
+def _drained(items: list) -> Iterator[list]:
+    """Empty a list batch by batch, so that a folder with very many entries is not held twice."""
+    while items:
+        yield [items.pop() for _ in range(min(len(items), _FILES_PER_BATCH))]
+
+
 def _unpacked(content: bytes | None) -> bytes | None:
     """What a gzip file holds. Any other content stays as it is, so a load quarantines a damaged one as malformed."""
     try:

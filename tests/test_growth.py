@@ -4,6 +4,7 @@ import gzip
 import json
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from skyledger.registry import QUERIES
 from skyledger.reports.locations import location_cards
 from skyledger.schemas import READING_KEY, STAGE_FILES
 from skyledger.session import tuned
-from skyledger.sources import folders
+from skyledger.sources import folders, landing_io
 from tests.builders import (
     DAY,
     NEXT_RUN_TIME,
@@ -170,3 +171,25 @@ def test_a_merge_by_location_shuffles_little_of_the_history(spark, warehouse, no
     with recorded_tasks(spark) as tasks:
         assert merge_pending(warehouse, NEXT_RUN_TIME, READING_KEY) == 2
     assert sum(task.rows_shuffled for task in tasks) < ROWS / 4
+
+
+def test_bodies_reach_the_writing_tasks_in_small_batches(spark, landing, monkeypatch):
+    def batch_sizes(root, files):
+        for batch in files:
+            yield batch.drop_columns(["content", "size"]).add_column(1, "size", pa.repeat(batch.nbytes, len(batch)))
+
+    monkeypatch.setattr(landing_io, "write_contents", batch_sizes)
+    files = spark.range(2000, numPartitions=1).selectExpr("string(id) file_path", "id size", "repeat('x', 5000) body")
+    count, largest = landing.write(files).agg(F.count("*"), F.max("size")).first()
+    assert count == 2000
+    assert largest < 2e6
+
+
+def test_a_wide_folder_is_listed_in_small_batches(tmp_path):
+    for number in range(1000):
+        (tmp_path / f"folder{number}").mkdir()
+        (tmp_path / f"{number}.json").touch()
+    batches = list(landing_io.list_below(f"file:{tmp_path}", iter([pa.record_batch({"stored_path": [""]})])))
+    listed = pa.Table.from_batches(batches)["stored_path"].to_pylist()
+    assert sorted(listed) == sorted(path.name for path in tmp_path.iterdir())
+    assert max(map(len, batches)) < 500
