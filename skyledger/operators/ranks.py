@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup
+from skyledger.session import small_tasks
+from skyledger.sources.scratch import materialize
 
 
 def rows_at_ranks(rows: DataFrame, keys: Sequence[str], order: str, bucket: Column, is_wanted: Column) -> DataFrame:
@@ -18,6 +20,8 @@ def rows_at_ranks(rows: DataFrame, keys: Sequence[str], order: str, bucket: Colu
     Each comes with ``copies``, how often it occurs, ``below``, how many rows rank before it, and ``total``,
     the size of its group. ``is_wanted`` reads those three columns and says whether any of the ``copies``
     ranks from ``below`` on is wanted. ``bucket`` must not fall where ``order`` rises.
+
+    A task holds the distinct rows of its share, so the result is computed at once, in small tasks.
     """
     bucketed = rows.withColumn("bucket", bucket)
     in_bucket = [*keys, "bucket"]
@@ -30,14 +34,16 @@ def rows_at_ranks(rows: DataFrame, keys: Sequence[str], order: str, bucket: Colu
         .drop("copies")
     )
     ties = [name for name in rows.columns if name not in (*keys, order)]
-    return (
-        lookup(bucketed, wanted_buckets, in_bucket, "inner", nulls_match=True)
-        .groupBy(*bucketed.columns, "total", "below")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("below", F.col("below") + _copies_before(in_bucket, [order, *ties]))
-        .where(is_wanted)
-        .drop("bucket")
-    )
+    with small_tasks(rows.sparkSession):
+        wanted_rows = (
+            lookup(bucketed, wanted_buckets, in_bucket, "inner", nulls_match=True, sift_by=in_bucket)
+            .groupBy(*bucketed.columns, "total", "below")
+            .agg(F.count("*").alias("copies"))
+            .withColumn("below", F.col("below") + _copies_before(in_bucket, [order, *ties]))
+            .where(is_wanted)
+            .drop("bucket")
+        )
+        return materialize(wanted_rows, "ranked")
 
 
 def _copies_before(keys: Sequence[str], order: Sequence[str]) -> Column:

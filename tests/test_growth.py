@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import BROADCAST_BYTES, lookup
+from skyledger.operators.percentiles import exact_percentiles
 from skyledger.plans import bronze, exports, repairs
 from skyledger.plans.silver import merge_pending
 from skyledger.quality import rules
@@ -193,3 +194,12 @@ def test_a_wide_folder_is_listed_in_small_batches(tmp_path):
     listed = pa.Table.from_batches(batches)["stored_path"].to_pylist()
     assert sorted(listed) == sorted(path.name for path in tmp_path.iterdir())
     assert max(map(len, batches)) < 500
+
+
+def test_percentiles_are_found_in_small_tasks_however_few_the_cores(spark, tmp_path):
+    values = spark.range(1_200_001, numPartitions=8).selectExpr("0 AS key", "exp(id / 1e5) AS x")
+    values.write.parquet(folder := str(tmp_path / "values"))
+    with tuned(spark, {"spark.sql.files.minPartitionNum": 1}), recorded_tasks(spark) as tasks:
+        found = rows_of(exact_percentiles(spark.read.parquet(folder), ["key"], "x", {"median": 50}))
+    assert found == [(0, 1_200_001, pytest.approx(403.4287934927351))]
+    assert max(task.rows_scanned for task in tasks) < 1_000_000
