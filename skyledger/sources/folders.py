@@ -20,6 +20,10 @@ _LEAST_WRITE_PARTITIONS = 64
 # than it can sort in memory.
 _WRITE_BYTES_PER_SLOT = 2 * 2**20
 
+# A task with fewer partitions than this passes its rows straight into their files. Only one with more sorts the
+# rest, since every open file takes a few MiB.
+OPEN_FILES_PER_TASK = 16
+
 _BALLAST = "_ballast"
 
 
@@ -50,7 +54,7 @@ def write_balanced(
     rows = rows if grouped else gathered(rows, partition_by)
     rows = rows.observe(written, *(value.alias(name) for name, value in measures.items()))
     if partition_by:
-        with small_tasks(spark), tuned(spark, _rebalancing(spark)):
+        with small_tasks(spark), tuned(spark, _partitioned_writing(spark)):
             write(rows.write)
     else:
         write(rows.write)
@@ -75,11 +79,12 @@ def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     )
 
 
-def _rebalancing(spark: SparkSession) -> dict[str, object]:
+def _partitioned_writing(spark: SparkSession) -> dict[str, object]:
     task_bytes = min(task_slots(spark) * _WRITE_BYTES_PER_SLOT, SHUFFLE_BYTES_PER_TASK)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
         # A small partitioned write spends its time opening files, so it too should use every core.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES_PER_TASK,
     }

@@ -203,3 +203,17 @@ def test_percentiles_are_found_in_small_tasks_however_few_the_cores(spark, tmp_p
         found = rows_of(exact_percentiles(spark.read.parquet(folder), ["key"], "x", {"median": 50}))
     assert found == [(0, 1_200_001, pytest.approx(403.4287934927351))]
     assert max(task.rows_scanned for task in tasks) < 1_000_000
+
+
+def test_a_date_that_comes_from_one_task_is_written_without_being_held(spark, warehouse):
+    rows = whole_days(spark, 10).coalesce(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4_000))))
+    with recorded_tasks(spark) as tasks:
+        assert warehouse.silver.append(rows) == 960_000
+    assert max(task.peak_bytes for task in tasks) < 50e6
+
+
+def test_a_task_with_more_partitions_than_open_files_writes_them_all(spark, warehouse):
+    rows = spark.range(200, numPartitions=1).withColumn("part", F.col("id") % (folders.OPEN_FILES_PER_TASK + 4))
+    table = warehouse.table("test.many_parts", rows.schema, partition_by=["part"])
+    table.stage(rows, table.folder, grouped=True)
+    assert rows_of(table.read()) == rows_of(rows)
