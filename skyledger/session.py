@@ -101,10 +101,12 @@ def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to process.
 
     JSON compresses so well that a few splits can hold minutes of parsing. A scan that already has a
-    split per core is left alone, so large inputs are never shuffled for this.
+    split for each core now running is left alone, so large inputs are never shuffled for this: to deal its
+    rows out, a task first sorts its whole split, uncompressed.
     """
-    slots = task_slots(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= slots else scan.repartition(slots)
+    spark = scan.sparkSession
+    is_spread = scan.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    return scan if is_spread else scan.repartition(task_slots(spark))
 
 
 @contextmanager

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger import session
 from skyledger.operators.joins import BROADCAST_BYTES, lookup
 from skyledger.operators.percentiles import exact_percentiles
 from skyledger.plans import bronze, exports, repairs
@@ -18,6 +19,7 @@ from skyledger.reports.locations import location_cards
 from skyledger.schemas import READING_KEY, STAGE_FILES
 from skyledger.session import tuned
 from skyledger.sources import folders, landing_io
+from skyledger.sources.snapshot import Snapshot
 from tests.builders import (
     DAY,
     NEXT_RUN_TIME,
@@ -217,3 +219,14 @@ def test_a_task_with_more_partitions_than_open_files_writes_them_all(spark, ware
     table = warehouse.table("test.many_parts", rows.schema, partition_by=["part"])
     table.stage(rows, table.folder, grouped=True)
     assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_a_cluster_shuffles_no_documents_that_keep_its_cores_busy(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "is_local", lambda spark: False)
+    files = spark.range(60, numPartitions=12).selectExpr("string(id) AS file_path", "'{}' AS body")
+    files.write.parquet(str(tmp_path / "stage_files.parquet"))
+    with tuned(spark, {"spark.sql.shuffle.partitions": 20}), recorded_tasks(spark) as tasks:
+        landed = Snapshot(spark, str(tmp_path)).stage_files
+        warehouse.bronze.append(landed.selectExpr("file_path AS source_file", "body AS payload"))
+        assert rows_of(warehouse.bronze.read(), "source_file") == rows_of(files, "file_path")
+    assert sum(task.rows_shuffled for task in tasks) == 0
