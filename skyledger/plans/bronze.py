@@ -18,7 +18,7 @@ from skyledger.operators.documents import (
 )
 from skyledger.plans.run_log import count_for_run
 from skyledger.schemas import INT, TEXT, VARIANT, columns
-from skyledger.session import cached, concurrently
+from skyledger.session import SHUFFLE_BYTES_PER_TASK, cached, concurrently, small_tasks, tuned
 from skyledger.sources.landing import Landing
 from skyledger.sources.publishing import Backlog, Batch, progress_of, publishing
 from skyledger.sources.scratch import scratch_scope
@@ -31,6 +31,9 @@ REJECTED_DOCUMENTS = columns(file_path=TEXT, doc_index=INT, reason=TEXT, raw_tex
 # In bronze's progress: its files whose rows are entered in the table of seen files.
 _INDEXED_FILES = "indexed_files"
 
+# Where a task's share of the seen paths proves small, it is hashed, and files pass it without being sorted.
+_UNSORTED_JOIN = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": SHUFFLE_BYTES_PER_TASK}
+
 
 class MalformedFiles(ValueError):
     """A strict load met files that are not JSON."""
@@ -57,7 +60,7 @@ def load_new_files(
     whole load if a file is malformed.
     """
     _index_foreign_rows(warehouse)
-    with publishing(warehouse.bronze) as batch:
+    with small_tasks(warehouse.spark), tuned(warehouse.spark, _UNSORTED_JOIN), publishing(warehouse.bronze) as batch:
         files = landing.with_bodies(unseen_files(landing.files(), warehouse, reload_changed))
         unpacked = unpack_files(lines_as_array(files) if line_delimited else files)
         with cached(unpacked.withColumn("load_ts", wall_time(run_time))) as stamped:

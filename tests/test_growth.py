@@ -19,6 +19,7 @@ from skyledger.reports.locations import location_cards
 from skyledger.schemas import READING_KEY, STAGE_FILES
 from skyledger.session import tuned
 from skyledger.sources import folders, landing_io
+from skyledger.sources.landing import LandedRows
 from skyledger.sources.snapshot import Snapshot
 from tests.builders import (
     DAY,
@@ -230,3 +231,15 @@ def test_a_cluster_shuffles_no_documents_that_keep_its_cores_busy(spark, warehou
         warehouse.bronze.append(landed.selectExpr("file_path AS source_file", "body AS payload"))
         assert rows_of(warehouse.bronze.read(), "source_file") == rows_of(files, "file_path")
     assert sum(task.rows_shuffled for task in tasks) == 0
+
+
+def test_a_load_holds_no_bodies_while_it_looks_for_unseen_files(spark, warehouse, no_broadcasts):
+    def landed(count, padding):
+        body = f"concat(id, repeat(' ', {padding})) AS body"
+        files = spark.range(count).selectExpr("string(id) AS file_path", f"TIMESTAMP_NTZ '{DAY}' AS modified_at", body)
+        return LandedRows(files)
+
+    bronze.load_new_files(landed(2_000, 0), warehouse, NEXT_RUN_TIME)
+    with tuned(spark, {"spark.sql.shuffle.partitions": 2}), recorded_tasks(spark) as tasks:
+        assert bronze.load_new_files(landed(2_003, 200_000), warehouse, NEXT_RUN_TIME) == 3
+    assert max(task.peak_bytes for task in tasks) < 150e6
