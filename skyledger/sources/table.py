@@ -90,10 +90,10 @@ class Table:
         file = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
         return rows.select(*self.schema.names, file.alias(FILE))
 
-    def append(self, rows: DataFrame) -> int:
-        """Insert rows, and return their number."""
+    def append(self, rows: DataFrame, *, grouped: bool = False) -> int:
+        """Insert rows, and return their number. Rows that are ``grouped`` by partition are not shuffled again."""
         in_order = self.widened().conformed(rows).select(self.spark.table(self.name).columns)
-        return write_balanced(in_order, self.partition_by, methodcaller("insertInto", self.name))["rows"]
+        return write_balanced(in_order, self.partition_by, methodcaller("insertInto", self.name), grouped)["rows"]
 
     def replace(self, rows: DataFrame) -> int:
         """Empty the table and insert ``rows``, which must not be computed from it. A rerun mends a stop."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.documents import for_display
 from skyledger.schemas import INT, TIME
+from skyledger.sources.copying import copy_rows
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.snapshot import Snapshot
 from skyledger.streaming import live_tables, loads
@@ -43,7 +44,7 @@ def stream_dashboard_kpis(spark: SparkSession, data_dir: str, waves: int = 2) ->
     snapshot, settings = Snapshot(spark, data_dir), _fresh_settings(spark)
     warehouse = snapshot.working_warehouse()
     start = partial(live_tables.stream_country_overview, warehouse, settings)
-    replay(snapshot.silver, "updated_at", warehouse.silver.append, start, waves)
+    replay(snapshot.silver, "updated_at", partial(copy_rows, warehouse.silver), start, waves)
     return live_tables.country_overview_table(warehouse).read()
 
 

@@ -19,6 +19,7 @@ from skyledger.reports.locations import location_cards
 from skyledger.schemas import READING_KEY, STAGE_FILES
 from skyledger.session import tuned
 from skyledger.sources import folders, landing_io
+from skyledger.sources.copying import copy_rows
 from skyledger.sources.landing import LandedRows
 from skyledger.sources.snapshot import Snapshot
 from tests.builders import (
@@ -243,3 +244,43 @@ def test_a_load_holds_no_bodies_while_it_looks_for_unseen_files(spark, warehouse
     with tuned(spark, {"spark.sql.shuffle.partitions": 2}), recorded_tasks(spark) as tasks:
         assert bronze.load_new_files(landed(2_003, 200_000), warehouse, NEXT_RUN_TIME) == 3
     assert max(task.peak_bytes for task in tasks) < 150e6
+
+
+@pytest.fixture(scope="module")
+def long_dates(spark, tmp_path_factory):
+    """A snapshot whose silver has a file for each of three dates. Each file also has late rows and undated ones."""
+    folder = tmp_path_factory.mktemp("long")
+    days_ago = "CASE id % 1000 WHEN 0 THEN null WHEN 1 THEN 9 ELSE int(id div 50000) END"
+    places = spark.range(150_000, numPartitions=3).selectExpr("double(id) AS lat", f"DATE '{DAY}' - {days_ago} AS date")
+    tables = {
+        "weather_silver": places.crossJoin(silver_of(spark, [reading()]).drop("lat", "date").hint("broadcast")),
+        "weather_bronze": bronze_of(spark, document(lat=-1.0)),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("mixed", [False, True])
+def test_a_copy_has_all_rows_in_a_file_per_date_however_they_lay(spark, warehouse, long_dates, tmp_path, mixed):
+    source = Snapshot(spark, long_dates).silver
+    if mixed:
+        source.repartition(3).write.parquet(str(tmp_path / "mixed"))
+        source = spark.read.parquet(str(tmp_path / "mixed"))
+    assert copy_rows(warehouse.silver, source) == 150_000
+    assert source.exceptAll(warehouse.silver.read()).isEmpty()
+    assert len(warehouse.silver.files()) == 5
+
+
+def test_a_table_can_be_copied_whether_it_is_empty_or_not(spark, warehouse):
+    source, copy = warehouse.silver, warehouse.table("test.copy", warehouse.silver.schema, partition_by=["date"])
+    assert copy_rows(copy, source.read()) == 0
+    source.append(silver_of(spark, [reading(), reading(), reading(date=None)]))
+    assert copy_rows(copy, source.read()) == 3
+    assert rows_of(copy.read()) == rows_of(source.read())
+
+
+def test_the_live_overview_shuffles_little_of_the_rows_it_replays(spark, long_dates):
+    with recorded_tasks(spark) as tasks:
+        assert rows_of(QUERIES["stream_dashboard_kpis"](spark, long_dates), "row_count") == [(149_850,)]
+    assert sum(task.rows_shuffled for task in tasks) < 1_500
