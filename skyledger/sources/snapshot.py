@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
-from skyledger.session import concurrently, spread
+from skyledger.session import concurrently, small_tasks, spread
+from skyledger.sources.copying import copy_rows
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.scratch import scratch_folder, scratch_root
 from skyledger.sources.storage import Folder
@@ -91,11 +92,12 @@ class Snapshot:
 
     def copy_into(self, warehouse: Warehouse, *, bronze: bool = True, silver: bool = True) -> None:
         """Insert all rows of the chosen layers into a warehouse, where those of bronze are then pending."""
-        concurrently(
-            self.spark,
-            lambda: bronze and warehouse.bronze.append(self.bronze),
-            lambda: silver and warehouse.silver.append(self.silver),
-        )
+        with small_tasks(self.spark):
+            concurrently(
+                self.spark,
+                lambda: bronze and warehouse.bronze.append(self.bronze),
+                lambda: silver and copy_rows(warehouse.silver, self.silver),
+            )
 
     def working_landing(self, *, restore: bool = False) -> LandingFolder:
         """A new landing folder: empty, or with the snapshot's files restored."""

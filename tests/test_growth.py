@@ -284,3 +284,10 @@ def test_the_live_overview_shuffles_little_of_the_rows_it_replays(spark, long_da
     with recorded_tasks(spark) as tasks:
         assert rows_of(QUERIES["stream_dashboard_kpis"](spark, long_dates), "row_count") == [(149_850,)]
     assert sum(task.rows_shuffled for task in tasks) < 1_500
+
+
+def test_a_summary_of_a_snapshot_shuffles_little_of_its_history(spark, long_dates):
+    with recorded_tasks(spark) as tasks:
+        summary = QUERIES["daily_summary_refresh"](spark, long_dates)
+    assert rows_of(summary.groupBy().sum("row_count", "new_rows")) == [(149_852, 2)]
+    assert sum(task.rows_shuffled for task in tasks) < 1_500
