@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_time
@@ -13,7 +14,7 @@ from skyledger.operators.joins import lookup
 from skyledger.operators.merge import matched_rows, rows_of_first_load, unmatched_rows
 from skyledger.plans.run_log import count_for_run
 from skyledger.schemas import HOUR_KEY, LINEAGE, LOCATION_DAY
-from skyledger.session import concurrently
+from skyledger.session import concurrently, small_tasks, tuned
 from skyledger.sources.publishing import progress_of, publishing
 from skyledger.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from skyledger.sources.table import Table
@@ -23,6 +24,9 @@ from skyledger.sources.warehouse import Warehouse
 MERGED_FILES = "merged_files"
 UPSERTED_FILES = "upserted_files"
 
+# Spark splits neither a row group nor what one task sends to another, so flattened rows are kept in short files.
+_SHORT_FILES = {"spark.sql.files.maxRecordsPerFile": 2**19}
+
 
 class UnreadableValues(ValueError):
     """A strict merge met values that do not fit their column."""
@@ -55,13 +59,13 @@ def merge_pending(
     ``load_by_load`` an earlier load of the batch also blocks the later ones. A stream passes its micro-batch
     as ``streamed``.
     """
-    with publishing(warehouse.silver) as batch:
+    with small_tasks(warehouse.spark), publishing(warehouse.silver) as batch:
         backlog = batch.catch_up(warehouse.bronze, MERGED_FILES)
         if not backlog.unread:
             return 0
         silver = warehouse.silver.widened()
         flattened = _flatten_for(silver, backlog.rows(backlog.unread, streamed))
-        rows, found = materialize_and_measure(flattened, "batch", dates=collect_dates(), bad_rows=F.count(UNREADABLE))
+        rows, found = _stored(flattened, "batch", dates=collect_dates(), bad_rows=F.count(UNREADABLE))
         if strict and found["bad_rows"]:
             example = unreadable_values(rows).first()
             raise UnreadableValues(
@@ -118,6 +122,11 @@ def _flatten_for(target: Table, documents: DataFrame) -> DataFrame:
     return flatten(documents, fields_among(target.schema.names), keep=LINEAGE, with_unreadable=True)
 
 
+def _stored(flattened: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    with tuned(flattened.sparkSession, _SHORT_FILES):
+        return materialize_and_measure(flattened, purpose, **measures)
+
+
 def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn("updated_at", wall_time(run_time))
 

@@ -291,3 +291,12 @@ def test_a_summary_of_a_snapshot_shuffles_little_of_its_history(spark, long_date
         summary = QUERIES["daily_summary_refresh"](spark, long_dates)
     assert rows_of(summary.groupBy().sum("row_count", "new_rows")) == [(149_852, 2)]
     assert sum(task.rows_shuffled for task in tasks) < 1_500
+
+
+def test_a_merge_gathers_the_known_keys_in_small_tasks(spark, warehouse, crowded_date):
+    with tuned(spark, {"spark.sql.files.maxRecordsPerFile": 100}):
+        warehouse.silver.append(Snapshot(spark, crowded_date).silver)
+    warehouse.bronze.append(bronze_of(spark, document()))
+    with recorded_tasks(spark) as tasks:
+        assert merge_pending(warehouse, NEXT_RUN_TIME, READING_KEY) == 1
+    assert max(task.rows_scanned for task in tasks) <= 300
