@@ -88,10 +88,10 @@ def merge_pending(
 @scratch_scope()
 def rebuild_silver(warehouse: Warehouse, run_time: datetime) -> int:
     """Replace silver, and the report of unreadable values, by what all of bronze gives; return the rows."""
-    with publishing(warehouse.silver) as batch:
+    with small_tasks(warehouse.spark), publishing(warehouse.silver) as batch:
         backlog, silver = batch.catch_up(warehouse.bronze, MERGED_FILES), warehouse.silver.widened()
         batch.progress.pop(UPSERTED_FILES, None)
-        rows = materialize(_flatten_for(silver, backlog.rows(backlog.present)), "rebuilt")
+        rows, _ = _stored(_flatten_for(silver, backlog.rows(backlog.present)), "rebuilt")
         written, _ = concurrently(
             warehouse.spark,
             lambda: batch.replace(silver, _stamped(rows, run_time)),

@@ -12,7 +12,7 @@ from skyledger import session
 from skyledger.operators.joins import BROADCAST_BYTES, lookup
 from skyledger.operators.percentiles import exact_percentiles
 from skyledger.plans import bronze, exports, repairs
-from skyledger.plans.silver import merge_pending
+from skyledger.plans.silver import merge_pending, rebuild_silver
 from skyledger.quality import rules
 from skyledger.registry import QUERIES
 from skyledger.reports.locations import location_cards
@@ -300,3 +300,12 @@ def test_a_merge_gathers_the_known_keys_in_small_tasks(spark, warehouse, crowded
     with recorded_tasks(spark) as tasks:
         assert merge_pending(warehouse, NEXT_RUN_TIME, READING_KEY) == 1
     assert max(task.rows_scanned for task in tasks) <= 300
+
+
+def test_a_rebuild_deals_the_hours_of_one_bronze_file_to_several_tasks(spark, warehouse):
+    endless = document()
+    endless["forecast"]["forecastday"] = [{"date": str(DAY), "hour": [{}] * 24}] * 50_000
+    warehouse.bronze.append(bronze_of(spark, endless))
+    with recorded_tasks(spark) as tasks:
+        assert rebuild_silver(warehouse, NEXT_RUN_TIME) == 1_200_000
+    assert max(task.rows_scanned for task in tasks) < 700_000
